@@ -1,0 +1,302 @@
+"""Tree ensembles for searches and deep forests, fitted in a single shuffle.
+
+MLlib passes over the data once per tree level, so a search of a hundred boosting settings on five
+folds is close to a million Spark jobs, and a fully grown forest must fit in the memory of one
+process. Here all trees share their first level instead: a split of the most telling input into
+bands of equal and bounded size. With squared error, whatever lies below that split depends on one
+band's rows only. So Spark shuffles the rows by band once, each task grows its band's part of every
+tree for its share of the settings and folds, and only error sums or finished subtrees come back.
+The model is itself a table, keyed by band, and scoring is a co-group with it.
+
+Every row is used. With two bands a tree has exactly its stated depth; with more, its first level
+has more than two branches.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from gridcast.ml.arrays import column, error_sums, feature_matrix
+from gridcast.ml.base import FOLD_ERRORS, Model, Trainer
+from gridcast.ml.growth import Rows, Tree, boosted_trees, forest_trees
+from gridcast.ml.kinds import Boosting, Forest, Trees
+from gridcast.operators.joins import lookup
+from gridcast.operators.ordering import number_rows
+from gridcast.operators.summaries import pearson
+from gridcast.settings import FOLDS
+from gridcast.workspace import concurrently, materialise
+
+# A deep forest has about as many nodes per tree as rows, so its bands are kept smaller.
+ROWS_PER_BAND = {Boosting: 60_000, Forest: 10_000}
+
+# The edges between bands are collected and sent to every task, which bounds their number.
+MAX_BANDS = 20_000
+
+ROWS_PER_SCORING_TASK = 50_000
+_TASKS_PER_CORE = 3
+
+# Settings, by their index in the search, that can all be read off one ensemble.
+Family = dict[int, Trees]
+
+
+def can_band(setting: Trees, rows: int) -> bool:
+    return rows <= MAX_BANDS * ROWS_PER_BAND[type(setting)]
+
+
+def _band_key(feature: int) -> Column:
+    """One input, nudged by a hash of all, so that a value held by many rows can span bands."""
+    inputs = F.col("features").cast("array<float>")
+    value = inputs[feature].cast("double")
+    return value + (1 + F.abs(value)) * F.hash(inputs) * 2.0**-56
+
+
+def _with_band(rows: DataFrame, feature: int, edges: Sequence[float]) -> DataFrame:
+    keyed = rows.withColumn("_key", _band_key(feature))
+    if not edges:
+        return keyed.withColumn("_band", F.lit(0))
+    buckets = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_key", outputCol="_band")
+    return buckets.transform(keyed).withColumn("_band", F.col("_band").cast("int"))
+
+
+def _read_band(table: pa.Table) -> tuple[int, Rows, np.ndarray]:
+    """A task's band number, rows and folds, in an order that does not depend on the shuffle."""
+    table = table.sort_by([(name, "ascending") for name in ("_key", "label", "fold")])
+    inputs = np.ascontiguousarray(feature_matrix(table, np.float32).T)
+    rows = Rows(inputs, column(table, "label"), column(table, "copies"))
+    return table["_band"][0].as_py(), rows, column(table, "fold")
+
+
+def _training_rows(rows: Rows, used: np.ndarray, fallback: float) -> Rows:
+    """A band that lies wholly in the left-out fold learns only the mean of the other bands."""
+    if used.any():
+        return rows.where(used)
+    return Rows(rows.inputs[:, :1], np.array([fallback]), np.ones(1))
+
+
+def _boosting_stages(train: Rows, inputs: np.ndarray, family: Family, band: int) -> Iterator:
+    """Predictions of settings that differ only in their number of trees."""
+    longest = max(family.values(), key=lambda setting: setting.trees)
+    predicted = np.full(inputs.shape[1], train.mean)
+    for grown, tree in enumerate(boosted_trees(train, longest, band), 1):
+        predicted = predicted + tree.predict(inputs)
+        yield from ((index, predicted) for index, each in family.items() if each.trees == grown)
+
+
+def _forest_stages(train: Rows, inputs: np.ndarray, family: Family, band: int) -> Iterator:
+    """Predictions of forests that are the first trees of the fullest one, cut short."""
+    settings = list(family.values())
+    extent = {
+        "trees": max(setting.trees for setting in settings),
+        "max_depth": max(setting.depth for setting in settings),
+        "min_split": min(setting.min_split for setting in settings),
+    }
+    fullest = Forest(**vars(settings[0]) | extent)
+    each_row = np.arange(inputs.shape[1])
+    sums = {(setting.depth, setting.min_split): 0.0 for setting in settings}
+    for grown, tree in enumerate(forest_trees(train, fullest, band, range(fullest.trees)), 1):
+        path = np.array(tree.descend(inputs))
+        sizes = tree.weight.take(path[:-1])
+        for depth, min_split in sums:
+            level = (sizes[: depth - 1] >= min_split).sum(axis=0)
+            sums[depth, min_split] += tree.value.take(path[level, each_row])
+        for index, setting in family.items():
+            if setting.trees == grown:
+                yield index, train.mean + sums[setting.depth, setting.min_split] / grown
+
+
+def _score_band(shares: list[list[tuple[Family, int]]], means: dict, table: pa.Table) -> pa.Table:
+    band, rows, folds = _read_band(table)
+    sums = []
+    for family, fold in shares[table["_share"][0].as_py()]:
+        train = _training_rows(rows, folds != fold, means[fold])
+        held_out = rows.where(folds == fold)
+        is_forest = isinstance(next(iter(family.values())), Forest)
+        stages = _forest_stages if is_forest else _boosting_stages
+        for index, predicted in stages(train, held_out.inputs, family, band):
+            sums.append(error_sums(index, fold, held_out.labels - predicted, held_out.weights))
+    return pa.Table.from_pylist(sums)
+
+
+def _fit_band(
+    setting: Trees, left_out: int | None, shares: int, feature: int, mean: float, table: pa.Table
+) -> pa.Table:
+    """A band's subtrees, scaled so that a prediction is simply the sum of their values."""
+    band, rows, folds = _read_band(table)
+    train = _training_rows(rows, folds != left_out, mean)
+    numbers = range(table["_share"][0].as_py(), setting.trees, shares)
+    if isinstance(setting, Forest):
+        trees, scale = forest_trees(train, setting, band, numbers), 1 / setting.trees
+    else:
+        trees, scale = boosted_trees(train, setting, band), 1.0
+    stored = []
+    for number, tree in zip(numbers, trees):
+        value = scale * tree.value
+        gains = scale * np.bincount(tree.feature, tree.gain, len(train.inputs))
+        if number == 0:
+            value += train.mean
+            gains[feature] += train.weights.sum() * (train.mean - mean) ** 2
+        nodes = tree._replace(value=value).pack()
+        stored.append({"band": band, "tree": number, "nodes": nodes, "gains": gains})
+    return pa.Table.from_pylist(stored)
+
+
+def _predict_band(output: str, rows: pa.Table, trees: pa.Table) -> pa.Table:
+    predicted = np.zeros(rows.num_rows)
+    if rows.num_rows:
+        inputs = np.ascontiguousarray(feature_matrix(rows, np.float32).T)
+        for packed in trees.sort_by("tree")["nodes"]:
+            predicted += Tree.unpack(packed.as_py()).predict(inputs)
+    return rows.append_column(output, pa.array(predicted))
+
+
+@dataclass(frozen=True)
+class BandedModel(Model):
+    trees: DataFrame
+    feature: int
+    edges: list[float]
+    limits: list[float] | None
+
+    def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
+        """Rows to score may crowd into one band, so each band is salted by its own row count."""
+        banded = _with_band(rows, self.feature, self.edges)
+        crowds = banded.groupBy("_band").agg(
+            F.ceil(F.count("*") / ROWS_PER_SCORING_TASK).cast("int").alias("_salts")
+        )
+        salted = lookup(banded, crowds, ["_band"]).select(
+            *rows.columns, "_band", F.pmod(F.hash(*rows.columns), "_salts").alias("_salt")
+        )
+        salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        wanted = crowds.select(F.col("_band").alias("band"), salts.alias("salt"))
+        trees = self.trees.select(F.col("band").cast("int"), "tree", "nodes").join(wanted, "band")
+
+        tasks = max(len(self.edges) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        return (
+            salted.repartition(tasks, "_band", "_salt")
+            .groupBy("_band", "_salt")
+            .cogroup(trees.repartition(tasks, "band", "salt").groupBy("band", "salt"))
+            .applyInArrow(
+                lambda own_rows, own_trees: _predict_band(output, own_rows, own_trees),
+                StructType([*salted.schema, StructField(output, DoubleType())]),
+            )
+            .withColumn(output, self._limited(F.col(output)))
+            .drop("_band", "_salt")
+        )
+
+    def _limited(self, predicted: Column) -> Column:
+        """Stored values are rounded, which must not carry a forest past its training labels."""
+        if self.limits is None:
+            return predicted
+        return F.least(F.greatest(predicted, F.lit(self.limits[0])), F.lit(self.limits[1]))
+
+    def importances(self) -> list[float]:
+        gains = self.trees.select(F.posexplode("gains").alias("input", "gain"))
+        totals = [gain for _, gain in sorted(gains.groupBy("input").agg(F.sum("gain")).collect())]
+        return [gain / (sum(totals) or 1) for gain in totals]
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        self.trees.write.mode("overwrite").parquet(f"{folder}/trees")
+        return {"feature": self.feature, "edges": self.edges, "limits": self.limits}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict) -> "BandedModel":
+        return cls(spark.read.parquet(f"{folder}/trees"), **state)
+
+
+def _families(settings: Sequence[Trees]) -> list[Family]:
+    """Group the settings that one ensemble can serve, the costliest group first."""
+    families: dict[Trees, Family] = defaultdict(dict)
+    for index, setting in enumerate(settings):
+        nested = {"max_depth": None, "min_split": 0} if isinstance(setting, Forest) else {}
+        families[replace(setting, trees=0, **nested)][index] = setting
+
+    def cost(family: Family) -> int:
+        return max(setting.trees * setting.depth for setting in family.values())
+
+    return sorted(families.values(), key=cost, reverse=True)
+
+
+def _most_telling_input(rows: DataFrame) -> int | None:
+    """The input that correlates most with the label. Rounding lets twins tie, for the first."""
+    strength = F.round(F.abs(pearson(F.col("value"), F.col("label"))), 9)
+    strongest = (
+        rows.select("label", F.posexplode("features").alias("input", "value"))
+        .groupBy("input")
+        .agg(strength.alias("strength"))
+        .orderBy(F.desc_nulls_last("strength"), "input")
+        .first()
+    )
+    return strongest and strongest.input
+
+
+def _band_edges(rows: DataFrame, feature: int, rows_per_band: int) -> list[float]:
+    """The keys at which the second and later of two or more equal bands begin."""
+    keys, count = number_rows(rows.select(_band_key(feature).alias("key")), ["key"], "number")
+    size = math.ceil(count / max(2, math.ceil(count / rows_per_band)))
+    return sorted({row.key for row in keys.where((F.col("number") - 1) % size == 0).collect()})[1:]
+
+
+class BandedTrainer(Trainer):
+    def __init__(self, rows: DataFrame, rows_per_band: int):
+        super().__init__(rows)
+        # Copies of a row become one weighted row, so that no flood of them can swell a band.
+        copies = rows.groupBy(F.col("features").cast("array<float>"), "label", "fold")
+        distinct = materialise(copies.agg(F.count("*").alias("copies")))
+        folds = rows.groupBy("fold").agg(
+            F.count("*").alias("rows"),
+            F.sum("label").alias("total"),
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
+        )
+        self._folds, self._feature = concurrently(
+            self.spark, folds.collect, lambda: _most_telling_input(distinct)
+        )
+        if not self._folds:
+            raise ValueError("There are no training rows to fit")
+        self._edges = _band_edges(distinct, self._feature, rows_per_band)
+        self._banded = _with_band(distinct, self._feature, self._edges)
+
+    def _mean(self, without_fold: int | None) -> float:
+        used = [fold for fold in self._folds if fold.fold != without_fold] or self._folds
+        return math.fsum(fold.total for fold in used) / sum(fold.rows for fold in used)
+
+    def _shares(self, pieces: int, tasks_per_core: int) -> int:
+        """Into how many tasks to divide each band's work, so that few bands fill the cluster."""
+        tasks = tasks_per_core * self.spark.sparkContext.defaultParallelism
+        return max(1, min(pieces, tasks // (len(self._edges) + 1)))
+
+    def _per_band(self, work: Callable, shares: int, schema: str) -> DataFrame:
+        """Run `work` on every band once per share, each time in a task of its own."""
+        return (
+            self._banded.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+            .withColumn("_task", F.col("_band") * shares + F.col("_share"))
+            .repartitionById((len(self._edges) + 1) * shares, "_task")
+            .groupBy("_task")
+            .applyInArrow(lambda table: work(table), schema)
+        )
+
+    def fit(self, setting: Trees, without_fold: int | None = None) -> BandedModel:
+        shares, limits = 1, None
+        if isinstance(setting, Forest):
+            shares = self._shares(setting.trees, 1)
+            limits = [min(fold.low for fold in self._folds), max(fold.high for fold in self._folds)]
+        mean = self._mean(without_fold)
+        work = partial(_fit_band, setting, without_fold, shares, self._feature, mean)
+        schema = "band bigint, tree bigint, nodes binary, gains array<double>"
+        trees = materialise(self._per_band(work, shares, schema))
+        return BandedModel(trees, self._feature, self._edges, limits)
+
+    def fold_errors(self, settings: Sequence[Trees]) -> DataFrame:
+        fits = [(family, fold) for family in _families(settings) for fold in range(FOLDS)]
+        count = self._shares(len(fits), _TASKS_PER_CORE)
+        shares = [fits[share::count] for share in range(count)]
+        means = {fold: self._mean(fold) for fold in range(FOLDS)}
+        return self._per_band(partial(_score_band, shares, means), count, FOLD_ERRORS)

@@ -1,0 +1,183 @@
+"""Growing regression trees on the rows of one band, inside a task.
+
+A row's weight and weighted target travel as one complex number, its `mass`, so that one pass
+sums both.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from gridcast.ml.kinds import Boosting, Forest, Trees
+
+BOOSTING_BINS, FOREST_BINS = 64, 256
+
+_STORED_NODE = np.dtype(
+    [("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("value", "<f4")]
+)
+
+
+class Rows(NamedTuple):
+    """`inputs` is inputs by rows, in single precision; `weights` counts copies of a row."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+    def where(self, mask: np.ndarray) -> "Rows":
+        return Rows(self.inputs.compress(mask, axis=1), self.labels[mask], self.weights[mask])
+
+    @property
+    def mean(self) -> float:
+        return float(np.average(self.labels, weights=self.weights))
+
+
+class Tree(NamedTuple):
+    """Node arrays. The right child follows the left one, and a leaf is its own left child."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray | None = None
+    gain: np.ndarray | None = None
+
+    def descend(self, inputs: np.ndarray) -> list[np.ndarray]:
+        """The node that each row has reached at each level, from the root down."""
+        count = inputs.shape[1]
+        rows, starts = np.arange(count), self.feature * count
+        path = [np.zeros(count, np.intp)]
+        while np.isfinite(thresholds := self.threshold.take(node := path[-1])).any():
+            path.append(self.left.take(node) + (inputs.take(starts.take(node) + rows) > thresholds))
+        return path
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        return self.value.take(self.descend(inputs)[-1])
+
+    def pack(self) -> bytes:
+        return np.rec.fromarrays(self[:4], _STORED_NODE).tobytes()
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Tree":
+        nodes = np.frombuffer(packed, _STORED_NODE)
+        kinds = (np.intp, np.float32, np.intp, np.float64)
+        return cls(*(nodes[name].astype(kind) for name, kind in zip(_STORED_NODE.names, kinds)))
+
+
+class _Grower:
+    """Bins the inputs once, then grows any number of trees level by level."""
+
+    def __init__(self, inputs: np.ndarray, setting: Trees, bins: int, penalty: float = 0.0):
+        self.setting, self.bins, self.penalty = setting, bins, penalty
+        self.cuts = np.full((len(inputs), bins), np.inf, np.float32)
+        for cuts, values in zip(self.cuts, inputs):
+            distinct, counts = np.unique(values, return_counts=True)
+            below = np.arange(len(distinct) - 1)
+            if len(distinct) > bins:
+                ranks = np.arange(1, bins) * len(values) / bins
+                below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
+            cuts[: len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
+        self.codes = np.array(list(map(np.searchsorted, self.cuts, inputs)), np.uint8)
+
+    def _scores(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The explained sum of squares of each split; 0 if a side is too small."""
+        right = total - left
+        allowed = np.minimum(left.real, right.real) >= self.setting.min_leaf
+        floor = self.penalty or 1e-30
+        return allowed * (left.imag**2 / (left.real + floor) + right.imag**2 / (right.real + floor))
+
+    def _best_by_histogram(self, codes, node, mass, totals):
+        """Each node's best (score, choice of input, cut, left mass), for few and large nodes."""
+        nodes, choices = len(totals), len(codes)
+        histogram = np.zeros((choices, nodes * self.bins), complex)
+        first_cell = node * self.bins
+        for cells, own_codes in zip(histogram, codes):
+            np.add.at(cells, first_cell + own_codes, mass)
+        left = histogram.reshape(choices, nodes, self.bins).cumsum(axis=2)
+        scores = self._scores(left, totals[:, None])
+        choice, each = scores.max(axis=2).argmax(axis=0), np.arange(nodes)
+        cut = scores[choice, each].argmax(axis=1)
+        return scores[choice, each, cut], choice, cut, left[choice, each, cut]
+
+    def _best_by_sorting(self, codes, node, mass, totals):
+        """The same for many small nodes, whose histograms would be almost empty."""
+        places = np.arange(len(node))
+        packed = np.sort(((node * self.bins + codes) << 32) | places, axis=1)
+        cells, owner = packed >> 32, np.sort(node)
+        left = mass.take(packed & 0xFFFFFFFF).cumsum(axis=1) - (totals.cumsum() - totals)[owner]
+        scores = self._scores(left, totals[owner])
+        scores[:, :-1] *= cells[:, :-1] != cells[:, 1:]
+        per_place, starts = scores.max(axis=0), np.searchsorted(owner, np.arange(len(totals)))
+        best = np.maximum.reduceat(per_place, starts)
+        place = np.minimum.reduceat(np.where(per_place == best[owner], places, len(node)), starts)
+        choice = scores[:, place].argmax(axis=0)
+        following = cells[choice, np.minimum(place + 1, len(node) - 1)]
+        cut = (cells[choice, place] + following - 1) // 2 % self.bins
+        return best, choice, cut, left[choice, place]
+
+    def grow(self, targets: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> Tree:
+        """One tree. Its first level is the split into bands, so it gets one level less here."""
+        inputs, count = self.codes.shape
+        choices = self.setting.inputs_per_node(inputs)
+        rows = np.flatnonzero(weights)
+        mass = (weights * (1 + 1j * targets))[rows]
+        node, totals = np.zeros(len(rows), np.intp), np.array([mass.sum()])
+        levels, first = [], 0
+        for _ in range(self.setting.depth - 1 if len(rows) else 0):
+            if choices < inputs:
+                offered = random.random((len(totals), inputs)).argsort(axis=1)[:, :choices].T
+                codes = self.codes.take((offered * count).take(node, axis=1) + rows)
+            else:
+                offered = np.broadcast_to(np.arange(inputs)[:, None], (inputs, len(totals)))
+                codes = self.codes if len(rows) == count else self.codes.take(rows, axis=1)
+            dense = len(totals) * self.bins < 2 * len(rows)
+            search = self._best_by_histogram if dense else self._best_by_sorting
+            score, choice, cut, left_mass = search(codes, node, mass, totals)
+
+            gain = score - totals.imag**2 / (totals.real + self.penalty)
+            splits = (gain > 1e-10 * score + 1e-20) & (totals.real >= self.setting.min_split)
+            if not splits.any():
+                break
+            each, child = np.arange(len(totals)), 2 * splits.cumsum() - 2
+            feature = offered[choice, each]
+            threshold = np.where(splits, self.cuts[feature, cut], np.inf)
+            left = first + np.where(splits, len(totals) + child, each)
+            levels.append((feature, threshold, left, totals, gain * splits))
+
+            if not splits.all():
+                moving = splits.take(node)
+                rows, mass, node = rows[moving], mass[moving], node[moving]
+            goes_right = self.codes.take((feature * count).take(node) + rows) > cut.take(node)
+            node, first = child.take(node) + goes_right, first + len(totals)
+            totals = np.column_stack([left_mass, totals - left_mass])[splits].ravel()
+
+        each, never = np.arange(len(totals)), np.full(len(totals), np.inf, np.float32)
+        levels.append((0 * each, never, first + each, totals, 0 * each))
+        feature, threshold, left, totals, gain = map(np.concatenate, zip(*levels))
+        value = totals.imag / np.maximum(totals.real + self.penalty, 1)
+        return Tree(feature, threshold, left, value, totals.real, gain)
+
+
+def boosted_trees(rows: Rows, setting: Boosting, band: int) -> Iterator[Tree]:
+    """Trees whose values add up, on top of the rows' mean, to the boosted prediction."""
+    grower = _Grower(rows.inputs, setting, BOOSTING_BINS, setting.leaf_penalty)
+    random = np.random.default_rng([setting.seed, band])
+    residuals, rate = rows.labels - rows.mean, setting.learning_rate
+    for _ in range(setting.trees):
+        weights = rows.weights
+        if setting.subsample < 1:
+            weights = weights * (random.random(len(weights)) < setting.subsample)
+        tree = grower.grow(residuals, weights, random)
+        tree = tree._replace(value=rate * tree.value, gain=rate * (2 - rate) * tree.gain)
+        residuals -= tree.predict(rows.inputs)
+        yield tree
+
+
+def forest_trees(rows: Rows, setting: Forest, band: int, numbers: Iterable[int]) -> Iterator[Tree]:
+    """The forest's trees with the given numbers; their values are relative to the rows' mean."""
+    grower = _Grower(rows.inputs, setting, FOREST_BINS)
+    targets = rows.labels - rows.mean
+    for number in numbers:
+        random = np.random.default_rng([setting.seed, band, number])
+        yield grower.grow(targets, random.poisson(rows.weights), random)
