@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.jobs.weather import build_session_weather
+from gridcast.operators.grouping import Grouping
 from gridcast.plans import changes, form
 from gridcast.plans.entries import best_time_entries, with_race
 from gridcast.plans.form import ADVANCED_FEATURES, FORM_FEATURES, FORM_INPUTS
@@ -10,7 +11,6 @@ from gridcast.plans.history import earlier_seasons
 from gridcast.sources.output import Output
 from gridcast.sources.stored_table import StoredTable
 from gridcast.sources.tables import Tables
-from gridcast.workspace import materialise
 
 
 def reported_entries(tables: Tables) -> DataFrame:
@@ -18,15 +18,15 @@ def reported_entries(tables: Tables) -> DataFrame:
     return form.position_dataset(tables["qualifying"], tables["races"], tables["race_weather"])
 
 
-def _form_of(entries: DataFrame) -> DataFrame:
-    return form.with_form(materialise(entries.select(*FORM_INPUTS)))
+def by_driver(tables: Tables) -> Grouping:
+    return Grouping.of(tables["qualifying"], "driver_id")
 
 
 def season_records(tables: Tables, *carried: str) -> DataFrame:
     """The entries that have a best time, with the driver's earlier seasons at the circuit."""
     entries = with_race(best_time_entries(tables["qualifying"]), tables["races"])
     columns = ("qualify_id", "driver_id", "circuit_id", "year", "best_time", *carried)
-    return earlier_seasons(materialise(entries.select(*columns)))
+    return earlier_seasons(entries.select(*columns), by_driver(tables))
 
 
 def asof_driver_form(spark: SparkSession, source: str) -> DataFrame:
@@ -34,14 +34,16 @@ def asof_driver_form(spark: SparkSession, source: str) -> DataFrame:
 
     Entries of one day never see each other, so nothing leaks from the race being predicted.
     """
-    return _form_of(reported_entries(Tables(spark, source)))
+    tables = Tables(spark, source)
+    return form.with_form(reported_entries(tables).select(*FORM_INPUTS), by_driver(tables))
 
 
 def advanced_form_features(spark: SparkSession, source: str) -> DataFrame:
     """The form of every entry with trend, team interaction, blend, wet ratio and time variance."""
-    entries = form.with_time_variance(reported_entries(Tables(spark, source)))
-    stored = materialise(entries.select(*FORM_INPUTS, "qualifying_time_variance"))
-    return form.with_advanced_form(stored).select(
+    tables = Tables(spark, source)
+    entries = form.with_time_variance(reported_entries(tables))
+    inputs = entries.select(*FORM_INPUTS, "qualifying_time_variance")
+    return form.with_advanced_form(inputs, by_driver(tables)).select(
         "qualify_id", "driver_id", "position", *FORM_FEATURES, *ADVANCED_FEATURES
     )
 
@@ -58,7 +60,8 @@ def driver_form_from_hourly_rain(
     tables, out = Tables(spark, source), Output(spark, output)
     build_session_weather(spark, source, out.folder)
     rain = Tables(spark, out.folder)["race_weather"]
-    return _form_of(form.position_dataset(tables["qualifying"], tables["races"], rain))
+    entries = form.position_dataset(tables["qualifying"], tables["races"], rain)
+    return form.with_form(entries.select(*FORM_INPUTS), by_driver(tables))
 
 
 def refresh_driver_form(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -69,7 +72,7 @@ def refresh_driver_form(spark: SparkSession, source: str, output: str | None = N
     tables = Tables(spark, source)
     stored = StoredTable(spark, Output(spark, output).path("driver_form"), ["qualify_id"])
     if not stored.exists():
-        stored.create(changes.unchanged(_form_of(reported_entries(tables))))
+        stored.create(changes.unchanged(asof_driver_form(spark, source)))
     stored.merge(
         changes.form_updates(
             stored.read(), tables["qualifying_feed"], tables["races"], tables["race_weather"]

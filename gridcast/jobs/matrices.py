@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.jobs.form import asof_driver_form, reported_entries
+from gridcast.jobs.form import asof_driver_form, by_driver, reported_entries
 from gridcast.operators.encoding import fit_codes, refit_codes
 from gridcast.operators.splits import split_at_random, split_in_order
 from gridcast.plans import features, matrices
-from gridcast.plans.entries import clean_entries, timed_entries, with_race
-from gridcast.plans.features import LAP_TIME_FEATURES, TARGET
+from gridcast.plans.entries import timed_entries, with_race
+from gridcast.plans.features import LAP_TIME_FEATURES, TARGET, Record
 from gridcast.plans.matrices import ID_CODES, POSITION_FEATURES
 from gridcast.settings import CHRONOLOGY, PREDICTION_YEAR, SEED
 from gridcast.sources.output import Output
@@ -16,19 +16,19 @@ from gridcast.sources.tables import Tables
 from gridcast.workspace import concurrently, materialise
 
 
-def modelled_entries(tables: Tables) -> DataFrame:
+def modelled_record(tables: Tables) -> Record:
     """The clean entries that features are built from; without any, there is nothing to model."""
-    entries = clean_entries(tables["qualifying"], tables["races"]).rows
-    if entries.isEmpty():
+    record = Record.build(tables["qualifying"], tables["races"])
+    if record.entries.isEmpty():
         raise ValueError("There are no qualifying entries with a readable time")
-    return entries
+    return record
 
 
-def feature_matrix(tables: Tables, entries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def feature_matrix(tables: Tables, record: Record, pairs: DataFrame | None = None) -> DataFrame:
     """The lap-time training table. A missing weather or circuit table means defaults for all."""
     return features.training_matrix(
-        entries,
-        features.pair_features(entries) if pairs is None else pairs,
+        record,
+        features.pair_features(record) if pairs is None else pairs,
         tables.or_empty("race_weather"),
         tables.or_empty("circuits"),
     )
@@ -36,15 +36,15 @@ def feature_matrix(tables: Tables, entries: DataFrame, pairs: DataFrame | None =
 
 def stored_feature_matrix(tables: Tables) -> DataFrame:
     """The rows of the training table that have a target, stored for the passes that follow."""
-    return materialise(matrices.with_target(feature_matrix(tables, modelled_entries(tables))))
+    return materialise(matrices.with_target(feature_matrix(tables, modelled_record(tables))))
 
 
 def build_feature_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The lap-time training table: times, rain, histories, comparisons and circuit traits."""
     tables, out = Tables(spark, source), Output(spark, output)
-    entries = modelled_entries(tables)
-    matrix = feature_matrix(tables, entries)
-    out.report("feature_matrix", rows=entries.count(), columns=len(matrix.columns))
+    record = modelled_record(tables)
+    matrix = feature_matrix(tables, record)
+    out.report("feature_matrix", rows=record.entries.count(), columns=len(matrix.columns))
     return matrix
 
 
@@ -101,7 +101,8 @@ def prepare_chronological_matrix(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """The stacked model's 14 inputs, standardised by the earlier entries. Keeps `preparation`."""
-    rows, preparation = matrices.chronological_matrix(reported_entries(Tables(spark, source)))
+    tables = Tables(spark, source)
+    rows, preparation = matrices.chronological_matrix(reported_entries(tables), by_driver(tables))
     preparation.save(Output(spark, output).path("preparation"))
     return rows.drop("fold")
 

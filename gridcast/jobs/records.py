@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.operators.grouping import Grouping
 from gridcast.plans import history, rivals
 from gridcast.plans.circuits import time_stats
 from gridcast.plans.entries import STAGE_TIMES, fill_times, timed_entries, with_race
-from gridcast.plans.history import PAIR
+from gridcast.plans.history import CIRCUIT_HISTORY, GENERAL_HISTORY, PAIR
 from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES
 from gridcast.sources.tables import Tables
-from gridcast.workspace import materialise
+from gridcast.workspace import concurrently, materialise
 
-_RECORD = (*PAIR, *CHRONOLOGY, "position")
+_RECORD = (*PAIR, *CHRONOLOGY, "position", *STAGE_TIMES, "q3_set")
 _STINT = ("constructor_id", "driver_id", "position", "q1_time")
 
 
-def _entries(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+def _entries(tables: Tables, *columns: str) -> DataFrame:
     """The wanted columns of the timed entries; races are joined only if one of them needs it."""
-    tables = Tables(spark, source)
     entries = timed_entries(tables["qualifying"])
     if not set(columns) <= set(entries.columns):
         entries = with_race(entries, tables["races"])
@@ -26,58 +26,75 @@ def _entries(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 
 def circuit_time_stats(spark: SparkSession, source: str) -> DataFrame:
     """The mean and spread of each stage time at every circuit."""
-    return time_stats(fill_times(_entries(spark, source, "circuit_id", *STAGE_TIMES)).rows)
+    entries = _entries(Tables(spark, source), "circuit_id", *STAGE_TIMES)
+    return time_stats(fill_times(entries).rows)
 
 
 def driver_career_stats(spark: SparkSession, source: str) -> DataFrame:
     """Each driver's number of entries, mean stage times, their variation and mean position."""
-    return history.career_stats(
-        fill_times(_entries(spark, source, "driver_id", "position", *STAGE_TIMES)).rows
-    )
+    entries = _entries(Tables(spark, source), "driver_id", "position", *STAGE_TIMES)
+    return history.career_stats(fill_times(entries).rows)
 
 
 def driver_circuit_history(spark: SparkSession, source: str) -> DataFrame:
     """Each driver's positions, times, recent form and trend at each circuit."""
-    return history.circuit_history(fill_times(_entries(spark, source, *_RECORD, *STAGE_TIMES)).rows)
+    tables = Tables(spark, source)
+    entries, by_driver = concurrently(
+        spark,
+        lambda: fill_times(_entries(tables, *_RECORD)).rows,
+        lambda: Grouping.of(tables["qualifying"], "driver_id"),
+    )
+    pairs = history.pair_histories(entries.where(F.isnotnull("circuit_id")), by_driver)
+    return pairs.select(*PAIR, *CIRCUIT_HISTORY)
 
 
 def driver_general_history(
     spark: SparkSession, source: str, min_entries: int = MIN_GENERAL_ENTRIES
 ) -> DataFrame:
     """For every circuit that a driver entered, the driver's record everywhere else."""
-    entries = materialise(_entries(spark, source, *_RECORD, "q3_set"))
-    return history.history_elsewhere(entries, min_entries).where(F.isnotnull("circuit_id"))
+    tables = Tables(spark, source)
+    by_driver = Grouping.of(tables["qualifying"], "driver_id")
+    pairs = history.pair_histories(_entries(tables, *_RECORD), by_driver, min_entries)
+    return pairs.where(F.isnotnull("circuit_id")).select(*PAIR, *GENERAL_HISTORY)
 
 
 def driver_overall_history(
     spark: SparkSession, source: str, min_entries: int = MIN_GENERAL_ENTRIES
 ) -> DataFrame:
     """Each driver's level, consistency, recent form, and rates of finals, top fives and poles."""
-    return history.overall_history(_entries(spark, source, *_RECORD, "q3_set"), min_entries)
+    return history.overall_history(_entries(Tables(spark, source), *_RECORD), min_entries)
 
 
 def driver_vs_field_by_circuit(spark: SparkSession, source: str) -> DataFrame:
     """Compare each driver with everyone who entered the same circuit."""
-    entries = materialise(_entries(spark, source, *PAIR, "race_id", "position"))
-    return rivals.versus_field(entries, ["circuit_id"])
+    entries = _entries(Tables(spark, source), *PAIR, "race_id", "position")
+    return rivals.versus_field(materialise(entries.where(F.isnotnull("circuit_id"))), "circuit_id")
 
 
 def driver_vs_field_overall(spark: SparkSession, source: str) -> DataFrame:
     """Compare each driver with the field of all races."""
-    entries = materialise(_entries(spark, source, "driver_id", "race_id", "position"))
-    return rivals.versus_field(entries)
+    entries = _entries(Tables(spark, source), "driver_id", "race_id", "position")
+    one_field = materialise(entries.withColumn("field", F.lit(0)))
+    return rivals.versus_field(one_field, "field").drop("field")
 
 
 def teammate_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Compare each driver's position with the team-mate's in the same race."""
-    return rivals.versus_teammate(timed_entries(Tables(spark, source)["qualifying"]))
+    tables, seat = Tables(spark, source), ("race_id", "driver_id", "constructor_id")
+    entries = _entries(tables, *seat, "qualify_id", "position")
+    return (
+        rivals.with_teammate(entries, Grouping.of(tables["qualifying"], "race_id"))
+        .where("is_first_entry")
+        .select(*seat, "teammate_id", *rivals.TEAMMATE_COMPARISON)
+    )
 
 
 def team_driver_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Compare each driver, in time and position, with everyone else who drove for the team."""
-    return rivals.versus_team(fill_times(_entries(spark, source, *_STINT)).rows)
+    return rivals.versus_team(fill_times(_entries(Tables(spark, source), *_STINT)).rows)
 
 
 def driver_teammate_profile(spark: SparkSession, source: str) -> DataFrame:
     """One team-mate gap and beat rate per driver: those for the newest of the driver's teams."""
-    return rivals.teammate_profile(fill_times(_entries(spark, source, *_STINT, *CHRONOLOGY)).rows)
+    entries = _entries(Tables(spark, source), *_STINT, *CHRONOLOGY)
+    return rivals.teammate_profile(fill_times(entries).rows)

@@ -108,42 +108,3 @@ def with_previous(
         .where(F.col("_block") == own_block)
         .drop("_block", "_number")
     )
-
-
-def trend(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the least-squares slope of `value` against the row's index in `order`.
-
-    A null value keeps its index but is no point of the fit; fewer than two points give 0. Each
-    slice reduces its part of a group to centred moments, which are then shifted and pooled.
-    """
-    y, x = F.col(value), F.col("_place")
-    parts = (
-        _sorted_slices(df.select(*keys, *order, value), [*keys, *order])
-        .groupBy(*keys, "_slice")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count(y).alias("points"),
-            (F.regr_avgx(y, x) - F.min(x)).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.regr_sxy(y, x).alias("sxy"),
-        )
-    )
-    group = Window.partitionBy(*keys)
-    rows_before = F.sum("rows").over(group.orderBy("_slice")) - F.col("rows")
-    points = F.col("points")
-
-    def off_centre(mean: str) -> Column:
-        pooled = F.try_divide(F.sum(points * F.col(mean)).over(group), F.sum(points).over(group))
-        return F.col(mean) - pooled
-
-    dx, dy = F.col("dx"), F.col("dy")
-    slope = F.try_divide(
-        F.sum(F.col("sxy") + points * dx * dy), F.sum(F.col("sxx") + points * dx * dx)
-    )
-    return (
-        parts.withColumn("mean_x", F.col("mean_x") + rows_before)
-        .withColumns({"dx": off_centre("mean_x"), "dy": off_centre("mean_y")})
-        .groupBy(*keys)
-        .agg(F.when(F.sum(points) > 1, slope).otherwise(0.0).alias(name))
-    )

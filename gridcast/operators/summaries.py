@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.operators.quantiles import quantile_edges
+from gridcast.operators.selection import column_quantiles
 
 
 def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -17,9 +17,7 @@ def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's exact median; None for a column without values."""
-    halves = quantile_edges(long_form(df, columns), ["column_name"], "value", 2)
-    found = {row.column_name: row.edges[1] for row in halves.collect()}
-    return {name: found.get(name) for name in columns}
+    return {name: edges and edges[1] for name, edges in column_quantiles(df, columns, 2).items()}
 
 
 def means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -32,53 +30,60 @@ def fill_nulls(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
     return df.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample deviation, extremes and exact quartiles of each column."""
-    cells = long_form(df, columns)
-    moments = cells.groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.isnull("value")).alias("n_nulls"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-    )
-    edge_names = ("min_value", "p25", "p50", "p75", "max_value")
-    quartiles = quantile_edges(cells, ["column_name"], "value", 4).select(
-        "column_name", *(F.col("edges")[index].alias(name) for index, name in enumerate(edge_names))
+def _moments(df: DataFrame, columns: Sequence[str], extras: dict[str, list]) -> DataFrame:
+    """One row per column from one scan. `extras` adds figures that are known, one per column."""
+    figures = (
+        "struct(count(*) AS n_rows, count({0}) AS n_values, avg({0}) AS mean_value, "
+        "var_pop({0}) * count({0}) AS scatter, min({0}) AS min_value, max({0}) AS max_value)"
     )
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    per_column = F.array(*(F.expr(figures.format(f"double(`{name}`)")) for name in columns))
+    known = {name: F.lit(values).cast("array<double>") for name, values in extras.items()}
+    listed = {"column_name": F.lit(list(columns)), **known}
     return (
-        names.join(moments, "column_name", "left")
-        .join(quartiles, "column_name", "left")
-        .fillna(0, ["n_values", "n_nulls"])
+        df.agg(per_column.alias("figures"))
+        .select(F.posexplode("figures").alias("index", "figures"))
+        .select(*(F.get(each, F.col("index")).alias(name) for name, each in listed.items()), "figures.*")
+    )
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Counts, mean, sample deviation, extremes and exact quartiles of each stored column."""
+    edges = column_quantiles(df, columns, 4).values()
+    quartiles = {f"p{25 * share}": [own and own[share] for own in edges] for share in (1, 2, 3)}
+    return _moments(df, columns, quartiles).select(
+        "column_name",
+        "n_values",
+        (F.col("n_rows") - F.col("n_values")).alias("n_nulls"),
+        "mean_value",
+        F.sqrt(F.try_divide("scatter", F.col("n_values") - 1)).alias("std_value"),
+        "min_value",
+        *quartiles,
+        "max_value",
     )
 
 
 def describe_median_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What each column looks like once its nulls take its median, or 0 if it has no value.
+    """What each stored column looks like once its nulls take its median, or 0 if it has none.
 
     Filling moves neither the median nor the extremes, and the mean and the population deviation
-    follow from the unfilled ones, so the filled table need not be scanned.
+    follow from the unfilled ones.
     """
-    values, nulls = F.col("n_values"), F.col("n_nulls")
-    rows = values + nulls
-    mean, median = F.col("mean_value"), F.col("p50")
-    filled_share = F.try_divide(nulls, rows)
-    squares = F.pow("std_value", 2) * (values - 1) + F.pow(median - mean, 2) * values * filled_share
+    rows, values = F.col("n_rows"), F.col("n_values")
+    mean, median = F.col("mean_value"), F.col("median_value")
+    filled_share = F.try_divide(rows - values, rows)
+    scatter = F.col("scatter") + F.pow(median - mean, 2) * values * filled_share
     statistics = {
         "min_value": F.col("min_value"),
         "max_value": F.col("max_value"),
         "mean_value": mean + (median - mean) * filled_share,
         "median_value": median,
-        "std_value": F.sqrt(F.try_divide(squares, rows)),
+        "std_value": F.sqrt(F.try_divide(scatter, rows)),
     }
-    return (
-        describe(df, columns)
-        .fillna(0.0)
-        .select(
-            "column_name",
-            rows.alias("n_rows"),
-            *(F.when(rows > 0, value).alias(name) for name, value in statistics.items()),
-        )
+    unfilled = _moments(df, columns, {"median_value": list(medians(df, columns).values())})
+    return unfilled.fillna(0.0).select(
+        "column_name",
+        rows,
+        *(F.when(rows > 0, value).alias(name) for name, value in statistics.items()),
     )
 
 

@@ -14,7 +14,8 @@ from gridcast.functions.numbers import bin_by_edges, finite
 from gridcast.operators.histograms import histogram, with_empty_bins
 from gridcast.operators.joins import lookup
 from gridcast.operators.ordering import number_rows, number_within
-from gridcast.operators.quantiles import box_stats, quantile_edges
+from gridcast.operators.quantiles import box_stats
+from gridcast.operators.selection import column_quantiles
 from gridcast.settings import TARGET_R2
 
 QUINTILES = 5
@@ -120,8 +121,7 @@ def residual_histogram(scores: DataFrame) -> DataFrame:
 
 def _in_quintiles(scores: DataFrame, column: str) -> tuple[DataFrame, list[Column]]:
     """The scores with their `bin` among the fifths of a column, and that bin's two edges."""
-    cut = quantile_edges(scores, [], column, QUINTILES).first()
-    edges = F.lit(cut.edges if cut else [0.0] * (QUINTILES + 1))
+    edges = F.lit(column_quantiles(scores, [column], QUINTILES)[column] or [0.0] * (QUINTILES + 1))
     bounds = [
         F.get(edges, F.col("bin")).alias("bin_low"),
         F.get(edges, F.col("bin") + 1).alias("bin_high"),

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.weather import WEATHER_FLAGS
+from gridcast.operators.grouping import Grouping
 from gridcast.operators.joins import lookup
 from gridcast.operators.scaling import align_columns
 from gridcast.plans import history, rivals
 from gridcast.plans.circuits import CIRCUIT_TRAITS, time_stats, with_circuit_traits
+from gridcast.plans.entries import clean_entries
 from gridcast.plans.history import CIRCUIT_HISTORY, GENERAL_HISTORY, PAIR
 from gridcast.plans.weather import rain_flags
 from gridcast.sources.schemas import UNKNOWN_TYPE
@@ -42,28 +44,48 @@ LAP_TIME_FEATURES = (
 DEFAULT_TIMES = {"q2_time": 85.0, "q3_time": 84.5}
 
 
-def pair_features(entries: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Record:
+    """The clean entries of all time, and which of their drivers and races are hot."""
+
+    entries: DataFrame
+    by_driver: Grouping
+    by_race: Grouping
+
+    @classmethod
+    def build(cls, qualifying: DataFrame, races: DataFrame) -> "Record":
+        return cls(
+            *concurrently(
+                qualifying.sparkSession,
+                lambda: clean_entries(qualifying, races).rows,
+                lambda: Grouping.of(qualifying, "driver_id"),
+                lambda: Grouping.of(qualifying, "race_id"),
+            )
+        )
+
+
+def pair_features(record: Record) -> DataFrame:
     """All features that depend on driver and circuit alone, so entries need only one lookup."""
-    located = F.isnotnull("circuit_id")
-    return (
-        history.history_elsewhere(entries)
-        .join(history.circuit_history(entries), PAIR, "left")
-        .join(rivals.versus_field(entries, ["circuit_id"]), PAIR, "left")
-        .withColumns({"has_circuit_history": located, "has_comparison_data": located})
+    histories, fields = concurrently(
+        record.entries.sparkSession,
+        lambda: history.pair_histories(record.entries, record.by_driver),
+        lambda: materialise(rivals.field_profiles(record.entries, "circuit_id")),
     )
+    located = F.isnotnull("circuit_id")
+    pairs = rivals.with_field_rank(histories, fields, "circuit_id", F.col("circuit_avg_position"))
+    return pairs.withColumns({"has_circuit_history": located, "has_comparison_data": located})
 
 
 def training_matrix(
-    entries: DataFrame, pairs: DataFrame, race_weather: DataFrame, circuits: DataFrame
+    record: Record, pairs: DataFrame, race_weather: DataFrame, circuits: DataFrame
 ) -> DataFrame:
     """One row per clean entry: its ids, the target and the features.
 
-    The narrow lookups come first, so the wide pair features pass through no further shuffle
+    The narrow additions come first, so the wide pair features pass through no further shuffle
     unless the circuits are too many to broadcast.
     """
-    teammates = rivals.versus_teammate(entries).drop("constructor_id", "teammate_id")
-    rows = lookup(entries, rain_flags(race_weather), ["race_id"]).fillna(0, list(WEATHER_FLAGS))
-    rows = lookup(rows, teammates, ["race_id", "driver_id"])
+    rows = rivals.with_teammate(record.entries, record.by_race)
+    rows = lookup(rows, rain_flags(race_weather), ["race_id"]).fillna(0, list(WEATHER_FLAGS))
     rows = lookup(rows, pairs, PAIR, null_safe=True)
     return with_circuit_traits(rows, circuits).select(*MATRIX_IDS, TARGET, *LAP_TIME_FEATURES)
 
@@ -103,7 +125,9 @@ class ServingTables:
     circuits: DataFrame
 
     @classmethod
-    def build(cls, entries: DataFrame, circuits: DataFrame) -> "ServingTables":
+    def build(cls, record: Record, circuits: DataFrame) -> "ServingTables":
+        entries = record.entries
+
         def drivers() -> DataFrame:
             overall = history.overall_history(entries).select(
                 "driver_id", F.struct(*GENERAL_HISTORY).alias("overall")
@@ -112,7 +136,7 @@ class ServingTables:
 
         stored = concurrently(
             entries.sparkSession,
-            lambda: materialise(pair_features(entries)),
+            lambda: materialise(pair_features(record)),
             lambda: materialise(drivers()),
             lambda: materialise(time_stats(entries)),
         )

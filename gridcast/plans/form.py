@@ -1,16 +1,20 @@
 """A driver's form as it was known before each race: the inputs of the position model."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import flag, row_variance, total
 from gridcast.functions.text import lap_seconds, to_number
+from gridcast.operators.grouping import Grouping, Groups
 from gridcast.operators.joins import lookup
-from gridcast.operators.ordering import last_per_group, with_previous
 from gridcast.operators.summaries import fill_nulls, means
 from gridcast.plans.entries import RACE_COLUMNS, with_race
+from gridcast.plans.history import PAIR
 from gridcast.plans.weather import first_reports
 from gridcast.settings import CHRONOLOGY, FIRST_MODELLED_YEAR, RECENT_ENTRIES, STAGES
+from gridcast.workspace import materialise
 
 FORM_INPUTS = (
     "qualify_id",
@@ -61,54 +65,39 @@ def position_dataset(
     return with_race(qualifying, reported, [*RACE_COLUMNS, *amounts, "is_raining"], "inner")
 
 
-def _earlier_days(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-
-
-def _recent_before_each_day(entries: DataFrame) -> DataFrame:
-    """Per driver and day, the mean of the last five positions before that day.
-
-    Only the last five of each day can matter, so the window holds at most five rows per day.
-    """
-    columns = entries.select("driver_id", *CHRONOLOGY, "position")
-    tails = last_per_group(columns, ["driver_id", "date"], CHRONOLOGY[1:], RECENT_ENTRIES)
-    career = Window.partitionBy("driver_id").orderBy(*CHRONOLOGY)
-    recent = F.avg("position").over(career.rowsBetween(-RECENT_ENTRIES, -1))
-    opens_day = ~F.lag("date").over(career).eqNullSafe(F.col("date"))
-    return (
-        tails.select("driver_id", "date", recent.alias("driver_recent_avg"), opens_day.alias("opens"))
-        .where("opens")
-        .drop("opens")
-    )
+def _earlier_means(
+    rows: DataFrame, groups: Groups, keys: list[str], values: dict[str, Column]
+) -> DataFrame:
+    sums = {name: (F.sum, value) for name, value in values.items()}
+    counts = {f"_{name}": (F.sum, flag(value.isNotNull())) for name, value in values.items()}
+    means_so_far = {name: F.try_divide(name, f"_{name}") for name in values}
+    return groups.earlier(rows, keys, "day", sums | counts).withColumns(means_so_far).drop(*counts)
 
 
-def with_form(entries: DataFrame) -> DataFrame:
+def with_form(entries: DataFrame, by_driver: Grouping, previous: Sequence[str] = ()) -> DataFrame:
     """Add the driver's mean positions over strictly earlier days.
 
-    Entries are summed per driver, circuit and day before any window sees them, so a window is
-    bounded by the calendar however many entries share a driver.
+    `previous` names further columns for the positions of the entries just before, latest first.
     """
-    visit = ["driver_id", "circuit_id", "date"]
-    position = F.col("position")
-    wet = F.col("is_raining") == 1
-    conditions = {"all": position, "wet": F.when(wet, position), "dry": F.when(~wet, position)}
-    visits = entries.groupBy(*visit).agg(
-        *(F.sum(value).alias(f"{name}_sum") for name, value in conditions.items()),
-        *(F.count(value).alias(f"{name}_count") for name, value in conditions.items()),
-    )
+    position, wet, driver = F.col("position"), F.col("is_raining") == 1, ["driver_id"]
+    order = ["day", *CHRONOLOGY[1:]]
+    anywhere = {
+        "driver_avg_position": position,
+        "driver_wet_avg": F.when(wet, position),
+        "driver_dry_avg": F.when(~wet, position),
+    }
 
-    def mean(name: str, past: WindowSpec) -> Column:
-        return F.try_divide(F.sum(f"{name}_sum").over(past), F.sum(f"{name}_count").over(past))
+    def plan(rows: DataFrame, groups: Groups) -> DataFrame:
+        if previous:
+            rows = groups.previous(rows, driver, order, "position", previous)
+        rows = groups.recent_mean(
+            rows, driver, order, "position", RECENT_ENTRIES, "driver_recent_avg"
+        )
+        rows = _earlier_means(rows, groups, driver, anywhere)
+        return _earlier_means(rows, groups, PAIR, {"driver_circuit_avg": position})
 
-    anywhere, here = _earlier_days("driver_id"), _earlier_days("driver_id", "circuit_id")
-    form = visits.withColumn("day", F.unix_date("date")).select(
-        *visit,
-        mean("all", anywhere).alias("driver_avg_position"),
-        mean("all", here).alias("driver_circuit_avg"),
-        mean("wet", anywhere).alias("driver_wet_avg"),
-        mean("dry", anywhere).alias("driver_dry_avg"),
-    )
-    return lookup(entries, form.join(_recent_before_each_day(entries), ["driver_id", "date"]), visit)
+    form = by_driver.apply(entries.withColumn("day", F.unix_date("date")), plan)
+    return form.select(*entries.columns, *FORM_FEATURES, *previous)
 
 
 def with_time_variance(entries: DataFrame) -> DataFrame:
@@ -118,27 +107,22 @@ def with_time_variance(entries: DataFrame) -> DataFrame:
     return seconds.withColumn("qualifying_time_variance", variance).drop(*STAGES)
 
 
-def with_advanced_form(entries: DataFrame) -> DataFrame:
+def with_advanced_form(entries: DataFrame, by_driver: Grouping) -> DataFrame:
     """Add the form, filled with means, and its trend, team interaction, blend and wet ratio.
 
     Unlike the plain form, the trend and the blend use the entry's own position.
     """
     position, average = F.col("position"), F.col("driver_avg_position")
-    interaction = average * F.coalesce("team_mean", average)
-    team_means = entries.groupBy("constructor_id").agg(F.avg(position).alias("team_mean"))
-    rows = with_previous(
-        lookup(with_form(entries), team_means, ["constructor_id"])
-        .withColumn("driver_constructor_interaction", interaction)
-        .drop("team_mean"),
-        ["driver_id"],
-        CHRONOLOGY,
-        "position",
-        ["_previous", "_before_previous"],
+    looking_back = ["_previous", "_before_previous"]
+    form = materialise(with_form(entries, by_driver, looking_back))
+    teams = materialise(form.groupBy("constructor_id").agg(F.avg(position).alias("team_mean")))
+    rows = lookup(form, teams, ["constructor_id"]).withColumn(
+        "driver_constructor_interaction", average * F.coalesce("team_mean", average)
     )
     fills = means(rows, [*FORM_FEATURES, "driver_constructor_interaction", "position"])
     overall_position = fills.pop("position")
 
-    last_three = [F.col(name).cast("double") for name in ("position", "_previous", "_before_previous")]
+    last_three = [F.col(name).cast("double") for name in ("position", *looking_back)]
     rolling = F.try_divide(
         total([F.coalesce(value, F.lit(0.0)) for value in last_three]),
         total([flag(value.isNotNull()) for value in last_three]),
@@ -149,4 +133,4 @@ def with_advanced_form(entries: DataFrame) -> DataFrame:
         + ROLLING_WEIGHT * F.coalesce(rolling, F.lit(overall_position)),
         "wet_dry_performance_ratio": F.try_divide("driver_wet_avg", F.col("driver_dry_avg") + 1),
     }
-    return fill_nulls(rows, fills).withColumns(features).drop("_previous", "_before_previous")
+    return fill_nulls(rows, fills).withColumns(features).drop("team_mean", *looking_back)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import array_mean, array_slope
-from gridcast.operators.joins import lookup
-from gridcast.operators.ordering import last_per_group, trend
+from gridcast.operators.grouping import Grouping, Groups
+from gridcast.operators.ordering import last_per_group
 from gridcast.plans.entries import STAGE_TIMES
 from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES, RECENT_ENTRIES
 
@@ -47,31 +47,29 @@ def career_stats(entries: DataFrame) -> DataFrame:
     )
 
 
-def _latest(entries: DataFrame, keys: list[str], count: int = RECENT_ENTRIES) -> DataFrame:
-    return last_per_group(entries.select(*PAIR, *CHRONOLOGY, "position"), keys, CHRONOLOGY, count)
+def _entry() -> Column:
+    """An entry as a value that sorts in time order."""
+    return F.struct(*CHRONOLOGY, "circuit_id", "position")
 
 
-def _in_time_order() -> Column:
-    """An aggregate over a few rows per group, which it lists oldest first."""
-    return F.sort_array(F.collect_list(F.struct(*CHRONOLOGY, "circuit_id", "position")))
+def _last_positions(entries: Column) -> Column:
+    """The positions of the last five of an array of entries, oldest first."""
+    newest_first = F.sort_array(entries, asc=False)["position"]
+    return F.reverse(F.slice(newest_first, 1, RECENT_ENTRIES))
 
 
-def circuit_levels(entries: DataFrame) -> DataFrame:
-    """The part of the circuit history that does not depend on the order of entries."""
-    return entries.groupBy(*PAIR).agg(
+def _levels() -> list[Column]:
+    return [
         F.count("*").alias("circuit_races_count"),
         F.avg("position").alias("circuit_avg_position"),
         F.min("position").alias("circuit_best_position"),
         *(F.avg(time).alias(f"circuit_avg_{time}") for time in STAGE_TIMES),
-    )
+    ]
 
 
-def circuit_history(entries: DataFrame) -> DataFrame:
-    """Per driver and known circuit: positions, mean times, recent form and trend."""
-    located = entries.where(F.isnotnull("circuit_id"))
-    recent = _latest(located, PAIR).groupBy(*PAIR).agg(F.avg("position").alias("circuit_recent_form"))
-    slopes = trend(located, PAIR, CHRONOLOGY, "position", "circuit_improvement_trend")
-    return circuit_levels(located).join(recent, PAIR).join(slopes, PAIR)
+def circuit_levels(entries: DataFrame) -> DataFrame:
+    """The part of the circuit history that does not depend on the order of entries."""
+    return entries.groupBy(*PAIR).agg(*_levels())
 
 
 def _tallies() -> dict[str, Column]:
@@ -89,11 +87,6 @@ def _tallies() -> dict[str, Column]:
     }
 
 
-def _tally(entries: DataFrame, keys: list[str]) -> DataFrame:
-    tallies = [tally.alias(name) for name, tally in _tallies().items()]
-    return entries.groupBy(*keys).agg(*tallies, F.min("position").alias("best"))
-
-
 def _general_features(min_entries: int) -> list[Column]:
     """The general history from the tallies, the `best` position and the `recent` positions."""
     entries, placed, recent = F.col("entries"), F.col("placed"), F.col("recent")
@@ -121,71 +114,101 @@ def _general_features(min_entries: int) -> list[Column]:
 def overall_history(entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES) -> DataFrame:
     """Per driver: level, consistency, recent form and rates over all entries."""
     recent = (
-        _latest(entries, ["driver_id"])
+        last_per_group(entries, ["driver_id"], CHRONOLOGY, RECENT_ENTRIES)
         .groupBy("driver_id")
-        .agg(_in_time_order()["position"].alias("recent"))
+        .agg(_last_positions(F.collect_list(_entry())).alias("recent"))
+    )
+    return (
+        entries.groupBy("driver_id")
+        .agg(*(tally.alias(name) for name, tally in _tallies().items()), F.min("position").alias("best"))
+        .join(recent, "driver_id")
+        .select("driver_id", *_general_features(min_entries))
+    )
+
+
+def _visits(entries: DataFrame, groups: Groups) -> DataFrame:
+    """Per driver and circuit: the circuit history, the tallies and the `latest` five entries."""
+    position, age = F.col("position"), F.col("age")
+    newest_first = [F.desc_nulls_last(name) for name in CHRONOLOGY]
+    is_recent = age <= RECENT_ENTRIES
+    return (
+        groups.number(entries, PAIR, newest_first, "age", {"own_mean": F.avg(position)})
+        .groupBy(*PAIR)
+        .agg(
+            *_levels(),
+            F.avg(F.when(is_recent, position)).alias("circuit_recent_form"),
+            F.coalesce(F.regr_slope(position, -age), F.lit(0.0)).alias("circuit_improvement_trend"),
+            (F.count_if(position < F.col("own_mean")) / F.count("*")).alias("outperformance_rate"),
+            *(tally.alias(name) for name, tally in _tallies().items()),
+            F.collect_list(F.when(is_recent, _entry())).alias("latest"),
+        )
     )
-    careers = _tally(entries, ["driver_id"]).join(recent, "driver_id")
-    return careers.select("driver_id", *_general_features(min_entries))
 
 
-def history_elsewhere(entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES) -> DataFrame:
-    """Per driver and circuit: the overall history with that circuit's entries left out.
+def _leave_own_circuit_out(visits: DataFrame) -> DataFrame:
+    """Turn each circuit's tallies into those of all the driver's other circuits.
 
-    No circuit is paired with the others. Sums are the driver's total minus the circuit's own; the
-    best position is the best of the runner-up circuit where the best circuit is left out; and the
-    last five elsewhere are always among the last ten of each circuit's last five. Windows see one
-    row per circuit. The row with a null circuit, from unknown races, leaves nothing out.
+    No circuit is paired with the others. Sums are the driver's total minus the circuit's own, the
+    best position changes only for the circuit that holds it, and the last five entries elsewhere
+    lie at the six circuits visited last. The row of unknown races leaves nothing out.
     """
-    left_out = F.isnotnull("circuit_id")
-    by_best = Window.partitionBy("driver_id").orderBy(F.asc_nulls_last("best"))
-    career = by_best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    elsewhere = {
-        name: F.sum(name).over(career) - F.when(left_out, F.col(name)).otherwise(0)
+    circuit, best = F.col("circuit_id"), F.col("circuit_best_position")
+    by_last_visit = Window.partitionBy("driver_id").orderBy(F.array_max("latest").desc())
+    career = by_last_visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    visited_lately = F.row_number().over(by_last_visit) <= RECENT_ENTRIES + 1
+    sums = {
+        name: F.sum(name).over(career) - F.when(circuit.isNotNull(), F.col(name)).otherwise(0)
         for name in _tallies()
     }
-    elsewhere["best"] = F.when(
-        left_out & (F.row_number().over(by_best) == 1), F.lead("best").over(by_best)
-    ).otherwise(F.min("best").over(career))
-
-    latest = (
-        _latest(_latest(entries, PAIR), ["driver_id"], 2 * RECENT_ENTRIES)
-        .groupBy("driver_id")
-        .agg(_in_time_order().alias("latest"))
-    )
-    others = F.filter(
-        "latest", lambda entry: F.coalesce(entry["circuit_id"] != F.col("circuit_id"), F.lit(True))
-    )
-    recent = F.reverse(F.slice(F.reverse(others["position"]), 1, RECENT_ENTRIES))
-    return (
-        _tally(entries, PAIR)
-        .withColumns(elsewhere)
-        .join(latest, "driver_id")
-        .withColumn("recent", recent)
-        .select(*PAIR, *_general_features(min_entries))
+    marked = visits.withColumns(
+        {
+            **sums,
+            "latest": F.when(visited_lately, F.col("latest")),
+            "holds_best": F.coalesce(circuit == F.min_by(circuit, best).over(career), F.lit(False)),
+        }
     )
 
+    driver, holds_best = Window.partitionBy("driver_id"), F.col("holds_best")
+    runner_up = F.min(F.when(~holds_best, best)).over(driver)
+    elsewhere = F.filter("latest", lambda each: F.coalesce(each["circuit_id"] != circuit, F.lit(True)))
+    return marked.withColumns(
+        {
+            "best": F.when(holds_best, runner_up).otherwise(F.min(best).over(driver)),
+            "latest": F.flatten(F.collect_list("latest").over(driver)),
+        }
+    ).withColumn("recent", _last_positions(elsewhere))
+
+
+def pair_histories(
+    entries: DataFrame, by_driver: Grouping, min_entries: int = MIN_GENERAL_ENTRIES
+) -> DataFrame:
+    """Per driver and circuit: the history there, and the general history everywhere else.
+
+    A driver's entries of unknown races form a row with a null circuit, whose general history is
+    the overall one. `outperformance_rate` is how often the driver did better than their own mean
+    at the circuit.
+    """
 
-def earlier_seasons(entries: DataFrame) -> DataFrame:
-    """Add the driver's mean and least `best_time` at the entry's circuit in earlier years.
+    def plan(rows: DataFrame, groups: Groups) -> DataFrame:
+        return _leave_own_circuit_out(_visits(rows, groups))
 
-    The window runs over one row per season, not over the entries.
-    """
-    season = [*PAIR, "year"]
-    before = Window.partitionBy(*PAIR).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    appearances = F.sum("entries").over(before)
-    records = (
-        entries.groupBy(*season)
-        .agg(
-            F.count("*").alias("entries"),
-            F.sum("best_time").alias("time_sum"),
-            F.min("best_time").alias("fastest"),
-        )
-        .select(
-            *season,
-            (F.sum("time_sum").over(before) / appearances).alias("driver_track_avg_time"),
-            F.min("fastest").over(before).alias("driver_track_best_time"),
-            appearances.alias("driver_track_appearances"),
-        )
+    located = F.isnotnull("circuit_id")
+    here = [
+        F.when(located, F.col(name)).alias(name) for name in (*CIRCUIT_HISTORY, "outperformance_rate")
+    ]
+    return by_driver.apply(entries, plan).select(*PAIR, *here, *_general_features(min_entries))
+
+
+def earlier_seasons(entries: DataFrame, by_driver: Grouping) -> DataFrame:
+    """Add the driver's mean and least `best_time` at the entry's circuit in earlier years."""
+    totals = {
+        "driver_track_avg_time": (F.sum, F.col("best_time")),
+        "driver_track_best_time": (F.min, F.col("best_time")),
+        "driver_track_appearances": (F.sum, F.lit(1)),
+    }
+    mean = F.col("driver_track_avg_time") / F.col("driver_track_appearances")
+    return (
+        by_driver.apply(entries, lambda rows, groups: groups.earlier(rows, PAIR, "year", totals))
+        .withColumn("driver_track_avg_time", mean)
+        .fillna(0, ["driver_track_appearances"])
     )
-    return lookup(entries, records, season).fillna(0, ["driver_track_appearances"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import flag, total
 from gridcast.operators.encoding import encode, fit_codes
+from gridcast.operators.grouping import Grouping
 from gridcast.operators.scaling import Scaler
 from gridcast.operators.splits import split_in_order
 from gridcast.operators.summaries import describe_median_filled, fill_nulls, medians
@@ -124,12 +125,14 @@ def encode_with_fallback(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return fill_nulls(encoded, {code: fallbacks.get(name) for name, code in ID_CODES.items()})
 
 
-def chronological_matrix(entries: DataFrame) -> tuple[DataFrame, Preparation]:
+def chronological_matrix(entries: DataFrame, by_driver: Grouping) -> tuple[DataFrame, Preparation]:
     """The stack's 14 inputs, split in time, with codes and scaling from the earlier entries."""
     inputs = with_time_variance(entries).select(*FORM_INPUTS, "qualifying_time_variance")
     split = split_in_order(materialise(inputs), CHRONOLOGY)
     codes, features = concurrently(
-        entries.sparkSession, lambda: fit_fallback_codes(split), lambda: with_advanced_form(split)
+        entries.sparkSession,
+        lambda: fit_fallback_codes(split),
+        lambda: with_advanced_form(split, by_driver),
     )
     encoded = materialise(
         encode_with_fallback(features, codes).select(

@@ -1,6 +1,6 @@
 """How a driver compares with the whole field and with team-mates.
 
-All comparisons work on counts per grid position, so no entry is ever paired with another.
+No entry is ever paired with the others: comparisons go through sums and counts per grid position.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import array_sum
+from gridcast.operators.grouping import Grouping, Groups
 from gridcast.operators.joins import lookup
 from gridcast.operators.ordering import first_per_group
 from gridcast.settings import CHRONOLOGY
+from gridcast.workspace import materialise
 
 FIELD_COMPARISON = ("position_vs_field", "percentile_rank", "outperformance_rate")
 TEAMMATE_COMPARISON = ("has_teammate_data", "teammate_gap", "beats_teammate")
@@ -44,74 +46,82 @@ def _count_below(positions: str, limit: Column) -> Column:
     )
 
 
-def versus_field(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Compare each driver's mean position with the field: all entries that share `scope`.
-
-    `outperformance_rate` is how often a driver did better than that driver's own mean.
-    """
+def field_profiles(entries: DataFrame, field: str) -> DataFrame:
+    """Per field, meaning the entries that share that column: its level and count per position."""
     levels = (
-        entries.groupBy(*scope, "race_id")
+        entries.groupBy(field, "race_id")
         .agg(F.avg("position").alias("race_mean"))
-        .groupBy(*scope)
+        .groupBy(field)
         .agg(F.avg("race_mean").alias("field_mean"))
     )
-    fields = _position_records(entries, scope).select(
-        *scope, F.struct("entries", "positions").alias("field")
+    counts = _position_records(entries, [field]).select(
+        field, F.col("entries").alias("field_entries"), F.col("positions").alias("field_positions")
     )
-    drivers = _position_records(entries, ["driver_id", *scope])
-    if scope:
-        compared = lookup(drivers, fields.join(levels, list(scope)), scope, "inner")
-    else:
-        compared = drivers.withColumns({"field": fields.scalar(), "field_mean": levels.scalar()})
-    mean = F.col("mean")
-    return compared.withColumn("mean", F.try_divide("position_sum", "placed")).select(
+    return levels.join(counts, field)
+
+
+def with_field_rank(rows: DataFrame, profiles: DataFrame, field: str, mean: Column) -> DataFrame:
+    """Add how a mean position compares with its field's level, and the share that did better."""
+    better = _count_below("field_positions", mean)
+    comparison = {
+        "position_vs_field": mean - F.col("field_mean"),
+        "percentile_rank": 100 * better / F.col("field_entries"),
+    }
+    return lookup(rows, profiles, [field]).withColumns(comparison).select(*rows.columns, *comparison)
+
+
+def versus_field(entries: DataFrame, field: str) -> DataFrame:
+    """Compare each driver's mean position with each field that the driver was part of.
+
+    `outperformance_rate` is how often the driver did better than their own mean.
+    """
+    mean = F.try_divide("position_sum", "placed")
+    own = _position_records(entries, ["driver_id", field]).select(
         "driver_id",
-        *scope,
-        (mean - F.col("field_mean")).alias("position_vs_field"),
-        (100 * _count_below("field.positions", mean) / F.col("field.entries")).alias("percentile_rank"),
+        field,
+        mean.alias("mean"),
         (_count_below("positions", mean) / F.col("entries")).alias("outperformance_rate"),
     )
+    profiles = materialise(field_profiles(entries, field))
+    compared = with_field_rank(own, profiles, field, F.col("mean"))
+    return compared.select("driver_id", field, *FIELD_COMPARISON)
 
 
-def versus_teammate(entries: DataFrame) -> DataFrame:
-    """Per race and driver: the position against that of the team's first other driver.
+def with_teammate(entries: DataFrame, by_race: Grouping) -> DataFrame:
+    """Compare the driver's first entry of the race with the first by another of its team's drivers.
 
-    That team-mate is always one of the team's first two drivers, so only those are looked up.
+    That team-mate is the team's first driver, or its second for the first. A driver's further
+    entries in the race repeat the comparison, and only the first has `is_first_entry`.
     """
-    garage = ["race_id", "constructor_id"]
-    seats = entries.groupBy(*garage, "driver_id").agg(
-        F.min("qualify_id").alias("first_entry"), F.min_by("position", "qualify_id").alias("position")
-    )
-    leaders = (
-        first_per_group(seats, garage, ["first_entry"], 2)
-        .groupBy(*garage)
-        .agg(
-            *(
-                pick(name, "first_entry").alias(f"{place}_{name}")
-                for place, pick in (("first", F.min_by), ("second", F.max_by))
-                for name in ("driver_id", "position")
-            )
-        )
-    )
-    own = seats.groupBy("race_id", "driver_id").agg(
-        *(F.min_by(name, "first_entry").alias(name) for name in ("constructor_id", "position"))
-    )
-    has_teammate = F.col("first_driver_id") != F.col("second_driver_id")
+    garage, seat = ["race_id", "constructor_id"], ["race_id", "driver_id"]
+    entry_id = F.col("qualify_id")
+    follows = F.col("driver_id") != F.col("first_driver_id")
 
-    def teammate(name: str) -> Column:
-        is_first = F.col("driver_id") == F.col("first_driver_id")
-        other = F.when(is_first, F.col(f"second_{name}")).otherwise(F.col(f"first_{name}"))
-        return F.when(has_teammate, other)
+    def earliest(place: str, order: Column) -> dict[str, Column]:
+        return {f"{place}_{name}": F.min_by(name, order) for name in ("driver_id", "position")}
 
-    gap = F.try_subtract(F.col("position"), teammate("position"))
-    return lookup(own, leaders, garage).select(
-        "race_id",
-        "driver_id",
-        "constructor_id",
-        teammate("driver_id").alias("teammate_id"),
+    def teammate(name: str) -> Column:
+        return F.when(follows, F.col(f"first_{name}")).otherwise(F.col(f"second_{name}"))
+
+    def plan(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = groups.attach(rows, garage, earliest("first", entry_id))
+        rows = groups.attach(rows, garage, earliest("second", F.when(follows, entry_id)))
+        of_first_entry = {
+            "first_entry": F.min(entry_id),
+            "teammate_id": F.min_by(teammate("driver_id"), entry_id),
+            "teammate_gap": F.min_by(F.try_subtract("position", teammate("position")), entry_id),
+        }
+        return groups.attach(rows, seat, of_first_entry)
+
+    has_teammate = F.isnotnull("teammate_id")
+    is_ahead = F.coalesce(F.col("teammate_gap") < 0, F.lit(False))
+    return by_race.apply(entries, plan).select(
+        *entries.columns,
+        (entry_id == F.col("first_entry")).alias("is_first_entry"),
+        "teammate_id",
         has_teammate.alias("has_teammate_data"),
-        gap.alias("teammate_gap"),
-        F.when(has_teammate, F.coalesce(gap < 0, F.lit(False))).alias("beats_teammate"),
+        "teammate_gap",
+        F.when(has_teammate, is_ahead).alias("beats_teammate"),
     )
 
 

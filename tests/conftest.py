@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from gridcast.operators.grouping import HOT_KEY_MIN_ROWS
 from gridcast.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -12,7 +13,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A session that plans tiny inputs as if they were large.
 
-    Shuffle partitions are never merged, so groups really do span slices and tasks.
+    Shuffle partitions are never merged, so groups really do span slices and tasks, and a key
+    with fifty rows can be hot.
     """
     session = build_session(
         "local[*]",
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            HOT_KEY_MIN_ROWS: "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
