@@ -11,6 +11,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Possessive quantifiers keep matching linear however long a junk value is.
 _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 _INTEGER = r"[+-]?+\d++"
+_USUAL_LAP = r"\d:\d\d\.\d\d\d"
 
 # The ways in which sources spell "no value": nothing at all, \N, nan and none.
 _MISSING = r"(?i)\s*+(?:\\N|nan|none)?+\s*+"
@@ -50,11 +51,24 @@ def to_integer(text: Column, kind: str = "bigint") -> Column:
     return F.when(matches(text, _INTEGER), text.try_cast(kind))
 
 
+def is_usual_lap(text: Column) -> Column:
+    """Whether the text is plain `m:ss.mmm`, as nearly all lap times are. A cheap first test."""
+    return matches(text, _USUAL_LAP)
+
+
 def _seconds(text: Column, pattern: str) -> Column:
+    def digits(start: int, count: int) -> Column:
+        return F.substring(text, start, count).cast("int")
+
     minutes = F.substring_index(text, ":", 1).try_cast("double")
     seconds = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("double")
     value = F.when(text.contains(":"), minutes * 60 + seconds).otherwise(text.try_cast("double"))
-    return finite(F.when(matches(text, pattern), value))
+    # The first two branches give what the third would, at half the cost.
+    return (
+        F.when(text == NULL_MARK, None)
+        .when(is_usual_lap(text), digits(1, 1) * 60 + (digits(3, 2) * 1000 + digits(6, 3)) / 1000)
+        .when(matches(text, pattern), finite(value))
+    )
 
 
 def lap_seconds(text: Column) -> Column:

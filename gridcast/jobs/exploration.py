@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.jobs.form import asof_driver_form
-from gridcast.jobs.loading import CORE_TABLES
+from gridcast.jobs.loading import CORE_TABLES, PREVIEW_ROWS
 from gridcast.operators import profiling, summaries
 from gridcast.operators.histograms import histogram
-from gridcast.operators.joins import union_all
+from gridcast.operators.joins import lookup, union_all
 from gridcast.plans import coverage
 from gridcast.plans.entries import best_time_entries, with_best_time, with_race
 from gridcast.plans.form import FORM_FEATURES
@@ -41,6 +41,42 @@ def column_null_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def preview_tables(spark: SparkSession, source: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """A first look at the explored tables: the rows with the lowest keys, as JSON."""
+    tables = Tables(spark, source)
+
+    def head(table: DataFrame) -> DataFrame:
+        key = F.col(table.columns[0])
+        content = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+        return table.orderBy(key).limit(rows).select(key.alias("key"), content.alias("content"))
+
+    return union_all(_of_table(name, head(tables[name])) for name in EXPLORED_TABLES)
+
+
+def audit_entry_links(spark: SparkSession, source: str) -> DataFrame:
+    """The ids that entries point to in vain, with the entries that each costs a join.
+
+    A left join leaves such entries with nulls, and an inner join drops them without a word.
+    """
+    tables = Tables(spark, source)
+    entries = tables["qualifying"]
+    races = materialise(entries.groupBy("race_id").agg(F.count("*").alias("entries")))
+    links = [
+        ("races", "race_id", races),
+        ("race_weather", "race_id", races),
+        ("circuits", "circuit_id", lookup(races, tables["races"], ["race_id"], "inner")),
+        ("drivers", "driver_id", entries.withColumn("entries", F.lit(1))),
+        ("constructors", "constructor_id", entries.withColumn("entries", F.lit(1))),
+    ]
+    return union_all(
+        pointing.groupBy(key)
+        .agg(F.sum("entries").alias("entries"))
+        .join(tables[name].select(key).distinct(), key, "left_anti")
+        .select(F.lit(name).alias("table_name"), F.col(key).alias("missing_id"), "entries")
+        for name, key, pointing in links
+    )
+
+
 def qualifying_coverage(
     spark: SparkSession, source: str, prediction_year: int = PREDICTION_YEAR
 ) -> DataFrame:

@@ -262,7 +262,7 @@ class BandedTrainer(Trainer):
         if not self._folds:
             raise ValueError("There are no training rows to fit")
         self._edges = _band_edges(distinct, self._feature, rows_per_band)
-        self._banded = _with_band(distinct, self._feature, self._edges)
+        self.banded = _with_band(distinct, self._feature, self._edges)
 
     def _mean(self, without_fold: int | None) -> float:
         used = [fold for fold in self._folds if fold.fold != without_fold] or self._folds
@@ -276,7 +276,7 @@ class BandedTrainer(Trainer):
     def _per_band(self, work: Callable, shares: int, schema: str) -> DataFrame:
         """Run `work` on every band once per share, each time in a task of its own."""
         return (
-            self._banded.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+            self.banded.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
             .withColumn("_task", F.col("_band") * shares + F.col("_share"))
             .repartitionById((len(self._edges) + 1) * shares, "_task")
             .groupBy("_task")

@@ -11,7 +11,9 @@ import numpy as np
 
 from gridcast.ml.kinds import Boosting, Forest, Trees
 
-BOOSTING_BINS, FOREST_BINS = 64, 256
+# Trees up to this depth find splits from histograms with few bins, and deeper ones by sorting.
+SHALLOW_DEPTH = 8
+SHALLOW_BINS, DEEP_BINS = 64, 256
 
 _STORED_NODE = np.dtype(
     [("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("value", "<f4")]
@@ -48,12 +50,12 @@ class Tree(NamedTuple):
         count = inputs.shape[1]
         rows, starts = np.arange(count), self.feature * count
         path = [np.zeros(count, np.intp)]
-        while np.isfinite(thresholds := self.threshold.take(node := path[-1])).any():
-            path.append(self.left.take(node) + (inputs.take(starts.take(node) + rows) > thresholds))
+        while np.isfinite(thresholds := self.threshold[node := path[-1]]).any():
+            path.append(self.left[node] + (inputs.ravel()[starts[node] + rows] > thresholds))
         return path
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self.value.take(self.descend(inputs)[-1])
+        return self.value[self.descend(inputs)[-1]]
 
     def pack(self) -> bytes:
         return np.rec.fromarrays(self[:4], _STORED_NODE).tobytes()
@@ -65,119 +67,163 @@ class Tree(NamedTuple):
         return cls(*(nodes[name].astype(kind) for name, kind in zip(_STORED_NODE.names, kinds)))
 
 
+def _binned(inputs: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each input's cuts between bins of about equal size, ending in infinity, and its bin codes."""
+    all_cuts = np.full((len(inputs), bins), np.inf, np.float32)
+    for cuts, values in zip(all_cuts, inputs):
+        distinct, counts = np.unique(values, return_counts=True)
+        below = np.arange(len(distinct) - 1)
+        if len(distinct) > bins:
+            ranks = np.arange(1, bins) * len(values) / bins
+            below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
+        cuts[: len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
+    return all_cuts, np.array(list(map(np.searchsorted, all_cuts, inputs)), np.uint8)
+
+
 class _Grower:
-    """Bins the inputs once, then grows any number of trees level by level."""
-
-    def __init__(self, inputs: np.ndarray, setting: Trees, bins: int, penalty: float = 0.0):
-        self.setting, self.bins, self.penalty = setting, bins, penalty
-        self.cuts = np.full((len(inputs), bins), np.inf, np.float32)
-        for cuts, values in zip(self.cuts, inputs):
-            distinct, counts = np.unique(values, return_counts=True)
-            below = np.arange(len(distinct) - 1)
-            if len(distinct) > bins:
-                ranks = np.arange(1, bins) * len(values) / bins
-                below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
-            cuts[: len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
-        self.codes = np.array(list(map(np.searchsorted, self.cuts, inputs)), np.uint8)
-
-    def _scores(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """The explained sum of squares of each split; 0 if a side is too small."""
-        right = total - left
-        allowed = np.minimum(left.real, right.real) >= self.setting.min_leaf
-        floor = self.penalty or 1e-30
-        return allowed * (left.imag**2 / (left.real + floor) + right.imag**2 / (right.real + floor))
-
-    def _best_by_histogram(self, codes, node, mass, totals):
-        """Each node's best (score, choice of input, cut, left mass), for few and large nodes."""
-        nodes, choices = len(totals), len(codes)
-        histogram = np.zeros((choices, nodes * self.bins), complex)
-        first_cell = node * self.bins
-        for cells, own_codes in zip(histogram, codes):
-            np.add.at(cells, first_cell + own_codes, mass)
-        left = histogram.reshape(choices, nodes, self.bins).cumsum(axis=2)
-        scores = self._scores(left, totals[:, None])
-        choice, each = scores.max(axis=2).argmax(axis=0), np.arange(nodes)
-        cut = scores[choice, each].argmax(axis=1)
-        return scores[choice, each, cut], choice, cut, left[choice, each, cut]
-
-    def _best_by_sorting(self, codes, node, mass, totals):
+    """Bins the inputs once, then grows any number of trees, a whole level at a time."""
+
+    def __init__(self, inputs: np.ndarray, setting: Trees):
+        self.setting = setting
+        self.penalty = setting.leaf_penalty if isinstance(setting, Boosting) else 0.0
+        self.shallow = isinstance(setting, Boosting) or setting.depth <= SHALLOW_DEPTH
+        self.bins = SHALLOW_BINS if self.shallow else DEEP_BINS
+        self.cuts, self.codes = _binned(inputs, self.bins)
+        self.cells = self.codes + self.bins * np.arange(len(inputs))[:, None]
+
+    def _left_masses(self, cells: np.ndarray, mass: np.ndarray, nodes: int) -> np.ndarray:
+        """The mass up to each cut, by node and input."""
+        histogram = np.zeros(nodes * self.cuts.size, complex)
+        for of_one_input in cells:
+            np.add.at(histogram, of_one_input, mass)
+        return histogram.reshape(nodes, *self.cuts.shape).cumsum(axis=2)
+
+    def _of_children(self, parents: np.ndarray, node, mass, totals, first: int) -> np.ndarray:
+        """Left masses of a level: the smaller sibling's are counted, the other's subtracted."""
+        pairs = np.arange(len(parents))
+        smaller = 2 * pairs + (totals[1::2].real < totals[::2].real)
+        start = np.full(first + len(totals), -1)
+        start[first + smaller] = pairs * self.cuts.size
+        start = start[node]
+        rows = (start >= 0).nonzero()[0]
+        cells = self.cells.take(rows, axis=1, mode="clip")
+        cells += start[rows]
+        children = np.empty((len(totals), *self.cuts.shape), complex)
+        children[smaller] = counted = self._left_masses(cells, mass[rows], len(parents))
+        children[smaller ^ 1] = parents - counted
+        return children
+
+    def _best_by_histogram(self, left: np.ndarray, totals: np.ndarray):
+        """Each node's best gain, with the choice of input, the cut and the left mass that give it."""
+        left = left.reshape(len(totals), -1)
+        right = totals[:, None] - left
+        penalty = self.penalty + 1e-12
+        scores = left.imag**2 / (left.real + penalty) + right.imag**2 / (right.real + penalty)
+        if self.setting.min_leaf > 1:
+            scores *= np.minimum(left.real, right.real) >= self.setting.min_leaf
+        best = np.arange(len(totals)), scores.argmax(axis=1)
+        gain = scores[best] * (1 - 1e-9) - totals.imag**2 / (totals.real + penalty)
+        return gain, *np.divmod(best[1], self.bins), left[best]
+
+    def _best_by_sorting(self, codes: np.ndarray, node, mass, totals: np.ndarray):
         """The same for many small nodes, whose histograms would be almost empty."""
-        places = np.arange(len(node))
-        packed = np.sort(((node * self.bins + codes) << 32) | places, axis=1)
-        cells, owner = packed >> 32, np.sort(node)
-        left = mass.take(packed & 0xFFFFFFFF).cumsum(axis=1) - (totals.cumsum() - totals)[owner]
-        scores = self._scores(left, totals[owner])
-        scores[:, :-1] *= cells[:, :-1] != cells[:, 1:]
+        places, sizes, means = np.arange(len(node)), totals.real, totals.imag / totals.real
+        packed = np.left_shift(codes, 32, dtype=np.int64)
+        packed += (node * self.bins << 32) + places
+        packed.sort(axis=1)
+        order, cells = packed & 0xFFFFFFFF, packed >> 32
+        owner = cells[0] // self.bins
+
+        # Targets are centred on their node, so their running sum is back at zero after each node.
+        running = (mass - 1j * mass.real * means[node])[order].cumsum(axis=1)
+        before = (sizes.cumsum() - sizes)[owner]
+        weight = running.real - before
+        product = weight * (sizes[owner] - weight)
+        least = self.setting.min_leaf
+        allowed = product >= least * np.maximum(sizes - least, least)[owner]
+        allowed[:, :-1] &= cells[:, :-1] != cells[:, 1:]
+        scores = running.imag**2 * allowed / (product + 1e-12)
+
         per_place, starts = scores.max(axis=0), np.searchsorted(owner, np.arange(len(totals)))
-        best = np.maximum.reduceat(per_place, starts)
-        place = np.minimum.reduceat(np.where(per_place == best[owner], places, len(node)), starts)
+        top = np.maximum.reduceat(per_place, starts)
+        place = np.minimum.reduceat(np.where(per_place == top[owner], places, len(node)), starts)
         choice = scores[:, place].argmax(axis=0)
         following = cells[choice, np.minimum(place + 1, len(node) - 1)]
         cut = (cells[choice, place] + following - 1) // 2 % self.bins
-        return best, choice, cut, left[choice, place]
+        left = running[choice, place] - before[place]
+        return top * sizes, choice, cut, left + 1j * left.real * means
 
-    def grow(self, targets: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> Tree:
-        """One tree. Its first level is the split into bands, so it gets one level less here."""
+    def grow(self, targets, weights, random: np.random.Generator) -> tuple[Tree, np.ndarray]:
+        """One tree and, if it is shallow, the leaf of every row.
+
+        Its first level is the split into bands, so it gets one level less here.
+        """
         inputs, count = self.codes.shape
-        choices = self.setting.inputs_per_node(inputs)
-        rows = np.flatnonzero(weights)
-        mass = (weights * (1 + 1j * targets))[rows]
-        node, totals = np.zeros(len(rows), np.intp), np.array([mass.sum()])
-        levels, first = [], 0
-        for _ in range(self.setting.depth - 1 if len(rows) else 0):
+        codes, choices = self.codes.ravel(), self.setting.inputs_per_node(inputs)
+        left = np.arange(min(2**self.setting.depth, 2 * count))
+        feature, cut = np.zeros_like(left), np.full(len(left), self.bins - 1, np.uint8)
+        totals, gain = np.zeros(len(left), complex), np.zeros(len(left))
+
+        mass = weights.astype(complex)
+        mass.imag = weights * targets
+        noise = 1e-14 * (mass.imag @ targets)
+        rows, node = np.arange(count), np.zeros(count, np.intp)
+        totals[0], first, end = mass.sum(), 0, 1
+        lefts = splitting = None
+        for _ in range(self.setting.depth - 1 if noise else 0):
+            level, each = totals[first:end], np.arange(end - first)
+            offered = np.arange(inputs)[None, :].repeat(len(level), axis=0)
             if choices < inputs:
-                offered = random.random((len(totals), inputs)).argsort(axis=1)[:, :choices].T
-                codes = self.codes.take((offered * count).take(node, axis=1) + rows)
+                offered = random.random(offered.shape, np.float32).argsort(axis=1)[:, :choices]
+
+            if self.shallow:
+                lefts = (
+                    self._of_children(lefts[splitting], node, mass, level, first)
+                    if first
+                    else self._left_masses(self.cells, mass, 1)
+                )
+                candidates = lefts[each[:, None], offered] if choices < inputs else lefts
+                best = self._best_by_histogram(candidates, level)
             else:
-                offered = np.broadcast_to(np.arange(inputs)[:, None], (inputs, len(totals)))
-                codes = self.codes if len(rows) == count else self.codes.take(rows, axis=1)
-            dense = len(totals) * self.bins < 2 * len(rows)
-            search = self._best_by_histogram if dense else self._best_by_sorting
-            score, choice, cut, left_mass = search(codes, node, mass, totals)
-
-            gain = score - totals.imag**2 / (totals.real + self.penalty)
-            splits = (gain > 1e-10 * score + 1e-20) & (totals.real >= self.setting.min_split)
-            if not splits.any():
+                active = (node >= first) & (mass.real > 0)
+                rows, node, mass = rows[active], node[active], mass[active]
+                candidates = codes[(offered.T * count).take(node - first, axis=1) + rows]
+                best = self._best_by_sorting(candidates, node - first, mass, level)
+
+            splitting = each[(best[0] > noise) & (level.real >= self.setting.min_split)]
+            if not len(splitting):
                 break
-            each, child = np.arange(len(totals)), 2 * splits.cumsum() - 2
-            feature = offered[choice, each]
-            threshold = np.where(splits, self.cuts[feature, cut], np.inf)
-            left = first + np.where(splits, len(totals) + child, each)
-            levels.append((feature, threshold, left, totals, gain * splits))
-
-            if not splits.all():
-                moving = splits.take(node)
-                rows, mass, node = rows[moving], mass[moving], node[moving]
-            goes_right = self.codes.take((feature * count).take(node) + rows) > cut.take(node)
-            node, first = child.take(node) + goes_right, first + len(totals)
-            totals = np.column_stack([left_mass, totals - left_mass])[splits].ravel()
-
-        each, never = np.arange(len(totals)), np.full(len(totals), np.inf, np.float32)
-        levels.append((0 * each, never, first + each, totals, 0 * each))
-        feature, threshold, left, totals, gain = map(np.concatenate, zip(*levels))
+            parents, first, end = first + splitting, end, end + 2 * len(splitting)
+            gain[parents], choice, cut[parents], left_mass = (part[splitting] for part in best)
+            feature[parents], left[parents] = offered[splitting, choice], np.arange(first, end, 2)
+            totals[first:end:2], totals[first + 1 : end : 2] = left_mass, totals[parents] - left_mass
+            node = left[node] + (codes[(feature[:first] * count)[node] + rows] > cut[node])
+
+        feature, totals = feature[:end], totals[:end]
         value = totals.imag / np.maximum(totals.real + self.penalty, 1)
-        return Tree(feature, threshold, left, value, totals.real, gain)
+        threshold = self.cuts[feature, cut[:end]]
+        return Tree(feature, threshold, left[:end], value, totals.real, gain[:end]), node
 
 
 def boosted_trees(rows: Rows, setting: Boosting, band: int) -> Iterator[Tree]:
     """Trees whose values add up, on top of the rows' mean, to the boosted prediction."""
-    grower = _Grower(rows.inputs, setting, BOOSTING_BINS, setting.leaf_penalty)
+    grower = _Grower(rows.inputs, setting)
     random = np.random.default_rng([setting.seed, band])
     residuals, rate = rows.labels - rows.mean, setting.learning_rate
     for _ in range(setting.trees):
         weights = rows.weights
         if setting.subsample < 1:
-            weights = weights * (random.random(len(weights)) < setting.subsample)
-        tree = grower.grow(residuals, weights, random)
+            weights = weights * (random.random(len(weights), np.float32) < setting.subsample)
+        tree, leaves = grower.grow(residuals, weights, random)
         tree = tree._replace(value=rate * tree.value, gain=rate * (2 - rate) * tree.gain)
-        residuals -= tree.predict(rows.inputs)
+        residuals -= tree.value[leaves]
         yield tree
 
 
 def forest_trees(rows: Rows, setting: Forest, band: int, numbers: Iterable[int]) -> Iterator[Tree]:
     """The forest's trees with the given numbers; their values are relative to the rows' mean."""
-    grower = _Grower(rows.inputs, setting, FOREST_BINS)
+    grower = _Grower(rows.inputs, setting)
     targets = rows.labels - rows.mean
     for number in numbers:
         random = np.random.default_rng([setting.seed, band, number])
-        yield grower.grow(targets, random.poisson(rows.weights), random)
+        yield grower.grow(targets, random.poisson(rows.weights), random)[0]

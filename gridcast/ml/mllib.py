@@ -18,6 +18,9 @@ from gridcast.ml.kinds import Boosting, Forest, Trees
 
 BINS = 64
 
+# Boosting runs hundreds of short stages, which tasks with fewer rows than this only slow down.
+MIN_TASK_ROWS = 25_000
+
 # Anchor labels grow fourfold per level, and would drown the real ones in deeper trees.
 _DEEPEST_ANCHORED_TREE = 8
 
@@ -87,8 +90,15 @@ def _anchored_at_mean(rows: DataFrame, depth: int) -> DataFrame:
 class MLlibTrainer(Trainer):
     """MLlib knows neither `min_split` nor `leaf_penalty`; both become a least leaf size."""
 
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows)
+        if not (count := rows.count()):
+            raise ValueError("There are no training rows to fit")
+        self._most_tasks = max(2, count // MIN_TASK_ROWS)
+
     def fit(self, setting: Trees, without_fold: int | None = None) -> MLlibModel:
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
+        rows = rows.coalesce(self._most_tasks)
         penalty = setting.leaf_penalty if isinstance(setting, Boosting) else 0
         min_leaf = math.ceil(max(setting.min_leaf, setting.min_split / 2, penalty))
         shared = {

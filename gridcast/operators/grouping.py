@@ -6,9 +6,10 @@ with windows on the rows of ordinary keys, and with aggregates, range partitions
 rows of the few keys that are too large for a task.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from gridcast.workspace import materialise
 HOT_KEY_MIN_ROWS = "spark.gridcast.hotKeyMinRows"
 _DEFAULT_MIN_ROWS = 20_000
 
+# Salts land in partitions at random, so each carries only a part of a partition's fair share.
+_SALTS_PER_SHARE = 8
+
 Keys = Sequence[str]
 
 # By output name: an aggregate that can be applied to its own results, like sum, and its input.
@@ -141,11 +145,12 @@ class Grouping:
     """A key, and those of its values that are too large for one task.
 
     Which values count as hot changes the cost of a plan, never its result. They can therefore be
-    found on a raw table and used for anything that is derived from it.
+    found on a raw table and used for anything that is derived from it. `hot` says over how many
+    tasks each should be spread.
     """
 
     key: str
-    hot: tuple = ()
+    hot: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, df: DataFrame, key: str) -> "Grouping":
@@ -159,7 +164,21 @@ class Grouping:
         sizes = df.groupBy(key).count().where(F.col("count") >= min_rows)
         largest = sizes.orderBy(F.desc("count")).take(partitions)
         fair_share = df.count() / partitions if largest else 0
-        return cls(key, tuple(value for value, size in largest if size > fair_share))
+        hot = [(value, size) for value, size in largest if size > fair_share]
+        return cls(key, {value: math.ceil(_SALTS_PER_SHARE * size / fair_share) for value, size in hot})
+
+    def lookup(self, rows: DataFrame, table: DataFrame, on: Keys, unique: str) -> DataFrame:
+        """A null-safe left lookup on keys that include this one, with the hot values salted.
+
+        `unique` is a column that tells the rows of a hot value apart.
+        """
+        if not self.hot:
+            return lookup(rows, table, on, null_safe=True)
+        counts = F.map_from_arrays(F.lit(list(self.hot)), F.lit(list(self.hot.values())))
+        salts = F.coalesce(F.try_element_at(counts, F.col(self.key)), F.lit(1))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(unique), salts))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(salted, copies, [*on, "_salt"], null_safe=True).drop("_salt")
 
     def apply(self, df: DataFrame, plan: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a plan in which rows only ever meet rows with the same key."""

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from gridcast.operators.selection import column_quantiles
 
 
+def _number(name: str) -> Column:
+    return F.col(name).cast("double")
+
+
 def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One (`column_name`, `value`) row per cell, so that one aggregate serves all columns."""
-    numbers = df.select(*keep, *(F.col(name).cast("double") for name in columns))
+    numbers = df.select(*keep, *map(_number, columns))
     return numbers.unpivot(list(keep), list(columns), "column_name", "value")
 
 
@@ -32,17 +36,26 @@ def fill_nulls(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
 
 def _moments(df: DataFrame, columns: Sequence[str], extras: dict[str, list]) -> DataFrame:
     """One row per column from one scan. `extras` adds figures that are known, one per column."""
-    figures = (
-        "struct(count(*) AS n_rows, count({0}) AS n_values, avg({0}) AS mean_value, "
-        "var_pop({0}) * count({0}) AS scatter, min({0}) AS min_value, max({0}) AS max_value)"
+    listed = {name: F.lit(values).cast("array<double>") for name, values in extras.items()}
+    listed["column_name"] = F.lit(list(columns))
+    measured = (
+        df.select(F.posexplode(F.array(*map(_number, columns))).alias("index", "value"))
+        .groupBy("index")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_values"),
+            F.avg("value").alias("mean_value"),
+            (F.var_pop("value") * F.count("value")).alias("scatter"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )
-    per_column = F.array(*(F.expr(figures.format(f"double(`{name}`)")) for name in columns))
-    known = {name: F.lit(values).cast("array<double>") for name, values in extras.items()}
-    listed = {"column_name": F.lit(list(columns)), **known}
+    index = F.col("id").cast("int")
     return (
-        df.agg(per_column.alias("figures"))
-        .select(F.posexplode("figures").alias("index", "figures"))
-        .select(*(F.get(each, F.col("index")).alias(name) for name, each in listed.items()), "figures.*")
+        df.sparkSession.range(len(columns), numPartitions=1)
+        .select(index.alias("index"), *(F.get(each, index).alias(name) for name, each in listed.items()))
+        .join(measured, "index", "left")
+        .fillna(0, ["n_rows", "n_values"])
     )
 
 
@@ -99,7 +112,7 @@ def pearson(first: Column, second: Column) -> Column:
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of every ordered pair of columns, each over the rows that have both."""
     pairs = list(combinations_with_replacement(columns, 2))
-    numbers = df.select(*(F.col(name).cast("double") for name in columns))
+    numbers = df.select(*map(_number, columns))
     points = F.array(*(F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs))
     x, y = F.col("point.x"), F.col("point.y")
     measured = (

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.text import lap_seconds, lap_seconds_lenient
+from gridcast.functions.text import is_usual_lap, lap_seconds, lap_seconds_lenient
 from gridcast.operators.joins import lookup
 from gridcast.operators.summaries import fill_nulls, medians
 from gridcast.settings import PREDICTION_YEAR, STAGES
@@ -31,12 +31,17 @@ def with_race(
     return lookup(entries, races.select("race_id", *columns), ["race_id"], how)
 
 
+def _has_any(times: Sequence[str]) -> Column:
+    # Spark evaluates a filter apart from the columns that it tests, so spare it a second parse.
+    return is_usual_lap(F.col("q1")) | F.coalesce(*times).isNotNull()
+
+
 def timed_entries(qualifying: DataFrame) -> DataFrame:
     """The entries with at least one readable stage time, with the times in seconds."""
     times = {time: lap_seconds(F.col(stage)) for stage, time in zip(STAGES, STAGE_TIMES)}
     return (
         qualifying.withColumns(times)
-        .where(F.coalesce(*STAGE_TIMES).isNotNull())
+        .where(_has_any(STAGE_TIMES))
         .withColumn("q3_set", F.col("q3_time").isNotNull())
         .drop("number", *STAGES)
     )
@@ -66,9 +71,7 @@ def with_best_time(qualifying: DataFrame) -> DataFrame:
 
 def best_time_entries(qualifying: DataFrame) -> DataFrame:
     """The entries that have a best time."""
-    # Stops at the first readable stage, where a test of best_time would parse all three again.
-    any_time = F.coalesce(*(f"{stage}_seconds" for stage in STAGES))
-    return with_best_time(qualifying).where(any_time.isNotNull())
+    return with_best_time(qualifying).where(_has_any(["best_time"]))
 
 
 def season_role(prediction_year: int = PREDICTION_YEAR) -> Column:

@@ -27,22 +27,47 @@ MATRIX_IDS = (
     "year",
     "position",
 )
-LAP_TIME_FEATURES = (
-    "q2_time",
-    "q3_time",
-    *WEATHER_FLAGS,
+DRIVER_FEATURES = (
     "has_circuit_history",
     *CIRCUIT_HISTORY,
     *GENERAL_HISTORY,
     "has_comparison_data",
     *rivals.FIELD_COMPARISON,
     *rivals.TEAMMATE_COMPARISON,
-    *CIRCUIT_TRAITS,
 )
+LAP_TIME_FEATURES = ("q2_time", "q3_time", *WEATHER_FLAGS, *DRIVER_FEATURES, *CIRCUIT_TRAITS)
 
 # Seconds assumed for the later stages at a circuit where nobody has set a time.
 DEFAULT_TIMES = {"q2_time": 85.0, "q3_time": 84.5}
 
+# What is assumed of a driver, by the flag that says the real figures are unknown.
+NEWCOMER_DEFAULTS = {
+    "has_circuit_history": {
+        "circuit_races_count": 0,
+        "circuit_avg_position": 10,
+        "circuit_best_position": 20,
+        "circuit_recent_form": 0.25,
+        "circuit_improvement_trend": 0,
+    },
+    "has_general_history": {
+        "total_races": 0,
+        "general_avg_position": 10,
+        "general_best_position": 20,
+        "recent_form_position": 10,
+        "recent_form_trend": 0,
+        "consistency_score": 0.4,
+        "q3_reach_rate": 0.2,
+        "top_five_rate": 0.1,
+        "pole_rate": 0.02,
+    },
+    "has_comparison_data": {
+        "position_vs_field": 0,
+        "percentile_rank": 0.5,
+        "outperformance_rate": 0.5,
+    },
+    "has_teammate_data": {"teammate_gap": 0, "beats_teammate": 0.5},
+}
+
 
 @dataclass(frozen=True)
 class Record:
@@ -86,10 +111,28 @@ def training_matrix(
     """
     rows = rivals.with_teammate(record.entries, record.by_race)
     rows = lookup(rows, rain_flags(race_weather), ["race_id"]).fillna(0, list(WEATHER_FLAGS))
-    rows = lookup(rows, pairs, PAIR, null_safe=True)
+    rows = record.by_driver.lookup(rows, pairs, PAIR, "qualify_id")
     return with_circuit_traits(rows, circuits).select(*MATRIX_IDS, TARGET, *LAP_TIME_FEATURES)
 
 
+def driver_features(record: Record) -> DataFrame:
+    """Each entry's circuit history, general history, and field and team-mate comparisons."""
+    rows = rivals.with_teammate(record.entries, record.by_race)
+    described = record.by_driver.lookup(rows, pair_features(record), PAIR, "qualify_id")
+    return described.select("qualify_id", "race_id", *PAIR, *DRIVER_FEATURES)
+
+
+def with_newcomer_defaults(features: DataFrame) -> DataFrame:
+    """Replace each unknown family of driver features by its defaults; the flags stay false."""
+    filled = {
+        name: F.when(F.col(known), F.col(name)).otherwise(default)
+        for known, defaults in NEWCOMER_DEFAULTS.items()
+        for name, default in defaults.items()
+    }
+    outcome = F.col("beats_teammate").cast("double")
+    return features.withColumn("beats_teammate", outcome).withColumns(filled)
+
+
 def with_estimates(rows: DataFrame, circuit_times: DataFrame, profiles: DataFrame) -> DataFrame:
     """Estimate what is unknown before a session, for rows that carry their circuit history.
 

@@ -10,7 +10,7 @@ from gridcast.functions.text import lap_seconds, to_number
 from gridcast.operators.grouping import Grouping, Groups
 from gridcast.operators.joins import lookup
 from gridcast.operators.summaries import fill_nulls, means
-from gridcast.plans.entries import RACE_COLUMNS, with_race
+from gridcast.plans.entries import RACE_COLUMNS
 from gridcast.plans.history import PAIR
 from gridcast.plans.weather import first_reports
 from gridcast.settings import CHRONOLOGY, FIRST_MODELLED_YEAR, RECENT_ENTRIES, STAGES
@@ -57,12 +57,13 @@ def position_dataset(
     rain = first_reports(race_weather).select(
         "race_id", *(to_number(F.col(name)).alias(name) for name in amounts)
     )
-    reported = (
+    # Stored, so that Spark knows its size; it takes any join for larger than the entries.
+    reported = materialise(
         races.where(F.col("year") >= first_year)
         .join(rain, "race_id")
-        .withColumn("is_raining", flag(F.col("race_prcp") > 0))
+        .select("race_id", *RACE_COLUMNS, *amounts, flag(F.col("race_prcp") > 0).alias("is_raining"))
     )
-    return with_race(qualifying, reported, [*RACE_COLUMNS, *amounts, "is_raining"], "inner")
+    return lookup(qualifying, reported, ["race_id"], "inner")
 
 
 def _earlier_means(

@@ -131,6 +131,8 @@ def _visits(entries: DataFrame, groups: Groups) -> DataFrame:
     position, age = F.col("position"), F.col("age")
     newest_first = [F.desc_nulls_last(name) for name in CHRONOLOGY]
     is_recent = age <= RECENT_ENTRIES
+    # Unlike collect_list, these let Spark aggregate the sorted rows without sorting them again.
+    latest = [F.max(F.when(age == back + 1, _entry())) for back in range(RECENT_ENTRIES)]
     return (
         groups.number(entries, PAIR, newest_first, "age", {"own_mean": F.avg(position)})
         .groupBy(*PAIR)
@@ -140,7 +142,7 @@ def _visits(entries: DataFrame, groups: Groups) -> DataFrame:
             F.coalesce(F.regr_slope(position, -age), F.lit(0.0)).alias("circuit_improvement_trend"),
             (F.count_if(position < F.col("own_mean")) / F.count("*")).alias("outperformance_rate"),
             *(tally.alias(name) for name, tally in _tallies().items()),
-            F.collect_list(F.when(is_recent, _entry())).alias("latest"),
+            F.array_compact(F.array(*latest)).alias("latest"),
         )
     )
 

@@ -32,17 +32,20 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
-def read_csv(spark: SparkSession, location: str, schema: TableSchema) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: TableSchema, multiline: bool = True
+) -> DataFrame:
     """Read a file by its header, which may say `raceId` or `race_id`, in any column order.
 
-    A value that does not fit its declared type stops the job instead of becoming null.
+    A value that does not fit its declared type stops the job instead of becoming null. Spark can
+    only divide a file among tasks if no value spans lines, which `multiline=False` promises.
     """
     names = [snake_case(name) for name in header_of(spark, location)]
     if not names:
         return schema.empty(spark)
     layout = TableSchema({name: schema.types.get(name, "string") for name in names})
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(layout.ddl)
-    table = schema.conform(reader.csv(location), location)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
+    table = schema.conform(reader.csv(location, layout.ddl), location)
     text = [name for name, kind in schema.types.items() if kind == "string"]
     return table.withColumns({name: null_if_marked(F.col(name)) for name in text})
 
@@ -58,11 +61,14 @@ def read_matrix(spark: SparkSession, location: str) -> tuple[DataFrame, list[str
 
 
 def load_catalog(
-    spark: SparkSession, catalog: Mapping[str, str], schemas: Mapping[str, TableSchema] = SCHEMAS
+    spark: SparkSession,
+    catalog: Mapping[str, str],
+    schemas: Mapping[str, TableSchema] = SCHEMAS,
+    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Load each named file. An absent file gives an empty table with the declared columns."""
     return {
-        name: read_csv(spark, location, schemas[name])
+        name: read_csv(spark, location, schemas[name], multiline)
         if filesystem.exists(spark, location)
         else schemas[name].empty(spark)
         for name, location in catalog.items()

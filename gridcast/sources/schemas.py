@@ -38,6 +38,14 @@ class TableSchema:
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.types.items()]
         return spark.range(0).select(*nulls).limit(0)
 
+    def from_rows(self, spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+        """A small table from dictionaries, such as requests typed on the command line."""
+        texts = [
+            [None if row.get(name) is None else str(row[name]) for name in self.types] for row in rows
+        ]
+        as_text = TableSchema(dict.fromkeys(self.types, "string"))
+        return self.conform(spark.createDataFrame(texts, as_text.ddl), "The rows")
+
     def conform(self, df: DataFrame, table: str) -> DataFrame:
         """Give `df` exactly the declared columns, in their order and with their types."""
         present = dict(df.dtypes)

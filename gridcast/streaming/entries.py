@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import changes, deliveries, running_form
 from gridcast.plans.entries import timed_entries, with_race
-from gridcast.settings import CHRONOLOGY
 from gridcast.sources.output import Output
 from gridcast.sources.schemas import SCHEMAS
 from gridcast.sources.stored_table import StoredTable
@@ -78,9 +77,10 @@ def stream_driver_form(
     stored = empty_table(out, "driver_form", running_form.SUMMARY_SCHEMA, ["driver_id"])
 
     def update(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        return {stored: running_form.combine(running_form.summarise(batch), stored.read())}
+        entries = materialise(with_race(batch, tables["races"], ["date"], "inner"))
+        return {stored: running_form.combine(running_form.summarise(entries), stored.read())}
 
-    arriving = timed_entries(tables.stream("qualifying", files_per_batch))
-    entries = with_race(arriving, tables["races"], ["date"], "inner")
-    run_available(entries.select("driver_id", *CHRONOLOGY, "position"), out, "driver_form", update)
+    timed = timed_entries(tables.stream("qualifying", files_per_batch))
+    arriving = timed.select("qualify_id", "race_id", "driver_id", "position")
+    run_available(arriving, out, "driver_form", update)
     return running_form.current_form(stored.read())

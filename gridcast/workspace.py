@@ -40,9 +40,9 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridcast/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute `df` now and return it with its lineage cut."""
-    spark = df.sparkSession
+def materialise(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `df` now and return it with its lineage cut, in its own or the given session."""
+    spark = spark or df.sparkSession
     folder = ScratchFolder(spark, new_location(spark, "scratch"))
     if (scope := _scope.get()) is not None:
         scope.append(folder)

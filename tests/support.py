@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.definitions import sql_for
 from gridcast.sources.schemas import SCHEMAS
@@ -90,3 +91,24 @@ def started(steps: Mapping[object, Callable]) -> Iterator[dict[object, Future]]:
         yield {key: pool.submit(step) for key, step in steps.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def frame(spark: SparkSession, **columns) -> DataFrame:
+    """A DataFrame from columns of values, in which None is null."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def values(df: DataFrame, column: str, order: str = "id") -> list:
+    return df.toArrow().sort_by(order)[column].to_pylist()
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
