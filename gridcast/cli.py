@@ -17,7 +17,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             is_location = parameter.annotation in (str, str | None)
             required = parameter.default is parameter.empty
@@ -43,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     if options.get("asked") is not None:
-        numbered = ({"request_id": number, **each} for number, each in enumerate(options["asked"], 1))
+        numbered = ({"request_id": at, **each} for at, each in enumerate(options["asked"], 1))
         options["asked"] = SCHEMAS["prediction_requests"].from_rows(spark, numbered)
     try:
         result = job(spark, **options)

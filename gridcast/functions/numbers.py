@@ -38,7 +38,9 @@ def row_variance(values: Sequence[Column]) -> Column:
 def array_sum(values: Column, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of `term(element, index)` over an array; null terms add nothing."""
     return F.aggregate(
-        F.transform(values, term), F.lit(0.0), lambda so_far, each: so_far + F.coalesce(each, F.lit(0))
+        F.transform(values, term),
+        F.lit(0.0),
+        lambda so_far, each: so_far + F.coalesce(each, F.lit(0)),
     )
 
 

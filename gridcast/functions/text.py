@@ -77,7 +77,7 @@ def lap_seconds(text: Column) -> Column:
 
 
 def lap_seconds_lenient(text: Column) -> Column:
-    """As `lap_seconds`, but minutes must be whole and whatever follows a second colon is ignored."""
+    """As `lap_seconds`, but minutes must be whole and anything after a second colon is ignored."""
     return _seconds(text, rf"\s*+{_INTEGER}\s*+:{_NUMBER}(?s::.*+)?+|{_NUMBER}")
 
 

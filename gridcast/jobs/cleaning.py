@@ -21,7 +21,10 @@ def clean_qualifying(spark: SparkSession, source: str, output: str | None = None
     tables = Tables(spark, source)
     rows, medians = clean_entries(tables["qualifying"], tables["races"])
     Output(spark, output).report(
-        "cleaning", rows_before=tables["qualifying"].count(), rows_after=rows.count(), medians=medians
+        "cleaning",
+        rows_before=tables["qualifying"].count(),
+        rows_after=rows.count(),
+        medians=medians,
     )
     return rows
 
@@ -42,7 +45,8 @@ def build_best_time_dataset(
     teams = tables["constructors"].withColumnsRenamed(
         {"name": "constructor_name", "nationality": "constructor_nationality"}
     )
-    rows = with_race(best_time_entries(tables["qualifying"]), races, ["circuit_id", "year", "race_name"])
+    entries = best_time_entries(tables["qualifying"])
+    rows = with_race(entries, races, ["circuit_id", "year", "race_name"])
     return lookup(lookup(rows, drivers, ["driver_id"]), teams, ["constructor_id"]).select(
         *_ENTRY_IDS,
         "position",
@@ -63,7 +67,9 @@ def merge_position_dataset(
 ) -> DataFrame:
     """Join entries with their race and its rain, as the base of the position model."""
     tables = Tables(spark, source)
-    rows = position_dataset(tables["qualifying"], tables["races"], tables["race_weather"], first_year)
+    rows = position_dataset(
+        tables["qualifying"], tables["races"], tables["race_weather"], first_year
+    )
     return rows.select(*_ENTRY_IDS, "date", "position", "race_prcp", "quali_prcp", "is_raining")
 
 

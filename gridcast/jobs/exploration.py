@@ -99,9 +99,11 @@ def new_and_experienced_drivers(
         "driver_experience",
         coverage.driver_experience(entries, prediction_year)
         .join(tables["drivers"], "driver_id", "left")
-        .select("driver_id", "forename", "surname", "status", "training_entries", "prediction_entries"),
+        .select(
+            "driver_id", "forename", "surname", "status", "training_entries", "prediction_entries"
+        ),
     )
-    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("new", "experienced")]
+    counts = [F.count_if(F.col("status") == kind).alias(kind) for kind in ("new", "experienced")]
     out.report("driver_experience", **drivers.agg(*counts).first().asDict())
     return drivers
 

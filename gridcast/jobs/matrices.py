@@ -67,7 +67,9 @@ def prepare_lap_time_matrix(
 
 def matrix_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     """Check the training matrix for constant and widely spread features, and sum up the target."""
-    matrix = stored_feature_matrix(Tables(spark, source))
+    tables = Tables(spark, source)
+    record = Record.build(tables["qualifying"], tables["races"])
+    matrix = materialise(matrices.with_target(feature_matrix(tables, record)))
     return matrices.diagnose(matrix, matrices.fit_type_codes(matrix))
 
 

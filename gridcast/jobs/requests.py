@@ -27,7 +27,7 @@ def resolve_circuit_names(spark: SparkSession, source: str) -> DataFrame:
 
 
 def resolve_driver_names(spark: SparkSession, source: str) -> DataFrame:
-    """Resolve every name in each request's list: exactly, then ignoring case, then as a fragment."""
+    """Resolve each name in a request's list: exactly, then ignoring case, then as a fragment."""
     tables = Tables(spark, source)
     return requests.requested_drivers(tables["prediction_requests"], tables["drivers"])
 
@@ -55,7 +55,9 @@ def requested_track_appearances(spark: SparkSession, source: str) -> DataFrame:
     wanted = request_candidates(spark, source).select(*PAIR).distinct()
     entries = with_race(best_time_entries(tables["qualifying"]), tables["races"], how="inner")
     order = ["year", "race_id", "qualify_id"]
-    appearances = lookup(entries.select(*PAIR, *order, "best_time", "position"), wanted, PAIR, "inner")
+    appearances = lookup(entries, wanted, PAIR, "left_semi").select(
+        *PAIR, *order, "best_time", "position"
+    )
     return number_within(appearances, PAIR, order, "appearance_no").select(
         "qualify_id", *PAIR, "appearance_no", "year", "best_time", "position"
     )

@@ -114,7 +114,7 @@ class _Grower:
         return children
 
     def _best_by_histogram(self, left: np.ndarray, totals: np.ndarray):
-        """Each node's best gain, with the choice of input, the cut and the left mass that give it."""
+        """Each node's best gain, with the choice of input, cut and left mass that give it."""
         left = left.reshape(len(totals), -1)
         right = totals[:, None] - left
         penalty = self.penalty + 1e-12
@@ -196,7 +196,8 @@ class _Grower:
             parents, first, end = first + splitting, end, end + 2 * len(splitting)
             gain[parents], choice, cut[parents], left_mass = (part[splitting] for part in best)
             feature[parents], left[parents] = offered[splitting, choice], np.arange(first, end, 2)
-            totals[first:end:2], totals[first + 1 : end : 2] = left_mass, totals[parents] - left_mass
+            totals[first:end:2] = left_mass
+            totals[first + 1 : end : 2] = totals[parents] - left_mass
             node = left[node] + (codes[(feature[:first] * count)[node] + rows] > cut[node])
 
         feature, totals = feature[:end], totals[:end]

@@ -88,7 +88,7 @@ class WindowedGroups(Groups):
         # Rows without a time would otherwise count as earlier than all, and than each other.
         timed = F.isnotnull(time)
         return rows.withColumns(
-            {name: total(F.when(timed, value)).over(past) for name, (total, value) in totals.items()}
+            {name: total(F.when(timed, term)).over(past) for name, (total, term) in totals.items()}
         )
 
     def recent_mean(self, rows, keys, order, value, count, name):
@@ -165,7 +165,8 @@ class Grouping:
         largest = sizes.orderBy(F.desc("count")).take(partitions)
         fair_share = df.count() / partitions if largest else 0
         hot = [(value, size) for value, size in largest if size > fair_share]
-        return cls(key, {value: math.ceil(_SALTS_PER_SHARE * size / fair_share) for value, size in hot})
+        salts = {value: math.ceil(_SALTS_PER_SHARE * size / fair_share) for value, size in hot}
+        return cls(key, salts)
 
     def lookup(self, rows: DataFrame, table: DataFrame, on: Keys, unique: str) -> DataFrame:
         """A null-safe left lookup on keys that include this one, with the hot values salted.

@@ -23,8 +23,9 @@ def _occurrences(fragments: DataFrame, names: DataFrame) -> DataFrame:
     start, room = F.col("start"), F.length(name) - F.col("start") + 1
     # Fragments shorter than an anchor are their own; the empty one is tried at the first position.
     anchor_lengths = F.sequence(F.least(start - 1, F.lit(1)), F.least(room, F.lit(_ANCHOR_CHARS)))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
     anchors = (
-        names.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))))
+        names.withColumn("start", F.explode(starts))
         .withColumn("anchor_length", F.explode(anchor_lengths))
         .select("id", name, start, F.substr(name, start, F.col("anchor_length")).alias("anchor"))
     )
@@ -57,7 +58,8 @@ def resolve_names(
     folded = rows.withColumn("_folded", F.lower(typed))
     hits = lookup(lookup(folded, exact, [typed]), _occurrences(folded, names), ["_folded"])
     tiers = {"exact": "_exact_id", "case": "_case_id", "partial": "_partial_id"}
-    kind = F.coalesce(*(F.when(F.isnotnull(hit), tier) for tier, hit in tiers.items()), F.lit("none"))
+    kinds = (F.when(F.isnotnull(hit), tier) for tier, hit in tiers.items())
+    kind = F.coalesce(*kinds, F.lit("none"))
     return hits.select(
         *rows.columns, kind.alias("match_kind"), F.coalesce(*tiers.values()).alias(id_column)
     )

@@ -102,9 +102,10 @@ def with_previous(
     own_block = F.expr(f"_number div {block_rows}")
     last_reader = F.expr(f"(_number + {len(names)}) div {block_rows}")
     in_block = Window.partitionBy("_block", *keys).orderBy("_number")
+    lags = {name: F.lag(value, back).over(in_block) for back, name in enumerate(names, 1)}
     return (
         numbered.withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
-        .withColumns({name: F.lag(value, back).over(in_block) for back, name in enumerate(names, 1)})
+        .withColumns(lags)
         .where(F.col("_block") == own_block)
         .drop("_block", "_number")
     )

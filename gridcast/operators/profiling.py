@@ -38,7 +38,9 @@ def completeness(df: DataFrame) -> DataFrame:
     """One row: the table's size and its missing cells, whether null or written out."""
     missing = [flag(F.isnull(name) | _written_as_missing(name, kind)) for name, kind in df.dtypes]
     rows, cells, width = F.col("row_count"), F.col("missing_cells"), len(df.columns)
-    counted = df.agg(F.count("*").alias("row_count"), _sum_over_cells(missing).alias("missing_cells"))
+    counted = df.agg(
+        F.count("*").alias("row_count"), _sum_over_cells(missing).alias("missing_cells")
+    )
     return counted.select(
         F.when(rows > 0, "ok").otherwise("empty").alias("status"),
         rows,

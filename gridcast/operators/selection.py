@@ -94,7 +94,8 @@ def column_quantiles(
     while spans:
         undecided = []
         for span in spans:
-            neighbours = (side(rank) for rank in ranks[span.column] for side in (math.floor, math.ceil))
+            wanted = ranks[span.column]
+            neighbours = [*map(math.floor, wanted), *map(math.ceil, wanted)]
             held = [rank for rank in neighbours if span.holds(rank)]
             if held and span.low < span.high:
                 undecided.append(span)

@@ -53,7 +53,7 @@ def _moments(df: DataFrame, columns: Sequence[str], extras: dict[str, list]) ->
     index = F.col("id").cast("int")
     return (
         df.sparkSession.range(len(columns), numPartitions=1)
-        .select(index.alias("index"), *(F.get(each, index).alias(name) for name, each in listed.items()))
+        .withColumns({"index": index} | {name: F.get(each, index) for name, each in listed.items()})
         .join(measured, "index", "left")
         .fillna(0, ["n_rows", "n_values"])
     )

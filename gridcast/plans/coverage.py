@@ -21,8 +21,10 @@ def scope_coverage(entries: DataFrame, prediction_year: int) -> DataFrame:
     """Years, distinct ids and the link of time and position, for all, timed, training and
     prediction entries."""
     timed = F.isnotnull("best_time")
-    scopes = F.array(F.lit("all"), F.when(timed, "timed"), F.when(timed, season_role(prediction_year)))
-    counts = {f"n_{kind}s": F.count_distinct(f"{kind}_id") for kind in ("race", "circuit", "driver")}
+    role = season_role(prediction_year)
+    scopes = F.array(F.lit("all"), F.when(timed, "timed"), F.when(timed, role))
+    kinds = ("race", "circuit", "driver")
+    counts = {f"n_{kind}s": F.count_distinct(f"{kind}_id") for kind in kinds}
     scoped = entries.withColumn("scope", F.explode(scopes)).where(F.isnotnull("scope"))
     measured = scoped.groupBy("scope").agg(
         F.count("*").alias("entries"),

@@ -139,7 +139,7 @@ def with_estimates(rows: DataFrame, circuit_times: DataFrame, profiles: DataFram
     Later-stage times come from the driver's record at the circuit, else from everyone's, else
     from constants; `source` says which. Team-mate figures come from the driver's profile.
     """
-    means = circuit_times.select("circuit_id", "entries", *(f"avg_{time}" for time in DEFAULT_TIMES))
+    means = circuit_times.select("circuit_id", "entries", "avg_q2_time", "avg_q3_time")
     rows = lookup(lookup(rows, means, ["circuit_id"]), profiles, ["driver_id"])
 
     def by_source(own: Column | str, everyone: Column | str, default: float | str) -> Column:
@@ -153,7 +153,10 @@ def with_estimates(rows: DataFrame, circuit_times: DataFrame, profiles: DataFram
         time: by_source(F.col(f"circuit_avg_{time}"), F.col(f"avg_{time}"), default)
         for time, default in DEFAULT_TIMES.items()
     }
-    neutral = {"teammate_gap_sec": rivals.NEUTRAL_GAP, "beat_teammate_rate": rivals.NEUTRAL_BEAT_RATE}
+    neutral = {
+        "teammate_gap_sec": rivals.NEUTRAL_GAP,
+        "beat_teammate_rate": rivals.NEUTRAL_BEAT_RATE,
+    }
     source = by_source("driver", "circuit", "default")
     return rows.withColumns({"source": source, **estimates}).fillna(neutral)
 
@@ -189,7 +192,8 @@ class ServingTables:
         """The features, in training order and never null, of rows that have a driver, a circuit
         and the weather flags. Their other columns are kept in front."""
         kept = [name for name in candidates.columns if name not in WEATHER_FLAGS]
-        rows = with_estimates(lookup(candidates, self.pairs, PAIR), self.circuit_times, self.drivers)
+        rows = lookup(candidates, self.pairs, PAIR)
+        rows = with_estimates(rows, self.circuit_times, self.drivers)
         newcomer = F.isnull("has_circuit_history")
         general = {
             name: F.when(newcomer, F.col(f"overall.{name}")).otherwise(F.col(name))

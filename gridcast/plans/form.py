@@ -61,7 +61,8 @@ def position_dataset(
     reported = materialise(
         races.where(F.col("year") >= first_year)
         .join(rain, "race_id")
-        .select("race_id", *RACE_COLUMNS, *amounts, flag(F.col("race_prcp") > 0).alias("is_raining"))
+        .withColumn("is_raining", flag(F.col("race_prcp") > 0))
+        .select("race_id", *RACE_COLUMNS, *amounts, "is_raining")
     )
     return lookup(qualifying, reported, ["race_id"], "inner")
 
@@ -129,7 +130,7 @@ def with_advanced_form(entries: DataFrame, by_driver: Grouping) -> DataFrame:
         total([flag(value.isNotNull()) for value in last_three]),
     )
     features = {
-        "driver_performance_trend": F.coalesce(position.cast("double") - F.col("_previous"), F.lit(0.0)),
+        "driver_performance_trend": F.coalesce(last_three[0] - last_three[1], F.lit(0.0)),
         "weighted_recent_performance": RECENT_WEIGHT * F.col("driver_recent_avg")
         + ROLLING_WEIGHT * F.coalesce(rolling, F.lit(overall_position)),
         "wet_dry_performance_ratio": F.try_divide("driver_wet_avg", F.col("driver_dry_avg") + 1),

@@ -120,7 +120,10 @@ def overall_history(entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES)
     )
     return (
         entries.groupBy("driver_id")
-        .agg(*(tally.alias(name) for name, tally in _tallies().items()), F.min("position").alias("best"))
+        .agg(
+            *(tally.alias(name) for name, tally in _tallies().items()),
+            F.min("position").alias("best"),
+        )
         .join(recent, "driver_id")
         .select("driver_id", *_general_features(min_entries))
     )
@@ -172,7 +175,9 @@ def _leave_own_circuit_out(visits: DataFrame) -> DataFrame:
 
     driver, holds_best = Window.partitionBy("driver_id"), F.col("holds_best")
     runner_up = F.min(F.when(~holds_best, best)).over(driver)
-    elsewhere = F.filter("latest", lambda each: F.coalesce(each["circuit_id"] != circuit, F.lit(True)))
+    elsewhere = F.filter(
+        "latest", lambda entry: F.coalesce(entry["circuit_id"] != circuit, F.lit(True))
+    )
     return marked.withColumns(
         {
             "best": F.when(holds_best, runner_up).otherwise(F.min(best).over(driver)),
@@ -196,7 +201,8 @@ def pair_histories(
 
     located = F.isnotnull("circuit_id")
     here = [
-        F.when(located, F.col(name)).alias(name) for name in (*CIRCUIT_HISTORY, "outperformance_rate")
+        F.when(located, F.col(name)).alias(name)
+        for name in (*CIRCUIT_HISTORY, "outperformance_rate")
     ]
     return by_driver.apply(entries, plan).select(*PAIR, *here, *_general_features(min_entries))
 

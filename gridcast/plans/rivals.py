@@ -22,7 +22,9 @@ TEAMMATE_COMPARISON = ("has_teammate_data", "teammate_gap", "beats_teammate")
 NEUTRAL_GAP, NEUTRAL_BEAT_RATE = 0.5, 0.5
 
 
-def _position_records(entries: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+def _position_records(
+    entries: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
     """Per group: `entries`, `placed`, `position_sum`, the count per position, and any `sums`."""
     position, count = F.col("position"), F.col("count")
     carried = [F.sum(name).alias(name) for name in sums]
@@ -67,7 +69,8 @@ def with_field_rank(rows: DataFrame, profiles: DataFrame, field: str, mean: Colu
         "position_vs_field": mean - F.col("field_mean"),
         "percentile_rank": 100 * better / F.col("field_entries"),
     }
-    return lookup(rows, profiles, [field]).withColumns(comparison).select(*rows.columns, *comparison)
+    compared = lookup(rows, profiles, [field]).withColumns(comparison)
+    return compared.select(*rows.columns, *comparison)
 
 
 def versus_field(entries: DataFrame, field: str) -> DataFrame:
@@ -140,7 +143,7 @@ def versus_team(entries: DataFrame) -> DataFrame:
         F.sum("q1_time").alias("team_q1_time"),
     )
     others = {f"other_{name}": F.col(f"team_{name}") - F.col(name) for name in sums}
-    gap = F.abs(F.col("q1_time") / F.col("entries") - F.try_divide("other_q1_time", "other_entries"))
+    gap = F.abs(F.try_divide("q1_time", "entries") - F.try_divide("other_q1_time", "other_entries"))
     wins = _count_below("positions", F.try_divide("other_position_sum", "other_placed"))
     alone = F.col("other_entries") == 0
     return (

@@ -41,7 +41,8 @@ class TableSchema:
     def from_rows(self, spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
         """A small table from dictionaries, such as requests typed on the command line."""
         texts = [
-            [None if row.get(name) is None else str(row[name]) for name in self.types] for row in rows
+            [None if row.get(name) is None else str(row[name]) for name in self.types]
+            for row in rows
         ]
         as_text = TableSchema(dict.fromkeys(self.types, "string"))
         return self.conform(spark.createDataFrame(texts, as_text.ddl), "The rows")
@@ -56,7 +57,7 @@ class TableSchema:
         def column(name: str) -> Column:
             return F.col(name) if name in present else F.lit(self.defaults[name])
 
-        return df.select(*(column(name).cast(kind).alias(name) for name, kind in self.types.items()))
+        return df.select([column(name).cast(kind).alias(name) for name, kind in self.types.items()])
 
 
 _ENTRY = {

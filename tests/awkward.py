@@ -13,8 +13,8 @@ from gridcast.settings import SESSIONS, STAGES
 
 ODD_LAPS = [
     *(None, "\\N", "", " ", "NaN", "nan", "None", "inf", "Infinity", "DNS", "83.5d", "83.5f"),
-    *("0,4", "1:", ":30", "1:26:572", "1:2:x", "1.5:10", "0x10", "1e999", "８３", "83 "),
-    *("83 ", "83", "+1.430", ".5", "83.", "8.3e1", "-2", " 1 : 26.5\t", "1:26.572\r"),
+    *("0,4", "1:", ":30", "1:26:572", "1:2:x", "1.5:10", "0x10", "1e999", "８３", "83\u00a0"),
+    *("83\u2028", "83", "+1.430", ".5", "83.", "8.3e1", "-2", " 1 : 26.5\t", "1:26.572\r"),
     *("\x0b83\x0c", "59.9996", "10:00", "-1:10"),
 ]
 AMOUNTS = [
@@ -25,9 +25,11 @@ ODD_TIMES = [None, "\\N", "", "TBC", "14:00", "14:00:00Z", "25:00:00", "24:00:00
 TIMES = ["00:30:00", "01:00:00", "13:10:05", "14:00:00", "20:00:00", "22:15:00", "23:59:59"]
 NAMES = [
     *(("Ana", "Brek"), ("ana", "brek"), ("Ana", "Brek"), ("Émil", "Østrov"), ("Жора", "Мобо")),
-    *(("Li", "O'Dul"), ("Bo", "Tan, Jr."), ("Anana", "Nanan"), ("Uv", "50%_a.b*"), (" Pad", "Ded ")),
+    *(("Li", "O'Dul"), ("Bo", "Tan, Jr."), ("Anana", "Nanan")),
+    *(("Uv", "50%_a.b*"), (" Pad", "Ded ")),
     *(("Long" * 30, "Name" * 20), ("Zed", "🏁 Flag"), ("", "")),
 ]
+RACE_NAMES = ['The "Big", Cup', " padded ", "two\nlines\r\n", "none", "back\\", "#1"]
 CIRCUIT_REFS = ["vitim", "Vitim", "vitim_short", "zürn", "a.b", "old_park", "new_park", "x"]
 HEADER = "qualifyId,raceId,driverId,constructorId,number,position,q1,q2,q3"
 
@@ -47,7 +49,8 @@ class _Dice(random.Random):
         return rows
 
     def lap(self, odd_share):
-        return self.mostly(f"1:{self.randrange(10, 40)}.{self.randrange(10)}25", ODD_LAPS, odd_share)
+        usual = f"1:{self.randrange(10, 40)}.{self.randrange(10)}25"
+        return self.mostly(usual, ODD_LAPS, odd_share)
 
     def amounts(self):
         return {f"{session}_prcp": self.choice(AMOUNTS) for session in SESSIONS}
@@ -73,7 +76,7 @@ def _race(dice, race_id):
         "year": year,
         "round": 1,
         "circuit_id": dice.skewed([0, 1, 2, 3, 4, 5, 99]),
-        "name": dice.choice(['The "Big", Cup', " padded ", "two\nlines\r\n", "none", "back\\", "#1"]),
+        "name": dice.choice(RACE_NAMES),
         "date": day,
         "time": dice.mostly(dice.choice(TIMES), ODD_TIMES),
     }
@@ -127,7 +130,8 @@ def _files(dice):
         *('1,2,3,4,5,6,"a"b,c,d', "1, 2,3,4,5,6,a,b,c", "1.0,2,3,4,5,6,a,b,c", ",2,3,4,5,6,a,b,c"),
         *(f"{2**63 - 1},2,3,4,{-(2**31)},6,a,b,c", f"{2**63},2,3,4,5,6,a,b,c", HEADER, " "),
         *(f"1,2,3,4,{2**31},6,a,b,c", "1,2,3,4,5,x,a,b,c", "1,2,3,4,5,6,7,8,9", ",,,,,,,,"),
-        *("9,8,7,6,5,4,3,2,1,0", "1,2,3,4,5,6,a\rb,é,c\r", '1,2,3,4,5,6,"' + 'x""' * 5000 + '",b,c'),
+        *("9,8,7,6,5,4,3,2,1,0", "1,2,3,4,5,6,a\rb,é,c\r"),
+        '1,2,3,4,5,6,"' + 'x""' * 5000 + '",b,c',
     ]
     headers = [
         HEADER,
@@ -156,7 +160,7 @@ def _requests(dice):
         fragment = name[start : start + dice.randrange(1, 9)]
         return dice.choice([name, name, name.upper(), f" {name}\t", fragment, fragment, f"{name}q"])
 
-    odd = [None, "", " \t", "%", "_", ".", "*", "émil"]
+    odd = [None, "", " \t", "%", "_", ".", "*", "e\u0301mil"]
     for request_id in range(60):
         names = [typed(" ".join(dice.skewed(NAMES))) for _ in range(dice.choice([1, 1, 2, 7]))]
         yield {
@@ -219,7 +223,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number in range(5)
         ],
         "race_weather": [
-            {"report_id": number, "circuit_id": 0, "race_id": dice.skewed(range(36)), **dice.amounts()}
+            {"report_id": number, "circuit_id": 0, "race_id": dice.skewed(range(36))}
+            | dice.amounts()
             for number in dice.sample(range(90), 90)
         ],
         "weather_hourly": dice.repeated(list(_readings(dice))),

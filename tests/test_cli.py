@@ -17,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose():
 def test_values_are_json_and_locations_are_text():
     arguments = ["tune_forest_lap_time", "--source", "2024", "--grid", '{"max_depth": [5, null]}']
     options = build_parser().parse_args(arguments)
-    assert (options.source, options.grid, options.output) == ("2024", {"max_depth": [5, None]}, None)
+    assert (options.source, options.output) == ("2024", None)
+    assert options.grid == {"max_depth": [5, None]}
 
 
 def test_sample_data_feeds_a_job(spark, tmp_path, capsys):

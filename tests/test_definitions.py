@@ -19,8 +19,9 @@ def results(request, spark, folders):
     def run(name, tables):
         return JOBS[name](spark, folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with started({(case["name"], case["tables"]): partial(run, **case) for case in selected}) as runs:
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    with started({(case["name"], case["tables"]): partial(run, **case) for case in cases}) as runs:
         yield runs
 
 

@@ -56,7 +56,7 @@ def test_split_list_keeps_empty_and_repeated_pieces(spark):
 
 
 def test_lap_text_carries_when_it_rounds(spark):
-    cases = [(83.4567, "1:23.457"), (59.9996, "1:00.000"), (0.0, "0:00.000"), (6000.0, "100:00.000")]
+    cases = [(83.4567, "1:23.457"), (59.9996, "1:00.000"), (0.0, "0:00.000"), (6e3, "100:00.000")]
     unprintable = [(each, None) for each in (None, -0.1, 1.1e9, math.inf)]
     check(spark, formatting.lap_text, cases + unprintable)
 
@@ -67,7 +67,8 @@ def test_gap_texts(spark):
 
 
 def test_title_case(spark):
-    check(spark, formatting.title_case, [("random_FOREST", "Random Forest"), ("a-b  é_", "A-b  É ")])
+    cases = [("random_FOREST", "Random Forest"), ("a-b  é_", "A-b  É ")]
+    check(spark, formatting.title_case, cases)
 
 
 def test_finite(spark):
@@ -76,7 +77,8 @@ def test_finite(spark):
 
 
 def test_array_statistics_skip_nulls_but_keep_their_place(spark):
-    check(spark, numbers.array_slope, [([3, 2, 1], -1.0), ([1, None, 5], 2.0), ([4], 0.0), ([], 0.0)])
+    slopes = [([3, 2, 1], -1.0), ([1, None, 5], 2.0), ([4], 0.0), ([], 0.0)]
+    check(spark, numbers.array_slope, slopes)
     check(spark, numbers.array_mean, [([1, None, 5], 3.0), ([None], None)])
 
 
@@ -87,7 +89,8 @@ def test_row_variance(spark):
 
 def test_a_value_on_an_edge_goes_up_and_the_greatest_stays_in(spark):
     edges = F.lit([0.0, 1.0, 2.0, 3.0])
-    check(spark, lambda value: numbers.bin_by_edges(value, edges, 3), [(0.0, 0), (1.0, 1), (3.0, 2)])
+    cases = [(0.0, 0), (1.0, 1), (3.0, 2)]
+    check(spark, lambda value: numbers.bin_by_edges(value, edges, 3), cases)
 
 
 def test_weather_window_stays_within_the_day_in_any_time_zone(spark):

@@ -72,7 +72,8 @@ def greedy_boosting(inputs, labels, weights, setting, depth):
     fitted = np.full(len(labels), np.average(labels, weights=weights))
     limits = setting.min_split, setting.min_leaf, setting.leaf_penalty
     for _ in range(setting.trees):
-        fitted += setting.learning_rate * greedy_tree(inputs, labels - fitted, weights, depth, *limits)
+        tree = greedy_tree(inputs, labels - fitted, weights, depth, *limits)
+        fitted += setting.learning_rate * tree
     return fitted
 
 
@@ -140,7 +141,8 @@ def test_models_generalise_and_survive_saving(spark, train, held_out, tmp_path,
     predicted = predictions(model, held_out)
     assert r2(np.array(values(held_out, "label")), predicted) > least_r2
     save_model(spark, str(tmp_path), model)
-    assert predictions(load_model(spark, str(tmp_path)), held_out) == pytest.approx(predicted, 1e-12)
+    loaded = load_model(spark, str(tmp_path))
+    assert predictions(loaded, held_out) == pytest.approx(predicted, 1e-12)
 
 
 def test_an_average_is_saved_with_its_members(spark, train, held_out, tmp_path):

@@ -59,12 +59,12 @@ def test_number_rows_of_nothing(rows):
 
 @pytest.mark.parametrize("block_rows", [2, 7])
 def test_previous_values_cross_block_borders(rows, events, block_rows):
+    def earlier_ids(event):
+        return [other["id"] for other in group_of(event, events) if other["id"] < event["id"]]
+
     lagged = ordering.with_previous(rows, ["key"], ["id"], "id", ["one", "two"], block_rows)
     for back, name in enumerate(["one", "two"], 1):
-        expected = [
-            [None, None, *(e["id"] for e in group_of(event, events) if e["id"] < event["id"])][-back]
-            for event in events
-        ]
+        expected = [[None, None, *earlier_ids(event)][-back] for event in events]
         assert values(lagged, name) == expected
 
 
@@ -74,7 +74,9 @@ def test_only_keys_above_a_partitions_share_are_hot(rows):
     assert not Grouping.of(rows.where("id < 40"), "key").hot
 
 
-@pytest.mark.parametrize("hot", [{}, {0: 4}, dict.fromkeys(range(99), 2)], ids=["none", "one", "all"])
+@pytest.mark.parametrize(
+    "hot", [{}, {0: 4}, dict.fromkeys(range(99), 2)], ids=["none", "one", "all"]
+)
 def test_group_calculations_do_not_depend_on_which_keys_are_hot(rows, events, hot):
     def plan(own, groups):
         key, order = ["key"], ["time", "id"]
@@ -124,7 +126,8 @@ def test_column_quantiles_are_exact_on_hard_columns(spark):
     }
     found = column_quantiles(frame(spark, **columns), list(columns), 7)
     for name, numbers in columns.items():
-        assert found[name] == pytest.approx(np.quantile(numbers, np.arange(8) / 7), rel=1e-12, abs=0)
+        expected = np.quantile(numbers, np.arange(8) / 7)
+        assert found[name] == pytest.approx(expected, rel=1e-12, abs=0)
 
 
 def test_column_quantiles_skip_what_is_not_a_number(spark):
@@ -136,7 +139,8 @@ def test_grouped_quantiles(rows, events):
     found = {row.key: row.edges for row in quantile_edges(rows, ["key"], "value", 5).collect()}
     groups = {event["key"]: present(group_of(event, events)) for event in events}
     shares = np.arange(6) / 5
-    assert found == {key: pytest.approx(np.quantile(own, shares)) for key, own in groups.items() if own}
+    expected = {key: np.quantile(own, shares) for key, own in groups.items() if own}
+    assert found == {key: pytest.approx(edges) for key, edges in expected.items()}
 
 
 def test_box_stats(spark):

@@ -90,6 +90,12 @@ def test_features_need_entries(spark, tmp_path):
         matrices.build_feature_matrix(spark, write_tables(tmp_path, qualifying=[], races=[]))
 
 
+def test_diagnostics_describe_an_empty_matrix(spark, tmp_path):
+    source = write_tables(tmp_path, qualifying=[], races=[])
+    columns = matrices.matrix_diagnostics(spark, source).collect()
+    assert [column[2:] for column in columns] == [(0, *[None] * 7)] * 39
+
+
 def test_stored_table_keeps_the_latest_version_of_each_key(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     table.create(frame(spark, id=[1, 2], text=["a", "b"]))
