@@ -57,16 +57,15 @@ def is_usual_lap(text: Column) -> Column:
 
 
 def _seconds(text: Column, pattern: str) -> Column:
-    def digits(start: int, count: int) -> Column:
-        return F.substring(text, start, count).cast("int")
-
+    millis = F.concat(F.substring(text, 3, 2), F.substring(text, 6, 3)).cast("int")
+    usual = (F.ascii(text) - ord("0")) * 60.0 + millis / 1000
     minutes = F.substring_index(text, ":", 1).try_cast("double")
     seconds = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("double")
     value = F.when(text.contains(":"), minutes * 60 + seconds).otherwise(text.try_cast("double"))
     # The first two branches give what the third would, at half the cost.
     return (
         F.when(text == NULL_MARK, None)
-        .when(is_usual_lap(text), digits(1, 1) * 60 + (digits(3, 2) * 1000 + digits(6, 3)) / 1000)
+        .when(is_usual_lap(text), usual)
         .when(matches(text, pattern), finite(value))
     )
 

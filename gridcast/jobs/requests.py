@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.operators.grouping import Grouping
 from gridcast.operators.joins import lookup
-from gridcast.operators.ordering import number_within
 from gridcast.plans import requests
 from gridcast.plans.entries import best_time_entries, with_race
 from gridcast.plans.history import PAIR
 from gridcast.sources.tables import Tables
+from gridcast.workspace import concurrently, materialise
 
 
 def driver_name_directory(spark: SparkSession, source: str) -> DataFrame:
@@ -52,12 +53,17 @@ def request_candidates(spark: SparkSession, source: str) -> DataFrame:
 def requested_track_appearances(spark: SparkSession, source: str) -> DataFrame:
     """All appearances of every requested driver at the requested circuit, in order of season."""
     tables = Tables(spark, source)
-    wanted = request_candidates(spark, source).select(*PAIR).distinct()
+    wanted, by_driver = concurrently(
+        spark,
+        lambda: materialise(request_candidates(spark, source).select(*PAIR).distinct()),
+        lambda: Grouping.of(tables["qualifying"], "driver_id"),
+    )
     entries = with_race(best_time_entries(tables["qualifying"]), tables["races"], how="inner")
     order = ["year", "race_id", "qualify_id"]
     appearances = lookup(entries, wanted, PAIR, "left_semi").select(
         *PAIR, *order, "best_time", "position"
     )
-    return number_within(appearances, PAIR, order, "appearance_no").select(
-        "qualify_id", *PAIR, "appearance_no", "year", "best_time", "position"
+    numbered = by_driver.apply(
+        appearances, lambda rows, groups: groups.number(rows, PAIR, order, "appearance_no")
     )
+    return numbered.select("qualify_id", *PAIR, "appearance_no", "year", "best_time", "position")

@@ -21,6 +21,9 @@ def lookup(
     that adaptive execution splits the partitions of hot keys. It only splits a join that has
     shuffles of its own, though, and a join shares them with any aggregate or window on the same
     key just before or after it. Joining on the key's hash as well keeps them its own.
+
+    Materialise a `table` that is expected to be small. Otherwise Spark learns its size only after
+    it has begun to shuffle `rows`.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unlike := [key for key in on if row_types[key] != table_types[key]]:

@@ -30,9 +30,11 @@ def _occurrences(fragments: DataFrame, names: DataFrame) -> DataFrame:
         .select("id", name, start, F.substr(name, start, F.col("anchor_length")).alias("anchor"))
     )
     length = F.col("length")
+    # The join is an outer one so that Spark, which does not see how the names multiply into
+    # anchors, cannot take them for the side to broadcast.
     pieces = (
-        lookup(anchors, lengths, ["anchor"], "inner")
-        .withColumn("length", F.explode("lengths"))
+        lookup(anchors, lengths, ["anchor"])
+        .withColumn("length", F.explode_outer("lengths"))
         .where(length <= room)
         .select(
             F.substr(name, start, length).alias("_folded"),

@@ -78,7 +78,7 @@ def number_within(
     extras = [value.alias(column) for column, value in (group_values or {}).items()]
     groups = numbered.groupBy(*keys).agg(F.min(name).alias("_first"), *extras)
     return (
-        lookup(numbered, groups, keys, null_safe=True)
+        lookup(numbered, materialise(groups), keys, null_safe=True)
         .withColumn(name, F.col(name) - F.col("_first") + 1)
         .drop("_first")
     )

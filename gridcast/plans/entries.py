@@ -31,17 +31,14 @@ def with_race(
     return lookup(entries, races.select("race_id", *columns), ["race_id"], how)
 
 
-def _has_any(times: Sequence[str]) -> Column:
-    # Spark evaluates a filter apart from the columns that it tests, so spare it a second parse.
-    return is_usual_lap(F.col("q1")) | F.coalesce(*times).isNotNull()
-
-
 def timed_entries(qualifying: DataFrame) -> DataFrame:
     """The entries with at least one readable stage time, with the times in seconds."""
     times = {time: lap_seconds(F.col(stage)) for stage, time in zip(STAGES, STAGE_TIMES)}
+    # Spark evaluates a filter apart from the columns that it tests, so spare it a second parse.
+    has_time = is_usual_lap(F.col("q1")) | F.coalesce(*STAGE_TIMES).isNotNull()
     return (
         qualifying.withColumns(times)
-        .where(_has_any(STAGE_TIMES))
+        .where(has_time)
         .withColumn("q3_set", F.col("q3_time").isNotNull())
         .drop("number", *STAGES)
     )
@@ -71,7 +68,9 @@ def with_best_time(qualifying: DataFrame) -> DataFrame:
 
 def best_time_entries(qualifying: DataFrame) -> DataFrame:
     """The entries that have a best time."""
-    return with_best_time(qualifying).where(_has_any(["best_time"]))
+    # Exploding drops the nulls as a filter would, but without parsing the stages a second time.
+    present = F.explode(F.when(F.isnotnull("best_time"), F.array("best_time")))
+    return with_best_time(qualifying).withColumn("best_time", present)
 
 
 def season_role(prediction_year: int = PREDICTION_YEAR) -> Column:

@@ -17,6 +17,7 @@ from gridcast.operators.ordering import number_rows, number_within
 from gridcast.operators.quantiles import box_stats
 from gridcast.operators.selection import column_quantiles
 from gridcast.settings import TARGET_R2
+from gridcast.workspace import materialise
 
 QUINTILES = 5
 ENSEMBLE_SIZE = 3
@@ -107,7 +108,7 @@ def actual_and_predicted(scores: DataFrame) -> DataFrame:
         F.max(F.greatest("actual", "predicted")).alias("range_high"),
     )
     judged = scores.withColumns({"residual": residual(), "abs_pct_error": _percent_error()})
-    return lookup(judged, ranges, ["model"])
+    return lookup(judged, materialise(ranges), ["model"])
 
 
 def residual_histogram(scores: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ def current_field(qualifying: DataFrame, races: DataFrame) -> Numbered:
 
 def for_whole_field(rows: DataFrame, field: Numbered) -> DataFrame:
     """Repeat each row for every driver of the field, adding `slot` and `driver_id`."""
-    slots = F.explode(F.sequence(F.lit(1), F.lit(max(field.count, 1))))
-    return lookup(rows.withColumn("slot", slots), field.rows, ["slot"], "inner")
+    slots = F.when(F.lit(field.count > 0), F.sequence(F.lit(1), F.lit(field.count)))
+    return lookup(rows.withColumn("slot", F.explode(slots)), field.rows, ["slot"])
 
 
 def candidates(
