@@ -76,9 +76,9 @@ def matrix_diagnostics(spark: SparkSession, source: str) -> DataFrame:
 def prepare_position_matrix(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """The position model's nine inputs: id codes, rain and filled form. Keeps the `id_codes`."""
-    rows, codes = matrices.position_matrix(asof_driver_form(spark, source))
-    Output(spark, output).table("id_codes", codes)
+    """The position model's nine inputs: id codes, rain and filled form. Keeps `preparation`."""
+    rows, preparation = matrices.position_matrix(asof_driver_form(spark, source))
+    preparation.save(Output(spark, output).path("preparation"))
     return rows.select("qualify_id", *POSITION_FEATURES, "position")
 
 

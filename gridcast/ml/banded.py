@@ -29,7 +29,6 @@ from gridcast.ml.arrays import column, error_sums, feature_matrix
 from gridcast.ml.base import FOLD_ERRORS, Model, Trainer
 from gridcast.ml.growth import Rows, Tree, boosted_trees, forest_trees
 from gridcast.ml.kinds import Boosting, Forest, Trees
-from gridcast.operators.joins import lookup
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.summaries import pearson
 from gridcast.settings import FOLDS
@@ -166,19 +165,23 @@ class BandedModel(Model):
     limits: list[float] | None
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        """Rows to score may crowd into one band, so each band is salted by its own row count."""
-        banded = _with_band(rows, self.feature, self.edges)
-        crowds = banded.groupBy("_band").agg(
-            F.ceil(F.count("*") / ROWS_PER_SCORING_TASK).cast("int").alias("_salts")
-        )
-        salted = lookup(banded, crowds, ["_band"]).select(
-            *rows.columns, "_band", F.pmod(F.hash(*rows.columns), "_salts").alias("_salt")
-        )
-        salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        wanted = crowds.select(F.col("_band").alias("band"), salts.alias("salt"))
-        trees = self.trees.select(F.col("band").cast("int"), "tree", "nodes").join(wanted, "band")
+        """Rows to score may crowd into one band, so each band is salted by its own row count.
 
-        tasks = max(len(self.edges) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        Counting reads `rows` an extra time, so they should be stored.
+        """
+        banded = _with_band(rows, self.feature, self.edges)
+        crowds = dict(banded.groupBy("_band").count().collect())
+        bands = range(len(self.edges) + 1)
+        counts = [math.ceil(crowds.get(band, 0) / ROWS_PER_SCORING_TASK) for band in bands]
+        salts = F.lit(counts)
+
+        salt = F.pmod(F.hash(*rows.columns), F.get(salts, F.col("_band"))).alias("_salt")
+        salted = banded.select(*rows.columns, "_band", salt)
+        band = F.col("band").cast("int")
+        copies = F.posexplode(F.array_repeat(band, F.get(salts, band))).alias("salt", "band")
+        trees = self.trees.select(copies, "tree", "nodes")
+
+        tasks = max(sum(counts), rows.sparkSession.sparkContext.defaultParallelism)
         return (
             salted.repartition(tasks, "_band", "_salt")
             .groupBy("_band", "_salt")

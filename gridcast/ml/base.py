@@ -54,11 +54,11 @@ class Trainer(ABC):
 
     def out_of_fold(self, setting, output: str = "predicted") -> DataFrame:
         """Every training row, predicted by a model that was fitted on the other folds."""
-        models = concurrently(self.spark, *(partial(self.fit, setting, k) for k in range(FOLDS)))
-        return union_all(
-            model.predict(self.rows.where(F.col("fold") == fold), output)
-            for fold, model in enumerate(models)
-        )
+
+        def predictions(fold: int) -> DataFrame:
+            return self.fit(setting, fold).predict(self.rows.where(F.col("fold") == fold), output)
+
+        return union_all(concurrently(self.spark, *(partial(predictions, k) for k in range(FOLDS))))
 
     def fold_errors(self, settings: Sequence) -> DataFrame:
         """Rows of `FOLD_ERRORS` that add up to each setting's errors on each fold."""

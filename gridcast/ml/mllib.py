@@ -1,5 +1,6 @@
 """Forests and boosted trees fitted by MLlib: one global ensemble, one pass per tree level."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ BINS = 64
 # Boosting runs hundreds of short stages, which tasks with fewer rows than this only slow down.
 MIN_TASK_ROWS = 25_000
 
+# An MLlib model lives in one process and is sent to every executor, so its size needs a bound.
+MAX_LEAVES = 5_000_000
+
 # Anchor labels grow fourfold per level, and would drown the real ones in deeper trees.
 _DEEPEST_ANCHORED_TREE = 8
 
@@ -88,19 +92,28 @@ def _anchored_at_mean(rows: DataFrame, depth: int) -> DataFrame:
 
 
 class MLlibTrainer(Trainer):
-    """MLlib knows neither `min_split` nor `leaf_penalty`; both become a least leaf size."""
-
     def __init__(self, rows: DataFrame):
         super().__init__(rows)
         if not (count := rows.count()):
             raise ValueError("There are no training rows to fit")
-        self._most_tasks = max(2, count // MIN_TASK_ROWS)
+        self._count = count
+
+    def least_leaf(self, setting: Trees) -> int:
+        """MLlib knows neither `min_split` nor `leaf_penalty`, so both become a least leaf size."""
+        penalty = setting.leaf_penalty if isinstance(setting, Boosting) else 0
+        wanted = math.ceil(max(setting.min_leaf, setting.min_split / 2, penalty))
+        if setting.trees * min(2**setting.depth, self._count / wanted) <= MAX_LEAVES:
+            return wanted
+        needed = math.ceil(setting.trees * self._count / MAX_LEAVES)
+        logging.getLogger(__name__).warning(
+            "Leaves get at least %d rows, or %s would not fit in memory", needed, setting
+        )
+        return needed
 
     def fit(self, setting: Trees, without_fold: int | None = None) -> MLlibModel:
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
-        rows = rows.coalesce(self._most_tasks)
-        penalty = setting.leaf_penalty if isinstance(setting, Boosting) else 0
-        min_leaf = math.ceil(max(setting.min_leaf, setting.min_split / 2, penalty))
+        rows = rows.coalesce(max(2, self._count // MIN_TASK_ROWS))
+        min_leaf = self.least_leaf(setting)
         shared = {
             "featuresCol": "_vector",
             "predictionCol": "_prediction",

@@ -28,6 +28,9 @@ LEARNING_RATE = 0.003
 STEPS_PER_EXCHANGE = 60
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_000, 2_000_000
 
+# Beyond this many shards, their weights are averaged in two steps rather than by one task.
+MAX_FAN_IN = 256
+
 # Training stops once the loss, as a share of the labels' variance, has fallen by less than this
 # per pass in so many exchanges running.
 TOLERANCE, PATIENCE = 1e-4, 2
@@ -168,6 +171,15 @@ class NetworkModel(Model):
         return cls(**{**state, "weights": np.array(state["weights"], np.float32)})
 
 
+def _pooled(results: DataFrame, *keys: str) -> DataFrame:
+    mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("rows").cast("double"))
+    return results.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("loss").alias("loss"),
+        vector_to_array(mean, "float32").alias("weights"),
+    )
+
+
 class NetworkTrainer(Trainer):
     def __init__(self, rows: DataFrame):
         super().__init__(rows)
@@ -179,6 +191,7 @@ class NetworkTrainer(Trainer):
         self._deviation = deviation or 1.0
         filling = min(self.spark.sparkContext.defaultParallelism, count // MIN_SHARD_ROWS)
         shards = max(2, filling, math.ceil(count / MAX_SHARD_ROWS))
+        self._branches = math.ceil(math.sqrt(shards)) if shards > MAX_FAN_IN else 1
         self._passes = math.ceil(STEPS_PER_EXCHANGE / math.ceil(count / shards / BATCH_ROWS))
         target = ((F.col("label") - self._mean) / self._deviation).alias("target")
         self._shards = (
@@ -189,19 +202,14 @@ class NetworkTrainer(Trainer):
 
     def _exchange(self, active: dict[int, _Candidate], exchange: int, passes: int) -> pa.Table:
         """Each network's averaged weights and mean loss after `passes` more passes."""
-        averaged = Summarizer.mean(array_to_vector(F.col("weights")), F.col("rows").cast("double"))
-        return (
-            self._shards.mapInArrow(
-                partial(_train_shard, active, exchange, passes),
-                "number bigint, rows bigint, loss double, weights array<float>",
-            )
-            .groupBy("number")
-            .agg(
-                vector_to_array(averaged, "float32").alias("weights"),
-                (F.sum("loss") / F.sum("rows")).alias("loss"),
-            )
-            .toArrow()
+        results = self._shards.mapInArrow(
+            partial(_train_shard, active, exchange, passes),
+            "number bigint, rows bigint, loss double, weights array<float>",
         )
+        if self._branches > 1:
+            branch = F.spark_partition_id() % self._branches
+            results = _pooled(results.withColumn("branch", branch), "number", "branch")
+        return _pooled(results, "number").withColumn("loss", F.try_divide("loss", "rows")).toArrow()
 
     def _train(self, fits: Sequence[tuple[Network, int | None]]) -> list[_Candidate]:
         candidates = []

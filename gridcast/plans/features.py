@@ -91,13 +91,9 @@ class Record:
 
 def pair_features(record: Record) -> DataFrame:
     """All features that depend on driver and circuit alone, so entries need only one lookup."""
-    histories, fields = concurrently(
-        record.entries.sparkSession,
-        lambda: history.pair_histories(record.entries, record.by_driver),
-        lambda: materialise(rivals.field_profiles(record.entries, "circuit_id")),
-    )
+    histories = materialise(history.pair_histories(record.entries, record.by_driver))
+    pairs = rivals.with_field_rank(histories, record.entries, "circuit_id", "circuit_avg_position")
     located = F.isnotnull("circuit_id")
-    pairs = rivals.with_field_rank(histories, fields, "circuit_id", F.col("circuit_avg_position"))
     return pairs.withColumns({"has_circuit_history": located, "has_comparison_data": located})
 
 
@@ -182,7 +178,7 @@ class ServingTables:
 
         stored = concurrently(
             entries.sparkSession,
-            lambda: materialise(pair_features(record)),
+            lambda: pair_features(record),
             lambda: materialise(drivers()),
             lambda: materialise(time_stats(entries)),
         )

@@ -155,7 +155,8 @@ def _leave_own_circuit_out(visits: DataFrame) -> DataFrame:
 
     No circuit is paired with the others. Sums are the driver's total minus the circuit's own, the
     best position changes only for the circuit that holds it, and the last five entries elsewhere
-    lie at the six circuits visited last. The row of unknown races leaves nothing out.
+    lie at the six circuits visited last. The row of unknown races leaves nothing out. However
+    many entries a driver has, these windows see one row per circuit.
     """
     circuit, best = F.col("circuit_id"), F.col("circuit_best_position")
     by_last_visit = Window.partitionBy("driver_id").orderBy(F.array_max("latest").desc())

@@ -92,16 +92,17 @@ def diagnose(matrix: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def position_matrix(form: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The position model's nine inputs for the entries that have a position, and the id codes."""
+def position_matrix(form: DataFrame) -> tuple[DataFrame, Preparation]:
+    """The position model's nine inputs, filled but unscaled, for the entries with a position."""
     placed = materialise(form.where(F.isnotnull("position")))
     codes, fills = concurrently(
         form.sparkSession,
         lambda: fit_codes(placed, list(ID_CODES)),
         lambda: medians(placed, FORM_FEATURES),
     )
-    filled = fill_nulls(placed, {name: fill or 0.0 for name, fill in fills.items()})
-    return encode(filled, codes, ID_CODES), codes
+    count = len(fills)
+    filler = Scaler(list(fills), [fill or 0.0 for fill in fills.values()], [0] * count, [1] * count)
+    return encode(filler.transform(placed), codes, ID_CODES), Preparation(codes, filler)
 
 
 def fit_fallback_codes(split: DataFrame) -> DataFrame:

@@ -3,14 +3,11 @@
 No entry is ever paired with the others: comparisons go through sums and counts per grid position.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.numbers import array_sum
 from gridcast.operators.grouping import Grouping, Groups
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup, union_all
 from gridcast.operators.ordering import first_per_group
 from gridcast.settings import CHRONOLOGY
 from gridcast.workspace import materialise
@@ -22,55 +19,42 @@ TEAMMATE_COMPARISON = ("has_teammate_data", "teammate_gap", "beats_teammate")
 NEUTRAL_GAP, NEUTRAL_BEAT_RATE = 0.5, 0.5
 
 
-def _position_records(
-    entries: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()
-) -> DataFrame:
-    """Per group: `entries`, `placed`, `position_sum`, the count per position, and any `sums`."""
-    position, count = F.col("position"), F.col("count")
-    carried = [F.sum(name).alias(name) for name in sums]
-    return (
-        entries.groupBy(*keys, position)
-        .agg(F.count("*").alias("count"), *carried)
-        .groupBy(*keys)
-        .agg(
-            F.sum(count).alias("entries"),
-            F.sum(F.when(position.isNotNull(), count).otherwise(0)).alias("placed"),
-            F.sum(F.coalesce(position * count, F.lit(0))).alias("position_sum"),
-            F.collect_list(F.struct(position, count)).alias("positions"),
-            *carried,
-        )
-    )
-
+def _tally(condition: Column) -> Column:
+    """An aggregate over counts per position: how many entries meet the condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-def _count_below(positions: str, limit: Column) -> Column:
-    return array_sum(
-        F.col(positions), lambda slot, _: F.when(slot["position"] < limit, slot["count"])
-    )
 
+def with_field_rank(rows: DataFrame, entries: DataFrame, field: str, mean: str) -> DataFrame:
+    """Compare the `mean` position of stored rows with the entries that share their `field`.
 
-def field_profiles(entries: DataFrame, field: str) -> DataFrame:
-    """Per field, meaning the entries that share that column: its level and count per position."""
-    levels = (
-        entries.groupBy(field, "race_id")
-        .agg(F.avg("position").alias("race_mean"))
-        .groupBy(field)
-        .agg(F.avg("race_mean").alias("field_mean"))
+    Positions are whole, so one is below a mean exactly if it is below that mean rounded up. Those
+    few marks are slipped in among the field's counts per position, and a running sum does the rest.
+    """
+    marked = rows.withColumn("mark", F.ceil(mean))
+    counts = entries.groupBy(field, F.col("position").cast("bigint").alias("mark")).count()
+    race_means = entries.groupBy(field, "race_id").agg(F.avg("position").alias("race_mean"))
+    whole_field = Window.partitionBy(field)
+    is_placed = F.isnotnull("mark")
+    better = _tally(is_placed).over(whole_field.orderBy("mark")) - F.col("count")
+    ranks = materialise(
+        union_all([marked.select(field, "mark"), counts, race_means])
+        .where(F.isnotnull(field))
+        .groupBy(field, "mark")
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"), F.avg("race_mean").alias("level"))
+        .select(
+            field,
+            "mark",
+            F.max("level").over(whole_field).alias("level"),
+            F.when(is_placed, 100 * better / F.sum("count").over(whole_field))
+            .otherwise(0.0)
+            .alias("percentile_rank"),
+        )
     )
-    counts = _position_records(entries, [field]).select(
-        field, F.col("entries").alias("field_entries"), F.col("positions").alias("field_positions")
+    return (
+        lookup(marked, ranks, [field, "mark"], null_safe=True)
+        .withColumn("position_vs_field", F.col(mean) - F.col("level"))
+        .drop("mark", "level")
     )
-    return levels.join(counts, field)
-
-
-def with_field_rank(rows: DataFrame, profiles: DataFrame, field: str, mean: Column) -> DataFrame:
-    """Add how a mean position compares with its field's level, and the share that did better."""
-    better = _count_below("field_positions", mean)
-    comparison = {
-        "position_vs_field": mean - F.col("field_mean"),
-        "percentile_rank": 100 * better / F.col("field_entries"),
-    }
-    compared = lookup(rows, profiles, [field]).withColumns(comparison)
-    return compared.select(*rows.columns, *comparison)
 
 
 def versus_field(entries: DataFrame, field: str) -> DataFrame:
@@ -78,15 +62,18 @@ def versus_field(entries: DataFrame, field: str) -> DataFrame:
 
     `outperformance_rate` is how often the driver did better than their own mean.
     """
-    mean = F.try_divide("position_sum", "placed")
-    own = _position_records(entries, ["driver_id", field]).select(
-        "driver_id",
-        field,
-        mean.alias("mean"),
-        (_count_below("positions", mean) / F.col("entries")).alias("outperformance_rate"),
+    position, own = F.col("position"), Window.partitionBy("driver_id", field)
+    mean = F.try_divide(
+        F.sum(position * F.col("count")).over(own), _tally(position.isNotNull()).over(own)
+    )
+    drivers = materialise(
+        entries.groupBy("driver_id", field, position)
+        .count()
+        .withColumn("mean", mean)
+        .groupBy("driver_id", field, "mean")
+        .agg((_tally(position < F.col("mean")) / F.sum("count")).alias("outperformance_rate"))
     )
-    profiles = materialise(field_profiles(entries, field))
-    compared = with_field_rank(own, profiles, field, F.col("mean"))
+    compared = with_field_rank(drivers, entries, field, "mean")
     return compared.select("driver_id", field, *FIELD_COMPARISON)
 
 
@@ -134,30 +121,40 @@ def versus_team(entries: DataFrame) -> DataFrame:
 
     The others' sums are the team's minus the driver's own.
     """
-    sums = ("entries", "placed", "position_sum", "q1_time")
-    stints = _position_records(entries, ["constructor_id", "driver_id"], ["q1_time"])
+    stint = ["constructor_id", "driver_id"]
+    sums = {
+        "count": F.count("*"),
+        "placed": F.count("position"),
+        "positions": F.coalesce(F.sum("position"), F.lit(0)),
+        "seconds": F.sum("q1_time"),
+    }
     teams = entries.groupBy("constructor_id").agg(
-        F.count("*").alias("team_entries"),
-        F.count("position").alias("team_placed"),
-        F.sum("position").alias("team_position_sum"),
-        F.sum("q1_time").alias("team_q1_time"),
+        *(total.alias(f"team_{name}") for name, total in sums.items())
+    )
+    by_position = entries.groupBy(*stint, "position").agg(
+        *(total.alias(name) for name, total in sums.items())
     )
-    others = {f"other_{name}": F.col(f"team_{name}") - F.col(name) for name in sums}
-    gap = F.abs(F.try_divide("q1_time", "entries") - F.try_divide("other_q1_time", "other_entries"))
-    wins = _count_below("positions", F.try_divide("other_position_sum", "other_placed"))
-    alone = F.col("other_entries") == 0
+
+    def others(name: str) -> Column:
+        return F.col(f"team_{name}") - F.sum(name).over(Window.partitionBy(*stint))
+
+    benchmarks = {
+        "other_entries": others("count"),
+        "other_time": F.try_divide(others("seconds"), others("count")),
+        "other_position": F.try_divide(others("positions"), others("placed")),
+    }
+    count, alone = F.sum("count"), F.max("other_entries") == 0
+    gap = F.abs(F.sum("seconds") / count - F.max("other_time"))
+    beat_rate = _tally(F.col("position") < F.col("other_position")) / count
     return (
-        lookup(stints, teams, ["constructor_id"])
-        .withColumns(others)
-        .select(
-            "constructor_id",
-            "driver_id",
-            "entries",
-            "other_entries",
+        lookup(by_position, materialise(teams), ["constructor_id"])
+        .withColumns(benchmarks)
+        .groupBy(*stint)
+        .agg(
+            count.alias("entries"),
+            F.max("other_entries").alias("other_entries"),
             F.when(alone, NEUTRAL_GAP).otherwise(gap).alias("teammate_gap_sec"),
-            F.when(alone, NEUTRAL_BEAT_RATE)
-            .otherwise(wins / F.col("entries"))
-            .alias("beat_teammate_rate"),
+            F.when(alone, NEUTRAL_BEAT_RATE).otherwise(beat_rate).alias("beat_teammate_rate"),
         )
     )
 

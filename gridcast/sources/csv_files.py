@@ -44,8 +44,8 @@ def read_csv(
     if not names:
         return schema.empty(spark)
     layout = TableSchema({name: schema.types.get(name, "string") for name in names})
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
-    table = schema.conform(reader.csv(location, layout.ddl), location)
+    reader = spark.read.options(**_DIALECT, emptyValue=NULL_MARK, multiLine=multiline)
+    table = schema.conform(reader.csv(location, layout.ddl, mode="FAILFAST"), location)
     text = [name for name, kind in schema.types.items() if kind == "string"]
     return table.withColumns({name: null_if_marked(F.col(name)) for name in text})
 

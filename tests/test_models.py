@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.ml import banded
+from gridcast.ml import banded, mllib, network
 from gridcast.ml.banded import BandedTrainer
 from gridcast.ml.base import Trainer
 from gridcast.ml.growth import Rows, boosted_trees, forest_trees
@@ -203,6 +203,20 @@ def test_too_many_bands_fall_back_to_mllib(train, monkeypatch):
     assert isinstance(trainer_for(Forest(banded=True), train), MLlibTrainer)
 
 
+def test_mllib_models_have_a_bounded_number_of_leaves(train, monkeypatch):
+    monkeypatch.setattr(mllib, "MAX_LEAVES", 1000)
+    trainer = MLlibTrainer(train)
+    assert trainer.least_leaf(Forest(trees=10, max_depth=6, min_split=5)) == 3
+    assert trainer.least_leaf(Forest(trees=10)) == 30
+
+
+def test_averaging_weights_in_two_steps_gives_the_same_network(train, monkeypatch):
+    setting = Network("10", max_passes=3)
+    at_once = fit(setting, train)
+    monkeypatch.setattr(network, "MAX_FAN_IN", 1)
+    assert fit(setting, train).weights == pytest.approx(at_once.weights, abs=1e-5)
+
+
 @pytest.mark.parametrize(
     "base, grid, metric",
     [

@@ -31,11 +31,11 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
 
 
 def test_csv_is_read_by_its_header(spark, tmp_path):
-    content = b'alt,circuitRef,extra,circuitId,name\r\n\\N,"park",x,7,"A, B"\r\n'
+    content = b'alt,lat,circuitRef,extra,circuitId,name\r\n"\\N","","park",x,7,"A, B"\r\n'
     (tmp_path / "circuits.csv").write_bytes(content)
     circuit = Tables(spark, tmp_path)["circuits"].first()
     assert circuit[:3] == (7, "park", "A, B")
-    assert (circuit.alt, circuit.length, circuit.type) == (None, 5000.0, "unknown")
+    assert (circuit.alt, circuit.lat, circuit.length, circuit.type) == (None, None, 5e3, "unknown")
 
 
 def test_absent_and_empty_files_give_typed_empty_tables(spark, tmp_path):
