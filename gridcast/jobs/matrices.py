@@ -39,10 +39,12 @@ def stored_feature_matrix(tables: Tables) -> DataFrame:
     return materialise(matrices.with_target(feature_matrix(tables, modelled_record(tables))))
 
 
-def build_driver_features(spark: SparkSession, source: str, defaults: bool = True) -> DataFrame:
+def build_driver_features(
+    spark: SparkSession, source: str, newcomer_defaults: bool = True
+) -> DataFrame:
     """Each entry's histories and comparisons, with a newcomer's defaults where one is unknown."""
     described = features.driver_features(modelled_record(Tables(spark, source)))
-    return features.with_newcomer_defaults(described) if defaults else described
+    return features.with_newcomer_defaults(described) if newcomer_defaults else described
 
 
 def build_feature_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

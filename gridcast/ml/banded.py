@@ -9,7 +9,7 @@ tree for its share of the settings and folds, and only error sums or finished su
 The model is itself a table, keyed by band, and scoring is a co-group with it.
 
 Every row is used. With two bands a tree has exactly its stated depth; with more, its first level
-has more than two branches.
+has more than two branches. Boosting starts from each band's own mean.
 """
 
 import math
@@ -179,7 +179,7 @@ class BandedModel(Model):
         salted = banded.select(*rows.columns, "_band", salt)
         band = F.col("band").cast("int")
         copies = F.posexplode(F.array_repeat(band, F.get(salts, band))).alias("salt", "band")
-        trees = self.trees.select(copies, "tree", "nodes")
+        trees = self.trees.where(F.col("band").isin(list(crowds))).select(copies, "tree", "nodes")
 
         tasks = max(sum(counts), rows.sparkSession.sparkContext.defaultParallelism)
         return (

@@ -2,7 +2,8 @@
 
 A window gives all rows of a key to one task. These operators range-partition on the key and the
 order together instead, which cuts a hot key into as many slices as it needs, and then combine
-small per-slice summaries. `order` must be unique within a key for results to be repeatable.
+small per-slice summaries. `order` must be unique within a key for results to be repeatable, and
+must come out the same if a lost task is run again, so store sums of doubles before sorting them.
 """
 
 from collections.abc import Mapping, Sequence

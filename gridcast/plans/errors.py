@@ -65,7 +65,7 @@ def by_r2(column: str = "r2") -> list[Column]:
 
 def error_report(scores: DataFrame, target_r2: float = TARGET_R2) -> DataFrame:
     """Rank the models, mark the best and the worst by mean absolute error, and test the target."""
-    ranked = number_rows(metrics(scores).drop("mse"), by_r2(), "r2_rank").rows
+    ranked = number_rows(materialise(metrics(scores).drop("mse")), by_r2(), "r2_rank").rows
     model, mae = F.col("model"), F.col("mae")
     extremes = ranked.agg(
         F.min_by(model, F.struct(mae, model)).alias("best"),

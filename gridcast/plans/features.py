@@ -68,6 +68,9 @@ NEWCOMER_DEFAULTS = {
     "has_teammate_data": {"teammate_gap": 0, "beats_teammate": 0.5},
 }
 
+# Seconds by which a driver who is new to a circuit is assumed to trail its mean first-stage time.
+NEWCOMER_HANDICAP = 0.5
+
 
 @dataclass(frozen=True)
 class Record:
@@ -123,6 +126,7 @@ def with_newcomer_defaults(features: DataFrame) -> DataFrame:
     filled = {
         name: F.when(F.col(known), F.col(name)).otherwise(default)
         for known, defaults in NEWCOMER_DEFAULTS.items()
+        if known in features.columns
         for name, default in defaults.items()
     }
     outcome = F.col("beats_teammate").cast("double")
@@ -135,8 +139,7 @@ def with_estimates(rows: DataFrame, circuit_times: DataFrame, profiles: DataFram
     Later-stage times come from the driver's record at the circuit, else from everyone's, else
     from constants; `source` says which. Team-mate figures come from the driver's profile.
     """
-    means = circuit_times.select("circuit_id", "entries", "avg_q2_time", "avg_q3_time")
-    rows = lookup(lookup(rows, means, ["circuit_id"]), profiles, ["driver_id"])
+    rows = lookup(lookup(rows, circuit_times, ["circuit_id"]), profiles, ["driver_id"])
 
     def by_source(own: Column | str, everyone: Column | str, default: float | str) -> Column:
         return (
@@ -184,9 +187,12 @@ class ServingTables:
         )
         return cls(*stored, circuits)
 
-    def features(self, candidates: DataFrame) -> DataFrame:
-        """The features, in training order and never null, of rows that have a driver, a circuit
-        and the weather flags. Their other columns are kept in front."""
+    def features(self, candidates: DataFrame, newcomer_defaults: bool = False) -> DataFrame:
+        """The features of rows that have a driver, a circuit and the weather flags.
+
+        They follow the rows' other columns in training order, and none is null: an unknown history
+        is all zeros or, with `newcomer_defaults`, that of a midfield driver just off the pace.
+        """
         kept = [name for name in candidates.columns if name not in WEATHER_FLAGS]
         rows = lookup(candidates, self.pairs, PAIR)
         rows = with_estimates(rows, self.circuit_times, self.drivers)
@@ -195,12 +201,20 @@ class ServingTables:
             name: F.when(newcomer, F.col(f"overall.{name}")).otherwise(F.col(name))
             for name in GENERAL_HISTORY
         }
-        rows = with_circuit_traits(rows, self.circuits).withColumns(
-            {
-                **general,
-                "teammate_gap": F.col("teammate_gap_sec"),
-                "beats_teammate": F.col("beat_teammate_rate"),
-            }
+        rows = (
+            with_circuit_traits(rows, self.circuits)
+            .withColumns(general)
+            .withColumnRenamed("teammate_gap_sec", "teammate_gap")
+            .withColumnRenamed("beat_teammate_rate", "beats_teammate")
         )
+        if newcomer_defaults:
+            first_stage = F.coalesce("avg_q1_time", "q2_time") + NEWCOMER_HANDICAP
+            assumed = {"q1_time": first_stage, **{time: F.col(time) for time in DEFAULT_TIMES}}
+            rows = with_newcomer_defaults(rows).withColumns(
+                {
+                    f"circuit_avg_{time}": F.coalesce(f"circuit_avg_{time}", seconds)
+                    for time, seconds in assumed.items()
+                }
+            )
         aligned = align_columns(rows, LAP_TIME_FEATURES, {"circuit_type": UNKNOWN_TYPE})
         return rows.select(*kept, *aligned)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from gridcast.functions.numbers import flag, row_variance, total
 from gridcast.functions.text import lap_seconds, to_number
 from gridcast.operators.grouping import Grouping, Groups
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup, union_all
 from gridcast.operators.summaries import fill_nulls, means
 from gridcast.plans.entries import RACE_COLUMNS
 from gridcast.plans.history import PAIR
-from gridcast.plans.weather import first_reports
 from gridcast.settings import CHRONOLOGY, FIRST_MODELLED_YEAR, RECENT_ENTRIES, STAGES
 from gridcast.workspace import materialise
 
@@ -54,15 +53,22 @@ def position_dataset(
 ) -> DataFrame:
     """The entries, from `first_year` on, whose race is known and has a weather report."""
     amounts = ("race_prcp", "quali_prcp")
-    rain = first_reports(race_weather).select(
-        "race_id", *(to_number(F.col(name)).alias(name) for name in amounts)
+    reports = race_weather.select(
+        "race_id", "report_id", *(to_number(F.col(name)).alias(name) for name in amounts)
     )
-    # Stored, so that Spark knows its size; it takes any join for larger than the entries.
-    reported = materialise(
-        races.where(F.col("year") >= first_year)
-        .join(rain, "race_id")
+    seasons = races.where(F.col("year") >= first_year).select("race_id", *RACE_COLUMNS)
+    # One aggregate both picks the first report and meets the race. Spark also estimates its size
+    # fairly, whereas it would take a join of the two for larger than the entries.
+    reported = (
+        union_all([seasons, reports])
+        .groupBy("race_id")
+        .agg(
+            *(F.max(name).alias(name) for name in (*RACE_COLUMNS, "report_id")),
+            *(F.min_by(name, "report_id").alias(name) for name in amounts),
+        )
+        .where(F.isnotnull("year") & F.isnotnull("report_id"))
         .withColumn("is_raining", flag(F.col("race_prcp") > 0))
-        .select("race_id", *RACE_COLUMNS, *amounts, "is_raining")
+        .drop("report_id")
     )
     return lookup(qualifying, reported, ["race_id"], "inner")
 

@@ -12,14 +12,10 @@ from gridcast.settings import SESSIONS, WET_THRESHOLD_MM
 RAIN_AMOUNTS = tuple(f"{session}_prcp" for session in SESSIONS)
 
 
-def first_reports(race_weather: DataFrame) -> DataFrame:
-    """The report that counts for each race: the one filed first."""
-    return first_per_group(race_weather, ["race_id"], ["report_id"])
-
-
 def rain_flags(race_weather: DataFrame, threshold: float = WET_THRESHOLD_MM) -> DataFrame:
-    """For each reported race, which sessions were wet, and whether any was."""
-    flags = first_reports(race_weather).select("race_id", *session_flags(threshold))
+    """For each reported race, which sessions its first report shows as wet, and whether any."""
+    first_reports = first_per_group(race_weather, ["race_id"], ["report_id"])
+    flags = first_reports.select("race_id", *session_flags(threshold))
     return flags.withColumn("is_raining", F.greatest(*SESSION_FLAGS))
 
 
