@@ -27,10 +27,12 @@ def _of_table(name: str, figures: DataFrame) -> DataFrame:
 def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Size and missing values of each input table, with key counts and checks for the entries."""
     tables = Tables(spark, source)
-    sizes = union_all(_of_table(name, profiling.completeness(tables[name])) for name in CORE_TABLES)
+    sizes = [_of_table(name, profiling.completeness(tables[name])) for name in CORE_TABLES]
     checks = coverage.entry_checks(with_race(tables["qualifying"], tables["races"]))
-    of_entries = _of_table("qualifying", checks).withColumn("status", F.lit("ok"))
-    return sizes.join(of_entries, ["table_name", "status"], "left")
+    figures = union_all([*sizes, _of_table("qualifying", checks)])
+    return figures.groupBy("table_name").agg(
+        *(F.max(name).alias(name) for name in figures.columns[1:])
+    )
 
 
 def column_null_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridcast.ml.arrays import column, error_sums, feature_matrix
 from gridcast.ml.base import FOLD_ERRORS, Model, Trainer
-from gridcast.ml.growth import Rows, Tree, boosted_trees, forest_trees
+from gridcast.ml.growth import SHALLOW_DEPTH, Rows, Tree, boosted_trees, forest_trees
 from gridcast.ml.kinds import Boosting, Forest, Trees
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.summaries import pearson
@@ -218,8 +218,12 @@ def _families(settings: Sequence[Trees]) -> list[Family]:
     """Group the settings that one ensemble can serve, the costliest group first."""
     families: dict[Trees, Family] = defaultdict(dict)
     for index, setting in enumerate(settings):
-        nested = {"max_depth": None, "min_split": 0} if isinstance(setting, Forest) else {}
-        families[replace(setting, trees=0, **nested)][index] = setting
+        shared = replace(setting, trees=0)
+        if isinstance(setting, Forest):
+            # Shallow and deep forests bin their inputs differently, so they do not nest.
+            depth = SHALLOW_DEPTH if setting.depth <= SHALLOW_DEPTH else None
+            shared = replace(shared, max_depth=depth, min_split=0)
+        families[shared][index] = setting
 
     def cost(family: Family) -> int:
         return max(setting.trees * setting.depth for setting in family.values())

@@ -4,6 +4,7 @@ A row's weight and weighted target travel as one complex number, its `mass`, so
 sums both.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -11,9 +12,11 @@ import numpy as np
 
 from gridcast.ml.kinds import Boosting, Forest, Trees
 
-# Trees up to this depth find splits from histograms with few bins, and deeper ones by sorting.
+# Forests beyond this depth have so many small nodes that sorting beats histograms.
 SHALLOW_DEPTH = 8
-SHALLOW_BINS, DEEP_BINS = 64, 256
+
+# Keeps an empty side of a split from dividing by zero.
+_TINY = 1e-12
 
 _STORED_NODE = np.dtype(
     [("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("value", "<f4")]
@@ -67,164 +70,204 @@ class Tree(NamedTuple):
         return cls(*(nodes[name].astype(kind) for name, kind in zip(_STORED_NODE.names, kinds)))
 
 
-def _binned(inputs: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each input's cuts between bins of about equal size, ending in infinity, and its bin codes."""
-    all_cuts = np.full((len(inputs), bins), np.inf, np.float32)
-    for cuts, values in zip(all_cuts, inputs):
-        distinct, counts = np.unique(values, return_counts=True)
-        below = np.arange(len(distinct) - 1)
-        if len(distinct) > bins:
-            ranks = np.arange(1, bins) * len(values) / bins
-            below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
-        cuts[: len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
-    return all_cuts, np.array(list(map(np.searchsorted, all_cuts, inputs)), np.uint8)
+class _Binned:
+    """Inputs cut into bins of about equal size, once for all the trees of an ensemble.
+
+    `cuts` is inputs by bins and ends in infinity, `codes` is each value's bin, and `cells` is
+    that bin's place among the bins of all inputs.
+    """
+
+    def __init__(self, inputs: np.ndarray, bins: int):
+        self.cuts = np.full((len(inputs), bins), np.inf, np.float32)
+        for cuts, values in zip(self.cuts, inputs):
+            distinct, counts = np.unique(values, return_counts=True)
+            below = np.arange(len(distinct) - 1)
+            if len(distinct) > bins:
+                ranks = np.arange(1, bins) * len(values) / bins
+                below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
+            cuts[: len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
+        self.codes = np.array(list(map(np.searchsorted, self.cuts, inputs)), np.uint8)
+        self.cells = self.codes + bins * np.arange(len(inputs))[:, None]
+
+
+class _Splits(NamedTuple):
+    """The best split of each node of a level; `choice` counts among the inputs offered to it."""
+
+    gain: np.ndarray
+    choice: np.ndarray
+    cut: np.ndarray
+    left_mass: np.ndarray
+
 
+class _Search(ABC):
+    """The rows of one growing tree: which node each has reached, and how to split those nodes."""
 
-class _Grower:
-    """Bins the inputs once, then grows any number of trees, a whole level at a time."""
+    bins: int
 
-    def __init__(self, inputs: np.ndarray, setting: Trees):
-        self.setting = setting
+    def __init__(self, binned: _Binned, targets: np.ndarray, weights: np.ndarray, setting: Trees):
+        self.binned, self.min_leaf = binned, setting.min_leaf
         self.penalty = setting.leaf_penalty if isinstance(setting, Boosting) else 0.0
-        self.shallow = isinstance(setting, Boosting) or setting.depth <= SHALLOW_DEPTH
-        self.bins = SHALLOW_BINS if self.shallow else DEEP_BINS
-        self.cuts, self.codes = _binned(inputs, self.bins)
-        self.cells = self.codes + self.bins * np.arange(len(inputs))[:, None]
-
-    def _left_masses(self, cells: np.ndarray, mass: np.ndarray, nodes: int) -> np.ndarray:
-        """The mass up to each cut, by node and input."""
-        histogram = np.zeros(nodes * self.cuts.size, complex)
+        self.rows, self.node = np.arange(len(targets)), np.zeros(len(targets), np.intp)
+        self.mass = weights.astype(complex)
+        self.mass.imag = weights * targets
+        self.noise = 1e-14 * (self.mass.imag @ targets)
+
+    @abstractmethod
+    def best(self, first: int, totals: np.ndarray, offered: np.ndarray) -> _Splits:
+        """Split the nodes from `first` on, given their masses and the inputs that each may use."""
+
+    def descend(self, feature: np.ndarray, cut: np.ndarray, left: np.ndarray) -> None:
+        codes = self.binned.codes
+        own_codes = codes.ravel()[(feature * codes.shape[1])[self.node] + self.rows]
+        self.node = left[self.node] + (own_codes > cut[self.node])
+
+
+class _HistogramSearch(_Search):
+    """For few, large nodes. Keeps the mass left of every cut, by node and input."""
+
+    bins = 64
+
+    def _count(self, cells: np.ndarray, mass: np.ndarray, nodes: int) -> np.ndarray:
+        histogram = np.zeros(nodes * self.binned.cuts.size, complex)
         for of_one_input in cells:
             np.add.at(histogram, of_one_input, mass)
-        return histogram.reshape(nodes, *self.cuts.shape).cumsum(axis=2)
+        return histogram.reshape(nodes, *self.binned.cuts.shape).cumsum(axis=2)
 
-    def _of_children(self, parents: np.ndarray, node, mass, totals, first: int) -> np.ndarray:
-        """Left masses of a level: the smaller sibling's are counted, the other's subtracted."""
-        pairs = np.arange(len(parents))
+    def _count_children(self, first: int, totals: np.ndarray) -> np.ndarray:
+        """Only the smaller sibling's rows are counted; the other has the rest of the parent's."""
+        pairs = np.arange(len(self._lefts))
         smaller = 2 * pairs + (totals[1::2].real < totals[::2].real)
-        start = np.full(first + len(totals), -1)
-        start[first + smaller] = pairs * self.cuts.size
-        start = start[node]
-        rows = (start >= 0).nonzero()[0]
-        cells = self.cells.take(rows, axis=1, mode="clip")
-        cells += start[rows]
-        children = np.empty((len(totals), *self.cuts.shape), complex)
-        children[smaller] = counted = self._left_masses(cells, mass[rows], len(parents))
-        children[smaller ^ 1] = parents - counted
+        first_cell = np.full(first + len(totals), -1)
+        first_cell[first + smaller] = pairs * self.binned.cuts.size
+        of_row = first_cell[self.node]
+        rows = (of_row >= 0).nonzero()[0]
+        cells = self.binned.cells.take(rows, axis=1, mode="clip")
+        cells += of_row[rows]
+        children = np.empty((len(totals), *self.binned.cuts.shape), complex)
+        children[smaller] = counted = self._count(cells, self.mass[rows], len(pairs))
+        children[smaller ^ 1] = self._lefts - counted
         return children
 
-    def _best_by_histogram(self, left: np.ndarray, totals: np.ndarray):
-        """Each node's best gain, with the choice of input, cut and left mass that give it."""
+    def best(self, first, totals, offered):
+        each = np.arange(len(totals))
+        self._level = first + each
+        if first:
+            self._lefts = left = self._count_children(first, totals)
+        else:
+            self._lefts = left = self._count(self.binned.cells, self.mass, 1)
+        if offered.shape != left.shape[:2]:
+            left = left[each[:, None], offered]
         left = left.reshape(len(totals), -1)
-        right = totals[:, None] - left
-        penalty = self.penalty + 1e-12
+        right, penalty = totals[:, None] - left, self.penalty + _TINY
         scores = left.imag**2 / (left.real + penalty) + right.imag**2 / (right.real + penalty)
-        if self.setting.min_leaf > 1:
-            scores *= np.minimum(left.real, right.real) >= self.setting.min_leaf
-        best = np.arange(len(totals)), scores.argmax(axis=1)
-        gain = scores[best] * (1 - 1e-9) - totals.imag**2 / (totals.real + penalty)
-        return gain, *np.divmod(best[1], self.bins), left[best]
-
-    def _best_by_sorting(self, codes: np.ndarray, node, mass, totals: np.ndarray):
-        """The same for many small nodes, whose histograms would be almost empty."""
-        places, sizes, means = np.arange(len(node)), totals.real, totals.imag / totals.real
-        packed = np.left_shift(codes, 32, dtype=np.int64)
-        packed += (node * self.bins << 32) + places
+        if self.min_leaf > 1:
+            scores *= np.minimum(left.real, right.real) >= self.min_leaf
+        top = scores.argmax(axis=1)
+        # The discount keeps rounding from passing off a split with an empty side as a gain.
+        gain = scores[each, top] * (1 - 1e-9) - totals.imag**2 / (totals.real + penalty)
+        return _Splits(gain, *np.divmod(top, self.bins), left[each, top])
+
+    def descend(self, feature, cut, left):
+        super().descend(feature, cut, left)
+        self._lefts = self._lefts[left[self._level] != self._level]
+
+
+class _SortedSearch(_Search):
+    """For many small nodes, whose histograms would be almost empty. Drops finished rows."""
+
+    bins = 256
+
+    def _sorted(self, node: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each choice of input: the rows in order of (node, bin), and those cells."""
+        codes = self.binned.codes
+        chosen = codes.ravel()[(offered.T * codes.shape[1]).take(node, axis=1) + self.rows]
+        # Sorting cell and row number as one integer is several times faster than an argsort.
+        packed = np.left_shift(chosen, 32, dtype=np.int64)
+        packed += (node * self.bins << 32) + np.arange(len(node))
         packed.sort(axis=1)
-        order, cells = packed & 0xFFFFFFFF, packed >> 32
+        return packed & 0xFFFFFFFF, packed >> 32
+
+    def best(self, first, totals, offered):
+        active = (self.node >= first) & (self.mass.real > 0)
+        self.rows, self.node, self.mass = self.rows[active], self.node[active], self.mass[active]
+        node, sizes, means = self.node - first, totals.real, totals.imag / totals.real
+        order, cells = self._sorted(node, offered)
         owner = cells[0] // self.bins
 
         # Targets are centred on their node, so their running sum is back at zero after each node.
-        running = (mass - 1j * mass.real * means[node])[order].cumsum(axis=1)
+        running = (self.mass - 1j * self.mass.real * means[node])[order].cumsum(axis=1)
         before = (sizes.cumsum() - sizes)[owner]
-        weight = running.real - before
-        product = weight * (sizes[owner] - weight)
-        least = self.setting.min_leaf
-        allowed = product >= least * np.maximum(sizes - least, least)[owner]
+        left_size = running.real - before
+        both_sizes = left_size * (sizes[owner] - left_size)
+        least = self.min_leaf
+        allowed = both_sizes >= least * np.maximum(sizes - least, least)[owner]
         allowed[:, :-1] &= cells[:, :-1] != cells[:, 1:]
-        scores = running.imag**2 * allowed / (product + 1e-12)
+        scores = running.imag**2 * allowed / (both_sizes + _TINY)
 
         per_place, starts = scores.max(axis=0), np.searchsorted(owner, np.arange(len(totals)))
         top = np.maximum.reduceat(per_place, starts)
-        place = np.minimum.reduceat(np.where(per_place == top[owner], places, len(node)), starts)
+        at_top = (per_place == top[owner]).nonzero()[0]
+        place = at_top[np.searchsorted(at_top, starts)]
         choice = scores[:, place].argmax(axis=0)
         following = cells[choice, np.minimum(place + 1, len(node) - 1)]
-        cut = (cells[choice, place] + following - 1) // 2 % self.bins
+        midway = (cells[choice, place] + following - 1) // 2 % self.bins
         left = running[choice, place] - before[place]
-        return top * sizes, choice, cut, left + 1j * left.real * means
-
-    def grow(self, targets, weights, random: np.random.Generator) -> tuple[Tree, np.ndarray]:
-        """One tree and, if it is shallow, the leaf of every row.
-
-        Its first level is the split into bands, so it gets one level less here.
-        """
-        inputs, count = self.codes.shape
-        codes, choices = self.codes.ravel(), self.setting.inputs_per_node(inputs)
-        left = np.arange(min(2**self.setting.depth, 2 * count))
-        feature, cut = np.zeros_like(left), np.full(len(left), self.bins - 1, np.uint8)
-        totals, gain = np.zeros(len(left), complex), np.zeros(len(left))
-
-        mass = weights.astype(complex)
-        mass.imag = weights * targets
-        noise = 1e-14 * (mass.imag @ targets)
-        rows, node = np.arange(count), np.zeros(count, np.intp)
-        totals[0], first, end = mass.sum(), 0, 1
-        lefts = splitting = None
-        for _ in range(self.setting.depth - 1 if noise else 0):
-            level, each = totals[first:end], np.arange(end - first)
+        return _Splits(top * sizes, choice, midway, left + 1j * left.real * means)
+
+
+def _grow(search: _Search, setting: Trees, random: np.random.Generator) -> Tree:
+    """One tree, a level at a time. The split into bands was its first, so it gets one less here."""
+    inputs, count = search.binned.codes.shape
+    choices = setting.inputs_per_node(inputs)
+    left = np.arange(min(2**setting.depth, 2 * count))
+    feature, cut = np.zeros_like(left), np.full(len(left), search.bins - 1, np.uint8)
+    totals, gain = np.zeros(len(left), complex), np.zeros(len(left))
+    totals[0], first, end = search.mass.sum(), 0, 1
+
+    for _ in range(setting.depth - 1 if search.noise else 0):
+        level = totals[first:end]
+        if choices < inputs:
+            offered = random.random((len(level), inputs), np.float32).argsort(axis=1)[:, :choices]
+        else:
             offered = np.arange(inputs)[None, :].repeat(len(level), axis=0)
-            if choices < inputs:
-                offered = random.random(offered.shape, np.float32).argsort(axis=1)[:, :choices]
-
-            if self.shallow:
-                lefts = (
-                    self._of_children(lefts[splitting], node, mass, level, first)
-                    if first
-                    else self._left_masses(self.cells, mass, 1)
-                )
-                candidates = lefts[each[:, None], offered] if choices < inputs else lefts
-                best = self._best_by_histogram(candidates, level)
-            else:
-                active = (node >= first) & (mass.real > 0)
-                rows, node, mass = rows[active], node[active], mass[active]
-                candidates = codes[(offered.T * count).take(node - first, axis=1) + rows]
-                best = self._best_by_sorting(candidates, node - first, mass, level)
-
-            splitting = each[(best[0] > noise) & (level.real >= self.setting.min_split)]
-            if not len(splitting):
-                break
-            parents, first, end = first + splitting, end, end + 2 * len(splitting)
-            gain[parents], choice, cut[parents], left_mass = (part[splitting] for part in best)
-            feature[parents], left[parents] = offered[splitting, choice], np.arange(first, end, 2)
-            totals[first:end:2] = left_mass
-            totals[first + 1 : end : 2] = totals[parents] - left_mass
-            node = left[node] + (codes[(feature[:first] * count)[node] + rows] > cut[node])
-
-        feature, totals = feature[:end], totals[:end]
-        value = totals.imag / np.maximum(totals.real + self.penalty, 1)
-        threshold = self.cuts[feature, cut[:end]]
-        return Tree(feature, threshold, left[:end], value, totals.real, gain[:end]), node
+        best = search.best(first, level, offered)
+        (splitting,) = ((best.gain > search.noise) & (level.real >= setting.min_split)).nonzero()
+        if not len(splitting):
+            break
+        parents, first, end = first + splitting, end, end + 2 * len(splitting)
+        feature[parents] = offered[splitting, best.choice[splitting]]
+        cut[parents], gain[parents] = best.cut[splitting], best.gain[splitting]
+        left[parents] = children = np.arange(first, end, 2)
+        totals[children] = best.left_mass[splitting]
+        totals[children + 1] = totals[parents] - totals[children]
+        search.descend(feature[:first], cut, left)
+
+    feature, totals = feature[:end], totals[:end]
+    value = totals.imag / np.maximum(totals.real + search.penalty, 1)
+    threshold = search.binned.cuts[feature, cut[:end]]
+    return Tree(feature, threshold, left[:end], value, totals.real, gain[:end])
 
 
 def boosted_trees(rows: Rows, setting: Boosting, band: int) -> Iterator[Tree]:
     """Trees whose values add up, on top of the rows' mean, to the boosted prediction."""
-    grower = _Grower(rows.inputs, setting)
+    binned = _Binned(rows.inputs, _HistogramSearch.bins)
     random = np.random.default_rng([setting.seed, band])
     residuals, rate = rows.labels - rows.mean, setting.learning_rate
     for _ in range(setting.trees):
         weights = rows.weights
         if setting.subsample < 1:
             weights = weights * (random.random(len(weights), np.float32) < setting.subsample)
-        tree, leaves = grower.grow(residuals, weights, random)
+        search = _HistogramSearch(binned, residuals, weights, setting)
+        tree = _grow(search, setting, random)
         tree = tree._replace(value=rate * tree.value, gain=rate * (2 - rate) * tree.gain)
-        residuals -= tree.value[leaves]
+        residuals -= tree.value[search.node]
         yield tree
 
 
 def forest_trees(rows: Rows, setting: Forest, band: int, numbers: Iterable[int]) -> Iterator[Tree]:
     """The forest's trees with the given numbers; their values are relative to the rows' mean."""
-    grower = _Grower(rows.inputs, setting)
-    targets = rows.labels - rows.mean
+    kind = _HistogramSearch if setting.depth <= SHALLOW_DEPTH else _SortedSearch
+    binned, targets = _Binned(rows.inputs, kind.bins), rows.labels - rows.mean
     for number in numbers:
         random = np.random.default_rng([setting.seed, band, number])
-        yield grower.grow(targets, random.poisson(rows.weights), random)[0]
+        yield _grow(kind(binned, targets, random.poisson(rows.weights), setting), setting, random)

@@ -71,8 +71,8 @@ def stage_quartile_estimates(entries: DataFrame) -> DataFrame:
 
 
 def entry_checks(entries: DataFrame) -> DataFrame:
-    """One row: the distinct drivers, circuits and races, and the state of the first stage."""
-    return entries.withColumn("q1", lap_seconds(F.col("q1"))).agg(
+    """The distinct drivers, circuits and races and the state of the first stage, if any entered."""
+    checks = entries.withColumn("q1", lap_seconds(F.col("q1"))).agg(
         *(
             F.count_distinct(f"{kind}_id").alias(f"unique_{kind}s")
             for kind in ("driver", "circuit", "race")
@@ -80,6 +80,7 @@ def entry_checks(entries: DataFrame) -> DataFrame:
         F.count_if(F.isnull("q1")).alias("q1_missing"),
         F.avg("q1").alias("avg_q1_time"),
     )
+    return checks.where(F.col("unique_drivers") > 0)
 
 
 def driver_experience(entries: DataFrame, prediction_year: int) -> DataFrame:
