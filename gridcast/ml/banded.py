@@ -255,6 +255,7 @@ class BandedTrainer(Trainer):
     def __init__(self, rows: DataFrame, rows_per_band: int):
         super().__init__(rows)
         # Copies of a row become one weighted row, so that no flood of them can swell a band.
+        # Equal inputs share a band, which overshoots by at most their distinct labels per fold.
         copies = rows.groupBy(F.col("features").cast("array<float>"), "label", "fold")
         distinct = materialise(copies.agg(F.count("*").alias("copies")))
         folds = rows.groupBy("fold").agg(

@@ -31,6 +31,11 @@ def with_race(
     return lookup(entries, races.select("race_id", *columns), ["race_id"], how)
 
 
+def enhanced_entries(qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """Every entry, unchanged, with its race's circuit, year and date."""
+    return with_race(qualifying, races).select(*ENHANCED_COLUMNS)
+
+
 def timed_entries(qualifying: DataFrame) -> DataFrame:
     """The entries with at least one readable stage time, with the times in seconds."""
     times = {time: lap_seconds(F.col(stage)) for stage, time in zip(STAGES, STAGE_TIMES)}
