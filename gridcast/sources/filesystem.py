@@ -10,6 +10,17 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def default_work_area(spark: SparkSession) -> str:
+    """Hadoop's folder for working files on the default file system, with its scheme."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute one, with the scheme of its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.exists(path)
@@ -47,6 +58,7 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
+        self.name = location.rpartition("/")[2]
         self._system, self._path = _locate(spark, location)
         if self._system.exists(self._path):
             raise FileExistsError(f"A scratch folder must be new, but {location} exists")

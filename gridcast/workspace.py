@@ -5,17 +5,17 @@ reads, is written as Parquet under `spark.checkpoint.dir`. Unlike a cache it sur
 of executors, lets each reader prune columns, and gives the optimizer its true size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.sources.filesystem import ScratchFolder
+from gridcast.sources.filesystem import ScratchFolder, default_work_area
 
 MAX_CONCURRENT_STEPS = 8
 
@@ -23,13 +23,18 @@ _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", def
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may leave it unset."""
+    """The folder that all executors share.
+
+    Where the session names none, one is made on Spark's default file system, and lasts until
+    Spark shuts down. A cluster whose default file system is each machine's own disk is refused.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        area = default_work_area(spark)
+        if area.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="gridcast-")
+        folder = ScratchFolder(spark, f"{area}/gridcast-{uuid.uuid4().hex}").location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -51,18 +56,43 @@ def materialise(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release the tables materialised inside the block, so that a long run does not pile up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialised inside the block, so that a long run does not pile up.
+
+    The block gets a function `keep`, which spares the tables that a DataFrame reads and hands
+    them to the enclosing scope.
+    """
     folders: list[ScratchFolder] = []
+    enclosing = _scope.get()
+
+    def keep(df: DataFrame) -> DataFrame:
+        read = {file.split("/")[-2] for file in df.inputFiles()} if folders else ()
+        for folder in [folder for folder in folders if folder.name in read]:
+            folders.remove(folder)
+            if enclosing is not None:
+                enclosing.append(folder)
+        return df
+
     token = _scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in folders:
             folder.release()
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function leave behind only the intermediate tables that its result still reads."""
+
+    @wraps(step)
+    def tidy_step(*arguments, **options) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(step(*arguments, **options))
+
+    return tidy_step
+
+
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps that each start Spark jobs side by side; results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
