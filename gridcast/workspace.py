@@ -45,14 +45,20 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridcast/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `df` now and return it with its lineage cut, in its own or the given session."""
-    spark = spark or df.sparkSession
+def new_scratch_folder(spark: SparkSession) -> str:
+    """An empty shared folder that goes with the enclosing scope, or when Spark shuts down."""
     folder = ScratchFolder(spark, new_location(spark, "scratch"))
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    df.write.mode("append").parquet(folder.location)
-    return spark.read.schema(df.schema).parquet(folder.location)
+    return folder.location
+
+
+def materialise(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `df` now and return it with its lineage cut, in its own or the given session."""
+    spark = spark or df.sparkSession
+    folder = new_scratch_folder(spark)
+    df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
