@@ -35,6 +35,7 @@ _GIVEN = ("given_name", "|".join(" ".join(GIVEN_NAMES.values()).split()))
 _SURNAME = [("surname", r"\p{Lu}[\p{L}'’-]{0,40}?\p{L}"), (PLAIN, _ENDING + _NAME_END)]
 _SPACE = (PLAIN, " ")
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
+_CARD = r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
 _SECRET = r"(?=[^\s\"',;]*?[\p{L}\p{N}])[^\s\"',;]{6,}"
 
@@ -49,7 +50,7 @@ _RULES = {
     ],
     r"[\d+(]": [
         [("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")],
-        [("card", rf"(?:\d{{15,19}}|\d{{4}}(?:(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}})){_END}")],
+        [("card", rf"(?<!\d\.)(?:{_CARD}){_END}")],
         [("national_id", rf"\d{{3}}-\d\d-\d{{4}}{_END}")],
         [(PLAIN, r"(?:\+?1[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)")],
         [
@@ -85,7 +86,7 @@ _PATTERN = "|".join(
 _KINDS = [kind for rules in _RULES.values() for rule in rules for kind, _ in rule]
 
 # Separates segments while a text is cut. Unicode reserves these code points for such inner use.
-_MARK = "﷐﷯﷗﷣﷑﷩"
+_MARK = "\ufdd0\ufdef\ufdd7\ufde3\ufdd1\ufde9"
 
 
 def _cut(text: Column, pattern: Column, kinds: list[str]) -> Column:

@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 16_384
 _WORDS_PER_LINE = 128
 
 # A tokenizer that gives other ids for this text when it is cut into words gets whole texts.
-_PROBE = "It's one of the\n\n  Two, don't.\n\t'll 12 345 .\r\n é  Σ ́x!\n/ \n"
+_PROBE = "It's one of the\n\n  Two, don't.\n\t'll 12 345 .\r\n é\u00a0 Σ \u0301x!\n/ \n"
 
 # The last two bytes in UTF-8 of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -151,6 +151,8 @@ def load_encoder(tokenizer_file: str, end_id: int | None = None) -> TextEncoder:
             yield from (ids[start:end] for start, end in pairwise([0, *cuts]))
 
     id_count = max(tokenizer.get_vocab().values()) + 1
-    probed = TextEncoder(encode_words, id_count)(pa.array([_PROBE])).to_pylist()
-    by_word = probed == encode_texts([_PROBE])
+    by_word = all(
+        TextEncoder(way, id_count)(pa.array([_PROBE])).to_pylist() == encode_texts([_PROBE])
+        for way in (encode_texts, encode_words)
+    )
     return TextEncoder(encode_words if by_word else encode_texts, id_count, end_id, by_word)
