@@ -15,11 +15,11 @@ def column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return rows[name].to_numpy(zero_copy_only=False)
 
 
-def error_sums(setting: int, fold: int, errors: np.ndarray, weights=1.0) -> dict:
+def error_sums(setting: int, fold: int, errors: np.ndarray) -> dict:
     """One row of fold errors."""
     return {
         "setting": setting,
         "fold": fold,
-        "absolute": float(np.sum(weights * np.abs(errors))),
-        "squared": float(np.sum(weights * errors**2)),
+        "absolute": float(np.sum(np.abs(errors))),
+        "squared": float(np.sum(errors**2)),
     }

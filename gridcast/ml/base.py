@@ -52,13 +52,19 @@ class Trainer(ABC):
     def fit(self, setting, without_fold: int | None = None) -> Model:
         """Fit on all rows, or on all but one fold."""
 
-    def out_of_fold(self, setting, output: str = "predicted") -> DataFrame:
-        """Every training row, predicted by a model that was fitted on the other folds."""
+    def without(self, fold: int | None) -> DataFrame:
+        return self.rows if fold is None else self.rows.where(F.col("fold") != fold)
 
-        def predictions(fold: int) -> DataFrame:
-            return self.fit(setting, fold).predict(self.rows.where(F.col("fold") == fold), output)
+    def fit_folds(self, setting) -> list[Model]:
+        """For each fold, a model that was fitted on the others."""
+        return concurrently(self.spark, *(partial(self.fit, setting, k) for k in range(FOLDS)))
 
-        return union_all(concurrently(self.spark, *(partial(predictions, k) for k in range(FOLDS))))
+    def out_of_fold(self, setting, output: str = "predicted") -> DataFrame:
+        """Every training row, predicted by a model that was fitted on the other folds."""
+        return union_all(
+            model.predict(self.rows.where(F.col("fold") == fold), output)
+            for fold, model in enumerate(self.fit_folds(setting))
+        )
 
     def fold_errors(self, settings: Sequence) -> DataFrame:
         """Rows of `FOLD_ERRORS` that add up to each setting's errors on each fold."""

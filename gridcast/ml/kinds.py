@@ -7,6 +7,9 @@ from gridcast.settings import SEED
 
 DEEPEST_TREE = 30
 
+# Trees choose their splits among the edges of this many bins per input.
+BINS = 64
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -19,8 +22,8 @@ class Trees:
 
     `min_split` is the number of rows that a node needs to be split, and `min_leaf` the number
     that each side must keep. `max_features` says how many inputs a node may choose from: `all`,
-    `onethird`, `sqrt` or `log2`. `banded` trades one global ensemble for far fewer passes over
-    the data; see `gridcast.ml.banded`.
+    `onethird`, `sqrt` or `log2`. A split must lower its node's variance by more than `min_gain`.
+    `leaf_penalty` is an L2 penalty: it halves the value of a leaf with that many rows.
     """
 
     trees: int = 100
@@ -28,7 +31,8 @@ class Trees:
     min_split: int = 2
     min_leaf: int = 1
     max_features: str = "all"
-    banded: bool = False
+    min_gain: float = 0.0
+    leaf_penalty: float = 0.0
     seed: int = SEED
 
     @property
@@ -51,32 +55,60 @@ class Forest(Trees):
 
     max_features: str = "onethird"
 
+    @property
+    def tree_weight(self) -> float:
+        return 1 / self.trees
+
 
 @dataclass(frozen=True)
 class Boosting(Trees):
-    """Gradient-boosted regression trees with squared error.
+    """Gradient-boosted regression trees with squared error, starting from the mean label.
 
-    Each tree sees the share `subsample` of the rows. `leaf_penalty` is an L2 penalty on leaf
-    values: it halves the value of a leaf with that many rows.
+    Each tree sees the share `subsample` of the rows.
     """
 
     max_depth: int | None = 3
     learning_rate: float = 0.1
     subsample: float = 1.0
-    leaf_penalty: float = 0.0
+
+    @property
+    def tree_weight(self) -> float:
+        return self.learning_rate
 
 
 @dataclass(frozen=True)
 class Network:
-    """A fully connected network with rectified hidden units; `alpha` penalises squared weights."""
+    """A fully connected network with rectified hidden units; `alpha` penalises squared weights.
+
+    It is trained by `replicas` tasks, whose weights are averaged after every `steps` minibatches.
+    Neither follows the cluster or the data, so raise `replicas` to use more executors.
+    """
 
     hidden_layers: str = "100"
     alpha: float = 0.0001
     max_passes: int = 1000
+    replicas: int = 8
+    steps: int = 60
     seed: int = SEED
 
     def layer_sizes(self, inputs: int) -> list[int]:
         return [inputs, *map(int, self.hidden_layers.split(",")), 1]
 
 
-Setting = Linear | Forest | Boosting | Network
+@dataclass(frozen=True)
+class Kernel:
+    """Support-vector regression with the kernel `exp(-gamma * squared distance)`.
+
+    `gamma` defaults to one over the number of inputs. Errors up to `epsilon` are free, and `cost`
+    weighs the rest against the weights. The kernel is approximated by this many `features`.
+    """
+
+    gamma: float | None = None
+    cost: float = 1.0
+    epsilon: float = 0.1
+    features: int = 400
+    passes: int = 15
+    seed: int = SEED
+
+
+Setting = Linear | Forest | Boosting | Network | Kernel

@@ -1,7 +1,5 @@
 """Forests and boosted trees fitted by MLlib: one global ensemble, one pass per tree level."""
 
-import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,18 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.ml.base import Model, Trainer
-from gridcast.ml.kinds import Boosting, Forest, Trees
-
-BINS = 64
+from gridcast.ml.kinds import BINS, Boosting, Forest, Trees
 
 # Boosting runs hundreds of short stages, which tasks with fewer rows than this only slow down.
 MIN_TASK_ROWS = 25_000
 
-# An MLlib model lives in one process and is sent to every executor, so its size needs a bound.
-MAX_LEAVES = 5_000_000
+# MLlib sums every bin of every node, so each level costs it twice the one before. And anchor
+# labels grow fourfold per level, and would drown the real ones in deeper trees.
+DEEPEST_TREE = 8
 
-# Anchor labels grow fourfold per level, and would drown the real ones in deeper trees.
-_DEEPEST_ANCHORED_TREE = 8
+_ANCHOR_WEIGHT = 2.0**-10
 
 _MODEL_CLASSES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 
@@ -36,6 +32,10 @@ def _vector(anchored: bool) -> Column:
     return array_to_vector(features).alias("_vector")
 
 
+def _at_full_weight(rows: DataFrame) -> DataFrame:
+    return rows.select(_vector(anchored=True), "label", F.lit(1.0).alias("_weight"))
+
+
 @dataclass(frozen=True)
 class MLlibModel(Model):
     ensemble: GBTRegressionModel | RandomForestRegressionModel
@@ -51,8 +51,7 @@ class MLlibModel(Model):
 
     def staged_errors(self, examples: DataFrame) -> list[float]:
         """For boosting: the mean squared error at the start and after each further tree."""
-        vectors = examples.select(_vector(self.anchored), "label")
-        return list(self.ensemble.evaluateEachIteration(vectors, "squared"))
+        return list(self.ensemble.evaluateEachIteration(_at_full_weight(examples), "squared"))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         self.ensemble.write().overwrite().save(f"{folder}/ensemble")
@@ -69,7 +68,7 @@ def _anchored_at_mean(rows: DataFrame, depth: int) -> DataFrame:
     MLlib starts from a whole tree at full weight instead, whatever the learning rate. So one row
     with a far-off label is added per level, told apart by an extra input. The first tree spends
     every split on cutting these anchors off, which leaves all real rows in one leaf, at their
-    mean. From then on the anchors have no residual and attract no split.
+    mean. Later trees count the anchors among the rows, but with next to no weight.
     """
     stats = rows.agg(
         F.avg("label").alias("mean"),
@@ -81,11 +80,12 @@ def _anchored_at_mean(rows: DataFrame, depth: int) -> DataFrame:
     level = F.col("id").cast("double")
     anchors = rows.sparkSession.range(1, depth + 1, numPartitions=1).select(
         array_to_vector(F.array_append(F.array_repeat(F.lit(0.0), stats.inputs), level)),
-        stats.mean + (1 + stats.scatter) * F.pow(4.0, level),
+        stats.mean + (1 + stats.scatter) * F.pow(4.0, level) / _ANCHOR_WEIGHT**0.5,
+        F.lit(_ANCHOR_WEIGHT),
     )
     categorical = {"nominal": [{"idx": stats.inputs, "num_vals": depth + 1}]}
     return (
-        rows.select(_vector(anchored=True), "label")
+        _at_full_weight(rows)
         .union(anchors)
         .withMetadata("_vector", {"ml_attr": {"attrs": categorical, "num_attrs": stats.inputs + 1}})
     )
@@ -98,45 +98,42 @@ class MLlibTrainer(Trainer):
             raise ValueError("There are no training rows to fit")
         self._count = count
 
-    def least_leaf(self, setting: Trees) -> int:
-        """MLlib knows neither `min_split` nor `leaf_penalty`, so both become a least leaf size."""
-        penalty = setting.leaf_penalty if isinstance(setting, Boosting) else 0
-        wanted = math.ceil(max(setting.min_leaf, setting.min_split / 2, penalty))
-        if setting.trees * min(2**setting.depth, self._count / wanted) <= MAX_LEAVES:
-            return wanted
-        needed = math.ceil(setting.trees * self._count / MAX_LEAVES)
-        logging.getLogger(__name__).warning(
-            "Leaves get at least %d rows, or %s would not fit in memory", needed, setting
-        )
-        return needed
+    @staticmethod
+    def supports(setting: Trees) -> bool:
+        """Whether MLlib can fit this setting exactly as it is stated.
+
+        It has no `min_split` or `leaf_penalty`, and sampling or large leaves would keep the first
+        boosted tree from finding the anchors.
+        """
+        if setting.depth > DEEPEST_TREE or setting.min_split > 2 or setting.leaf_penalty:
+            return False
+        if isinstance(setting, Boosting):
+            return (setting.subsample, setting.min_leaf, setting.max_features) == (1, 1, "all")
+        return setting.max_features in ("all", "onethird")
 
     def fit(self, setting: Trees, without_fold: int | None = None) -> MLlibModel:
-        rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
-        rows = rows.coalesce(max(2, self._count // MIN_TASK_ROWS))
-        min_leaf = self.least_leaf(setting)
+        if not self.supports(setting):
+            raise ValueError(f"MLlib cannot fit {setting}")
+        rows = self.without(without_fold).coalesce(max(2, self._count // MIN_TASK_ROWS))
         shared = {
             "featuresCol": "_vector",
             "predictionCol": "_prediction",
             "maxDepth": setting.depth,
             "maxBins": BINS,
-            "minInstancesPerNode": min_leaf,
+            "minInstancesPerNode": setting.min_leaf,
+            "minInfoGain": setting.min_gain,
             "featureSubsetStrategy": setting.max_features,
             "seed": setting.seed,
         }
-        vectors = rows.select(_vector(anchored=False), "label")
         if isinstance(setting, Forest):
             forest = RandomForestRegressor(numTrees=setting.trees, **shared)
+            vectors = rows.select(_vector(anchored=False), "label")
             return MLlibModel(forest.fit(vectors), anchored=False)
-
-        # Sampling and large leaves would keep the first tree from finding the anchors.
-        plain = (setting.subsample, min_leaf, setting.max_features) == (1, 1, "all")
-        anchored = plain and setting.depth <= _DEEPEST_ANCHORED_TREE
         boosting = GBTRegressor(
-            maxIter=setting.trees + anchored,
+            maxIter=setting.trees + 1,
             # MLlib fits each tree to the gradient, which is twice the residual.
             stepSize=setting.learning_rate / 2,
-            subsamplingRate=setting.subsample,
+            weightCol="_weight",
             **shared,
         )
-        ensemble = boosting.fit(_anchored_at_mean(rows, setting.depth) if anchored else vectors)
-        return MLlibModel(ensemble, anchored)
+        return MLlibModel(boosting.fit(_anchored_at_mean(rows, setting.depth)), anchored=True)

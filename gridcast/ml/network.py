@@ -1,15 +1,16 @@
 """A small neural network regressor, which MLlib lacks, trained by parameter averaging.
 
-The rows stay in their partitions. In each exchange every task takes Adam steps on its own rows
-from the shared weights, and Spark averages the results by row count. All settings and folds of a
-search ride along in the same passes, and only weights ever leave the executors.
+Rows are dealt to the replicas by a hash, in as many turns as it takes. In each exchange every
+replica takes a fixed number of Adam steps on its rows of one turn, from the shared weights, and
+Spark averages the results. So the network depends on its setting and its rows, not on the cluster.
+All settings and folds of a search ride along, and only weights ever leave the executors.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +18,45 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridcast.ml.arrays import column, error_sums, feature_matrix
 from gridcast.ml.base import FOLD_ERRORS, Model, Trainer
 from gridcast.ml.kinds import Network
 from gridcast.settings import FOLDS
+from gridcast.workspace import materialise
 
 BATCH_ROWS = 200
 LEARNING_RATE = 0.003
-STEPS_PER_EXCHANGE = 60
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_000, 2_000_000
 
-# Beyond this many shards, their weights are averaged in two steps rather than by one task.
+# Rows are dealt by chance, so a replica gets on average only this share of what its steps cover.
+_FILL = 0.8
+
+# Beyond this many replicas, their weights are averaged in two steps rather than by one task.
 MAX_FAN_IN = 256
 
 # Training stops once the loss, as a share of the labels' variance, has fallen by less than this
-# per pass in so many exchanges running.
+# per pass in so many cycles through the turns running.
 TOLERANCE, PATIENCE = 1e-4, 2
 
+_RESULTS = pa.schema(
+    {
+        "number": pa.int64(),
+        "rows": pa.int64(),
+        "loss": pa.float64(),
+        "passes": pa.int64(),
+        "weights": pa.list_(pa.float32()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class _Candidate:
-    """One network in training. Its weights are one vector: each layer's matrix, then its bias."""
+    """One network in training. Weights are one vector: each layer's matrix, then its bias."""
 
     setting: Network
     without_fold: int | None
     sizes: list[int]
-    weights: np.ndarray
-    best_loss: float = math.inf
-    stalls: int = 0
 
 
 def _layers(sizes: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -82,9 +93,9 @@ def _output(sizes: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np
 class _Adam:
     """One task's run of minibatch steps on one network."""
 
-    def __init__(self, candidate: _Candidate, rate: float):
+    def __init__(self, candidate: _Candidate, weights: np.ndarray, rate: float):
         self.alpha, self.rate = candidate.setting.alpha, rate
-        self.weights = candidate.weights.copy()
+        self.weights = weights.copy()
         self.gradient, self.drift, self.spread = (np.zeros_like(self.weights) for _ in range(3))
         self.layers = _layers(candidate.sizes, self.weights)
         self.slopes = _layers(candidate.sizes, self.gradient)
@@ -108,37 +119,46 @@ class _Adam:
         self.weights -= rate * self.drift / np.sqrt(self.spread)
 
 
-def _train_shard(
-    candidates: dict[int, _Candidate], exchange: int, passes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    rate = LEARNING_RATE / math.sqrt(1 + exchange)
-    runs = {number: _Adam(candidate, rate) for number, candidate in candidates.items()}
-    for batch in batches:
-        inputs, folds = feature_matrix(batch, np.float32), column(batch, "fold")
-        targets = column(batch, "target").astype(np.float32)
-        for number, candidate in candidates.items():
-            random = np.random.default_rng([candidate.setting.seed, exchange])
-            own = np.flatnonzero(folds != candidate.without_fold)
-            for _ in range(passes):
-                order = random.permutation(own)
-                for start in range(0, len(order), BATCH_ROWS):
-                    chosen = order[start : start + BATCH_ROWS]
-                    runs[number].step(inputs[chosen], targets[chosen])
-    for number, run in runs.items():
+def _train_replica(
+    candidates: Sequence[_Candidate],
+    weights: dict[int, np.ndarray],
+    exchange: int,
+    max_passes: int,
+    rows: pa.Table,
+) -> pa.Table:
+    """Take the steps of one exchange, going over the rows again if they are too few."""
+    inputs, folds = feature_matrix(rows, np.float32), column(rows, "fold")
+    targets, by_key = column(rows, "target").astype(np.float32), np.argsort(column(rows, "key"))
+    results = []
+    for number, start in weights.items():
+        candidate = candidates[number]
+        run = _Adam(candidate, start, LEARNING_RATE / math.sqrt(1 + exchange))
+        random = np.random.default_rng([candidate.setting.seed, exchange])
+        own = by_key[folds[by_key] != candidate.without_fold]
+        minibatches = (
+            order[first : first + BATCH_ROWS]
+            for order in (random.permutation(own) for _ in range(max_passes))
+            for first in range(0, len(own), BATCH_ROWS)
+        )
+        for chosen in islice(minibatches, candidate.setting.steps):
+            run.step(inputs[chosen], targets[chosen])
         if run.rows:
-            result = {"number": number, "rows": run.rows, "loss": run.loss, "weights": run.weights}
-            yield pa.RecordBatch.from_pylist([result])
+            results.append((number, run.rows, run.loss, math.ceil(run.rows / len(own)), run.weights))
+    return pa.Table.from_pylist([dict(zip(_RESULTS.names, row)) for row in results], _RESULTS)
 
 
-def _score_shard(
-    candidates: list[_Candidate], deviation: float, batches: Iterator[pa.RecordBatch]
+def _score_rows(
+    candidates: Sequence[_Candidate],
+    weights: dict[int, np.ndarray],
+    deviation: float,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         inputs, folds = feature_matrix(batch, np.float32), column(batch, "fold")
         sums = []
         for number, candidate in enumerate(candidates):
             own = folds == candidate.without_fold
-            outputs = _output(candidate.sizes, candidate.weights, inputs[own])
+            outputs = _output(candidate.sizes, weights[number], inputs[own])
             errors = deviation * (column(batch, "target")[own] - outputs)
             sums.append(error_sums(number // FOLDS, candidate.without_fold, errors))
         yield pa.RecordBatch.from_pylist(sums)
@@ -176,77 +196,97 @@ def _pooled(results: DataFrame, *keys: str) -> DataFrame:
     return results.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
         F.sum("loss").alias("loss"),
+        F.max("passes").alias("passes"),
         vector_to_array(mean, "float32").alias("weights"),
     )
 
 
+def _averaged(results: DataFrame, replicas: int) -> DataFrame:
+    if replicas > MAX_FAN_IN:
+        branch = F.spark_partition_id() % math.ceil(math.sqrt(replicas))
+        results = _pooled(results.withColumn("branch", branch), "number", "branch")
+    return _pooled(results, "number")
+
+
 class NetworkTrainer(Trainer):
     def __init__(self, rows: DataFrame):
         super().__init__(rows)
-        count, self._mean, deviation, self._inputs = rows.agg(
+        self._count, self._mean, deviation, self._inputs = rows.agg(
             F.count("*"), F.avg("label"), F.stddev_pop("label"), F.max(F.size("features"))
         ).first()
-        if not count:
+        if not self._count:
             raise ValueError("There are no training rows to fit")
         self._deviation = deviation or 1.0
-        filling = min(self.spark.sparkContext.defaultParallelism, count // MIN_SHARD_ROWS)
-        shards = max(2, filling, math.ceil(count / MAX_SHARD_ROWS))
-        self._branches = math.ceil(math.sqrt(shards)) if shards > MAX_FAN_IN else 1
-        self._passes = math.ceil(STEPS_PER_EXCHANGE / math.ceil(count / shards / BATCH_ROWS))
-        target = ((F.col("label") - self._mean) / self._deviation).alias("target")
-        self._shards = (
-            rows.select(F.col("features").cast("array<float>"), target, "fold")
-            .repartition(shards)
-            .sortWithinPartitions(F.xxhash64("features"))
+        self._standardised = rows.select(
+            F.col("features").cast("array<float>"),
+            ((F.col("label") - self._mean) / self._deviation).alias("target"),
+            "fold",
+            F.xxhash64(*rows.columns).alias("key"),
         )
 
-    def _exchange(self, active: dict[int, _Candidate], exchange: int, passes: int) -> pa.Table:
-        """Each network's averaged weights and mean loss after `passes` more passes."""
-        results = self._shards.mapInArrow(
-            partial(_train_shard, active, exchange, passes),
-            "number bigint, rows bigint, loss double, weights array<float>",
-        )
-        if self._branches > 1:
-            branch = F.spark_partition_id() % self._branches
-            results = _pooled(results.withColumn("branch", branch), "number", "branch")
-        return _pooled(results, "number").withColumn("loss", F.try_divide("loss", "rows")).toArrow()
-
-    def _train(self, fits: Sequence[tuple[Network, int | None]]) -> list[_Candidate]:
-        candidates = []
-        for setting, without_fold in fits:
-            sizes = setting.layer_sizes(self._inputs)
-            weights = _initial_weights(sizes, setting.seed)
-            candidates.append(_Candidate(setting, without_fold, sizes, weights))
-        exchange = passes_done = 0
-        self._shards.persist()
-        try:
-            while active := {
-                number: candidate
-                for number, candidate in enumerate(candidates)
-                if candidate.stalls < PATIENCE and passes_done < candidate.setting.max_passes
-            }:
-                allowed = min(each.setting.max_passes for each in active.values()) - passes_done
-                passes = min(self._passes, allowed)
-                result = self._exchange(active, exchange, passes)
-                numbers, losses = result["number"].to_pylist(), result["loss"].to_pylist()
-                for number, loss, weights in zip(numbers, losses, result["weights"]):
-                    before = candidates[number]
-                    improved = loss < before.best_loss - TOLERANCE * passes
-                    candidates[number] = replace(
-                        before,
-                        weights=weights.values.to_numpy(),
-                        best_loss=min(loss, before.best_loss),
-                        stalls=0 if improved else before.stalls + 1,
-                    )
-                exchange, passes_done = exchange + 1, passes_done + passes
-        finally:
-            self._shards.unpersist()
-        return candidates
+    def _turns(self, replicas: int, steps: int) -> tuple[DataFrame, int]:
+        """The rows with their `turn` and `replica`, stored so that a turn can be read alone."""
+        turns = math.ceil(self._count / (replicas * steps * BATCH_ROWS * _FILL))
+        seat = F.pmod("key", F.lit(turns * replicas))
+        places = {"turn": F.floor(seat / replicas), "replica": (seat % replicas).cast("int")}
+        return materialise(self._standardised.withColumns(places).orderBy("turn", "replica")), turns
+
+    def _train(self, candidates: Sequence[_Candidate]) -> dict[int, np.ndarray]:
+        """The final weights of each candidate, by its index."""
+        schedules = {(each.setting.replicas, each.setting.steps) for each in candidates}
+        if len(schedules) > 1:
+            raise ValueError("Networks that train together need the same replicas and steps")
+        ((replicas, steps),) = schedules
+        dealt, turns = self._turns(replicas, steps)
+        weights = {n: _initial_weights(c.sizes, c.setting.seed) for n, c in enumerate(candidates)}
+        passes_left = {n: candidate.setting.max_passes for n, candidate in enumerate(candidates)}
+        best_loss, stalls = defaultdict(lambda: math.inf), defaultdict(int)
+
+        def exchange(number: int, active: list[int]) -> pa.Table:
+            shared = self.spark.sparkContext.broadcast({n: weights[n] for n in active})
+            passes = min(passes_left[n] for n in active)
+            results = (
+                dealt.where(F.col("turn") == number % turns)
+                .repartitionById(replicas, "replica")
+                .groupBy("replica")
+                .applyInArrow(
+                    lambda rows: _train_replica(candidates, shared.value, number, passes, rows),
+                    from_arrow_schema(_RESULTS),
+                )
+            )
+            try:
+                return _averaged(results, replicas).toArrow()
+            finally:
+                shared.destroy()
+
+        for first in count(0, turns):
+            active = [n for n in weights if stalls[n] < PATIENCE and passes_left[n] > 0]
+            if not active:
+                return weights
+            loss, rows, passes = np.zeros((3, len(candidates)))
+            for number in range(first, first + turns):
+                result = exchange(number, active)
+                trained = column(result, "number")
+                weights.update(zip(trained.tolist(), column(result, "weights")))
+                loss[trained] += column(result, "loss")
+                rows[trained] += column(result, "rows")
+                passes[trained] = np.maximum(passes[trained], column(result, "passes"))
+            for n in active:
+                mean_loss = loss[n] / max(1, rows[n])
+                improved = mean_loss < best_loss[n] - TOLERANCE * passes[n]
+                best_loss[n], stalls[n] = min(mean_loss, best_loss[n]), 0 if improved else stalls[n] + 1
+                passes_left[n] -= int(passes[n])
+
+    def _candidate(self, setting: Network, without_fold: int | None) -> _Candidate:
+        return _Candidate(setting, without_fold, setting.layer_sizes(self._inputs))
 
     def fit(self, setting: Network, without_fold: int | None = None) -> NetworkModel:
-        (trained,) = self._train([(setting, without_fold)])
-        return NetworkModel(trained.sizes, trained.weights, self._mean, self._deviation)
+        candidate = self._candidate(setting, without_fold)
+        return NetworkModel(candidate.sizes, self._train([candidate])[0], self._mean, self._deviation)
 
     def fold_errors(self, settings: Sequence[Network]) -> DataFrame:
-        trained = self._train([(setting, fold) for setting in settings for fold in range(FOLDS)])
-        return self._shards.mapInArrow(partial(_score_shard, trained, self._deviation), FOLD_ERRORS)
+        candidates = [self._candidate(each, fold) for each in settings for fold in range(FOLDS)]
+        weights, deviation = self.spark.sparkContext.broadcast(self._train(candidates)), self._deviation
+        return self._standardised.mapInArrow(
+            lambda batches: _score_rows(candidates, weights.value, deviation, batches), FOLD_ERRORS
+        )

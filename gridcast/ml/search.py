@@ -10,9 +10,10 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.ml.banded import ROWS_PER_BAND, BandedTrainer, can_band
 from gridcast.ml.base import Model, Trainer
-from gridcast.ml.kinds import Linear, Network, Setting
+from gridcast.ml.kernel import KernelTrainer
+from gridcast.ml.kinds import Kernel, Linear, Network, Setting, Trees
+from gridcast.ml.levelwise import LevelwiseTrainer
 from gridcast.ml.linear import LinearTrainer
 from gridcast.ml.mllib import MLlibTrainer
 from gridcast.ml.network import NetworkTrainer
@@ -21,23 +22,18 @@ from gridcast.workspace import materialise
 
 Grid = Mapping[str, Sequence]
 
+_TRAINERS = {Linear: LinearTrainer, Network: NetworkTrainer, Kernel: KernelTrainer}
 
-def trainer_for(setting: Setting, train: DataFrame) -> Trainer:
-    """Lay out stored training rows for this kind of model.
 
-    Banded trees give way to MLlib where there would be too many bands. At that size a pass over
-    the data dwarfs the cost of starting a Spark job, and a model of fixed size is worth more.
-    """
-    if isinstance(setting, Linear):
-        return LinearTrainer(train)
-    if isinstance(setting, Network):
-        return NetworkTrainer(train)
-    if setting.banded and can_band(setting, train.count()):
-        return BandedTrainer(train, ROWS_PER_BAND[type(setting)])
-    return MLlibTrainer(train)
+def trainer_for(setting: Setting, train: DataFrame) -> Trainer:
+    """Lay out stored training rows for many fits of this kind of model, which share their passes."""
+    return _TRAINERS.get(type(setting), LevelwiseTrainer)(train)
 
 
 def fit(setting: Setting, train: DataFrame) -> Model:
+    """Fit one model. Trees go to MLlib if it knows all of the setting, whatever the data's size."""
+    if isinstance(setting, Trees) and MLlibTrainer.supports(setting):
+        return MLlibTrainer(train).fit(setting)
     return trainer_for(setting, train).fit(setting)
 
 

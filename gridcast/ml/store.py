@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import total
-from gridcast.ml.banded import BandedModel
 from gridcast.ml.base import Model
+from gridcast.ml.kernel import KernelModel
+from gridcast.ml.levelwise import TreeEnsemble
 from gridcast.ml.linear import LinearModel
 from gridcast.ml.mllib import MLlibModel
 from gridcast.ml.network import NetworkModel
@@ -40,7 +41,7 @@ class AverageModel(Model):
 
 _KINDS = {
     kind.__name__: kind
-    for kind in (AverageModel, BandedModel, LinearModel, MLlibModel, NetworkModel)
+    for kind in (AverageModel, KernelModel, LinearModel, MLlibModel, NetworkModel, TreeEnsemble)
 }
 
 

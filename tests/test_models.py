@@ -6,17 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.ml import banded, mllib, network
-from gridcast.ml.banded import BandedTrainer
+from gridcast.ml import levelwise, network
 from gridcast.ml.base import Trainer
-from gridcast.ml.growth import Rows, boosted_trees, forest_trees
-from gridcast.ml.kinds import Boosting, Forest, Linear, Network
-from gridcast.ml.mllib import MLlibTrainer
-from gridcast.ml.search import fit, grid_settings, random_settings, search, trainer_for
+from gridcast.ml.blocks import Block, Progress, Run
+from gridcast.ml.kinds import Boosting, Forest, Kernel, Linear, Network
+from gridcast.ml.levelwise import LevelwiseTrainer
+from gridcast.ml.mllib import MLlibModel, MLlibTrainer
+from gridcast.ml.search import fit, grid_settings, random_settings, search
 from gridcast.ml.stacking import stacked_predictions
 from gridcast.ml.store import AverageModel, load_model, save_model
 from gridcast.workspace import materialise
-from tests.support import frame, r2, values
+from tests.support import configured, frame, r2, values
 
 
 def examples(spark, inputs, labels):
@@ -77,30 +77,60 @@ def greedy_boosting(inputs, labels, weights, setting, depth):
     return fitted
 
 
+@pytest.fixture(scope="module")
+def one_block(train):
+    return LevelwiseTrainer(train)
+
+
+@pytest.fixture(scope="module")
+def three_blocks(train):
+    return LevelwiseTrainer(materialise(train.repartition(5)), block_rows=1000)
+
+
 @pytest.mark.parametrize(
-    "limits", [{}, {"min_split": 150}, {"min_leaf": 40}, {"leaf_penalty": 25.0}], ids=str
+    "limits", [{}, {"min_split": 900}, {"min_leaf": 300}, {"leaf_penalty": 25.0}], ids=str
 )
-def test_boosted_subtrees_equal_brute_force(limits):
-    inputs, labels = curved(300, seed=3)
-    rows = Rows(np.ascontiguousarray(inputs.T, np.float32), labels, np.arange(300) % 3 + 1)
-    setting = Boosting(trees=4, learning_rate=0.3, max_depth=5, **limits)
-    fitted = rows.mean + sum(tree.predict(rows.inputs) for tree in boosted_trees(rows, setting, 0))
-    assert fitted == pytest.approx(greedy_boosting(inputs, labels, rows.weights, setting, depth=4))
+def test_boosted_trees_equal_brute_force(train, one_block, limits):
+    setting = Boosting(trees=4, learning_rate=0.3, max_depth=4, **limits)
+    expected = greedy_boosting(*curved(3000, seed=1), np.ones(3000), setting, depth=4)
+    assert predictions(one_block.fit(setting), train) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
     "max_depth, min_split, min_leaf", [(4, 2, 1), (None, 2, 1), (None, 25, 1), (9, 2, 6)]
 )
-def test_forest_subtrees_equal_brute_force(max_depth, min_split, min_leaf):
+def test_forest_trees_equal_brute_force_on_their_bootstrap_sample(max_depth, min_split, min_leaf):
     inputs, labels = curved(400, seed=4)
-    rows = Rows(np.ascontiguousarray(inputs.T, np.float32), labels, np.ones(400, int))
+    binned, keys = (8 * inputs + 15).astype(np.uint8), np.arange(400, dtype=np.uint64)
     setting = Forest(1, max_depth, min_split, min_leaf, max_features="all")
-    (tree,) = forest_trees(rows, setting, band=0, numbers=[0])
-    copies = np.random.default_rng([setting.seed, 0, 0]).poisson(rows.weights)
-    drawn = copies > 0
-    sample = inputs[drawn], labels[drawn], copies[drawn]
-    expected = greedy_tree(*sample, setting.depth - 1, min_split, min_leaf)
-    assert rows.mean + tree.predict(rows.inputs)[drawn] == pytest.approx(expected)
+    run = Run(setting, None, range(1), base=90.0, step=2.0**-30)
+    progress = Progress(run, Block(0, binned, labels, np.zeros(400), keys), keeps_trees=True)
+    drawn, copies = progress._saplings[0].rows, progress._saplings[0].copies.astype(int)
+    (tree,) = levelwise._finished({0: progress}, inputs=4)[0].trees
+    expected = greedy_tree(inputs[drawn], labels[drawn], copies, setting.depth, min_split, min_leaf)
+    assert copies.sum() == pytest.approx(400, abs=60) and copies.max() > 2
+    assert 90 + tree.predict(binned)[drawn] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("sampling", [{}, {"subsample": 0.7, "max_features": "sqrt"}], ids=str)
+def test_depth_and_learning_rate_mean_what_they_say(train, three_blocks, sampling):
+    single, timid = Boosting(trees=1, **sampling), Boosting(1, learning_rate=1e-9, **sampling)
+    mean = curved(3000, seed=1)[1].mean()
+    for learn in (lambda setting: fit(setting, train), three_blocks.fit):
+        assert 4 < len(set(predictions(learn(single), train))) <= 2**single.depth
+        assert predictions(learn(timid), train) == pytest.approx(np.full(3000, mean))
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [Forest(trees=12, max_depth=5), Boosting(trees=2, subsample=0.8, max_features="sqrt")],
+    ids=["forest", "boosting"],
+)
+def test_trees_do_not_depend_on_how_rows_are_dealt(one_block, three_blocks, monkeypatch, setting):
+    monkeypatch.setattr(levelwise, "_LEVELS_PER_CHECKPOINT", 2)
+    whole, dealt = one_block.fit(setting), three_blocks.fit(setting)
+    assert (whole.base, whole.edges, len(whole.trees)) == (dealt.base, dealt.edges, setting.trees)
+    np.testing.assert_equal(whole.trees, dealt.trees)
 
 
 def test_mllib_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
@@ -129,12 +159,13 @@ def test_least_squares_survives_constant_and_duplicate_inputs(spark):
     [
         (Linear(), 0.3),
         (Forest(trees=10, max_depth=8, max_features="all"), 0.9),
-        (Forest(trees=20, banded=True), 0.95),
+        (Forest(trees=20), 0.95),
         (Boosting(trees=5, max_depth=5, learning_rate=0.5, subsample=0.8), 0.9),
-        (Boosting(max_depth=5, subsample=0.8, max_features="sqrt", banded=True), 0.97),
+        (Boosting(max_depth=5, subsample=0.8, max_features="sqrt"), 0.97),
         (Network("30,20"), 0.97),
+        (Kernel(passes=6), 0.97),
     ],
-    ids=["linear", "forest", "banded forest", "boosting", "banded boosting", "network"],
+    ids=["linear", "forest", "deep forest", "boosting", "long boosting", "network", "kernel"],
 )
 def test_models_generalise_and_survive_saving(spark, train, held_out, tmp_path, setting, least_r2):
     model = fit(setting, train)
@@ -146,68 +177,50 @@ def test_models_generalise_and_survive_saving(spark, train, held_out, tmp_path,
 
 
 def test_an_average_is_saved_with_its_members(spark, train, held_out, tmp_path):
-    members = [fit(Linear(), train), fit(Boosting(trees=5, banded=True), train)]
+    members = [fit(Linear(), train), fit(Boosting(trees=5), train)]
     save_model(spark, str(tmp_path), AverageModel(members))
     expected = np.mean([predictions(member, held_out) for member in members], axis=0)
     assert predictions(load_model(spark, str(tmp_path)), held_out) == pytest.approx(expected)
 
 
-def test_errors_read_off_one_ensemble_equal_those_of_separate_fits(train):
+def test_errors_read_off_shared_passes_equal_those_of_separate_fits(one_block, three_blocks):
     def totals(errors):
         summed = errors.groupBy("setting", "fold").agg(F.sum("absolute"), F.sum("squared"))
         return np.array(sorted(summed.collect()))
 
-    forest = Forest(trees=3, max_depth=6, min_split=30, max_features="all")
-    boosting = Boosting(trees=6, subsample=0.7)
-    settings = [replace(forest, trees=2, max_depth=4, min_split=200), replace(boosting, trees=2)]
-    trainer = BandedTrainer(train, rows_per_band=700)
-    together = totals(trainer.fold_errors([*settings, forest, boosting]).where("setting < 2"))
-    assert together == pytest.approx(totals(Trainer.fold_errors(trainer, settings)), rel=1e-5)
-
-
-def test_bands_stay_bounded_under_ties_and_copies(spark):
-    inputs, labels = curved(3000, seed=7)
-    inputs[:, 0] = inputs[:, 0] > 0
-    labels += 100 * inputs[:, 0]
-    inputs[:1000], labels[:1000] = inputs[0], labels[0]
-    rows = BandedTrainer(examples(spark, inputs, labels), rows_per_band=200).banded
-    sizes = rows.groupBy("_band").agg(F.count("*"), F.sum("copies")).collect()
-    assert max(distinct for _, distinct, _ in sizes) <= 210
-    assert sum(copies for _, _, copies in sizes) == 3000
+    forest = Forest(trees=14, max_depth=6, min_split=30)
+    boosting = Boosting(trees=3, max_depth=2, subsample=0.7)
+    settings = [replace(forest, trees=12, max_depth=4, min_split=400), replace(boosting, trees=2)]
+    together = totals(three_blocks.fold_errors([*settings, forest, boosting]).where("setting < 2"))
+    assert together == pytest.approx(totals(Trainer.fold_errors(one_block, settings)))
 
 
 def test_identical_rows_and_empty_folds_fit_their_mean(spark):
     rows = examples(spark, np.ones((3, 2)), np.array([1.0, 2.0, 6.0]))
-    found = search([Boosting(banded=True)], rows, "mae")
+    found = search([Boosting()], rows, "mae")
     assert predictions(found.model, rows) == pytest.approx([3.0] * 3)
     assert values(found.fold_scores, "mae", "fold") == pytest.approx([3.0, 1.5, 4.5])
 
 
-def test_salting_a_crowded_band_changes_no_prediction(train, held_out, monkeypatch):
-    model = BandedTrainer(train, rows_per_band=1000).fit(Boosting(trees=10))
-    unsalted = predictions(model, held_out)
-    monkeypatch.setattr(banded, "ROWS_PER_SCORING_TASK", 2)
-    assert (predictions(model, held_out) == unsalted).all()
-    assert model.predict(held_out.where("id < 0")).count() == 0
-
+def test_mllib_gets_only_the_settings_that_it_can_honour(train):
+    assert isinstance(fit(Forest(trees=1, max_depth=1), train), MLlibModel)
+    for change in ({"min_split": 5}, {"leaf_penalty": 1.0}, {"subsample": 0.9}, {"max_depth": 9}):
+        assert not MLlibTrainer.supports(Boosting(**change))
 
-def test_banded_fits_do_not_depend_on_the_layout_of_rows(train, held_out):
-    setting = Forest(trees=5, banded=True)
-    one, other = fit(setting, train), fit(setting, materialise(train.repartition(5)))
-    assert (predictions(one, held_out) == predictions(other, held_out)).all()
 
+def test_a_model_too_large_to_hold_is_refused_and_not_shrunk(one_block, monkeypatch):
+    monkeypatch.setattr(levelwise, "MAX_NODES", 1000)
+    with pytest.raises(ValueError, match="lower max_depth"):
+        one_block.fit(Forest(trees=10))
 
-def test_too_many_bands_fall_back_to_mllib(train, monkeypatch):
-    assert isinstance(trainer_for(Forest(banded=True), train), BandedTrainer)
-    monkeypatch.setattr(banded, "MAX_BANDS", 0)
-    assert isinstance(trainer_for(Forest(banded=True), train), MLlibTrainer)
 
+def test_a_network_does_not_depend_on_the_parallelism(spark, train, held_out):
+    def trained_with(tasks):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            rows = materialise(train.repartition(tasks))
+            return predictions(fit(Network("10", max_passes=4, replicas=2, steps=5), rows), held_out)
 
-def test_mllib_models_have_a_bounded_number_of_leaves(train, monkeypatch):
-    monkeypatch.setattr(mllib, "MAX_LEAVES", 1000)
-    trainer = MLlibTrainer(train)
-    assert trainer.least_leaf(Forest(trees=10, max_depth=6, min_split=5)) == 3
-    assert trainer.least_leaf(Forest(trees=10)) == 30
+    assert trained_with(2) == pytest.approx(trained_with(7), abs=1e-3)
 
 
 def test_averaging_weights_in_two_steps_gives_the_same_network(train, monkeypatch):
@@ -220,7 +233,7 @@ def test_averaging_weights_in_two_steps_gives_the_same_network(train, monkeypatc
 @pytest.mark.parametrize(
     "base, grid, metric",
     [
-        (Boosting(banded=True), {"trees": (2, 60), "max_depth": (2, 5)}, "mae"),
+        (Boosting(), {"trees": (2, 60), "max_depth": (2, 5)}, "mae"),
         (Network("20", max_passes=100), {"alpha": (500.0, 0.001)}, "r2"),
     ],
     ids=["boosting", "network"],
@@ -243,7 +256,7 @@ def test_random_settings_are_distinct_and_repeatable():
 
 def test_a_stack_leans_on_the_better_base_model(train, held_out):
     test = held_out.withColumns({"id": F.col("id") + 10_000, "fold": F.lit(None).cast("bigint")})
-    bases = {"weak": Linear(), "strong": Boosting(max_depth=5, banded=True)}
+    bases = {"weak": Linear(), "strong": Boosting(max_depth=5)}
     stack = stacked_predictions(bases, train, test, "id").toPandas()
     terms = np.column_stack([np.ones(500), stack.weak, stack.strong])
     (_, weak, strong), misfit, *_ = np.linalg.lstsq(terms, stack.predicted)
