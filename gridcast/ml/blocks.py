@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridcast.ml.histograms import Histogram, Splits, Tree
+from gridcast.ml.arrays import pick
+from gridcast.ml.histograms import Histogram, Splits, Tree, node_values
 from gridcast.ml.kinds import BINS, Boosting, Trees
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
@@ -22,7 +23,7 @@ _SELECTIONS = 1021
 
 
 class Block(NamedTuple):
-    """Training rows: their inputs' bins, their labels less the mean of all, folds and keys."""
+    """Training rows: their bins by input, their labels less the mean of all, folds and keys."""
 
     number: int
     binned: np.ndarray
@@ -32,14 +33,14 @@ class Block(NamedTuple):
 
 
 class Run(NamedTuple):
-    """The trees with these `numbers` of one ensemble, fitted to all rows outside one fold.
+    """The trees with these `numbers` of one ensemble, fitted to all rows outside one fold, or -1.
 
     The ensemble starts from `base`. The settings in `scored`, by their index in a search, are cut
     from the same trees. Targets are rounded to `step`, so that they add up alike in any order.
     """
 
     setting: Trees
-    without_fold: int | None
+    without_fold: int
     numbers: range
     base: float
     step: float
@@ -54,43 +55,72 @@ def _mix(keys: np.ndarray) -> np.ndarray:
 
 
 class _Sapling:
-    """The block's rows in the lowest nodes of one growing tree."""
+    """The block's rows in the lowest nodes of one growing tree, and the `leaves` of the others.
+
+    Rows that the tree does not learn from, but must predict, descend with a tally of zero.
+    """
 
     def __init__(self, run: Run, number: int, block: Block, residuals: np.ndarray):
         self.paths = _mix(np.array([(run.setting.seed + 1 << 32) + number], np.uint64))
-        draws = _mix(block.keys + self.paths) / 2.0**64
-        if isinstance(run.setting, Boosting):
-            copies = draws <= run.setting.subsample
-        else:
-            copies = np.searchsorted(_BOOTSTRAP, draws).astype(np.uint8)
-        self.rows = np.flatnonzero((copies > 0) & (block.folds != run.without_fold))
-        self.copies = copies[self.rows]
-        self.sums = np.round(residuals[self.rows] / run.step) * run.step * self.copies
-        self.nodes = np.zeros(len(self.rows), np.intp)
+        copies = block.folds != run.without_fold
+        self.rows = np.arange(len(copies))
+        if not isinstance(run.setting, Boosting):
+            bootstrap = np.searchsorted(_BOOTSTRAP, self._draws(block))
+            self.rows, copies = np.flatnonzero((bootstrap > 0) | ~copies), bootstrap * copies
+        elif run.setting.subsample < 1:
+            copies &= self._draws(block) < run.setting.subsample
+        tallies = copies * 1j
+        tallies.real = np.rint(residuals / run.step) * run.step * copies
+        self.tallies = pick(tallies, self.rows)
+        self.nodes, self.leaves = np.zeros_like(self.rows), np.zeros(len(copies), np.intp)
         self.levels: list[Splits] = []
+        self._nodes_above = 0
+
+    def _draws(self, block: Block) -> np.ndarray:
+        return _mix(block.keys + self.paths).view(np.int64) / 2.0**64 + 0.5
 
     def histogram(self, binned: np.ndarray, selections: np.ndarray) -> Histogram:
-        inputs, width = binned.shape[1], selections.shape[1]
-        if width == inputs:
-            offered, bins = selections[0], binned.take(self.rows, axis=0)
+        rows, nodes, tallies = self.rows, self.nodes, self.tallies
+        if is_sparse := len(self.paths) * BINS > len(rows):
+            learning = np.flatnonzero(tallies.imag > 0)
+            rows, nodes, tallies = (pick(each, learning) for each in (rows, nodes, tallies))
+        inputs, block_rows = binned.shape
+        offered = selections[self.paths % _SELECTIONS]
+        if offered.shape[1] == inputs and len(rows) == block_rows:
+            bins = binned
         else:
-            offered = selections[self.paths % _SELECTIONS].take(self.nodes, axis=0)
-            bins = binned.take(self.rows[:, None] * inputs + offered)
-        cells = self.nodes[:, None] * (inputs * BINS) + (offered * BINS + bins)
-        sizes = None if self.copies.dtype == bool else self.copies.repeat(width)
-        return Histogram.of(cells.ravel(), sizes, self.sums.repeat(width))
+            bins = [pick(binned, pick(own * block_rows, nodes) + rows) for own in offered.T]
+        first_cells = (np.arange(len(offered))[:, None] * inputs + offered) * BINS
+        if is_sparse:
+            cells = pick(first_cells.T, nodes, axis=1) + bins
+            return Histogram.of(cells.ravel(), np.tile(tallies, len(bins)))
+        # Where most cells will be filled, counting into all of them is quicker than sorting.
+        counted, node_starts = np.zeros((len(bins), len(offered) * BINS), complex), nodes * BINS
+        for own, own_bins in zip(counted, bins):
+            np.add.at(own, node_starts + own_bins, tallies)
+        counted = counted.reshape(len(bins), -1, BINS).swapaxes(0, 1).ravel()
+        filled = np.flatnonzero(counted.imag > 0)
+        cells = first_cells.reshape(-1, 1) + np.arange(BINS)
+        return Histogram(pick(cells, filled), pick(counted, filled))
 
     def descend(self, binned: np.ndarray, splits: Splits) -> None:
-        split_of_node = np.full(len(self.paths), -1)
-        split_of_node[splits.nodes] = np.arange(len(splits.nodes))
-        split = split_of_node[self.nodes]
+        split = self.nodes
         if len(splits.nodes) < len(self.paths):
-            on = split >= 0
-            split, self.rows = split[on], self.rows[on]
-            self.copies, self.sums = self.copies[on], self.sums[on]
-        bins = binned.take(self.rows * binned.shape[1] + splits.inputs[split])
-        self.nodes = 2 * split + (bins > splits.bins[split])
+            self.settle()
+            split_of_node = np.full(len(self.paths), -1)
+            split_of_node[splits.nodes] = np.arange(len(splits.nodes))
+            split = pick(split_of_node, self.nodes)
+            on = np.flatnonzero(split >= 0)
+            split = pick(split, on)
+            self.rows, self.tallies = pick(self.rows, on), pick(self.tallies, on)
+        bins = pick(binned, pick(splits.inputs * binned.shape[1], split) + self.rows)
+        self.nodes = 2 * split + (bins > pick(splits.bins.astype(np.uint8), split))
+        self._nodes_above += len(self.paths)
         self.paths = _mix(self.paths[splits.nodes, None] + np.array([1, 2], np.uint64)).ravel()
+        self.levels.append(splits)
+
+    def settle(self) -> None:
+        self.leaves[self.rows] = self._nodes_above + self.nodes
 
 
 class Progress:
@@ -102,11 +132,11 @@ class Progress:
     def __init__(self, run: Run, block: Block, keeps_trees: bool):
         self.run, self.block, self._keeps_trees = run, block, keeps_trees
         self.trees: list[Tree] = []
-        self.gains = np.zeros(block.binned.shape[1])
-        self.left_out = block.folds == run.without_fold
-        self.held_out = {index: np.zeros(self.left_out.sum()) for index, _ in run.scored}
+        self.gains = np.zeros(len(block.binned))
+        self.left_out = np.flatnonzero(block.folds == run.without_fold)
+        self.held_out = {index: np.zeros(len(self.left_out)) for index, _ in run.scored}
         self._residuals, self._waiting = block.labels - run.base, run.numbers
-        inputs = np.tile(np.arange(len(self.gains), dtype=np.int32), (_SELECTIONS, 1))
+        inputs = np.tile(np.arange(len(self.gains)), (_SELECTIONS, 1))
         shuffled = np.random.default_rng(run.setting.seed).permuted(inputs, axis=1)
         self._selections = np.sort(shuffled[:, : run.setting.inputs_per_node(len(self.gains))])
         self._saplings: dict[int, _Sapling] = {}
@@ -125,11 +155,10 @@ class Progress:
         """Take every growing tree one level down, by the splits chosen from all blocks."""
         for number, splits in chosen.items():
             sapling = self._saplings[number]
-            sapling.levels.append(splits)
-            if len(splits.nodes) and len(sapling.levels) < self.run.setting.depth:
-                sapling.descend(self.block.binned, splits)
-            else:
-                self._harvest(number, self._saplings.pop(number).levels)
+            sapling.descend(self.block.binned, splits)
+            if not len(splits.nodes) or len(sapling.levels) == self.run.setting.depth:
+                sapling.settle()
+                self._harvest(number, self._saplings.pop(number))
         if self.done:
             self._plant()
 
@@ -139,19 +168,15 @@ class Progress:
             self._saplings[number] = _Sapling(self.run, number, self.block, self._residuals)
         self._waiting = self._waiting[count:]
 
-    def _harvest(self, number: int, levels: list[Splits]) -> None:
-        run, binned = self.run, self.block.binned
-        tree = Tree.of(levels, run.setting)
+    def _harvest(self, number: int, sapling: _Sapling) -> None:
+        levels, grown = sapling.levels, self.run.setting
         if self._keeps_trees:
-            self.trees.append(tree)
+            self.trees.append(Tree.of(levels, grown))
             for level in levels:
                 np.add.at(self.gains, level.inputs, level.gains)
-        if isinstance(run.setting, Boosting):
-            self._residuals = self._residuals - tree.predict(binned)
-        by_shape = {}
-        for index, setting in run.scored:
+        if isinstance(grown, Boosting):
+            self._residuals = self._residuals - pick(node_values(levels, grown), sapling.leaves)
+        leaves = pick(sapling.leaves, self.left_out)
+        for index, setting in self.run.scored:
             if number < setting.trees:
-                if (shape := (setting.depth, setting.min_split)) not in by_shape:
-                    values = Tree.of(levels, setting).predict(binned[self.left_out])
-                    by_shape[shape] = values / setting.tree_weight
-                self.held_out[index] += setting.tree_weight * by_shape[shape]
+                self.held_out[index] += pick(node_values(levels, setting), leaves)

@@ -1,6 +1,8 @@
 """Sums of training rows by tree node, input and bin, and the splits that they call for.
 
 Histograms of different rows add up, so a split chosen from their total has seen all of the rows.
+A *tally* is a complex number, so that one addition serves both of its parts: the sum of some rows'
+targets is the real part, and their number the imaginary one.
 """
 
 from collections.abc import Sequence
@@ -8,28 +10,34 @@ from typing import NamedTuple
 
 import numpy as np
 
+from gridcast.ml.arrays import pick
 from gridcast.ml.kinds import BINS, Trees
 
 # Stands for a bin above all others: a leaf sends every row "left", back to itself.
 _NO_SPLIT = 255
 
 
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=opens[1:])
+    return opens.nonzero()[0]
+
+
 class Histogram(NamedTuple):
     """The cells that hold rows, ascending; a cell is `(node * inputs + input) * BINS + bin`."""
 
     cells: np.ndarray
-    sizes: np.ndarray
-    sums: np.ndarray
+    tallies: np.ndarray
 
     @classmethod
-    def of(cls, cells: np.ndarray, sizes: np.ndarray | None, sums: np.ndarray) -> "Histogram":
-        """Add up entries with equal cells; without `sizes`, each is one row."""
-        if cells.max(initial=0) < 4 * len(cells):
-            totals = np.bincount(cells, sizes)
-            filled = np.flatnonzero(totals)
-            return cls(filled, totals[filled].astype(float), np.bincount(cells, sums)[filled])
-        filled, places = np.unique(cells, return_inverse=True)
-        return cls(filled, np.bincount(places, sizes).astype(float), np.bincount(places, sums))
+    def of(cls, cells: np.ndarray, tallies: np.ndarray) -> "Histogram":
+        """Add up the tallies of equal cells."""
+        place_bits = len(cells).bit_length()
+        ordered = np.sort(cells << place_bits | np.arange(len(cells)))
+        cells, places = ordered >> place_bits, ordered & (1 << place_bits) - 1
+        starts = _run_starts(cells)
+        running = pick(tallies, places).cumsum()[np.roll(starts - 1, -1)]
+        return cls(pick(cells, starts), np.diff(running, prepend=0))
 
     def plus(self, other: "Histogram") -> "Histogram":
         return Histogram.of(*map(np.concatenate, zip(self, other)))
@@ -38,64 +46,65 @@ class Histogram(NamedTuple):
 class Splits(NamedTuple):
     """The `nodes` of one tree level that divide, at a bin of an input, and what that `gains`.
 
-    `sizes` and `sums` describe the two sides of each. `first` has both for the level's first node.
+    `sides` has the tallies of both sides of each, and `first` that of the level's first node.
     """
 
     nodes: np.ndarray
     inputs: np.ndarray
     bins: np.ndarray
     gains: np.ndarray
-    sizes: np.ndarray
-    sums: np.ndarray
-    first: tuple[float, float]
+    sides: np.ndarray
+    first: complex
 
 
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys starts, and its length."""
-    edges = np.ones(len(keys) + 1, bool)
-    edges[1:-1] = keys[1:] != keys[:-1]
-    bounds = np.flatnonzero(edges)
-    return bounds[:-1], bounds[1:] - bounds[:-1]
+def _means(tallies: np.ndarray, setting: Trees) -> np.ndarray:
+    """The penalised mean target; 0 where there are no rows."""
+    return tallies.real / (tallies.imag + (setting.leaf_penalty or 1e-300))
 
 
 def best_splits(histogram: Histogram, inputs: int, setting: Trees) -> Splits:
     """For each node the split that reduces the squared error most, if the setting allows one."""
-    cells, *values = histogram
-    starts, lengths = _runs(cells // BINS)
-    running = np.zeros((2, len(cells) + 1))
-    np.cumsum(values, axis=1, out=running[:, 1:])
-    before = running[:, starts]
-    size, total = np.repeat(running[:, starts + lengths] - before, lengths, axis=1)
-    left_size, left_sum = running[:, 1:] - np.repeat(before, lengths, axis=1)
-    right_size, right_sum = size - left_size, total - left_sum
-
-    def explained(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return sums * sums / np.maximum(sizes + setting.leaf_penalty, 1)
-
-    whole = explained(total, size)
-    gains = explained(left_sum, left_size) + explained(right_sum, right_size) - whole
+    cells, tallies = histogram
+    input_starts = _run_starts(cells // BINS)
+    totals = np.add.reduceat(tallies, input_starts)
+    left = tallies.copy()
+    left[input_starts[1:]] -= totals[:-1]
+    left.cumsum(out=left)
+    first_inputs = _run_starts(cells[input_starts] // (BINS * inputs))
+    starts, totals = input_starts[first_inputs], totals[first_inputs]
+    lengths = np.append(starts[1:], len(cells)) - starts
+    right = totals.repeat(lengths) - left
+
+    def explained(sides: np.ndarray) -> np.ndarray:
+        return sides.real * _means(sides, setting)
+
+    scores = explained(left) + explained(right)
+    scores *= (left.imag >= setting.min_leaf) & (right.imag >= setting.min_leaf)
+    leading = (scores == np.maximum.reduceat(scores, starts).repeat(lengths)).nonzero()[0]
+    best = leading[leading.searchsorted(starts)]
+    gains = scores[best] - explained(totals)
     # The last term keeps rounding errors from dividing a node whose targets are all equal.
-    gains *= (
-        (np.minimum(left_size, right_size) >= setting.min_leaf)
-        & (size >= setting.min_split)
-        & (gains > setting.min_gain * size + 1e-12 * whole)
-    )
-    nodes = cells // (BINS * inputs)
-    starts, lengths = _runs(nodes)
-    is_best = gains == np.repeat(np.maximum.reduceat(gains, starts), lengths)
-    best = np.flatnonzero(is_best & (gains > 0))
-    best = best[_runs(nodes[best])[0]]
+    worthwhile = gains > setting.min_gain * totals.imag + 1e-12 * scores[best]
+    allowed = worthwhile & (totals.imag >= setting.min_split)
+    best = best[allowed]
+    midway = (cells[best] + cells[best + 1] - 1) // 2
+    sides = np.array([left[best], right[best]]).T.ravel()
     return Splits(
-        nodes[best],
-        cells[best] // BINS % inputs,
-        (cells[best] + cells[best + 1] - 1) // 2 % BINS,
-        gains[best],
-        np.column_stack([left_size[best], right_size[best]]).ravel(),
-        np.column_stack([left_sum[best], right_sum[best]]).ravel(),
-        (size[:1].sum(), total[:1].sum()),
+        *np.divmod(midway // BINS, inputs), midway % BINS, gains[allowed], sides, totals[:1].sum()
     )
 
 
+def node_values(levels: Sequence[Splits], setting: Trees) -> np.ndarray:
+    """What the tree adds for each node's rows, if cut back to the setting's depth and `min_split`."""
+    tallies, dividing = [np.array([levels[0].first])], np.array([True])
+    for depth, level in enumerate(levels):
+        parents = tallies[-1][level.nodes]
+        allowed = (parents.imag >= setting.min_split) & (depth < setting.depth)
+        dividing = (dividing[level.nodes] & allowed).repeat(2)
+        tallies.append(np.where(dividing, level.sides, parents.repeat(2)))
+    return setting.tree_weight * _means(np.concatenate(tallies), setting)
+
+
 class Tree(NamedTuple):
     """Per node: rows up to `bins` of its input go to its child, and the others to the next node."""
 
@@ -106,28 +115,23 @@ class Tree(NamedTuple):
 
     @classmethod
     def of(cls, levels: Sequence[Splits], setting: Trees) -> "Tree":
-        """The tree of these levels, cut back to the setting's depth and `min_split`."""
-        root_size, root_sum = levels[0].first
-        levels = levels[: setting.depth]
-        sizes = np.concatenate([[root_size], *(level.sizes for level in levels)])
-        sums = np.concatenate([[root_sum], *(level.sums for level in levels)])
-        inputs, bins = np.zeros(len(sizes), np.int16), np.full(len(sizes), _NO_SPLIT, np.uint8)
-        children = np.arange(len(sizes), dtype=np.int32)
+        values = node_values(levels, setting)
+        inputs, bins = np.zeros(len(values), np.int16), np.full(len(values), _NO_SPLIT, np.uint8)
+        children = np.arange(len(values), dtype=np.int32)
         start, end = 0, 1
         for level in levels:
-            allowed = np.flatnonzero(sizes[start + level.nodes] >= setting.min_split)
-            nodes = start + level.nodes[allowed]
-            inputs[nodes], bins[nodes] = level.inputs[allowed], level.bins[allowed]
-            children[nodes] = end + 2 * allowed
-            start, end = end, end + len(level.sizes)
-        values = setting.tree_weight * sums / np.maximum(sizes + setting.leaf_penalty, 1)
+            nodes = start + level.nodes
+            start, end = end, end + len(level.sides)
+            inputs[nodes], bins[nodes] = level.inputs, level.bins
+            children[nodes] = np.arange(start, end, 2)
         return cls(inputs, bins, children, values)
 
     def predict(self, binned: np.ndarray) -> np.ndarray:
-        """The values of the leaves that rows, given as rows by inputs, arrive at."""
-        row_starts = np.arange(0, binned.size, binned.shape[1])
-        nodes, previous = np.zeros(len(binned), np.intp), None
+        """The values of the leaves that rows, given as inputs by rows, arrive at."""
+        rows = np.arange(binned.shape[1])
+        input_starts, children = self.inputs * np.intp(len(rows)), self.children.astype(np.intp)
+        nodes, previous = np.zeros_like(rows), None
         while not np.array_equal(nodes, previous):
-            goes_right = binned.take(row_starts + self.inputs[nodes]) > self.bins[nodes]
-            nodes, previous = np.add(self.children[nodes], goes_right, dtype=np.intp), nodes
-        return self.values[nodes]
+            goes_right = pick(binned, pick(input_starts, nodes) + rows) > pick(self.bins, nodes)
+            nodes, previous = pick(children, nodes) + goes_right, nodes
+        return pick(self.values, nodes)

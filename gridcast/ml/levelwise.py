@@ -47,7 +47,7 @@ _LEVELS_PER_CHECKPOINT = 40
 
 def _binned(rows: pa.Table, edges: Sequence[Sequence[float]]) -> np.ndarray:
     columns = [np.searchsorted(own, values) for own, values in zip(edges, feature_matrix(rows).T)]
-    return np.column_stack(columns).astype(np.uint8)
+    return np.array(columns, np.uint8)
 
 
 def _edges(values: np.ndarray) -> list[float]:
@@ -160,11 +160,11 @@ class LevelwiseTrainer(Trainer):
         # Rounding hides the order in which Spark added the labels up.
         return float(f"{total / size:.11g}")
 
-    def _runs(self, setting: Trees, without_fold: int | None, scored: Sequence = ()) -> list[Run]:
+    def _runs(self, setting: Trees, fold: int, scored: Sequence = ()) -> list[Run]:
         size = _FOREST_TREES_PER_RUN if isinstance(setting, Forest) else setting.trees
-        base, numbers = self._mean_label(without_fold) - self._mean, range(setting.trees)
+        base, numbers = self._mean_label(fold) - self._mean, range(setting.trees)
         return [
-            Run(setting, without_fold, numbers[start : start + size], base, self._step, tuple(scored))
+            Run(setting, fold, numbers[start : start + size], base, self._step, tuple(scored))
             for start in numbers[::size]
         ]
 
@@ -230,7 +230,7 @@ class LevelwiseTrainer(Trainer):
         spent.append(folder.release)
         return state.context.pickleFile(f"{folder.location}/state", 1).map(pickle.loads)
 
-    def _fit_each(self, setting: Trees, folds: Sequence[int | None]) -> list[TreeEnsemble]:
+    def _fit_each(self, setting: Trees, folds: Sequence[int]) -> list[TreeEnsemble]:
         leaves = min(2**setting.depth, self._count / max(setting.min_leaf, setting.min_split / 2))
         if setting.trees * leaves > MAX_NODES:
             raise ValueError(
@@ -253,7 +253,7 @@ class LevelwiseTrainer(Trainer):
         return models
 
     def fit(self, setting: Trees, without_fold: int | None = None) -> TreeEnsemble:
-        return self._fit_each(setting, [without_fold])[0]
+        return self._fit_each(setting, [-1 if without_fold is None else without_fold])[0]
 
     def fit_folds(self, setting: Trees) -> list[TreeEnsemble]:
         return self._fit_each(setting, range(FOLDS))

@@ -101,11 +101,11 @@ def test_boosted_trees_equal_brute_force(train, one_block, limits):
 )
 def test_forest_trees_equal_brute_force_on_their_bootstrap_sample(max_depth, min_split, min_leaf):
     inputs, labels = curved(400, seed=4)
-    binned, keys = (8 * inputs + 15).astype(np.uint8), np.arange(400, dtype=np.uint64)
+    binned, keys = (8 * inputs.T + 15).astype(np.uint8), np.arange(400, dtype=np.uint64)
     setting = Forest(1, max_depth, min_split, min_leaf, max_features="all")
-    run = Run(setting, None, range(1), base=90.0, step=2.0**-30)
+    run = Run(setting, -1, range(1), base=90.0, step=2.0**-30)
     progress = Progress(run, Block(0, binned, labels, np.zeros(400), keys), keeps_trees=True)
-    drawn, copies = progress._saplings[0].rows, progress._saplings[0].copies.astype(int)
+    drawn, copies = progress._saplings[0].rows, progress._saplings[0].tallies.imag
     (tree,) = levelwise._finished({0: progress}, inputs=4)[0].trees
     expected = greedy_tree(inputs[drawn], labels[drawn], copies, setting.depth, min_split, min_leaf)
     assert copies.sum() == pytest.approx(400, abs=60) and copies.max() > 2
