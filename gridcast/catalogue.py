@@ -18,6 +18,7 @@ from gridcast.jobs import (
     position_models,
     records,
     requests,
+    seasons,
     weather,
 )
 from gridcast.streaming import entries as entry_streams
@@ -38,6 +39,7 @@ _MODULES = (
     evaluation,
     requests,
     forecasts,
+    seasons,
     entry_streams,
     weather_streams,
     prediction_streams,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from gridcast.catalogue import JOBS
 from gridcast.session import build_session
+from gridcast.settings import FeatureRules
 from gridcast.sources.schemas import SCHEMAS, MissingColumnsError
 
 
@@ -46,6 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("asked") is not None:
         numbered = ({"request_id": at, **each} for at, each in enumerate(options["asked"], 1))
         options["asked"] = SCHEMAS["prediction_requests"].from_rows(spark, numbered)
+    if options.get("entered") is not None:
+        options["entered"] = SCHEMAS["qualifying"].from_rows(spark, options["entered"])
+    if isinstance(options.get("rules"), dict):
+        options["rules"] = FeatureRules(**options["rules"])
     try:
         result = job(spark, **options)
     except (FileNotFoundError, MissingColumnsError) as error:

@@ -10,20 +10,28 @@ from gridcast.plans import features, matrices
 from gridcast.plans.entries import timed_entries, with_race
 from gridcast.plans.features import LAP_TIME_FEATURES, TARGET, Record
 from gridcast.plans.matrices import ID_CODES, POSITION_FEATURES
-from gridcast.settings import CHRONOLOGY, PREDICTION_YEAR, SEED
+from gridcast.settings import CHRONOLOGY, PREDICTION_YEAR, SEED, FeatureRules
 from gridcast.sources.output import Output
 from gridcast.sources.tables import Tables
-from gridcast.workspace import concurrently, materialise
+from gridcast.workspace import concurrently, materialise, tidy
 
 
-def modelled_record(tables: Tables) -> Record:
-    """The clean entries that features are built from; without any, there is nothing to model."""
-    record = Record.build(tables["qualifying"], tables["races"])
+def require_entries(record: Record) -> Record:
     if record.entries.isEmpty():
         raise ValueError("There are no qualifying entries with a readable time")
     return record
 
 
+def modelled_record(tables: Tables, rules: FeatureRules = FeatureRules()) -> Record:
+    """The clean entries that features are built from; without any, there is nothing to model.
+
+    A folder without `races` may hold the entries as `qualifying_enhanced` instead.
+    """
+    if "races" not in tables and "qualifying_enhanced" in tables:
+        return require_entries(Record.build(tables["qualifying_enhanced"], None, rules))
+    return require_entries(Record.build(tables["qualifying"], tables["races"], rules))
+
+
 def feature_matrix(tables: Tables, record: Record, pairs: DataFrame | None = None) -> DataFrame:
     """The lap-time training table. A missing weather or circuit table means defaults for all."""
     return features.training_matrix(
@@ -34,6 +42,7 @@ def feature_matrix(tables: Tables, record: Record, pairs: DataFrame | None = Non
     )
 
 
+@tidy
 def stored_feature_matrix(tables: Tables) -> DataFrame:
     """The rows of the training table that have a target, stored for the passes that follow."""
     return materialise(matrices.with_target(feature_matrix(tables, modelled_record(tables))))
@@ -43,19 +52,28 @@ def build_driver_features(
     spark: SparkSession, source: str, newcomer_defaults: bool = True
 ) -> DataFrame:
     """Each entry's histories and comparisons, with a newcomer's defaults where one is unknown."""
-    described = features.driver_features(modelled_record(Tables(spark, source)))
-    return features.with_newcomer_defaults(described) if newcomer_defaults else described
-
-
-def build_feature_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    record = modelled_record(Tables(spark, source))
+    described = features.driver_features(record)
+    if newcomer_defaults:
+        return features.with_newcomer_time(features.with_newcomer_defaults(described), record)
+    return described
+
+
+def build_feature_matrix(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: FeatureRules = FeatureRules(),
+) -> DataFrame:
     """The lap-time training table: times, rain, histories, comparisons and circuit traits."""
     tables, out = Tables(spark, source), Output(spark, output)
-    record = modelled_record(tables)
+    record = modelled_record(tables, rules)
     matrix = feature_matrix(tables, record)
     out.report("feature_matrix", rows=record.entries.count(), columns=len(matrix.columns))
     return matrix
 
 
+@tidy
 def prepare_lap_time_matrix(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -67,6 +85,7 @@ def prepare_lap_time_matrix(
     return prepared.select("qualify_id", *LAP_TIME_FEATURES, TARGET)
 
 
+@tidy
 def matrix_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     """Check the training matrix for constant and widely spread features, and sum up the target."""
     tables = Tables(spark, source)
@@ -75,6 +94,7 @@ def matrix_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     return matrices.diagnose(matrix, matrices.fit_type_codes(matrix))
 
 
+@tidy
 def prepare_position_matrix(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -96,6 +116,7 @@ def chronological_split(spark: SparkSession, source: str) -> DataFrame:
     return split.select("qualify_id", "date", "seq", "is_test", "fold")
 
 
+@tidy
 def encode_ids_unseen_fallback(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -107,6 +128,7 @@ def encode_ids_unseen_fallback(
     return encoded.select("qualify_id", "is_test", *ID_CODES.values(), "unseen_ids")
 
 
+@tidy
 def prepare_chronological_matrix(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from gridcast.plans import history, rivals
 from gridcast.plans.circuits import time_stats
 from gridcast.plans.entries import STAGE_TIMES, fill_times, timed_entries, with_race
 from gridcast.plans.history import CIRCUIT_HISTORY, GENERAL_HISTORY, PAIR
-from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES
+from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES, FeatureRules
 from gridcast.sources.tables import Tables
 from gridcast.workspace import concurrently, materialise
 
@@ -54,7 +54,8 @@ def driver_general_history(
     """For every circuit that a driver entered, the driver's record everywhere else."""
     tables = Tables(spark, source)
     by_driver = Grouping.of(tables["qualifying"], "driver_id")
-    pairs = history.pair_histories(_entries(tables, *_RECORD), by_driver, min_entries)
+    rules = FeatureRules(min_general_entries=min_entries)
+    pairs = history.pair_histories(_entries(tables, *_RECORD), by_driver, rules)
     return pairs.where(F.isnotnull("circuit_id")).select(*PAIR, *GENERAL_HISTORY)
 
 

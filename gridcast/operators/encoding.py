@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.joins import lookup
 from gridcast.operators.ordering import number_rows
+from gridcast.workspace import materialise
 
 
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,6 +42,6 @@ def refit_codes(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.withColumnRenamed("code", "old_code").join(new, ["column_name", "value"], "full")
     verdicts = both.groupBy("column_name").agg(F.bool_or(F.isnull("old_code")).alias("refitted"))
     new_code = F.when(F.col("refitted"), F.col("code")).otherwise(F.col("old_code"))
-    return lookup(both, verdicts, ["column_name"]).select(
+    return lookup(both, materialise(verdicts), ["column_name"]).select(
         "column_name", "value", "old_code", new_code.alias("new_code"), "refitted"
     )

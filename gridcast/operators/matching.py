@@ -57,8 +57,8 @@ def resolve_names(
     """
     exact = directory.groupBy(F.col(name).alias(typed)).agg(F.min(id_column).alias("_exact_id"))
     names = exact.select(F.lower(typed).alias("name"), F.col("_exact_id").alias("id"))
-    folded = rows.withColumn("_folded", F.lower(typed))
-    hits = lookup(lookup(folded, exact, [typed]), _occurrences(folded, names), ["_folded"])
+    folded = lookup(rows, exact, [typed]).withColumn("_folded", F.lower(typed))
+    hits = lookup(folded, _occurrences(folded.where(F.isnull("_exact_id")), names), ["_folded"])
     tiers = {"exact": "_exact_id", "case": "_case_id", "partial": "_partial_id"}
     kinds = (F.when(F.isnotnull(hit), tier) for tier, hit in tiers.items())
     kind = F.coalesce(*kinds, F.lit("none"))

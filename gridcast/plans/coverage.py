@@ -24,14 +24,33 @@ def scope_coverage(entries: DataFrame, prediction_year: int) -> DataFrame:
     role = season_role(prediction_year)
     scopes = F.array(F.lit("all"), F.when(timed, "timed"), F.when(timed, role))
     kinds = ("race", "circuit", "driver")
-    counts = {f"n_{kind}s": F.count_distinct(f"{kind}_id") for kind in kinds}
-    scoped = entries.withColumn("scope", F.explode(scopes)).where(F.isnotnull("scope"))
-    measured = scoped.groupBy("scope").agg(
-        F.count("*").alias("entries"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        *(count.alias(name) for name, count in counts.items()),
-        pearson(F.col("best_time"), F.col("position")).alias("time_position_corr"),
+    ids = {kind: F.col(f"{kind}_id") for kind in kinds}
+    stored = materialise(
+        entries.select(scopes.alias("scopes"), *ids.values(), "year", "best_time", "position")
+    )
+    scope = F.explode("scopes").alias("scope")
+    # An id is first reduced to its few combinations of scopes, and only those are exploded.
+    tagged = F.create_map(*(part for kind in kinds for part in (F.lit(kind), ids[kind])))
+    counts = {f"n_{kind}s": F.count(F.when(F.col("kind") == kind, F.col("id"))) for kind in kinds}
+    counted = (
+        stored.select("scopes", F.explode(tagged).alias("kind", "id"))
+        .distinct()
+        .select(scope, "kind", "id")
+        .distinct()
+        .groupBy("scope")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    measured = (
+        stored.select(scope, "*")
+        .groupBy("scope")
+        .agg(
+            F.count("*").alias("entries"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            pearson(F.col("best_time"), F.col("position")).alias("time_position_corr"),
+        )
+        .join(counted, "scope")
+        .select("scope", "entries", "first_year", "last_year", *counts, "time_position_corr")
     )
     every_scope = entries.sparkSession.range(1).select(F.explode(F.lit(SCOPES)).alias("scope"))
     return every_scope.join(measured, "scope", "left").fillna(0, ["entries", *counts])

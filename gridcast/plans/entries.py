@@ -36,13 +36,18 @@ def enhanced_entries(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     return with_race(qualifying, races).select(*ENHANCED_COLUMNS)
 
 
+def with_stage_times(qualifying: DataFrame) -> DataFrame:
+    """Add `q1_time` to `q3_time` in seconds, null where the text is unreadable."""
+    times = {time: lap_seconds(F.col(stage)) for stage, time in zip(STAGES, STAGE_TIMES)}
+    return qualifying.withColumns(times)
+
+
 def timed_entries(qualifying: DataFrame) -> DataFrame:
     """The entries with at least one readable stage time, with the times in seconds."""
-    times = {time: lap_seconds(F.col(stage)) for stage, time in zip(STAGES, STAGE_TIMES)}
     # Spark evaluates a filter apart from the columns that it tests, so spare it a second parse.
     has_time = is_usual_lap(F.col("q1")) | F.coalesce(*STAGE_TIMES).isNotNull()
     return (
-        qualifying.withColumns(times)
+        with_stage_times(qualifying)
         .where(has_time)
         .withColumn("q3_set", F.col("q3_time").isNotNull())
         .drop("number", *STAGES)
@@ -60,9 +65,13 @@ def fill_times(timed: DataFrame) -> Cleaned:
     return Cleaned(fill_nulls(stored, fills), fills)
 
 
-def clean_entries(qualifying: DataFrame, races: DataFrame) -> Cleaned:
-    """Timed entries with their race and without gaps; `q3_set` remembers who had a final stage."""
-    return fill_times(with_race(timed_entries(qualifying), races).select(*CLEAN_COLUMNS))
+def clean_entries(qualifying: DataFrame, races: DataFrame | None) -> Cleaned:
+    """Timed entries with their race and without gaps; `q3_set` remembers who had a final stage.
+
+    Entries that are enhanced already need no `races`.
+    """
+    timed = timed_entries(qualifying)
+    return fill_times((timed if races is None else with_race(timed, races)).select(*CLEAN_COLUMNS))
 
 
 def with_best_time(qualifying: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from gridcast.plans.circuits import CIRCUIT_TRAITS, time_stats, with_circuit_tra
 from gridcast.plans.entries import clean_entries
 from gridcast.plans.history import CIRCUIT_HISTORY, GENERAL_HISTORY, PAIR
 from gridcast.plans.weather import rain_flags
+from gridcast.settings import FeatureRules
 from gridcast.sources.schemas import UNKNOWN_TYPE
 from gridcast.workspace import concurrently, materialise
 
@@ -40,20 +41,22 @@ LAP_TIME_FEATURES = ("q2_time", "q3_time", *WEATHER_FLAGS, *DRIVER_FEATURES, *CI
 # Seconds assumed for the later stages at a circuit where nobody has set a time.
 DEFAULT_TIMES = {"q2_time": 85.0, "q3_time": 84.5}
 
+MIDFIELD_POSITION = 10
+
 # What is assumed of a driver, by the flag that says the real figures are unknown.
 NEWCOMER_DEFAULTS = {
     "has_circuit_history": {
         "circuit_races_count": 0,
-        "circuit_avg_position": 10,
+        "circuit_avg_position": MIDFIELD_POSITION,
         "circuit_best_position": 20,
-        "circuit_recent_form": 0.25,
+        "circuit_recent_form": MIDFIELD_POSITION,
         "circuit_improvement_trend": 0,
     },
     "has_general_history": {
         "total_races": 0,
-        "general_avg_position": 10,
+        "general_avg_position": MIDFIELD_POSITION,
         "general_best_position": 20,
-        "recent_form_position": 10,
+        "recent_form_position": MIDFIELD_POSITION,
         "recent_form_trend": 0,
         "consistency_score": 0.4,
         "q3_reach_rate": 0.2,
@@ -62,7 +65,7 @@ NEWCOMER_DEFAULTS = {
     },
     "has_comparison_data": {
         "position_vs_field": 0,
-        "percentile_rank": 0.5,
+        "percentile_rank": 50,
         "outperformance_rate": 0.5,
     },
     "has_teammate_data": {"teammate_gap": 0, "beats_teammate": 0.5},
@@ -74,30 +77,40 @@ NEWCOMER_HANDICAP = 0.5
 
 @dataclass(frozen=True)
 class Record:
-    """The clean entries of all time, and which of their drivers and races are hot."""
+    """The clean entries of all time, which of their drivers and races are hot, and the rules."""
 
     entries: DataFrame
     by_driver: Grouping
     by_race: Grouping
+    rules: FeatureRules
 
     @classmethod
-    def build(cls, qualifying: DataFrame, races: DataFrame) -> "Record":
-        return cls(
-            *concurrently(
-                qualifying.sparkSession,
-                lambda: clean_entries(qualifying, races).rows,
-                lambda: Grouping.of(qualifying, "driver_id"),
-                lambda: Grouping.of(qualifying, "race_id"),
-            )
+    def build(
+        cls, qualifying: DataFrame, races: DataFrame | None, rules: FeatureRules = FeatureRules()
+    ) -> "Record":
+        """Entries that are enhanced already need no `races`."""
+        parts = concurrently(
+            qualifying.sparkSession,
+            lambda: clean_entries(qualifying, races).rows,
+            lambda: Grouping.of(qualifying, "driver_id"),
+            lambda: Grouping.of(qualifying, "race_id"),
         )
+        return cls(*parts, rules)
+
+    def mean_q1_time(self) -> float | None:
+        return self.entries.agg(F.avg(TARGET)).first()[0]
 
 
 def pair_features(record: Record) -> DataFrame:
     """All features that depend on driver and circuit alone, so entries need only one lookup."""
-    histories = materialise(history.pair_histories(record.entries, record.by_driver))
+    histories = materialise(history.pair_histories(record.entries, record.by_driver, record.rules))
     pairs = rivals.with_field_rank(histories, record.entries, "circuit_id", "circuit_avg_position")
     located = F.isnotnull("circuit_id")
-    return pairs.withColumns({"has_circuit_history": located, "has_comparison_data": located})
+    enough = located & (F.col("circuit_races_count") >= record.rules.min_circuit_entries)
+    counted = {name: F.when(enough, F.col(name)) for name in CIRCUIT_HISTORY}
+    return pairs.withColumns(
+        {"has_circuit_history": enough, "has_comparison_data": located, **counted}
+    )
 
 
 def training_matrix(
@@ -109,7 +122,8 @@ def training_matrix(
     unless the circuits are too many to broadcast.
     """
     rows = rivals.with_teammate(record.entries, record.by_race)
-    rows = lookup(rows, rain_flags(race_weather), ["race_id"]).fillna(0, list(WEATHER_FLAGS))
+    rain = rain_flags(race_weather, record.rules.wet_threshold_mm)
+    rows = lookup(rows, rain, ["race_id"]).fillna(0, list(WEATHER_FLAGS))
     rows = record.by_driver.lookup(rows, pairs, PAIR, "qualify_id")
     return with_circuit_traits(rows, circuits).select(*MATRIX_IDS, TARGET, *LAP_TIME_FEATURES)
 
@@ -133,6 +147,17 @@ def with_newcomer_defaults(features: DataFrame) -> DataFrame:
     return features.withColumn("beats_teammate", outcome).withColumns(filled)
 
 
+def with_newcomer_time(features: DataFrame, record: Record) -> DataFrame:
+    """Assume a first-stage mean just off the circuit's, or all circuits', where there is none."""
+    circuit_times = materialise(time_stats(record.entries).select("circuit_id", "avg_q1_time"))
+    assumed = F.coalesce("avg_q1_time", F.lit(record.mean_q1_time())) + NEWCOMER_HANDICAP
+    return (
+        lookup(features, circuit_times, ["circuit_id"])
+        .withColumn("circuit_avg_q1_time", F.coalesce("circuit_avg_q1_time", assumed))
+        .drop("avg_q1_time")
+    )
+
+
 def with_estimates(rows: DataFrame, circuit_times: DataFrame, profiles: DataFrame) -> DataFrame:
     """Estimate what is unknown before a session, for rows that carry their circuit history.
 

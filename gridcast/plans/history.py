@@ -11,7 +11,7 @@ from gridcast.functions.numbers import array_mean, array_slope
 from gridcast.operators.grouping import Grouping, Groups
 from gridcast.operators.ordering import last_per_group
 from gridcast.plans.entries import STAGE_TIMES
-from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES, RECENT_ENTRIES
+from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES, RECENT_ENTRIES, FeatureRules
 
 PAIR = ["driver_id", "circuit_id"]
 
@@ -52,10 +52,10 @@ def _entry() -> Column:
     return F.struct(*CHRONOLOGY, "circuit_id", "position")
 
 
-def _last_positions(entries: Column) -> Column:
-    """The positions of the last five of an array of entries, oldest first."""
+def _last_positions(entries: Column, count: int = RECENT_ENTRIES) -> Column:
+    """The positions of the last `count` of an array of entries, oldest first."""
     newest_first = F.sort_array(entries, asc=False)["position"]
-    return F.reverse(F.slice(newest_first, 1, RECENT_ENTRIES))
+    return F.reverse(F.slice(newest_first, 1, count))
 
 
 def _levels() -> list[Column]:
@@ -129,13 +129,13 @@ def overall_history(entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES)
     )
 
 
-def _visits(entries: DataFrame, groups: Groups) -> DataFrame:
-    """Per driver and circuit: the circuit history, the tallies and the `latest` five entries."""
+def _visits(entries: DataFrame, groups: Groups, recent: int) -> DataFrame:
+    """Per driver and circuit: the circuit history, the tallies and the `recent` `latest` entries."""
     position, age = F.col("position"), F.col("age")
     newest_first = [F.desc_nulls_last(name) for name in CHRONOLOGY]
     is_recent = age <= RECENT_ENTRIES
     # Unlike collect_list, these let Spark aggregate the sorted rows without sorting them again.
-    latest = [F.max(F.when(age == back + 1, _entry())) for back in range(RECENT_ENTRIES)]
+    latest = [F.max(F.when(age == back + 1, _entry())) for back in range(recent)]
     return (
         groups.number(entries, PAIR, newest_first, "age", {"own_mean": F.avg(position)})
         .groupBy(*PAIR)
@@ -150,18 +150,18 @@ def _visits(entries: DataFrame, groups: Groups) -> DataFrame:
     )
 
 
-def _leave_own_circuit_out(visits: DataFrame) -> DataFrame:
+def _leave_own_circuit_out(visits: DataFrame, recent: int) -> DataFrame:
     """Turn each circuit's tallies into those of all the driver's other circuits.
 
     No circuit is paired with the others. Sums are the driver's total minus the circuit's own, the
-    best position changes only for the circuit that holds it, and the last five entries elsewhere
-    lie at the six circuits visited last. The row of unknown races leaves nothing out. However
+    best position changes only for the circuit that holds it, and the last n entries elsewhere
+    lie at the n + 1 circuits visited last. The row of unknown races leaves nothing out. However
     many entries a driver has, these windows see one row per circuit.
     """
     circuit, best = F.col("circuit_id"), F.col("circuit_best_position")
     by_last_visit = Window.partitionBy("driver_id").orderBy(F.array_max("latest").desc())
     career = by_last_visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    visited_lately = F.row_number().over(by_last_visit) <= RECENT_ENTRIES + 1
+    visited_lately = F.row_number().over(by_last_visit) <= recent + 1
     sums = {
         name: F.sum(name).over(career) - F.when(circuit.isNotNull(), F.col(name)).otherwise(0)
         for name in _tallies()
@@ -184,11 +184,11 @@ def _leave_own_circuit_out(visits: DataFrame) -> DataFrame:
             "best": F.when(holds_best, runner_up).otherwise(F.min(best).over(driver)),
             "latest": F.flatten(F.collect_list("latest").over(driver)),
         }
-    ).withColumn("recent", _last_positions(elsewhere))
+    ).withColumn("recent", _last_positions(elsewhere, recent))
 
 
 def pair_histories(
-    entries: DataFrame, by_driver: Grouping, min_entries: int = MIN_GENERAL_ENTRIES
+    entries: DataFrame, by_driver: Grouping, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
     """Per driver and circuit: the history there, and the general history everywhere else.
 
@@ -198,14 +198,16 @@ def pair_histories(
     """
 
     def plan(rows: DataFrame, groups: Groups) -> DataFrame:
-        return _leave_own_circuit_out(_visits(rows, groups))
+        visits = _visits(rows, groups, rules.recent_entries)
+        return _leave_own_circuit_out(visits, rules.recent_entries)
 
     located = F.isnotnull("circuit_id")
     here = [
         F.when(located, F.col(name)).alias(name)
         for name in (*CIRCUIT_HISTORY, "outperformance_rate")
     ]
-    return by_driver.apply(entries, plan).select(*PAIR, *here, *_general_features(min_entries))
+    general = _general_features(rules.min_general_entries)
+    return by_driver.apply(entries, plan).select(*PAIR, *here, *general)
 
 
 def earlier_seasons(entries: DataFrame, by_driver: Grouping) -> DataFrame:

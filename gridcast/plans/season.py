@@ -1,5 +1,7 @@
 """Inputs for forecasting a whole season before any of its times is known."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,36 @@ SEASON_FEATURES = (
 PRIOR_ENTRIES = {"circuit": 0, "constructor": 20, "driver": 20}
 
 
+@dataclass(frozen=True)
+class _Effects:
+    """The mean best time, and for each kind of id a table of its effects."""
+
+    mean: float
+    tables: dict[str, DataFrame]
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        for kind, table in self.tables.items():
+            rows = lookup(rows, table, [f"{kind}_id"]).fillna(0.0, [f"{kind}_effect"])
+        effects = (F.col(f"{kind}_effect") for kind in self.tables)
+        return rows.withColumn("expected", sum(effects, F.lit(self.mean)))
+
+
+def _effects(training: DataFrame) -> _Effects | None:
+    """All effects from one aggregate of the entries; None if there are none."""
+    cells = materialise(
+        training.groupBy(*(f"{kind}_id" for kind in PRIOR_ENTRIES)).agg(
+            F.count("*").alias("entries"), F.sum("best_time").alias("seconds")
+        )
+    )
+    if (mean := cells.agg(F.sum("seconds") / F.sum("entries")).first()[0]) is None:
+        return None
+    effects, unexplained = _Effects(mean, {}), F.expr("sum(seconds - entries * expected)")
+    for kind, prior in PRIOR_ENTRIES.items():
+        shrunk = (unexplained / (F.sum("entries") + prior)).alias(f"{kind}_effect")
+        effects.tables[kind] = materialise(effects.add_to(cells).groupBy(f"{kind}_id").agg(shrunk))
+    return effects
+
+
 def with_season_features(records: DataFrame, prediction_year: int) -> DataFrame:
     """Turn ids and track history into numbers that a linear model can use.
 
@@ -29,17 +61,10 @@ def with_season_features(records: DataFrame, prediction_year: int) -> DataFrame:
     first the circuit's, then the team's on what is left, then the driver's. An id that is new has
     no effect, and a driver without history at the circuit is taken to be as quick as expected.
     """
-    in_training = F.col("year") < prediction_year
-    mean = records.where(in_training).agg(F.avg("best_time")).first()[0]
-    if mean is None:
+    effects = _effects(records.where(F.col("year") < prediction_year))
+    if effects is None:
         raise ValueError(f"There are no timed entries before {prediction_year} to learn from")
-    rows = records.withColumn("expected", F.lit(mean))
-    for kind, prior in PRIOR_ENTRIES.items():
-        key, effect = f"{kind}_id", f"{kind}_effect"
-        shrunk = F.sum(F.col("best_time") - F.col("expected")) / (F.count("*") + prior)
-        effects = materialise(rows.where(in_training).groupBy(key).agg(shrunk.alias(effect)))
-        rows = lookup(rows, effects, [key]).fillna(0.0, [effect])
-        rows = rows.withColumn("expected", F.col("expected") + F.col(effect))
+    rows = effects.add_to(records)
 
     def offset(time: str):
         return F.coalesce(F.col(time) - F.col("expected"), F.lit(0.0))

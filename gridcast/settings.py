@@ -1,5 +1,7 @@
 """Constants of the domain that several modules share."""
 
+from dataclasses import dataclass
+
 STAGES = ("q1", "q2", "q3")
 SESSIONS = ("race", "quali", "fp1", "fp2", "fp3", "sprint")
 
@@ -20,3 +22,17 @@ SEED = 42
 FOLDS = 5
 TEST_PERCENT = 20
 TARGET_R2 = 0.9
+
+
+@dataclass(frozen=True)
+class FeatureRules:
+    """The thresholds of the lap-time features.
+
+    A history at a circuit, and a general one, count from so many entries on. `recent_entries` is
+    the length of the general recent form.
+    """
+
+    min_circuit_entries: int = 1
+    min_general_entries: int = MIN_GENERAL_ENTRIES
+    recent_entries: int = RECENT_ENTRIES
+    wet_threshold_mm: float = WET_THRESHOLD_MM

@@ -32,17 +32,26 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
+def spans_lines(spark: SparkSession, location: str) -> bool:
+    """Whether a quoted value may hold a line break: only then has a line an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, location: str, schema: TableSchema, multiline: bool = True
+    spark: SparkSession, location: str, schema: TableSchema, multiline: bool | None = None
 ) -> DataFrame:
     """Read a file by its header, which may say `raceId` or `race_id`, in any column order.
 
     A value that does not fit its declared type stops the job instead of becoming null. Spark can
-    only divide a file among tasks if no value spans lines, which `multiline=False` promises.
+    only divide a file among tasks if no value spans lines. Unless `multiline` says whether one
+    does, a scan finds out.
     """
     names = [snake_case(name) for name in header_of(spark, location)]
     if not names:
         return schema.empty(spark)
+    if multiline is None:
+        multiline = spans_lines(spark, location)
     layout = TableSchema({name: schema.types.get(name, "string") for name in names})
     reader = spark.read.options(**_DIALECT, emptyValue=NULL_MARK, multiLine=multiline)
     table = schema.conform(reader.csv(location, layout.ddl, mode="FAILFAST"), location)
@@ -64,7 +73,7 @@ def load_catalog(
     spark: SparkSession,
     catalog: Mapping[str, str],
     schemas: Mapping[str, TableSchema] = SCHEMAS,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> dict[str, DataFrame]:
     """Load each named file. An absent file gives an empty table with the declared columns."""
     return {

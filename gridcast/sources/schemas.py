@@ -78,6 +78,9 @@ _RAIN_AMOUNTS = {f"{session}_prcp": "string" for session in SESSIONS}
 
 SCHEMAS = {
     "qualifying": TableSchema(_ENTRY),
+    "qualifying_enhanced": TableSchema(
+        {**_ENTRY, "circuit_id": "bigint", "year": "int", "date": "date"}, {"number": None}
+    ),
     "qualifying_feed": TableSchema(
         {"change_id": "bigint", "changed_at": "timestamp_ntz", "deleted": "boolean", **_ENTRY}
     ),

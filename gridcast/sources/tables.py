@@ -8,10 +8,14 @@ from gridcast.sources.schemas import SCHEMAS
 
 
 class Tables:
-    """Opens tables by name on first use and checks them against their declared columns."""
+    """Opens tables by name on first use and checks them against their declared columns.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    `multiline` says whether values in CSV files span lines, which spares a scan to find out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None):
         self.spark = spark
+        self.multiline = multiline
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame | None] = {}
 
@@ -20,6 +24,9 @@ class Tables:
             raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
         return table
 
+    def __contains__(self, name: str) -> bool:
+        return self._open(name) is not None
+
     def or_empty(self, name: str) -> DataFrame:
         """The table, or one without rows for an input that a job can do without."""
         table = self._open(name)
@@ -39,6 +46,6 @@ class Tables:
             if filesystem.exists(self.spark, f"{stem}.parquet"):
                 table = schema.conform(self.spark.read.parquet(f"{stem}.parquet"), name)
             elif filesystem.exists(self.spark, f"{stem}.csv"):
-                table = read_csv(self.spark, f"{stem}.csv", schema)
+                table = read_csv(self.spark, f"{stem}.csv", schema, self.multiline)
             self._opened[name] = table
         return self._opened[name]
