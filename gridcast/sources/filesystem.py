@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,15 @@ def write_json(spark: SparkSession, location: str, document) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, location: str, document) -> None:
+    """Write a new document such that readers see either all of it or nothing."""
+    system, path = _locate(spark, location)
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_json(spark, draft, document)
+    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(f"{location} has been written by someone else")
+
+
 def read_json(spark: SparkSession, location: str):
     system, path = _locate(spark, location)
     stream = system.open(path)

@@ -6,15 +6,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast import workspace
 from gridcast.jobs import loading, matrices
+from gridcast.sources import stored_table
 from gridcast.sources.csv_files import load_catalog, read_csv, read_matrix, write_csv
+from gridcast.sources.filesystem import ScratchFolder
 from gridcast.sources.sample import sample_tables
 from gridcast.sources.schemas import SCHEMAS, MissingColumnsError, TableSchema
 from gridcast.sources.stored_table import StoredTable
 from gridcast.sources.tables import Tables
 from gridcast.workspace import concurrently, materialise, scratch_scope
 from tests.awkward import awkward_tables
-from tests.support import frame, query, read_report, values, write_tables
+from tests.support import assert_same_rows, configured, frame, query, read_report, values, write_tables
 
 TEXTS = [
     *("plain", " padded ", "\ttab", 'say "hi"', '"', '""', "a,b", "back\\", '\\"', "#hash", "\\n"),
@@ -38,6 +41,15 @@ def test_csv_is_read_by_its_header(spark, tmp_path):
     assert (circuit.alt, circuit.lat, circuit.length, circuit.type) == (None, None, 5e3, "unknown")
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f'{number},"Jo, ""J""",Doe {number},\\N' for number in range(20_000))
+    (tmp_path / "drivers.csv").write_text("\n".join(["driverId,forename,surname,nationality", *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        split, whole = (Tables(spark, tmp_path, multiline)["drivers"] for multiline in (None, True))
+        assert split.rdd.getNumPartitions() > 5 > whole.rdd.getNumPartitions()
+        assert_same_rows(split.toArrow(), whole.toArrow())
+
+
 def test_absent_and_empty_files_give_typed_empty_tables(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     catalog = {"races": str(tmp_path / "absent.csv"), "drivers": str(tmp_path / "empty.csv")}
@@ -111,6 +123,16 @@ def test_stored_table_keeps_the_latest_version_of_each_key(spark, tmp_path):
     assert values(table.read(), "text") == ["A", "B", "C"]
 
 
+def test_a_table_without_a_key_is_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    table = StoredTable(spark, str(tmp_path))
+    table.create(spark.range(1))
+    for number in range(1, 6):
+        table.merge(spark.range(number, number + 1))
+    assert values(table.read(), "id") == list(range(6))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_a_failed_merge_leaves_the_stored_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.create(spark.range(3))
@@ -131,6 +153,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert kept.exists() and not released.exists()
 
 
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark, awkward, monkeypatch):
+    made = []
+
+    class Recorded(ScratchFolder):
+        def __init__(self, spark, location):
+            super().__init__(spark, location)
+            made.append(Path(location))
+
+    monkeypatch.setattr(workspace, "ScratchFolder", Recorded)
+    result = matrices.prepare_lap_time_matrix(spark, awkward)
+    read = {Path(urlparse(file).path).parent for file in result.inputFiles()}
+    assert {folder for folder in made if folder.exists()} == read and len(read) < len(made)
+    assert result.count() > 0
+
+
 def test_sample_has_the_stated_shares(spark):
     tables = sample_tables(spark, seasons=20, circuits=50, drivers=20)
     rows, q2, q3 = tables["qualifying"].agg(*map(F.count, ("q1", "q2", "q3"))).first()
