@@ -48,7 +48,8 @@ def _with_leaves(distinct: DataFrame, threshold: float, settings: ForestSettings
         leaves, starts = forest.value.leaves(_unit_vectors(vectors, width))
         return pa.ListArray.from_arrays(starts.astype(np.int32), leaves)
 
-    return distinct.drop("key").withColumn("leaves", in_batches(route, F.col("vector"), "array<long>"))
+    leaves = in_batches(route, F.col("vector"), "array<long>")
+    return distinct.drop("key").withColumn("leaves", leaves)
 
 
 def _meetings(routed: DataFrame, block_size: int) -> DataFrame:

@@ -14,7 +14,8 @@ PLAIN = ""
 # Common given names, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): "Alice Anna Camille Carmen Chloé Elena Elizabeth Emily Emma Giulia Hannah "
-    "Ingrid Isabel Jane Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Sarah Sophie Susan",
+    "Ingrid Isabel Jane Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Sarah Sophie "
+    "Susan",
     ("Latin", "male"): "Antoine Carlos Daniel David Diego François George Hans James Javier John "
     "José Juan Jürgen Klaus Luca Marco Michael Paul Peter Pierre Richard Robert Thomas William",
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
@@ -52,7 +53,10 @@ _RULES = {
         [("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")],
         [("card", rf"(?<!\d\.)(?:{_CARD}){_END}")],
         [("national_id", rf"\d{{3}}-\d\d-\d{{4}}{_END}")],
-        [(PLAIN, r"(?:\+?1[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)")],
+        [
+            (PLAIN, r"(?:\+?1[ .-]?)?"),
+            ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+        ],
         [
             (PLAIN, r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"),
             ("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\d)"),

@@ -153,8 +153,9 @@ def suspect_spans(trees: MerkleTrees) -> DataFrame:
             .agg(agree.alias("agree"))
             .where(~F.col("agree"))
         )
-        below = [level.parent_file == F.col("parent_file"), level.parent_node == F.col("parent_node")]
-        nodes = level.nodes.join(differing, below, "left_semi")
+        same_file = level.parent_file == F.col("parent_file")
+        same_node = level.parent_node == F.col("parent_node")
+        nodes = level.nodes.join(differing, same_file & same_node, "left_semi")
     return nodes
 
 

@@ -75,7 +75,9 @@ def pack_documents(spark: SparkSession, source: str, vocabularies: str | None =
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = pack(read_table(spark, source, "documents"), packing_encoder(vocabularies))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def round_trip_tokens(
@@ -96,7 +98,8 @@ def classify_quality(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = read_table(spark, source, "documents"), _in_fold(1, 3)
     model = fit_quality(docs.where(~held_out), read_table(spark, source, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def screen_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -65,7 +65,7 @@ class Forest:
     def __init__(
         self, sample: np.ndarray, population: int, threshold: float, settings: ForestSettings
     ):
-        """Fit trees for `population` unit vectors like `sample`, to link from cosine `threshold`."""
+        """Fit trees for `population` unit vectors like `sample`, linked from this cosine on."""
         random = np.random.default_rng(settings.seed)
         self.directions = random.standard_normal((_DIRECTIONS, sample.shape[1]))
         self.margin = settings.spill * sqrt(2 - 2 * threshold)

@@ -68,6 +68,10 @@ def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, place), F.lit(choices)).cast("int")
 
 
+def _one_of(alphabet: Column, seed: Column, place: Column) -> Column:
+    return F.substring(alphabet, 1 + _draw(seed, place, F.length(alphabet)), 1)
+
+
 def _with_check_digit(body: Column) -> Column:
     """Digits followed by the one that makes them pass the Luhn test."""
 
@@ -90,7 +94,7 @@ def _scrambled(kind: Column, value: Column, seed: Column) -> Column:
             _STAND_INS.items(),
             F.when(is_code & character.rlike("[A-Za-z]"), code_letters),
         )
-        drawn = let(alphabet, lambda own: F.substring(own, _draw(seed, place, F.length(own)) + 1, 1))
+        drawn = let(alphabet, lambda own: _one_of(own, seed, place))
         is_capital = character.rlike(r"\p{Lu}")
         return let(drawn, lambda new: F.when(is_capital, F.upper(new)).otherwise(new))
 

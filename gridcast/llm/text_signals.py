@@ -19,7 +19,7 @@ def words_of(text: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    """A 64-bit hash of each window of words, made by pairing single words, then pairs, and so on."""
+    """A 64-bit hash of each window of words, made by pairing words, then pairs, and so on."""
 
     def paired(parts: Column, width: int) -> Column:
         count = F.greatest(F.size(parts) - width, F.lit(0))

@@ -38,7 +38,7 @@ def _record(url: Column, html: Column, serial: Column, date: datetime) -> Column
         "WARC-Type": F.lit("resource"),
         "WARC-Record-ID": urn,
         "WARC-Date": F.lit(f"{date.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.regexp_replace(F.coalesce(url, F.lit("about:blank")), r"\p{Cntrl}", ""),
+        "WARC-Target-URI": F.nvl(F.regexp_replace(url, r"\p{Cntrl}", ""), F.lit("about:blank")),
         "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2(block, 256)),
         "Content-Type": F.lit("text/html; charset=utf-8"),
         "Content-Length": F.length(block).cast("string"),
@@ -80,8 +80,9 @@ def write_warc(
     """
     folder = new_folder(pages.sparkSession, folder)
     serial = F.col(page_id).cast("string")
-    records = pages.select(_record(F.col(url), F.col(html), serial, date or datetime.now(UTC)))
-    written = records.toDF("record").mapInArrow(lambda rows: _write_file(folder, rows), "records long")
+    record = _record(F.col(url), F.col(html), serial, date or datetime.now(UTC))
+    records = pages.select(record.alias("record"))
+    written = records.mapInArrow(lambda rows: _write_file(folder, rows), "records long")
     return written.agg(F.sum("records")).first()[0] or 0
 
 
@@ -137,7 +138,7 @@ def _matches(block: bytes, labelled_digest: bytes) -> bool:
     if algorithm not in algorithms_guaranteed or algorithm.startswith("shake"):
         return True
     digest = new(algorithm, block).digest()
-    return value == digest.hex() or value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
 
 
 def _record_at(file: BinaryIO, offset: int, size: int) -> Span | None:

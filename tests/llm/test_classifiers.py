@@ -34,9 +34,9 @@ def contexts_of(text: str, order: int):
         yield data[at], [data[at - length : at] for length in range(order, -1, -1)]
 
 
-def textbook_bits(lessons: list[str], text: str, order: int) -> float:
+def textbook_bits(lang: str, text: str, order: int) -> float:
     followers = defaultdict(Counter)
-    for lesson in lessons:
+    for lesson in (each["text"] for each in LESSONS if each["lang"] == lang):
         for byte, contexts in contexts_of(lesson, order):
             for context in contexts:
                 followers[context][byte] += 1
@@ -66,12 +66,7 @@ def test_code_lengths_are_those_of_the_textbook_method(spark, models, monkeypatc
     docs = documents(spark, [{"doc_id": 1, "text": text} for text in texts])
     assert sorted(models) == sorted(SYLLABLES)
     for row in rows_of(identify_language(docs, models)):
-        bits = {
-            lang: textbook_bits(
-                [each["text"] for each in LESSONS if each["lang"] == lang], row["text"], language.ORDER
-            )
-            for lang in models
-        }
+        bits = {lang: textbook_bits(lang, row["text"], language.ORDER) for lang in models}
         least = min(bits.values())
         assert row["lang_pred"] == min(bits, key=bits.get)
         assert row["bits_per_byte"] == pytest.approx(least / len(row["text"].encode()))
@@ -126,7 +121,8 @@ def test_statistics_of_a_text_worked_by_hand():
     shares = [1 / 114, 1 / 114, 1 / 114, 1 / 114, 2 / 26, 0 / 26]
     assert row == pytest.approx([math.log(26), math.log(114 / 26), *np.arcsin(np.sqrt(shares))])
     assert (null == empty).all()
-    assert np.sin(statistics(pa.array(["a b c a b c", "a b c"]))[:, -1]) ** 2 == pytest.approx([1 / 26, 0])
+    repeated_triples = statistics(pa.array(["a b c a b c", "a b c"]))[:, -1]
+    assert np.sin(repeated_triples) ** 2 == pytest.approx([1 / 26, 0])
 
 
 def spoiled(seed: int) -> str:
@@ -140,7 +136,8 @@ GRADED += [(spoiled(seed), 0) for seed in range(15)]
 
 @pytest.fixture(scope="module")
 def graded(spark):
-    return documents(spark, [{"doc_id": at, "text": text} for at, (text, _) in enumerate(GRADED)] + odd_rows())
+    rows = [{"doc_id": at, "text": text} for at, (text, _) in enumerate(GRADED)]
+    return documents(spark, rows + odd_rows())
 
 
 def test_scores_are_those_of_two_shrunken_gaussians(spark, graded):
@@ -164,8 +161,8 @@ def test_scores_are_those_of_two_shrunken_gaussians(spark, graded):
         logs.append(math.log(len(own)) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
     assert [row["score"] for row in rows] == pytest.approx(np.exp(logs[1] - np.logaddexp(*logs)))
 
-    fresh = model.probability_of_good(statistics(pa.array([prose(90, 500), *map(spoiled, (51, 52, 53))])))
-    assert (fresh >= 0.5).tolist() == [True, False, False, False]
+    fresh = statistics(pa.array([prose(90, 500), *map(spoiled, (51, 52, 53))]))
+    assert (model.probability_of_good(fresh) >= 0.5).tolist() == [True, False, False, False]
 
 
 @pytest.mark.parametrize("label, score", [(1, 1.0), (0, 0.0), (5, 0.5)])

@@ -42,7 +42,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
 def test_a_lookup_spreads_a_hot_key_and_null_keys(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(3000).withColumn("key", key)
-    table = rows.dropna().groupBy("key").agg(F.count("*").alias("weight"), F.max("key").alias("value"))
+    counts = rows.dropna().groupBy("key").count()
+    table = counts.selectExpr("key", "count AS weight", "key AS value")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = look_up(rows, F.col("key"), materialise(table), "found", F.col("id"))
         result = joined.withColumn("task", F.spark_partition_id()).toArrow()
@@ -137,8 +138,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def embeddings(spark, ids: list, vectors: list):
-    columns = pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))
-    return with_clashing_columns(frame(spark, vec_id=columns[0], embedding=columns[1]).repartition(3))
+    ids, vectors = pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))
+    return with_clashing_columns(frame(spark, vec_id=ids, embedding=vectors).repartition(3))
 
 
 def test_vector_links_against_all_pairs(spark):
@@ -149,7 +150,8 @@ def test_vector_links_against_all_pairs(spark):
     vectors = np.vstack([lone, borderline, crowd, lone[[450] * 30], 3 * lone[460:470]])
     ids = dice.permutation(len(vectors)).tolist()
     settings = ForestSettings(leaf_size=64, sample_size=400)
-    found = near_duplicate_vectors(embeddings(spark, ids, list(vectors)), 0.95, settings, block_size=100)
+    table = embeddings(spark, ids, list(vectors))
+    found = near_duplicate_vectors(table, 0.95, settings, block_size=100)
     rows = found.toPandas().set_index("vec_id").loc[ids]
 
     close = unit(vectors) @ unit(vectors).T >= 0.95

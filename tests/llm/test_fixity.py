@@ -78,8 +78,8 @@ def replicas(tmp_path):
     (folders["a"] / "day 1/packed.warc.gz").write_bytes(b"".join(GZIPPED))
     for number in range(4):
         (folders["a"] / f"small{number}.warc").write_bytes(PLAIN[number])
-    for name in "bc":
-        shutil.copytree(folders["a"], folders[name], ignore=lambda *_: ["small0.warc"] * (name == "c"))
+    shutil.copytree(folders["a"], folders["b"])
+    shutil.copytree(folders["a"], folders["c"], ignore=shutil.ignore_patterns("small0.warc"))
     return folders
 
 

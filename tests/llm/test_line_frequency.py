@@ -31,7 +31,8 @@ def plain_signals(text: str) -> dict:
 
 def test_signals_equal_brute_force(spark):
     dice = random.Random(1)
-    texts = ["".join(dice.choices(["a ", "b# ", "a\n", "\n"], [9, 3, 1, 1], k=n)) for n in range(90)]
+    pieces = ["a ", "b# ", "a\n", "\n"]
+    texts = ["".join(dice.choices(pieces, [9, 3, 1, 1], k=count)) for count in range(90)]
     texts += ["w " * 8, "w " * 9, "w " * 50_000, "ab c 3 4 5 6 7 8 a bc 3 4 5 6 7 8"]
     docs = documents(spark, [*({"doc_id": 1, "text": text} for text in texts), *odd_rows()])
     for row in rows_of(docs.select("text", text_signals(F.col("text")).alias("signals"))):
@@ -43,8 +44,9 @@ def test_frequent_lines_go_and_depleted_documents_are_marked(spark, stored_plans
         return prose(30, seed).replace("\n", " ")
 
     footers = ["Page 1 of 9", "  PAGE 22  of\t9\r", "page 3 of 10"]
+    crowd = [body(at) + "\nMenu" * (at < 13) for at in range(10, 40)]
     cases = [
-        *((at, "a", f"{body(at)}\n\n{line}", f"{body(at)}\n", False) for at, line in enumerate(footers)),
+        *((at, "a", f"{body(at)}\n\n{footers[at]}", f"{body(at)}\n", False) for at in range(3)),
         (3, "a", "Page 4 of 9\nshort\nPage 5 of 9", "short", True),
         (3, "a", "Page 4 of 9\nshort\nPage 5 of 9", "short", True),
         (None, "a", "Page 6 of 9", "", True),
@@ -53,11 +55,12 @@ def test_frequent_lines_go_and_depleted_documents_are_marked(spark, stored_plans
         (5, "b", "Page 1 of 9", "Page 1 of 9", False),
         *((at, None, f"Menu\n{body(at)}", body(at), False) for at in range(6, 10)),
         # Three documents are too small a share of this host.
-        *((at, "big", text, text, False) for at in range(10, 40) for text in [body(at) + "\nMenu" * (at < 13)]),
+        *((at, "big", text, text, False) for at, text in enumerate(crowd, 10)),
         *((row["doc_id"], row["source"], row["text"], row["text"], False) for row in odd_rows()),
     ]
     docs = documents(spark, [dict(zip(("doc_id", "source", "text"), case)) for case in cases])
-    rows = rows_of(materialise(remove_frequent_lines(docs, LineLimits(max_documents=2, max_share=0.2))))
+    limits = LineLimits(max_documents=2, max_share=0.2)
+    rows = rows_of(materialise(remove_frequent_lines(docs, limits)))
     assert_clashing_columns_survive(rows)
     shown = ("doc_id", "source", "text", "clean_text", "depleted")
     assert Counter(tuple(map(row.get, shown)) for row in rows) == Counter(cases)

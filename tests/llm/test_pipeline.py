@@ -69,7 +69,7 @@ def test_an_empty_table_passes_through(spark, labels):
 
 
 def test_whole_run_keeps_good_documents_and_drops_poor_ones(spark, small_tables):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small_tables).select("doc_id").collect()}
+    packed = {row["doc_id"] for row in rows_of(corpus_pipeline.run(spark, small_tables))}
     marks = stored_rows(small_tables, "labels")
     poor, good = ({row["doc_id"] for row in marks if row["quality"] == mark} for mark in (0, 1))
     assert not poor & packed and len(good & packed) >= 0.85 * len(good)
