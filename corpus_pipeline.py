@@ -78,7 +78,7 @@ STAGES = [
 
 @tidy
 def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored result of some stages. What came before it is released as soon as it is written."""
+    """The stored result of some stages. What came before is released once it is written."""
     if not stages:
         return read_table(spark, sf_dir, "documents")
     *earlier, (_, stage) = stages
