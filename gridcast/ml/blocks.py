@@ -21,9 +21,12 @@ _BOOTSTRAP = list(accumulate(1 / (e * factorial(copies)) for copies in range(12)
 # A node that may look at only some inputs is offered one of this many random selections.
 _SELECTIONS = 1021
 
+# Left out by a run that learns from all rows.
+NO_FOLD = -1
+
 
 class Block(NamedTuple):
-    """Training rows: their bins by input, their labels less the mean of all, folds and keys."""
+    """Training rows: their bins by input, labels, folds and keys."""
 
     number: int
     binned: np.ndarray
@@ -33,7 +36,7 @@ class Block(NamedTuple):
 
 
 class Run(NamedTuple):
-    """The trees with these `numbers` of one ensemble, fitted to all rows outside one fold, or -1.
+    """The trees with these `numbers` of one ensemble, fitted to all rows outside one fold.
 
     The ensemble starts from `base`. The settings in `scored`, by their index in a search, are cut
     from the same trees. Targets are rounded to `step`, so that they add up alike in any order.
@@ -44,7 +47,12 @@ class Run(NamedTuple):
     numbers: range
     base: float
     step: float
-    scored: tuple[tuple[int, Trees], ...] = ()
+    scored: dict[int, Trees]
+
+    @property
+    def side_by_side(self) -> int:
+        """A forest's trees grow at the same time, and boosted ones in turn."""
+        return 1 if isinstance(self.setting, Boosting) else len(self.numbers)
 
 
 def _mix(keys: np.ndarray) -> np.ndarray:
@@ -124,21 +132,21 @@ class _Sapling:
 
 
 class Progress:
-    """One block's part in a run. A forest's trees grow side by side, and boosted ones in turn.
+    """One block's part in a run.
 
-    `held_out` gathers each scored setting's predictions for the rows of the fold left out.
+    `held_out` gathers each scored setting's predictions for the rows of the fold left out. Where
+    none is scored, the first block gathers the `trees` instead, each with its gains by input.
     """
 
-    def __init__(self, run: Run, block: Block, keeps_trees: bool):
-        self.run, self.block, self._keeps_trees = run, block, keeps_trees
-        self.trees: list[Tree] = []
-        self.gains = np.zeros(len(block.binned))
+    def __init__(self, run: Run, block: Block):
+        self.run, self.block = run, block
+        self.trees: dict[int, tuple[Tree, np.ndarray]] = {}
         self.left_out = np.flatnonzero(block.folds == run.without_fold)
-        self.held_out = {index: np.zeros(len(self.left_out)) for index, _ in run.scored}
+        self.held_out = {index: np.zeros(len(self.left_out)) for index in run.scored}
         self._residuals, self._waiting = block.labels - run.base, run.numbers
-        inputs = np.tile(np.arange(len(self.gains)), (_SELECTIONS, 1))
+        inputs = np.tile(np.arange(len(block.binned)), (_SELECTIONS, 1))
         shuffled = np.random.default_rng(run.setting.seed).permuted(inputs, axis=1)
-        self._selections = np.sort(shuffled[:, : run.setting.inputs_per_node(len(self.gains))])
+        self._selections = np.sort(shuffled[:, : run.setting.inputs_per_node(len(block.binned))])
         self._saplings: dict[int, _Sapling] = {}
         self._plant()
 
@@ -163,20 +171,21 @@ class Progress:
             self._plant()
 
     def _plant(self) -> None:
-        count = 1 if isinstance(self.run.setting, Boosting) else len(self._waiting)
+        count = self.run.side_by_side
         for number in self._waiting[:count]:
             self._saplings[number] = _Sapling(self.run, number, self.block, self._residuals)
         self._waiting = self._waiting[count:]
 
     def _harvest(self, number: int, sapling: _Sapling) -> None:
         levels, grown = sapling.levels, self.run.setting
-        if self._keeps_trees:
-            self.trees.append(Tree.of(levels, grown))
+        if self.block.number == 0 and not self.run.scored:
+            gains = np.zeros(len(self.block.binned))
             for level in levels:
-                np.add.at(self.gains, level.inputs, level.gains)
+                np.add.at(gains, level.inputs, level.gains)
+            self.trees[number] = Tree.of(levels, grown), gains
         if isinstance(grown, Boosting):
             self._residuals = self._residuals - pick(node_values(levels, grown), sapling.leaves)
         leaves = pick(sapling.leaves, self.left_out)
-        for index, setting in self.run.scored:
+        for index, setting in self.run.scored.items():
             if number < setting.trees:
                 self.held_out[index] += pick(node_values(levels, setting), leaves)

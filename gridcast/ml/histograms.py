@@ -16,6 +16,9 @@ from gridcast.ml.kinds import BINS, Trees
 # Stands for a bin above all others: a leaf sends every row "left", back to itself.
 _NO_SPLIT = 255
 
+# The types of the four arrays of a tree.
+NODE_TYPES = (np.int16, np.uint8, np.int32, np.float64)
+
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:
     opens = np.ones(len(keys), bool)
@@ -95,7 +98,7 @@ def best_splits(histogram: Histogram, inputs: int, setting: Trees) -> Splits:
 
 
 def node_values(levels: Sequence[Splits], setting: Trees) -> np.ndarray:
-    """What the tree adds for each node's rows, if cut back to the setting's depth and `min_split`."""
+    """Each node's value in the tree, once that is cut back to the setting's limits."""
     tallies, dividing = [np.array([levels[0].first])], np.array([True])
     for depth, level in enumerate(levels):
         parents = tallies[-1][level.nodes]
@@ -116,15 +119,15 @@ class Tree(NamedTuple):
     @classmethod
     def of(cls, levels: Sequence[Splits], setting: Trees) -> "Tree":
         values = node_values(levels, setting)
-        inputs, bins = np.zeros(len(values), np.int16), np.full(len(values), _NO_SPLIT, np.uint8)
-        children = np.arange(len(values), dtype=np.int32)
+        inputs, bins = np.zeros(len(values)), np.full(len(values), _NO_SPLIT)
+        children = np.arange(len(values))
         start, end = 0, 1
         for level in levels:
             nodes = start + level.nodes
             start, end = end, end + len(level.sides)
             inputs[nodes], bins[nodes] = level.inputs, level.bins
             children[nodes] = np.arange(start, end, 2)
-        return cls(inputs, bins, children, values)
+        return cls(*map(np.asarray, (inputs, bins, children, values), NODE_TYPES))
 
     def predict(self, binned: np.ndarray) -> np.ndarray:
         """The values of the leaves that rows, given as inputs by rows, arrive at."""

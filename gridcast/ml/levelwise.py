@@ -1,4 +1,4 @@
-"""Growing all the ensembles of a search together, with one Spark aggregation per tree level.
+"""Growing all the ensembles of a search together, level by level.
 
 MLlib takes a pass over the rows per level of every tree of every fit, which for a search comes to
 hundreds of thousands of passes. Here the rows stay in blocks, each pass sums histograms for the
@@ -6,127 +6,103 @@ lowest nodes of all settings and folds at once, and the splits chosen from those
 the blocks. Every split comes from all training rows, and the trees are the same for any blocks.
 
 Settings that differ only in their number of trees, or for a forest in its depth and `min_split`,
-are read off one ensemble. The blocks carry numpy state from pass to pass, hence the RDD.
+are read off one ensemble.
 """
 
 import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.ml.arrays import column, error_sums, feature_matrix
-from gridcast.ml.base import FOLD_ERRORS, Model, Trainer
-from gridcast.ml.blocks import Block, Progress, Run
-from gridcast.ml.histograms import Histogram, Splits, Tree, best_splits
-from gridcast.ml.kinds import BINS, Forest, Trees
+from gridcast.ml.base import FOLD_ERRORS, Trainer
+from gridcast.ml.blocks import NO_FOLD, Progress, Run
+from gridcast.ml.ensemble import TreeEnsemble, bin_edges, binned
+from gridcast.ml.kinds import Forest, Trees
+from gridcast.ml.passes import grown
+from gridcast.operators.joins import union_all
 from gridcast.settings import FOLDS
-from gridcast.sources.filesystem import ScratchFolder
-from gridcast.workspace import materialise, new_location
+from gridcast.workspace import materialise
 
 BLOCK_ROWS = 100_000
 
-# A model lives in one process and goes to every executor, so a larger one is refused.
-MAX_NODES = 50_000_000
+# Trees grow, and are sent out for scoring, in groups of at most this many nodes. A setting that
+# allows a single larger tree is refused.
+MAX_NODES = 20_000_000
+
+# Every growing tree keeps a few numbers per row, so no more than this many grow at once.
+MAX_GROWING_TREES = 512
 
 # The bins' edges are the quantiles of a sample of about this many rows, as in MLlib.
 BIN_SAMPLE_ROWS = 10_000
 
 _FOREST_TREES_PER_RUN = 10
-_MAX_RUNS_PER_TASK = 8
-_LEVELS_PER_CHECKPOINT = 40
-
-
-def _binned(rows: pa.Table, edges: Sequence[Sequence[float]]) -> np.ndarray:
-    columns = [np.searchsorted(own, values) for own, values in zip(edges, feature_matrix(rows).T)]
-    return np.array(columns, np.uint8)
-
-
-def _edges(values: np.ndarray) -> list[float]:
-    """Cuts between distinct values: all of them, or those that follow the quantiles."""
-    distinct = np.unique(values)
-    cuts = (distinct[1:] + distinct[:-1]) / 2
-    if len(cuts) >= BINS:
-        places = np.searchsorted(cuts, np.quantile(values, np.arange(1, BINS) / BINS))
-        cuts = cuts[np.unique(np.minimum(places, len(cuts) - 1))]
-    return cuts.tolist()
-
 
-@dataclass(frozen=True)
-class TreeEnsemble(Model):
-    """`base` plus the sum of the trees, which read inputs as their bins among `edges`."""
+_TREES = (
+    "fold bigint, number bigint, gains array<double>, "
+    "inputs binary, bins binary, children binary, values binary"
+)
+_PARTIAL_ERRORS = "setting bigint, fold bigint, block bigint, errors binary"
 
-    base: float
-    edges: list[list[float]]
-    gains: list[float]
-    trees: list[Tree]
 
-    def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        trees = rows.sparkSession.sparkContext.broadcast([tuple(tree) for tree in self.trees])
-        base, edges = self.base, self.edges
-
-        @F.arrow_udf("double")
-        def ensemble_output(features: pa.Array) -> pa.Array:
-            binned = _binned(pa.table({"features": features}), edges)
-            return pa.array(base + sum(Tree(*tree).predict(binned) for tree in trees.value))
-
-        return rows.withColumn(output, ensemble_output("features"))
+def _families(settings: Sequence[Trees]) -> list[dict[int, Trees]]:
+    """The settings by their indices, grouped by the ensemble that they can be cut from."""
+    families = defaultdict(dict)
+    for index, setting in enumerate(settings):
+        cut_later = {"max_depth": None, "min_split": 2} if isinstance(setting, Forest) else {}
+        families[replace(setting, trees=1, **cut_later)][index] = setting
+    return list(families.values())
 
-    def importances(self) -> list[float]:
-        return [gain / (sum(self.gains) or 1) for gain in self.gains]
 
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        trees = [(bytearray(array) for array in tree) for tree in self.trees]
-        rows = [(number, *arrays) for number, arrays in enumerate(trees)]
-        tasks = 1 + sum(len(tree.values) for tree in self.trees) // 200_000
-        table = spark.sparkContext.parallelize(rows, tasks).toDF(["number", *Tree._fields])
-        table.write.mode("overwrite").parquet(f"{folder}/trees")
-        types = [array.dtype.str for array in self.trees[0]]
-        return {"base": self.base, "edges": self.edges, "gains": self.gains, "types": types}
+def _widest(*family: Trees) -> Trees:
+    return replace(
+        family[0],
+        trees=max(setting.trees for setting in family),
+        max_depth=max(setting.depth for setting in family),
+        min_split=min(setting.min_split for setting in family),
+    )
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, state: dict) -> "TreeEnsemble":
-        table = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("number")
-        arrays = zip(*table.select(Tree._fields).to_pydict().values())
-        trees = [Tree(*map(np.frombuffer, tree, state["types"])) for tree in arrays]
-        return cls(state["base"], state["edges"], state["gains"], trees)
 
+def _tree_rows(progress: Progress) -> Iterator[tuple]:
+    for number, (tree, gains) in progress.trees.items():
+        yield progress.run.without_fold, number, gains.tolist(), *(each.tobytes() for each in tree)
 
-def _as_block(edges: Sequence, mean: float, rows: pa.Table) -> pa.Table:
-    arrays = column(rows, "label") - mean, column(rows, "fold"), column(rows, "key").view(np.uint64)
-    return pa.table({"number": rows["block"][:1], "rows": [pickle.dumps((_binned(rows, edges), *arrays))]})
 
+def _partial_errors(progress: Progress) -> Iterator[tuple]:
+    """The runs of one forest add up to its errors, so only the first of them brings the labels."""
+    run, block = progress.run, progress.block
+    labels = (block.labels[progress.left_out] - run.base) * (run.numbers.start == 0)
+    for index, predicted in progress.held_out.items():
+        yield index, run.without_fold, block.number, (labels - predicted).tobytes()
 
-def _histograms(state: dict[int, Progress]) -> Iterator[tuple[tuple[int, int], tuple]]:
-    for run, progress in state.items():
-        for tree, histogram in progress.histograms():
-            yield (run, tree), tuple(histogram)
 
+def _error_sums(partial: pa.Table) -> pa.Table:
+    errors = sum(map(np.frombuffer, partial["errors"].to_pylist()))
+    setting, fold = (partial[name][0].as_py() for name in ("setting", "fold"))
+    return pa.Table.from_pylist([error_sums(setting, fold, errors)])
 
-def _advanced(state: dict[int, Progress], chosen: dict) -> dict[int, Progress]:
-    for run, progress in state.items():
-        progress.advance({tree: Splits(*splits) for tree, splits in chosen.get(run, {}).items()})
-    return state
 
+def _in_blocks(keyed: DataFrame, count: int, edges: Sequence) -> DataFrame:
+    def as_block(rows: pa.Table) -> pa.Table:
+        keys = column(rows, "key").view(np.uint64)
+        arrays = binned(rows, edges), column(rows, "label"), column(rows, "fold"), keys
+        return pa.table({"number": rows["block"][:1], "arrays": [pickle.dumps(arrays)]})
 
-def _finished(state: dict[int, Progress], inputs: int) -> dict[int, Progress]:
-    for progress in state.values():
-        while not progress.done:
-            choose = partial(best_splits, inputs=inputs, setting=progress.run.setting)
-            progress.advance({tree: choose(sums) for tree, sums in progress.histograms()})
-    return state
+    dealt = keyed.withColumn("block", F.pmod("key", F.lit(count))).groupBy("block")
+    return materialise(dealt.applyInArrow(as_block, "number bigint, arrays binary"))
 
 
 class LevelwiseTrainer(Trainer):
-    """Forests and boosting, with every setting applied as it is stated."""
+    """Forests and boosting, with every setting applied as it is stated.
+
+    Rows are dealt and sampled by a hash of all their columns, so give copies an id.
+    """
 
     def __init__(self, rows: DataFrame, block_rows: int = BLOCK_ROWS):
         super().__init__(rows)
@@ -136,124 +112,65 @@ class LevelwiseTrainer(Trainer):
         if not self._folds:
             raise ValueError("There are no training rows to fit")
         sizes, _, lows, highs = zip(*self._folds.values())
-        self._count, self._mean = sum(sizes), self._mean_label()
+        self._count = sum(sizes)
 
         keyed = rows.select("features", "label", "fold", F.xxhash64(*rows.columns).alias("key"))
         every = math.ceil(self._count / BIN_SAMPLE_ROWS)
         sample = feature_matrix(keyed.where(F.col("key") % every == 0).select("features").toArrow())
-        self._edges = [_edges(values) for values in sample.T]
+        self._edges = [bin_edges(values) for values in sample.T]
+        self._block_count = math.ceil(self._count / block_rows)
+        self._blocks = _in_blocks(keyed, self._block_count, self._edges)
+        # The finest power of two in whose multiples every sum of targets is exact.
         largest_sum = 4 * self._count * len(self._edges) * (max(highs) - min(lows) or 1)
         self._step = 2.0 ** (math.ceil(math.log2(largest_sum)) - 52)
 
-        number = F.pmod("key", F.lit(math.ceil(self._count / block_rows)))
-        as_block = partial(_as_block, self._edges, self._mean)
-        self._blocks = materialise(
-            keyed.withColumn("block", number)
-            .groupBy("block")
-            .applyInArrow(lambda own: as_block(own), "number bigint, rows binary")
-        )
-        self._block_count, self._first_block = self._blocks.agg(F.count("*"), F.min("number")).first()
-
-    def _mean_label(self, without_fold: int | None = None) -> float:
+    def _mean_label(self, without_fold: int) -> float:
         used = [figures for fold, figures in self._folds.items() if fold != without_fold]
-        size, total = (sum(figures[at] for figures in used or self._folds.values()) for at in (0, 1))
+        sizes, sums, *_ = zip(*(used or self._folds.values()))
         # Rounding hides the order in which Spark added the labels up.
-        return float(f"{total / size:.11g}")
+        return float(f"{sum(sums) / sum(sizes):.11g}")
+
+    def _trees_at_once(self, setting: Trees) -> int:
+        nodes = 2 * min(2**setting.depth, math.ceil(self._count / setting.min_leaf))
+        if nodes > MAX_NODES:
+            raise ValueError(
+                f"A tree of {setting} could pass {MAX_NODES:,} nodes on {self._count:,} rows; "
+                "lower max_depth or raise min_leaf"
+            )
+        return min(MAX_GROWING_TREES, MAX_NODES // nodes)
 
-    def _runs(self, setting: Trees, fold: int, scored: Sequence = ()) -> list[Run]:
-        size = _FOREST_TREES_PER_RUN if isinstance(setting, Forest) else setting.trees
-        base, numbers = self._mean_label(fold) - self._mean, range(setting.trees)
+    def _runs(self, setting: Trees, without_fold: int, scored: dict[int, Trees]) -> list[Run]:
+        numbers, size = range(setting.trees), setting.trees
+        if isinstance(setting, Forest):
+            size = min(_FOREST_TREES_PER_RUN, self._trees_at_once(setting))
+        base = self._mean_label(without_fold)
         return [
-            Run(setting, fold, numbers[start : start + size], base, self._step, tuple(scored))
+            Run(setting, without_fold, numbers[start : start + size], base, self._step, scored)
             for start in numbers[::size]
         ]
 
-    def _dealt(self, runs: list[Run]) -> RDD:
-        """The starting state, with a task for each block and group of runs."""
-        context, first_block = self.spark.sparkContext, self._first_block
-        filling = min(len(runs), math.ceil(context.defaultParallelism / self._block_count))
-        groups = max(filling, math.ceil(len(runs) / _MAX_RUNS_PER_TASK))
-
-        def start(task: tuple[int, bytes]) -> dict[int, Progress]:
-            number, group = divmod(task[0], groups)
-            block, own = Block(number, *pickle.loads(task[1])), range(group, len(runs), groups)
-            return {n: Progress(runs[n], block, number == first_block and not runs[n].scored) for n in own}
-
-        return (
-            self._blocks.rdd.flatMap(lambda row: [(row[0] * groups + n, row[1]) for n in range(groups)])
-            .partitionBy(self._block_count * groups, int)
-            .map(start)
-        )
-
-    def _grow(self, runs: list[Run], outcome: Callable[[RDD], list]) -> list:
-        """Grow all runs to their end, and give `outcome` the `Progress` of each on each block."""
-        context, inputs, state = self.spark.sparkContext, len(self._edges), self._dealt(runs)
-        if self._block_count == 1:
-            # A lone block's histograms are the totals already, so it need not wait between levels.
-            return outcome(state.flatMap(lambda own: _finished(own, inputs).values()))
-
-        def choose(item: tuple[tuple[int, int], tuple]) -> tuple:
-            (run, tree), histogram = item
-            return run, tree, tuple(best_splits(Histogram(*histogram), inputs, runs[run].setting))
-
-        spent: list[Callable[[], None]] = []
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [state]
-        try:
-            for level in count(1):
-                totals = state.flatMap(_histograms).reduceByKey(
-                    lambda one, other: tuple(Histogram(*one).plus(other))
-                )
-                chosen = defaultdict(dict)
-                for run, tree, splits in sorted(totals.map(choose).collect(), key=lambda x: x[:2]):
-                    chosen[run][tree] = splits
-                if not chosen:
-                    return outcome(state.flatMap(dict.values))
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-                shared = context.broadcast(dict(chosen))
-                spent.append(shared.destroy)
-                state = state.map(lambda own, shared=shared: _advanced(own, shared.value))
-                if level % _LEVELS_PER_CHECKPOINT == 0:
-                    state = self._checkpoint(state, spent)
-                cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
-        finally:
-            for release in [*(rdd.unpersist for rdd in cached), *spent]:
-                release()
-
-    def _checkpoint(self, state: RDD, spent: list[Callable[[], None]]) -> RDD:
-        """Store the state in the shared folder, and release all that could have rebuilt it."""
-        folder = ScratchFolder(self.spark, new_location(self.spark, "trees"))
-        state.map(cloudpickle.dumps).saveAsPickleFile(f"{folder.location}/state", 1)
-        while spent:
-            spent.pop()()
-        spent.append(folder.release)
-        return state.context.pickleFile(f"{folder.location}/state", 1).map(pickle.loads)
+    def _grow(self, runs: list[Run], rows_of: Callable, schema: str) -> DataFrame:
+        """Grow the runs in as few waves as the bounds allow, and store `rows_of` their progress."""
+        wave = min(self._trees_at_once(run.setting) // run.side_by_side for run in runs)
+        stored = []
+        for start in range(0, len(runs), wave):
+            own = runs[start : start + wave]
+            with grown(self._blocks, self._block_count, len(self._edges), own) as finished:
+                stored.append(materialise(finished.flatMap(rows_of).toDF(schema), self.spark))
+        return union_all(stored)
 
     def _fit_each(self, setting: Trees, folds: Sequence[int]) -> list[TreeEnsemble]:
-        leaves = min(2**setting.depth, self._count / max(setting.min_leaf, setting.min_split / 2))
-        if setting.trees * leaves > MAX_NODES:
-            raise ValueError(
-                f"{setting} could grow beyond {MAX_NODES:,} nodes on {self._count:,} rows; "
-                "lower max_depth or trees, or raise min_leaf"
-            )
-
-        def grown(finished: RDD) -> list:
-            kept = finished.filter(lambda own: own.trees)
-            return kept.map(lambda own: (own.run[1:3], own.gains, [*map(tuple, own.trees)])).collect()
-
-        parts = self._grow([run for fold in folds for run in self._runs(setting, fold)], grown)
-        parts.sort(key=lambda part: part[0][1].start)
-        models = []
-        for fold in folds:
-            own = [part for (without_fold, _), *part in parts if without_fold == fold]
-            gains = sum(gains for gains, _ in own).tolist()
-            trees = [Tree(*tree) for _, trees in own for tree in trees]
-            models.append(TreeEnsemble(self._mean_label(fold), self._edges, gains, trees))
-        return models
+        runs = [run for fold in folds for run in self._runs(setting, fold, {})]
+        size = self._trees_at_once(setting)
+        trees = self._grow(runs, _tree_rows, _TREES).selectExpr("*", f"number div {size} AS part")
+        parts = math.ceil(setting.trees / size)
+        return [
+            TreeEnsemble(self._mean_label(fold), self._edges, parts, trees.where(f"fold = {fold}"))
+            for fold in folds
+        ]
 
     def fit(self, setting: Trees, without_fold: int | None = None) -> TreeEnsemble:
-        return self._fit_each(setting, [-1 if without_fold is None else without_fold])[0]
+        return self._fit_each(setting, [NO_FOLD if without_fold is None else without_fold])[0]
 
     def fit_folds(self, setting: Trees) -> list[TreeEnsemble]:
         return self._fit_each(setting, range(FOLDS))
@@ -261,40 +178,10 @@ class LevelwiseTrainer(Trainer):
     def fold_errors(self, settings: Sequence[Trees]) -> DataFrame:
         runs = [
             run
-            for scored in _families(settings)
+            for family in _families(settings)
             for fold in range(FOLDS)
-            for run in self._runs(_widest([setting for _, setting in scored]), fold, scored)
+            for run in self._runs(_widest(*family.values()), fold, family)
         ]
         runs.sort(key=lambda run: -len(run.numbers) * run.setting.depth)
-
-        def errors(progress: Progress) -> Iterator[tuple[tuple, np.ndarray]]:
-            run, block = progress.run, progress.block
-            # The runs of one forest add up, so only the first of them brings the labels.
-            labels = (block.labels[progress.left_out] - run.base) * (run.numbers.start == 0)
-            for index, predicted in progress.held_out.items():
-                yield (index, run.without_fold, block.number), labels - predicted
-
-        def summed(finished: RDD) -> DataFrame:
-            by_block = finished.flatMap(errors).reduceByKey(np.add, self._block_count)
-            sums = by_block.map(lambda item: error_sums(*item[0][:2], item[1]))
-            return materialise(self.spark.createDataFrame(sums, FOLD_ERRORS))
-
-        return self._grow(runs, summed)
-
-
-def _families(settings: Sequence[Trees]) -> list[list[tuple[int, Trees]]]:
-    """The settings with their indices, grouped by the ensemble that they can be cut from."""
-    families = defaultdict(list)
-    for index, setting in enumerate(settings):
-        cut_later = {"max_depth": None, "min_split": 2} if isinstance(setting, Forest) else {}
-        families[replace(setting, trees=1, **cut_later)].append((index, setting))
-    return list(families.values())
-
-
-def _widest(family: Sequence[Trees]) -> Trees:
-    return replace(
-        family[0],
-        trees=max(setting.trees for setting in family),
-        max_depth=max(setting.depth for setting in family),
-        min_split=min(setting.min_split for setting in family),
-    )
+        partial = self._grow(runs, _partial_errors, _PARTIAL_ERRORS)
+        return partial.groupBy("setting", "fold", "block").applyInArrow(_error_sums, FOLD_ERRORS)

@@ -143,7 +143,8 @@ def _train_replica(
         for chosen in islice(minibatches, candidate.setting.steps):
             run.step(inputs[chosen], targets[chosen])
         if run.rows:
-            results.append((number, run.rows, run.loss, math.ceil(run.rows / len(own)), run.weights))
+            passes = math.ceil(run.rows / len(own))
+            results.append((number, run.rows, run.loss, passes, run.weights))
     return pa.Table.from_pylist([dict(zip(_RESULTS.names, row)) for row in results], _RESULTS)
 
 
@@ -274,7 +275,8 @@ class NetworkTrainer(Trainer):
             for n in active:
                 mean_loss = loss[n] / max(1, rows[n])
                 improved = mean_loss < best_loss[n] - TOLERANCE * passes[n]
-                best_loss[n], stalls[n] = min(mean_loss, best_loss[n]), 0 if improved else stalls[n] + 1
+                best_loss[n] = min(mean_loss, best_loss[n])
+                stalls[n] = 0 if improved else stalls[n] + 1
                 passes_left[n] -= int(passes[n])
 
     def _candidate(self, setting: Network, without_fold: int | None) -> _Candidate:
@@ -282,11 +284,13 @@ class NetworkTrainer(Trainer):
 
     def fit(self, setting: Network, without_fold: int | None = None) -> NetworkModel:
         candidate = self._candidate(setting, without_fold)
-        return NetworkModel(candidate.sizes, self._train([candidate])[0], self._mean, self._deviation)
+        weights = self._train([candidate])[0]
+        return NetworkModel(candidate.sizes, weights, self._mean, self._deviation)
 
     def fold_errors(self, settings: Sequence[Network]) -> DataFrame:
         candidates = [self._candidate(each, fold) for each in settings for fold in range(FOLDS)]
-        weights, deviation = self.spark.sparkContext.broadcast(self._train(candidates)), self._deviation
+        weights = self.spark.sparkContext.broadcast(self._train(candidates))
+        deviation = self._deviation
         return self._standardised.mapInArrow(
             lambda batches: _score_rows(candidates, weights.value, deviation, batches), FOLD_ERRORS
         )

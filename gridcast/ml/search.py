@@ -26,7 +26,7 @@ _TRAINERS = {Linear: LinearTrainer, Network: NetworkTrainer, Kernel: KernelTrain
 
 
 def trainer_for(setting: Setting, train: DataFrame) -> Trainer:
-    """Lay out stored training rows for many fits of this kind of model, which share their passes."""
+    """Lay out stored training rows for any number of fits of this kind of model."""
     return _TRAINERS.get(type(setting), LevelwiseTrainer)(train)
 
 

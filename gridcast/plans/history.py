@@ -130,7 +130,7 @@ def overall_history(entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES)
 
 
 def _visits(entries: DataFrame, groups: Groups, recent: int) -> DataFrame:
-    """Per driver and circuit: the circuit history, the tallies and the `recent` `latest` entries."""
+    """Per driver and circuit: the circuit history, the tallies and the `latest` entries."""
     position, age = F.col("position"), F.col("age")
     newest_first = [F.desc_nulls_last(name) for name in CHRONOLOGY]
     is_recent = age <= RECENT_ENTRIES

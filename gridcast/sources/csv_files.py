@@ -33,7 +33,7 @@ def snake_case(name: str) -> str:
 
 
 def spans_lines(spark: SparkSession, location: str) -> bool:
-    """Whether a quoted value may hold a line break: only then has a line an odd number of quotes."""
+    """Whether a value may hold a line break, which leaves a line with an odd number of quotes."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     return not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
 

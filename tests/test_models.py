@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.ml import levelwise, network
+from gridcast.ml import levelwise, network, passes
 from gridcast.ml.base import Trainer
-from gridcast.ml.blocks import Block, Progress, Run
+from gridcast.ml.blocks import NO_FOLD, Block, Progress, Run
 from gridcast.ml.kinds import Boosting, Forest, Kernel, Linear, Network
 from gridcast.ml.levelwise import LevelwiseTrainer
 from gridcast.ml.mllib import MLlibModel, MLlibTrainer
@@ -103,10 +103,10 @@ def test_forest_trees_equal_brute_force_on_their_bootstrap_sample(max_depth, min
     inputs, labels = curved(400, seed=4)
     binned, keys = (8 * inputs.T + 15).astype(np.uint8), np.arange(400, dtype=np.uint64)
     setting = Forest(1, max_depth, min_split, min_leaf, max_features="all")
-    run = Run(setting, -1, range(1), base=90.0, step=2.0**-30)
-    progress = Progress(run, Block(0, binned, labels, np.zeros(400), keys), keeps_trees=True)
+    run = Run(setting, NO_FOLD, range(1), base=90.0, step=2.0**-30, scored={})
+    progress = Progress(run, Block(0, binned, labels, np.zeros(400), keys))
     drawn, copies = progress._saplings[0].rows, progress._saplings[0].tallies.imag
-    (tree,) = levelwise._finished({0: progress}, inputs=4)[0].trees
+    tree, _ = passes.finish_alone(progress).trees[0]
     expected = greedy_tree(inputs[drawn], labels[drawn], copies, setting.depth, min_split, min_leaf)
     assert copies.sum() == pytest.approx(400, abs=60) and copies.max() > 2
     assert 90 + tree.predict(binned)[drawn] == pytest.approx(expected)
@@ -127,10 +127,11 @@ def test_depth_and_learning_rate_mean_what_they_say(train, three_blocks, samplin
     ids=["forest", "boosting"],
 )
 def test_trees_do_not_depend_on_how_rows_are_dealt(one_block, three_blocks, monkeypatch, setting):
-    monkeypatch.setattr(levelwise, "_LEVELS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "LEVELS_PER_CHECKPOINT", 2)
     whole, dealt = one_block.fit(setting), three_blocks.fit(setting)
-    assert (whole.base, whole.edges, len(whole.trees)) == (dealt.base, dealt.edges, setting.trees)
-    np.testing.assert_equal(whole.trees, dealt.trees)
+    trees = sorted(whole.trees.collect())
+    assert (whole.base, whole.edges, len(trees)) == (dealt.base, dealt.edges, setting.trees)
+    assert sorted(dealt.trees.collect()) == trees
 
 
 def test_mllib_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
@@ -208,8 +209,12 @@ def test_mllib_gets_only_the_settings_that_it_can_honour(train):
         assert not MLlibTrainer.supports(Boosting(**change))
 
 
-def test_a_model_too_large_to_hold_is_refused_and_not_shrunk(one_block, monkeypatch):
+def test_the_bound_on_nodes_never_changes_a_model(one_block, held_out, monkeypatch):
+    setting = Forest(trees=5, max_depth=7)
+    at_once = predictions(one_block.fit(setting), held_out)
     monkeypatch.setattr(levelwise, "MAX_NODES", 1000)
+    in_parts = one_block.fit(setting)
+    assert in_parts.parts == 2 and predictions(in_parts, held_out) == pytest.approx(at_once)
     with pytest.raises(ValueError, match="lower max_depth"):
         one_block.fit(Forest(trees=10))
 
@@ -217,8 +222,8 @@ def test_a_model_too_large_to_hold_is_refused_and_not_shrunk(one_block, monkeypa
 def test_a_network_does_not_depend_on_the_parallelism(spark, train, held_out):
     def trained_with(tasks):
         with configured(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
-            rows = materialise(train.repartition(tasks))
-            return predictions(fit(Network("10", max_passes=4, replicas=2, steps=5), rows), held_out)
+            setting = Network("10", max_passes=4, replicas=2, steps=5)
+            return predictions(fit(setting, materialise(train.repartition(tasks))), held_out)
 
     assert trained_with(2) == pytest.approx(trained_with(7), abs=1e-3)
 

@@ -17,7 +17,15 @@ from gridcast.sources.stored_table import StoredTable
 from gridcast.sources.tables import Tables
 from gridcast.workspace import concurrently, materialise, scratch_scope
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, configured, frame, query, read_report, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    configured,
+    frame,
+    query,
+    read_report,
+    values,
+    write_tables,
+)
 
 TEXTS = [
     *("plain", " padded ", "\ttab", 'say "hi"', '"', '""', "a,b", "back\\", '\\"', "#hash", "\\n"),
@@ -43,7 +51,8 @@ def test_csv_is_read_by_its_header(spark, tmp_path):
 
 def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
     lines = (f'{number},"Jo, ""J""",Doe {number},\\N' for number in range(20_000))
-    (tmp_path / "drivers.csv").write_text("\n".join(["driverId,forename,surname,nationality", *lines]))
+    header = "driverId,forename,surname,nationality"
+    (tmp_path / "drivers.csv").write_text("\n".join([header, *lines]))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
         split, whole = (Tables(spark, tmp_path, multiline)["drivers"] for multiline in (None, True))
         assert split.rdd.getNumPartitions() > 5 > whole.rdd.getNumPartitions()

@@ -18,8 +18,8 @@ RACE_RAIN = {1: "2.5", 3: "0.02"}
 def row(spark, tmp_path_factory):
     """The one row of a job's result that meets a condition."""
     races = [
-        {"race_id": race, "circuit_id": circuit, "year": 2010 + race, "date": date(2010 + race, 3, 1)}
-        for race, circuit in enumerate(CIRCUITS)
+        {"race_id": n, "circuit_id": circuit, "year": 2010 + n, "date": date(2010 + n, 3, 1)}
+        for n, circuit in enumerate(CIRCUITS)
     ]
     entries = [
         {
@@ -35,8 +35,8 @@ def row(spark, tmp_path_factory):
         for race, position in enumerate(positions)
     ]
     reports = [
-        {"report_id": race, "race_id": race, "circuit_id": circuit, "race_prcp": RACE_RAIN.get(race, "0")}
-        for race, circuit in enumerate(CIRCUITS)
+        {"report_id": n, "race_id": n, "circuit_id": circuit, "race_prcp": RACE_RAIN.get(n, "0")}
+        for n, circuit in enumerate(CIRCUITS)
     ]
     folder = tmp_path_factory.mktemp("worked")
     source = write_tables(folder, races=races, qualifying=entries, race_weather=reports)
@@ -69,7 +69,8 @@ def test_general_history_leaves_the_circuit_out(row):
 
 
 def test_teammate_is_the_other_driver_of_the_team(row):
-    assert_has(row("teammate_comparison", "race_id = 3 AND driver_id = 2"), teammate_gap=-4, beats_teammate=True)
+    second_driver = row("teammate_comparison", "race_id = 3 AND driver_id = 2")
+    assert_has(second_driver, teammate_gap=-4, beats_teammate=True)
     assert not row("teammate_comparison", "race_id = 3 AND driver_id = 3")["has_teammate_data"]
 
 
@@ -96,8 +97,16 @@ def test_form_knows_only_earlier_races(row):
 
 
 def test_each_threshold_of_the_feature_matrix_takes_effect(row):
-    rules = FeatureRules(min_circuit_entries=7, min_general_entries=2, recent_entries=1, wet_threshold_mm=0.05)
-    usual, moved = (row("build_feature_matrix", "qualify_id = 31", rules=each) for each in (FeatureRules(), rules))
-    shown = ("has_circuit_history", "circuit_races_count", "has_general_history", "recent_form_position", "is_raining")
-    assert [usual[name] for name in shown] == [True, 6, False, None, 1]
-    assert [moved[name] for name in shown] == [False, None, True, 1, 0]
+    rules = FeatureRules(
+        min_circuit_entries=7, min_general_entries=2, recent_entries=1, wet_threshold_mm=0.05
+    )
+    usual = row("build_feature_matrix", "qualify_id = 31")
+    moved = row("build_feature_matrix", "qualify_id = 31", rules=rules)
+    expected = {
+        "has_circuit_history": (True, False),
+        "circuit_races_count": (6, None),
+        "has_general_history": (False, True),
+        "recent_form_position": (None, 1),
+        "is_raining": (1, 0),
+    }
+    assert {name: (usual[name], moved[name]) for name in expected} == expected
