@@ -96,7 +96,9 @@ _MARK = "\ufdd0\ufdef\ufdd7\ufde3\ufdd1\ufde9"
 def _cut(text: Column, pattern: Column, kinds: list[str]) -> Column:
     """Split a text at the groups of a pattern, which hold the given kinds, in one pass."""
     tagged = "".join(f"{_MARK}{kind}:${group}" for group, kind in enumerate(kinds, 1))
-    marked = F.regexp_replace(text, pattern, F.lit(f"{tagged}{_MARK}:"))
+    # A text that holds the mark itself gets a boundary inside it, which defuses it.
+    defused = F.replace(text, F.lit(_MARK), F.lit(f"{_MARK[0]}{_MARK}:{_MARK[1:]}"))
+    marked = F.regexp_replace(defused, pattern, F.lit(f"{tagged}{_MARK}:"))
 
     def segment(part: Column) -> Column:
         kind = F.substring_index(part, ":", 1)
