@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 ORDER = 4
 MAX_GRAMS = 2_000_000
 
+# Grams are pruned by grades of their count, so a language's threshold comes from a few rows.
+_GRADES_PER_DOUBLING = 4
+
 # UTF-8 never holds the byte 0xFF, so a run of it can stand for the time before a text begins.
 _LEAD_IN = b"\xff" * 7
 
@@ -142,8 +145,8 @@ def fit_languages(
         allowance = max_grams // max(1, grams.select("lang").distinct().count())
         commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"))
         least_counts = (
-            grams.groupBy("lang", "count")
-            .agg(F.count("*").alias("grams"))
+            grams.groupBy("lang", F.floor(_GRADES_PER_DOUBLING * F.log2("count")))
+            .agg(F.count("*").alias("grams"), F.min("count").alias("count"))
             .withColumn("grams", F.sum("grams").over(commonest_first))
             .where(F.col("grams") <= allowance)
             .groupBy("lang")
