@@ -49,6 +49,22 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
     return materialise(edges.select("node", "parent").mapInArrow(contract_partition, POINTERS))
 
 
+def repeated_id_edges(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Edges from every id with several rows to the nodes that stand for those rows.
+
+    `members` has each row's id and class, and `classes` each class and its node. A class is known
+    to the graph by one of its ids only, so the classes of one id would otherwise stay apart.
+    """
+    members = members.toDF("node", "class")
+    repeated = materialise(members.groupBy("node").count().where("count > 1").drop("count"))
+    return (
+        members.join(repeated, "node", "left_semi")
+        .distinct()
+        .join(classes.toDF("class", "parent"), "class")
+        .select("node", "parent")
+    )
+
+
 @tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node that is not that root.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import in_batches, share
-from gridcast.llm.components import connected_components, local_roots
+from gridcast.llm.components import connected_components, local_roots, repeated_id_edges
 from gridcast.llm.projection_forest import Forest, ForestSettings
 from gridcast.llm.skew import look_up
 from gridcast.workspace import materialise, tidy
@@ -147,11 +147,14 @@ def near_duplicate_vectors(
         .groupBy("leaf", "low", "high", F.size("vector"))
         .applyInArrow(lambda meeting: _compare(meeting, threshold), _FINDINGS)
     )
+    edges = findings.select("node", "parent").union(
+        repeated_id_edges(rows.select("vec_id", "key"), distinct.select("key", "node"))
+    )
     n_links = F.coalesce("links", F.lit(0)) + F.col("weight") - 1
     outcome = F.struct(n_links.alias("n_links"), F.coalesce("root", "node").alias("component_id"))
     outcomes = materialise(
         distinct.join(findings.groupBy("slot").agg(F.sum("links").alias("links")), "slot", "left")
-        .join(connected_components(findings.select("node", "parent")), "node", "left")
+        .join(connected_components(edges), "node", "left")
         .select("key", "weight", outcome.alias("value"))
     )
     return (

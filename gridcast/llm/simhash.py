@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from gridcast.llm.batches import in_batches
 from gridcast.llm.columns import unused_names
-from gridcast.llm.components import POINTERS, connected_components, contract
+from gridcast.llm.components import POINTERS, connected_components, contract, repeated_id_edges
 from gridcast.llm.skew import look_up
 from gridcast.operators.ordering import number_rows
 from gridcast.workspace import materialise, tidy
@@ -158,8 +158,11 @@ def group_fingerprints(
         )
     )
     tiles = _tiles(prints.where(F.isnotnull("node")), radius, tile_size, max_shelf)
+    edges = _links(tiles, radius).union(
+        repeated_id_edges(signed.select("doc_id", "fingerprint"), prints.select("bits", "node"))
+    )
     components = materialise(
-        prints.join(connected_components(_links(tiles, radius)), "node", "left").select(
+        prints.join(connected_components(edges), "node", "left").select(
             F.col("bits").alias("key"), "weight", F.coalesce("root", "node").alias("value")
         )
     )

@@ -83,6 +83,12 @@ def test_tiles_find_every_close_pair(spark, max_shelf):
     assert found == least_reachable(ids, close_pairs(list(zip(ids, prints))))
 
 
+def test_an_id_with_two_texts_unites_the_groups_of_both(spark):
+    signed = frame(spark, doc_id=[1, 5, 5, 3, 8], fingerprint=[0, 0, -1, -1, 0xFFFF])
+    groups = simhash.group_fingerprints(signed).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(1, 1), (3, 1), (5, 1), (5, 1), (8, 8)]
+
+
 def test_tiles_with_distant_population_counts_are_skipped(spark):
     tiles = frame(spark, shelf=[0] * 4, tile=range(4), low=[0, 24, 29, 34], high=[20, 29, 29, 64])
     pairs = {(row.tile, row.other) for row in simhash.tile_pairs(tiles, radius=4).collect()}
@@ -191,5 +197,11 @@ def test_odd_vectors(spark):
     assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
 
 
+def test_an_id_with_two_vectors_unites_the_groups_of_both(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    groups = near_duplicate_vectors(embeddings(spark, [1, 5, 5, 3], [east, east, north, north]))
+    assert {(row.n_links, row.component_id) for row in groups.collect()} == {(1, 1)}
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(embeddings(spark, [], [])).count() == 0
