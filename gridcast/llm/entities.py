@@ -24,6 +24,24 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
 }
 
+# The countries of common international bank account numbers (ISO 13616), by their length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+
+# The words that announce a date of birth, and those that end the name of a street.
+_BORN = "(?i:born(?: on)?|birthday|date of birth|dob):? "
+_STREET = r"(?:Avenue|Boulevard|Drive|Lane|Road|Street)(?!\p{L})|(?:Ave|Blvd|Rd|St)\."
+
 # Forms of address that come before a name.
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Señora?|[Гг]-(?:н|жа))\.? "
 
@@ -37,6 +55,12 @@ _SURNAME = [("surname", r"\p{Lu}[\p{L}'’-]{0,40}?\p{L}"), (PLAIN, _ENDING + _N
 _SPACE = (PLAIN, " ")
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
 _CARD = r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_MAC = "|".join(f"[0-9A-Fa-f]{{2}}(?:{mark}[0-9A-Fa-f]{{2}}){{5}}" for mark in ":-")
+_DATE = r"[12]\d{3}-\d\d-\d\d|\d\d[./]\d\d[./][12]\d{3}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
 _SECRET = r"(?=[^\s\"',;]*?[\p{L}\p{N}])[^\s\"',;]{6,}"
 
@@ -61,10 +85,14 @@ _RULES = {
             (PLAIN, r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"),
             ("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\d)"),
         ],
+        [("street", r"[1-9]\d{0,4}(?: \p{Lu}\p{Ll}{1,30}){1,3}"), _SPACE, (PLAIN, _STREET)],
     ],
-    "[0-9A-Fa-f]{1,4}+:": [
+    "[0-9A-Fa-f]{1,4}+[:-]": [
         [("ipv6", f"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}){_END}")],
+        [("mac", f"(?:{_MAC}){_END}")],
     ],
+    r"[A-Z]{2}\d": [[("iban", f"(?:{_IBAN}){_END}")]],
+    "[BDbd]": [[(PLAIN, _BORN), ("birth_date", f"(?:{_DATE}){_END}")]],
     r"[\w\"'-]{3,11}+ {0,3}+[=:]": [
         [(PLAIN, _SECRET_NAME + r" *(?:= *[\"']?|: *(?:[\"']|(?=\S*\d)))"), ("secret", _SECRET)],
     ],

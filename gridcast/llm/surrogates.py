@@ -3,6 +3,9 @@
 A surrogate is a keyed function of the entity, so all mentions of one entity in the corpus agree
 without being brought together. Only the distinct entities are shuffled, to check that no two of
 them get the same surrogate and that none gets a real value. The few that collide draw again.
+
+A large corpus holds nearly every given name and date of birth, which leaves none free to draw.
+So they are permuted: names move along a keyed circle, and dates back by a keyed number of days.
 """
 
 from functools import reduce
@@ -25,7 +28,10 @@ _DRAWS_PER_FORMAT = 6
 
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _NUMBERS = ("phone", "card", "national_id")
-_OF_ANY_LENGTH = ("email", "secret", "surname")
+_OF_ANY_LENGTH = ("email", "secret", "street", "surname")
+
+_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
+_DATE_SHIFTS = range(30, 730)
 
 
 def _block(first: int, count: int) -> str:
@@ -56,12 +62,14 @@ def _identity(kind: Column, value: Column) -> Column:
     return (
         F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"\D", ""))
         .when(kind == "secret", value)
+        .when(kind.isin("iban", "mac"), F.lower(F.regexp_replace(value, "[ :-]", "")))
         .otherwise(F.lower(value))
     )
 
 
 def _entity(kind: Column, identity: Column) -> Column:
-    return F.concat_ws(":", kind, identity)
+    """A key of fixed size, so that the keys of the hottest entities are safe to broadcast."""
+    return F.sha2(F.concat_ws(":", kind, identity), 256)
 
 
 def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
@@ -83,26 +91,39 @@ def _with_check_digit(body: Column) -> Column:
     return F.concat(body, F.array(F.pmod(-total, F.lit(10)).cast("string")))
 
 
+def _as_account(country: Column, body: Column) -> Column:
+    """The characters of a country, the two that make an IBAN pass its test, and the body's."""
+
+    def carried(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.concat(body, country), F.lit(0), carried) * 100 % 97
+    return F.concat(country, F.split(F.format_string("%02d", 98 - remainder), ""), body)
+
+
 def _scrambled(kind: Column, value: Column, seed: Column) -> Column:
     """The value with each letter and digit redrawn from its own class, script and case."""
-    is_code = kind.isin("secret", "ipv6")
-    code_letters = F.when(value.rlike("^[0-9A-Fa-f:]+$"), "abcdef").otherwise(ascii_lowercase)
+    is_code = kind.isin("secret", "ipv6", "mac")
+    code_letters = F.when(value.rlike("^[0-9A-Fa-f:-]+$"), "abcdef").otherwise(ascii_lowercase)
 
     def redrawn(character: Column, place: Column) -> Column:
+        special = F.when(is_code & character.rlike("[A-Za-z]"), code_letters)
         alphabet = reduce(
             lambda cases, item: cases.when(character.rlike(f"(?iu){item[0]}"), item[1]),
             _STAND_INS.items(),
-            F.when(is_code & character.rlike("[A-Za-z]"), code_letters),
+            special.when((kind == "street") & (place == 0), digits[1:]),
         )
         drawn = let(alphabet, lambda own: _one_of(own, seed, place))
         is_capital = character.rlike(r"\p{Lu}")
         return let(drawn, lambda new: F.when(is_capital, F.upper(new)).otherwise(new))
 
     def finished(characters: Column) -> Column:
-        # A card keeps its first digit, which names the network.
+        # A card keeps its first digit, which names the network, and an account its country.
         middle = F.slice(characters, 2, F.size(characters) - 2)
         card = let(F.concat(F.array(F.substring(value, 1, 1)), middle), _with_check_digit)
-        return F.when(kind == "card", card).otherwise(characters)
+        country = F.split(F.substring(value, 1, 2), "")
+        account = _as_account(country, F.slice(characters, 5, F.size(characters)))
+        return F.when(kind == "card", card).when(kind == "iban", account).otherwise(characters)
 
     characters = F.transform(F.regexp_extract_all(value, F.lit(_ALPHANUMERIC), 0), redrawn)
     woven = F.zip_with(
@@ -144,15 +165,29 @@ def _drawn_surrogate(kind: Column, value: Column, draw: Column, key: str) -> Col
     return let(F.sha2(F.concat_ws("\n", *parts), 256), seeded)
 
 
+def _keyed(key: str, value: object) -> bytes:
+    return sha256(f"{key}\n{value}".encode()).digest()
+
+
 def _other_given_names(key: str) -> Column:
     """A map from each given name to the next of its script and gender, in a keyed circle."""
     pairs = []
     for names in GIVEN_NAMES.values():
-        circle = sorted(names.split(), key=lambda name: sha256(f"{key}\n{name}".encode()).digest())
+        circle = sorted(names.split(), key=lambda name: _keyed(key, name))
         pairs += map(":".join, zip(circle, circle[1:] + circle[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
 
 
+def _earlier_date(value: Column, days: int) -> Column:
+    """The date so many days before, in the same format; null for a day that does not exist."""
+    dates = {form: F.try_to_date(value, form) for form in _DATE_FORMATS}
+    return F.coalesce(*(F.date_format(F.date_sub(day, days), form) for form, day in dates.items()))
+
+
+def _is_date(kind: Column, value: Column) -> Column:
+    return (kind == "birth_date") & _earlier_date(value, 0).isNotNull()
+
+
 def _final_draws(entities: DataFrame, key: str) -> DataFrame:
     """A table for `look_up` of the number of the draw that stands for each entity.
 
@@ -189,6 +224,7 @@ def _final_draws(entities: DataFrame, key: str) -> DataFrame:
 def _rewritten(text: Column, draws: Column, key: str) -> Column:
     """The segments of a text with surrogates for values. `draws` maps entities to later draws."""
     given_names = _other_given_names(key)
+    shift = min(_DATE_SHIFTS, key=lambda days: _keyed(key, days))
 
     def replaced(segment: Column) -> Column:
         kind, value = segment["kind"], segment["value"]
@@ -196,6 +232,7 @@ def _rewritten(text: Column, draws: Column, key: str) -> Column:
         surrogate = (
             F.when(kind == PLAIN, value)
             .when(kind == "given_name", F.element_at(given_names, value))
+            .when(_is_date(kind, value), _earlier_date(value, shift))
             .otherwise(let(draw, lambda own: _drawn_surrogate(kind, value, own, key)))
         )
         return F.struct(kind.alias("kind"), surrogate.alias("value"))
@@ -213,10 +250,11 @@ def replace_entities(
 ) -> DataFrame:
     """Rewrite each whole text, and add `surrogates`: the `kind` and `value` of each one put in.
 
-    Mail addresses, phone, card and national id numbers, IP addresses, credentials and names keep
-    their punctuation, length, case and script; names keep their gender, and cards pass the Luhn
-    test. Equal entities get equal surrogates in all documents, however they are spelled, and
-    different entities different ones.
+    Mail, street, IP and hardware addresses, phone, card, account and national id numbers, dates of
+    birth, credentials and names keep their punctuation, length, case and script. Names keep their
+    gender, dates stay valid, and cards and accounts get right check digits. Equal entities get
+    equal surrogates in all documents, however they are spelled, and different entities different
+    ones.
 
     Keep `key` secret, also from readers of query plans. Without one, it is derived from all the
     entities, so that a run can be repeated only by someone who has them.
@@ -231,11 +269,8 @@ def replace_entities(
         .where(F.isnotnull(kind))
         .select("doc_id", "content", "kind", _identity(kind, F.col("value")).alias("identity"))
     )
-    entities = materialise(
-        mentions.where(kind != "given_name")
-        .groupBy("kind", "identity")
-        .agg(F.count("*").alias("weight"))
-    )
+    entities = materialise(mentions.groupBy("kind", "identity").agg(F.count("*").alias("weight")))
+    drawn = entities.where((kind != "given_name") & ~_is_date(kind, identity))
     if key is None:
         digests = (F.bit_xor(F.xxhash64(F.lit(half), kind, identity)) for half in range(2))
         key = str(tuple(entities.agg(*digests).first()))
@@ -243,7 +278,7 @@ def replace_entities(
     later = F.when(F.col("draw") > 0, F.struct(entity, "draw"))
     row = F.struct("doc_id", "content")
     affected = materialise(
-        look_up(mentions, entity, _final_draws(entities, key), "draw", row)
+        look_up(mentions, entity, _final_draws(drawn, key), "draw", row)
         .groupBy("doc_id", "content")
         .agg(F.map_from_entries(F.collect_set(later)).alias("draws"))
     )
