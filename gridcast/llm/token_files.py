@@ -30,15 +30,26 @@ from gridcast.sources import filesystem
 
 OFFSET_TYPE, DOC_ID_TYPE = "<u8", "<i8"
 
+SHARD_TOKENS = 1 << 27
+
 _SHARDS = "name string, documents long, without_id long, tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
+# Some consecutive documents: their own ids, and their packed token ids.
+_Run = tuple[pa.Array, ByteStrings]
+
+
+def _encoded_runs(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+    for batch in batches:
+        first = 0
+        for ids in map(encoder.encode_run, ByteStrings.of(batch["text"]).runs()):
+            count = len(ids.bounds) - 1
+            yield batch["doc_id"].slice(first, count), ids
+            first += count
+
 
-def _write_shard(
-    folder: str, encoder: TextEncoder, token_type: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    if (first := next(batches, None)) is None:
-        return
+def _write_shard(folder: str, token_type: str, shard_tokens: int, runs: Iterator[_Run]) -> dict:
+    """Write runs until the shard is full, leaving the others, and return its row of `_SHARDS`."""
     name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
     shard = {"name": name, "documents": 0, "without_id": 0, "tokens": 0}
     system, path = locate(folder)
@@ -49,39 +60,55 @@ def _write_shard(
         system.open_output_stream(f"{path}/{name}.doc_ids") as doc_ids,
     ):
         offsets.write(np.zeros(1, OFFSET_TYPE))
-        for batch in chain([first], batches):
-            doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype(DOC_ID_TYPE))
-            shard["documents"] += batch.num_rows
-            shard["without_id"] += batch["doc_id"].null_count
-            for run in map(encoder.encode_run, ByteStrings.of(batch["text"]).runs()):
-                ends = shard["tokens"] + run.bounds[1:] // ID_TYPE.itemsize
-                tokens.write(run.data.view(ID_TYPE).astype(token_type))
-                offsets.write(ends.astype(OFFSET_TYPE))
-                shard["tokens"] = int(ends[-1])
-    yield pa.RecordBatch.from_pylist([shard])
+        for owners, ids in runs:
+            ends = shard["tokens"] + ids.bounds[1:] // ID_TYPE.itemsize
+            doc_ids.write(owners.fill_null(0).to_numpy().astype(DOC_ID_TYPE))
+            tokens.write(ids.data.view(ID_TYPE).astype(token_type))
+            offsets.write(ends.astype(OFFSET_TYPE))
+            shard["documents"] += len(owners)
+            shard["without_id"] += owners.null_count
+            shard["tokens"] = int(ends[-1])
+            if shard["tokens"] >= shard_tokens:
+                break
+    return shard
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: TextEncoder, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shard_tokens: int = SHARD_TOKENS,
 ) -> dict:
     """Encode all documents into an empty folder, in ascending order of id; return the manifest.
 
-    One range shuffle orders the documents, and each task streams one shard. Only the shards'
-    totals are collected, for the prefix sums. A null text is an empty one. Rows with equal ids
-    are all written, in the order of a hash of their texts. Rows without an id come first, and a
-    shard's `without_id` counts them. An empty table gives a manifest without shards.
+    One range shuffle orders the documents. Each task streams them out, and starts a new shard soon
+    after one holds `shard_tokens`, so that a reader's memory does not depend on the partitioning.
+    Only the shards' totals are collected, for the prefix sums.
+
+    A null text is an empty one, and no text is split between shards. Rows with equal ids are all
+    written, in the order of a hash of their texts. Rows without an id come first, and a shard's
+    `without_id` counts them. An empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
     token_type = "<u2" if encoder.id_count <= 1 << 16 else "<u4"
     shared = share(spark, encoder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = _encoded_runs(shared.value, batches)
+        for first in runs:
+            shard = _write_shard(folder, token_type, shard_tokens, chain([first], runs))
+            yield pa.RecordBatch.from_pylist([shard])
+
     order = [F.col("doc_id"), F.xxhash64("text")]
     shards = (
         docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
         .toDF("doc_id", "text")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(lambda rows: _write_shard(folder, shared.value, token_type, rows), _SHARDS)
+        .mapInArrow(write, _SHARDS)
         .collect()
     )
     bases = list(accumulate((shard.tokens for shard in shards), initial=0))

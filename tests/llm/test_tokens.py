@@ -29,6 +29,7 @@ from tests.llm.corpus import (
     rows_of,
     stored_rows,
 )
+from tests.support import configured
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -163,6 +164,20 @@ def test_token_files_hold_all_rows_in_order(spark, tmp_path):
         assert set((shard["base"] + offsets).tolist()) <= set(starts)
 
 
+def test_a_large_partition_is_cut_into_shards_of_bounded_size(spark, tmp_path):
+    docs = documents(spark, [{"doc_id": at or None, "text": "a b c d"} for at in range(13)])
+    one_task = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with configured(spark, one_task):
+        encoder = encoder_for(WORD_LEVEL, 2)
+        manifest = write_token_files(docs, str(tmp_path), encoder, shard_tokens=20)
+    assert [shard["tokens"] for shard in manifest["shards"]] == [20, 20, 20, 5]
+    stored = read_token_files(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert stored == [(at or None, 5 * at) for at in range(13)]
+
+
 def test_large_ids_get_wide_files(spark, tmp_path):
     docs = documents(spark, [{"doc_id": 1, "text": "a"}])
     manifest = write_token_files(docs, str(tmp_path), encoder_for(BYTE_LEVEL, 70_000))
