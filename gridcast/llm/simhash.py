@@ -198,15 +198,28 @@ def drop_near_duplicates(
     """Keep the document with the least id of each group of `near_duplicates`.
 
     Of several rows with that id, the one with the least text stays. Rows without an id all stay.
+
+    Only the ids that lose rows are joined to the texts, and only repeated ids are sorted.
     """
-    keeper, place = unused_names(docs, "keeper", "place")
-    groups = near_duplicates(docs, shingle_words, radius, doc_id, text)
-    keepers = materialise(groups.where("doc_id = component_id").select("doc_id").toDF(keeper))
+    other, place = unused_names(docs, "other", "place")
+    losing = materialise(
+        near_duplicates(docs, shingle_words, radius, doc_id, text)
+        .where(F.isnotnull("doc_id"))
+        .groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("leads"))
+        .count()
+        .where("count > 1 OR NOT leads")
+    )
+    own = F.col(doc_id).cast("long")
+    # With the hash the join has a shuffle of its own, in which Spark can split a hot id.
+    same = (own == F.col(other)) & (F.hash(own) == F.hash(other))
+    untouched = docs.join(losing.select("doc_id").toDF(other), same, "left_anti")
+    repeated = losing.where("leads").select("doc_id").toDF(other)
+    if repeated.isEmpty():
+        return untouched
     among_equals = Window.partitionBy(doc_id).orderBy(F.asc_nulls_last(text))
-    return (
-        docs.join(keepers, F.col(doc_id) == F.col(keeper), "left_semi")
+    return untouched.union(
+        docs.join(repeated, same, "left_semi")
         .withColumn(place, F.row_number().over(among_equals))
         .where(F.col(place) == 1)
         .drop(place)
-        .union(docs.where(F.isnull(doc_id)))
     )
