@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import RUN_BYTES, ByteStrings, in_batches, share
@@ -30,6 +30,8 @@ _GRADES_PER_DOUBLING = 4
 # UTF-8 never holds the byte 0xFF, so a run of it can stand for the time before a text begins.
 _LEAD_IN = b"\xff" * 7
 
+_SAVED = pa.schema({"gram": "int64", "count": "int64", "order": "int64", "lang": "string"})
+
 
 def _suffix(grams, order: int):
     """The gram made of the last byte and the `order` bytes before it."""
@@ -64,6 +66,11 @@ class ContextTree:
             shorter[own] = _suffix(self._grams[own], length - 1)
         self._ruled_out = np.bincount(context, self._counts[_find(self._grams, shorter)])
 
+    def statistics(self) -> dict[str, np.ndarray]:
+        """The columns `gram`, `count` and `order`, from which this tree can be built again."""
+        grams, counts = self._grams[1:], self._counts[1:]
+        return {"gram": grams, "count": counts, "order": np.full(len(grams), self.order)}
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The exact code length of each gram's last byte after the bytes before it."""
         probability = np.ones(len(grams))
@@ -83,6 +90,28 @@ class ContextTree:
 LanguageModels = Mapping[str, ContextTree]
 
 
+def _trees_of(grams: pa.Table, order: int) -> LanguageModels:
+    models = {}
+    for language in sorted(grams["lang"].unique().to_pylist()):
+        own = grams.filter(pc.equal(grams["lang"], language))
+        models[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+    return models
+
+
+def save_languages(spark: SparkSession, models: LanguageModels, folder: str) -> None:
+    """Keep the trees in a new folder, so that later batches are judged by the same statistics."""
+    tables = [_SAVED.empty_table()]
+    for language, tree in models.items():
+        grams = pa.table(tree.statistics())
+        tables.append(grams.append_column("lang", pa.repeat(language, grams.num_rows)))
+    spark.createDataFrame(pa.concat_tables(tables).combine_chunks()).write.parquet(folder)
+
+
+def load_languages(spark: SparkSession, folder: str) -> LanguageModels:
+    grams = spark.read.parquet(folder).toArrow()
+    return _trees_of(grams, pc.max(grams["order"]).as_py())
+
+
 def _led_in(text: str) -> Column:
     return F.concat(F.lit(_LEAD_IN), F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
 
@@ -153,11 +182,7 @@ def fit_languages(
             .agg(F.min("count").alias("least"))
         )
         kept = grams.join(F.broadcast(least_counts), "lang").where("count >= least").toArrow()
-    models = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
-        models[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return models
+    return _trees_of(kept, order)
 
 
 def _code_lengths(trees: list[ContextTree], batch: pa.Array) -> pa.Array:

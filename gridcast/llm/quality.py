@@ -4,16 +4,17 @@ Good and poor documents are each modelled as a Gaussian over a few statistics of
 are transformed to be roughly bell-shaped and chosen not to depend on the language.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import ByteStrings, in_batches
+from gridcast.sources import filesystem
 
 STATISTICS = (
     "log_words",
@@ -116,6 +117,26 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def save_quality(spark: SparkSession, model: QualityModel, location: str) -> None:
+    """Keep a model, with its factors, as a new JSON file."""
+    classes = {
+        name: density and {part: np.asarray(value).tolist() for part, value in density.items()}
+        for name, density in asdict(model).items()
+    }
+    filesystem.publish_json(spark, location, {"statistics": STATISTICS, "classes": classes})
+
+
+def load_quality(spark: SparkSession, location: str) -> QualityModel:
+    saved = filesystem.read_json(spark, location)
+    if tuple(saved["statistics"]) != STATISTICS:
+        raise ValueError(f"The model at {location} was fitted on other statistics")
+    classes = {
+        name: parts and ClassDensity(**{part: np.array(value) for part, value in parts.items()})
+        for name, parts in saved["classes"].items()
+    }
+    return QualityModel(**classes)
+
+
 def _statistics_lists(texts: pa.Array) -> pa.Array:
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS)
     return pa.ListArray.from_arrays(offsets, statistics(texts).ravel())
