@@ -13,7 +13,7 @@ from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +30,7 @@ RANGE_BITS = 16
 FAN_OUT_BITS = 8
 
 _SPANS_PER_BATCH = 4096
+_DESCRIPTION = ("length", "record_id", "uri")
 _LEAVES = pa.schema(
     {
         "replica": pa.string(),
@@ -159,51 +160,89 @@ def suspect_spans(trees: MerkleTrees) -> DataFrame:
     return nodes
 
 
-def locate_corruption(trees: MerkleTrees) -> DataFrame:
-    """One row for each `replica`, `file` and `offset` that needs attention.
+def _differing_spans(trees: MerkleTrees) -> DataFrame:
+    """The spans that some replica lacks at their `offset`.
 
-    The sound version of a record is the intact one that most replicas hold. `problem` says how
-    this replica departs from it: `missing`, `unreadable` or `altered`. Where intact versions tie,
-    each is `disputed`. `length`, `record_id` and `uri` describe the sound record, or failing that
-    the replica's own bytes, and `repair_from` names a replica to copy it from. Damage that all
-    replicas share is no difference, and is not reported.
+    `in_place` counts the replicas that have a span there. `holders` names those that have it
+    anywhere in the file, and as often as any other does.
     """
-    copies, own, sound = F.col("copies"), F.col("own"), F.col("sound")
+    in_place = F.count("*").over(Window.partitionBy("file", "offset", "digest"))
+    spans = materialise(
+        suspect_spans(trees)
+        .withColumnRenamed("node", "offset")
+        .withColumn("in_place", in_place)
+        .where(F.col("in_place") < len(trees.roots))
+    )
+    most = F.filter("tally", lambda entry: entry["count"] == F.array_max("tally.count"))
+    holders = (
+        spans.groupBy("file", "digest", "replica")
+        .count()
+        .groupBy("file", "digest")
+        .agg(F.collect_list(F.struct("replica", "count")).alias("tally"))
+        .select("file", "digest", most["replica"].alias("holders"))
+    )
+    return spans.join(holders, ["file", "digest"])
+
+
+def _damage(spans: DataFrame, replicas: list[str]) -> DataFrame:
+    """The findings among spans that some replica does not hold, offset by offset."""
+    copies, own, sound, replica = map(F.col, ("copies", "own", "sound", "replica"))
 
     def votes(copy: Column) -> Column:
-        return F.size(F.filter(copies, lambda other: other["digest"] == copy["digest"]))
+        return F.size(copy["holders"])
 
     intact = F.filter(copies, lambda copy: copy["state"] == "intact")
     leaders = F.filter(intact, lambda copy: votes(copy) == F.array_max(F.transform(intact, votes)))
     undisputed = F.size(F.array_distinct("leaders.digest")) == 1
+    lacks_one = F.exists("leaders", lambda leader: ~F.array_contains(leader["holders"], replica))
     problem = (
-        F.when(own.isNull(), F.when(F.size("leaders") > 0, "missing"))
+        F.when(own.isNull(), F.when(lacks_one, "missing"))
         .when(own["state"] != "intact", own["state"])
         .when(sound.isNull(), "disputed")
         .when(own["digest"] != sound["digest"], "altered")
     )
-    copy = F.struct("replica", "length", "digest", "state", "record_id", "uri")
+    copy = F.struct("replica", "length", "digest", "state", "record_id", "uri", "holders")
     return (
-        suspect_spans(trees)
-        .groupBy("file", F.col("node").alias("offset"))
+        spans.groupBy("file", "offset")
         .agg(F.sort_array(F.collect_list(copy)).alias("copies"))
-        .where(votes(copies[0]) < len(trees.roots))
         .withColumn("leaders", leaders)
         .withColumn("sound", F.when(undisputed, F.get("leaders", 0)))
-        .withColumn("replica", F.explode(F.lit(list(trees.roots))))
-        .withColumn("own", F.get(F.filter(copies, lambda c: c["replica"] == F.col("replica")), 0))
+        .withColumn("replica", F.explode(F.lit(replicas)))
+        .withColumn("own", F.get(F.filter(copies, lambda copy: copy["replica"] == replica), 0))
         .select(
             "replica",
             "file",
             "offset",
             problem.alias("problem"),
-            *(F.coalesce(sound, own)[name].alias(name) for name in ("length", "record_id", "uri")),
+            *(F.coalesce(sound, own)[name].alias(name) for name in _DESCRIPTION),
             sound["replica"].alias("repair_from"),
         )
         .where(F.isnotnull("problem"))
     )
 
 
+def locate_corruption(trees: MerkleTrees) -> DataFrame:
+    """One row for each `problem` of a `replica`, at a `file` and `offset`.
+
+    The sound version of a record is the intact one that most replicas hold. `problem` says how
+    this replica departs from it: `missing`, `unreadable` or `altered`. Where intact versions tie,
+    each is `disputed`. `length`, `record_id` and `uri` describe the sound record, or failing that
+    the replica's own bytes, and `repair_from` names a replica that has it at this offset. Damage
+    that all replicas share is no difference, and is not reported.
+
+    Lost or added bytes shift the rest of a file. A record that every replica still holds needs no
+    repair, but is `moved` wherever its offset lacks a majority, as an index would miss it there.
+    """
+    spans, replicas = _differing_spans(trees), list(trees.roots)
+    held_by_all = F.size("holders") == len(replicas)
+    moved = (
+        spans.where(held_by_all & (F.col("state") == "intact"))
+        .where(2 * F.col("in_place") <= len(replicas))
+        .select("replica", "file", "offset", F.lit("moved").alias("problem"), *_DESCRIPTION)
+    )
+    return _damage(spans.where(~held_by_all), replicas).unionByName(moved, allowMissingColumns=True)
+
+
 @tidy
 def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     """Build the trees of two or more named folders and `locate_corruption` in them."""

@@ -119,6 +119,37 @@ def test_damage_is_located_through_the_branches_that_differ(spark, replicas):
     assert fixity.suspect_spans(trees).count() < trees.levels[0].nodes.count() / 3
 
 
+def test_shifted_records_are_not_taken_for_losses_of_the_sound_replicas(spark, tmp_path):
+    one, two, three = PLAIN[:3]
+    short, junk = record(1, b"another page"), b"stray bytes"
+    sound_and_damaged = {
+        "lost": ([one, two, three], [one, three]),
+        "forged": ([one, two, three], [one, short, three]),
+        "junk": ([one, two], [one, junk, two]),
+        "swapped": ([one, two, three], [two, one, three]),
+        "twice": ([one, two, one], [one, two]),
+    }
+    folders = {name: tmp_path / name for name in "abc"}
+    for name, folder in folders.items():
+        folder.mkdir()
+        for file, versions in sound_and_damaged.items():
+            (folder / f"{file}.warc").write_bytes(b"".join(versions[name == "a"]))
+
+    found = fixity.audit_replicas(spark, named(folders, "abc")).collect()
+    assert {row.replica for row in found} == {"a"}
+    assert sorted((row.file, row.offset, row.problem, row.repair_from) for row in found) == [
+        ("forged.warc", len(one), "altered", "b"),
+        ("forged.warc", len(one + short), "moved", None),
+        ("junk.warc", len(one), "unreadable", None),
+        ("junk.warc", len(one + junk), "moved", None),
+        ("lost.warc", len(one), "missing", "b"),
+        ("lost.warc", len(one), "moved", None),
+        ("swapped.warc", 0, "moved", None),
+        ("swapped.warc", len(two), "moved", None),
+        ("twice.warc", len(one + two), "missing", "b"),
+    ]
+
+
 def test_empty_and_absent_replicas(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert write_warc(pages, str(tmp_path)) == 0
