@@ -8,12 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # numpy works on about this many bytes of text at once, however large Spark's batches are.
 RUN_BYTES = 1 << 21
 
+BATCH_BYTES = 2 * RUN_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class ByteStrings(NamedTuple):
     """Byte strings laid end to end: string `i` is `data[bounds[i]:bounds[i + 1]]`."""
@@ -43,16 +46,43 @@ class ByteStrings(NamedTuple):
             yield ByteStrings(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have a session that names no size of its own send batches of `BATCH_BYTES` to Python.
+
+    Each running task holds its batch several times outside the heap, in the JVM and in Python.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def in_batches(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """Apply a function of Arrow arrays to one column; no other column leaves the JVM."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return function(batch)
+        result = function(batch)
+        pa.default_memory_pool().release_unused()
+        return result
 
+    _bound_batches(SparkSession.active())
     # Spark would otherwise copy the call into a later filter, and so make it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
+def map_batches(
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    rows: DataFrame,
+    schema: str,
+) -> DataFrame:
+    """Apply a function to the batches of each partition; the worker then gives its memory back."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 class _WithItsCode:
     """Unpickles as the object itself. Broadcasts use plain pickle, which only names classes."""
 

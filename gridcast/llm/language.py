@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import RUN_BYTES, ByteStrings, in_batches, share
+from gridcast.llm.batches import RUN_BYTES, ByteStrings, in_batches, map_batches, share
 from gridcast.llm.columns import unused_names
 from gridcast.workspace import materialise, scratch_scope
 
@@ -142,10 +142,9 @@ def count_grams(docs: DataFrame, order: int, text: str, lang: str) -> DataFrame:
 
     markers = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = F.array(*(F.col("gram") % marker + marker for marker in markers))
+    texts = docs.select(F.col(lang).cast("string").alias("lang"), _led_in(text).alias("text"))
     return (
-        docs.select(F.col(lang).cast("string").alias("lang"), _led_in(text).alias("text"))
-        .dropna()
-        .mapInArrow(count_longest, "lang string, gram long, n long")
+        map_batches(count_longest, texts.dropna(), "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("gram", F.explode(suffixes))

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import ByteStrings, share
+from gridcast.llm.batches import ByteStrings, map_batches, share
 from gridcast.llm.tokenizing import ID_TYPE, TextEncoder, packed
 from gridcast.workspace import materialise
 
@@ -70,10 +70,10 @@ def pack(
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token")
     shared = share(docs.sparkSession, encoder)
+    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
+    texts = rows.toDF("doc_id", "text")
     encoded = materialise(
-        docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
-        .toDF("doc_id", "text")
-        .mapInArrow(lambda batches: _encode_partition(shared.value, batches), _ENCODED)
+        map_batches(lambda batches: _encode_partition(shared.value, batches), texts, _ENCODED)
     )
     first, end = F.col("first"), F.col("first") + F.col("doc_tokens")
     windows = F.expr(
