@@ -1,6 +1,8 @@
 """Between Spark columns, Arrow batches and numpy."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -46,6 +48,13 @@ class ByteStrings(NamedTuple):
             yield ByteStrings(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, which Arrow and the C library would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Have a session that names no size of its own send batches of `BATCH_BYTES` to Python.
 
@@ -77,7 +86,7 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     _bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -95,4 +104,7 @@ class _WithItsCode:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size. A Python worker keeps its copy from task to task."""
-    return spark.sparkContext.broadcast(_WithItsCode(value))
+    release_memory()
+    shared = spark.sparkContext.broadcast(_WithItsCode(value))
+    release_memory()
+    return shared

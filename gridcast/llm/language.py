@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import RUN_BYTES, ByteStrings, in_batches, map_batches, share
+from gridcast.llm.batches import (
+    RUN_BYTES,
+    ByteStrings,
+    in_batches,
+    map_batches,
+    release_memory,
+    share,
+)
 from gridcast.llm.columns import unused_names
 from gridcast.workspace import materialise, scratch_scope
 
@@ -95,6 +102,7 @@ def _trees_of(grams: pa.Table, order: int) -> LanguageModels:
     for language in sorted(grams["lang"].unique().to_pylist()):
         own = grams.filter(pc.equal(grams["lang"], language))
         models[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+        release_memory()
     return models
 
 
