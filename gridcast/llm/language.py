@@ -7,12 +7,13 @@ A *gram* is a context and its next byte, as a big-endian integer under a leading
 the orders apart. So `gram >> 8` is its context, and the empty context is 1.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import (
@@ -24,14 +25,22 @@ from gridcast.llm.batches import (
     share,
 )
 from gridcast.llm.columns import unused_names
-from gridcast.workspace import materialise, scratch_scope
+from gridcast.workspace import materialise, scratch_scope, tidy
 
 UNDETERMINED = "und"
 
 ORDER = 4
+
+# At most this many counts or code lengths are broadcast. It decides the cost, never a result.
 MAX_GRAMS = 2_000_000
 
-# Grams are pruned by grades of their count, so a language's threshold comes from a few rows.
+# Trees that stay in Spark are opened in shards of about this many grams.
+SHARD_GRAMS = 250_000
+
+# Contexts that end in the same bytes, this many of them, lie in the same shard.
+_SHARD_BYTES = 2
+
+# The commonest grams are chosen by grades of their count, so the threshold comes from a few rows.
 _GRADES_PER_DOUBLING = 4
 
 # UTF-8 never holds the byte 0xFF, so a run of it can stand for the time before a text begins.
@@ -106,8 +115,87 @@ def _trees_of(grams: pa.Table, order: int) -> LanguageModels:
     return models
 
 
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+class StoredTrees(LanguageModels):
+    """Whole trees that are too large to broadcast, as a table of `lang`, `gram` and `count`.
+
+    Scoring and saving leave the table in Spark. Only indexing by a language collects its tree.
+    """
+
+    def __init__(self, grams: DataFrame, sizes: Mapping[str, int], order: int, max_grams: int):
+        self.grams, self.order = grams.select("lang", "gram", "count"), order
+        self._sizes, self._max_grams = sizes, max_grams
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._sizes))
+
+    def __len__(self) -> int:
+        return len(self._sizes)
+
+    def __contains__(self, language: object) -> bool:
+        return language in self._sizes
+
+    def __getitem__(self, language: str) -> ContextTree:
+        own = self.grams.where(F.col("lang") == language)
+        return _trees_of(own.toArrow(), self.order)[language]
+
+    def bits(self, wanted: DataFrame) -> DataFrame:
+        """Each wanted `gram` of the highest order, with its `bits` in the languages by name.
+
+        A gram meets all its contexts in one shard, because the shortest ones are in every shard.
+        """
+        order, wanted = self.order, materialise(wanted.select("gram"))
+
+        def in_shard(asked: pa.Table, known: pa.Table) -> pa.Table:
+            grams = np.sort(asked["gram"].to_numpy())
+            bits = [tree.bits(grams) for tree in _trees_of(known, order).values()]
+            return pa.table({"gram": grams, "bits": _as_lists(np.column_stack(bits))})
+
+        shards = math.ceil((sum(self._sizes.values()) + wanted.count()) / SHARD_GRAMS)
+        own = F.pmod(F.hash(F.shiftright("gram", 8) % (1 << 8 * _SHARD_BYTES)), F.lit(shards))
+        is_short = F.col("gram") < 1 << 8 * (_SHARD_BYTES + 1)
+        homes = F.when(is_short, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(own))
+        return (
+            wanted.withColumn("shard", own)
+            .groupBy("shard")
+            .cogroup(self.grams.withColumn("shard", F.explode(homes)).groupBy("shard"))
+            .applyInArrow(in_shard, "gram long, bits array<double>")
+        )
+
+    def head(self) -> tuple[np.ndarray, np.ndarray]:
+        """The commonest grams of the highest order, sorted, and their bits as languages by grams.
+
+        The first is a dummy that costs nothing.
+        """
+        longest = self.grams.where(F.col("gram") >= 1 << 8 * (self.order + 1))
+        totals = longest.groupBy("gram").agg(F.sum("count").alias("count"))
+        grade = F.floor(_GRADES_PER_DOUBLING * F.log2("count"))
+        room, fitting = self._max_grams // len(self), []
+        for number, size in sorted(totals.groupBy(grade).count().collect(), reverse=True):
+            if (room := room - size) >= 0:
+                fitting.append(number)
+        head = self.bits(totals.where(grade.isin(fitting))).toArrow().sort_by("gram")
+        bits = pc.list_flatten(head["bits"]).to_numpy().reshape(-1, len(self))
+        return np.append(0, head["gram"].to_numpy()), np.pad(bits.T, ((0, 0), (1, 0)))
+
+
+def _models_of(grams: DataFrame, order: int, max_grams: int) -> LanguageModels:
+    sizes = dict(grams.groupBy("lang").count().collect())
+    if sum(sizes.values()) > max_grams:
+        return StoredTrees(grams, sizes, order, max_grams)
+    return _trees_of(grams.toArrow(), order)
+
+
 def save_languages(spark: SparkSession, models: LanguageModels, folder: str) -> None:
     """Keep the trees in a new folder, so that later batches are judged by the same statistics."""
+    if isinstance(models, StoredTrees):
+        order = F.lit(models.order).cast("long")
+        models.grams.withColumn("order", order).select(_SAVED.names).write.parquet(folder)
+        return
     tables = [_SAVED.empty_table()]
     for language, tree in models.items():
         grams = pa.table(tree.statistics())
@@ -115,9 +203,10 @@ def save_languages(spark: SparkSession, models: LanguageModels, folder: str) ->
     spark.createDataFrame(pa.concat_tables(tables).combine_chunks()).write.parquet(folder)
 
 
-def load_languages(spark: SparkSession, folder: str) -> LanguageModels:
-    grams = spark.read.parquet(folder).toArrow()
-    return _trees_of(grams, pc.max(grams["order"]).as_py())
+def load_languages(spark: SparkSession, folder: str, max_grams: int = MAX_GRAMS) -> LanguageModels:
+    """The saved trees. With more than `max_grams` grams, they go on reading from the folder."""
+    grams = spark.read.parquet(folder)
+    return _models_of(grams, grams.agg(F.max("order")).first()[0], max_grams)
 
 
 def _led_in(text: str) -> Column:
@@ -170,48 +259,91 @@ def fit_languages(
 ) -> LanguageModels:
     """Count contexts of up to `order` bytes over all whole texts, and freeze a tree per language.
 
-    Rows with a null language or without text teach nothing; a repeated row counts each time. The
-    trees share `max_grams` equally, and one that would be larger is pruned of its rarest grams.
-    That bounds what is collected and broadcast, whatever the size of the corpus.
+    Rows with a null language or without text teach nothing; a repeated row counts each time.
+    Every gram is kept. Trees with more than `max_grams` between them stay in a scratch table,
+    which goes with the enclosing `scratch_scope`, or when Spark shuts down.
     """
     if not 0 <= order < len(_LEAD_IN):
         raise ValueError(f"The order must be from 0 to {len(_LEAD_IN) - 1}")
-    with scratch_scope():
-        grams = materialise(count_grams(docs, order, text, lang))
-        allowance = max_grams // max(1, grams.select("lang").distinct().count())
-        commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"))
-        least_counts = (
-            grams.groupBy("lang", F.floor(_GRADES_PER_DOUBLING * F.log2("count")))
-            .agg(F.count("*").alias("grams"), F.min("count").alias("count"))
-            .withColumn("grams", F.sum("grams").over(commonest_first))
-            .where(F.col("grams") <= allowance)
-            .groupBy("lang")
-            .agg(F.min("count").alias("least"))
-        )
-        kept = grams.join(F.broadcast(least_counts), "lang").where("count >= least").toArrow()
-    return _trees_of(kept, order)
+    with scratch_scope() as keep:
+        models = _models_of(materialise(count_grams(docs, order, text, lang)), order, max_grams)
+        if isinstance(models, StoredTrees):
+            keep(models.grams)
+    return models
 
 
-def _code_lengths(trees: list[ContextTree], batch: pa.Array) -> pa.Array:
-    """For each text, its length in bits under each tree."""
+def _coded_windows(batch: pa.Array, order: int) -> Iterator[tuple]:
+    """For each window: its texts, where they begin, its distinct grams, and each byte's gram."""
     data, bounds = ByteStrings.of(batch)
-    lengths = np.zeros((len(batch), len(trees)))
-    for start, window in _gram_windows(data, max(tree.order for tree in trees)):
+    for start, window in _gram_windows(data, order):
         first = np.searchsorted(bounds, start, side="right") - 1
         last = np.searchsorted(bounds, start + len(window))
         beginnings = np.maximum(bounds[first:last] - start, 0)
         coded = pa.array(window).dictionary_encode()
         grams, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        yield slice(first, last), beginnings, grams, places
+
+
+def _code_lengths(trees: list[ContextTree], batch: pa.Array) -> pa.Array:
+    """For each text, its length in bits under each tree."""
+    lengths, order = np.zeros((len(batch), len(trees))), max(tree.order for tree in trees)
+    for texts, beginnings, grams, places in _coded_windows(batch, order):
         ascending = np.argsort(grams)
         ascending = ascending[_is_text(grams[ascending])]
         bits = np.zeros(len(grams))
         for index, tree in enumerate(trees):
             bits[ascending] = tree.bits(grams[ascending])
-            lengths[first:last, index] += np.add.reduceat(bits[places], beginnings)
-    offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(trees)
-    return pa.ListArray.from_arrays(offsets, lengths.ravel())
+            lengths[texts, index] += np.add.reduceat(bits[places], beginnings)
+    return _as_lists(lengths)
+
+
+def _head_lengths(head: np.ndarray, head_bits: np.ndarray, order: int, batch: pa.Array) -> pa.Array:
+    """For each text, the `bits` of its grams that are in the head, and the `rest` of its grams."""
+    lengths, sizes = np.zeros((len(batch), len(head_bits))), np.zeros(len(batch), np.int64)
+    rest = [np.zeros(0, np.int64)]
+    for texts, beginnings, grams, places in _coded_windows(batch, order):
+        found = _find(head, grams)
+        for index, bits in enumerate(head_bits):
+            lengths[texts, index] += np.add.reduceat(bits[found][places], beginnings)
+        missing = np.flatnonzero(((found == 0) & _is_text(grams))[places])
+        rest.append(grams[places[missing]])
+        sizes[texts] += np.diff(np.searchsorted(missing, beginnings), append=len(missing))
+    rest = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), np.concatenate(rest))
+    return pa.StructArray.from_arrays([_as_lists(lengths), rest], ["bits", "rest"])
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(_led_in(text), 256))
+
 
+def _stored_code_lengths(docs: DataFrame, trees: StoredTrees, text: str) -> DataFrame:
+    """The `digest` of each distinct text, and its length in `bits` under each tree.
 
+    The bits of the commonest grams are broadcast, and those of all others are joined.
+    """
+    head, order = share(docs.sparkSession, trees.head()), trees.order
+    measured = in_batches(
+        lambda batch: _head_lengths(*head.value, order, batch),
+        _led_in(text),
+        "struct<bits: array<double>, rest: array<long>>",
+    )
+    texts = materialise(
+        docs.select(_digest(text).alias("digest"), measured.alias("measured"))
+        .select("digest", "measured.*")
+        .dropDuplicates(["digest"])
+    )
+    rest = texts.select("digest", F.explode("rest").alias("gram"))
+    sums = F.array(*(F.sum(F.col("bits")[index]) for index in range(len(trees))))
+    return materialise(
+        rest.join(materialise(trees.bits(rest.select("gram").distinct())), "gram")
+        .select("digest", "bits")
+        .union(texts.select("digest", "bits"))
+        .groupBy("digest")
+        .agg(sums.alias("bits"))
+    )
+
+
+@tidy
 def identify_language(
     docs: DataFrame,
     models: LanguageModels,
@@ -238,22 +370,27 @@ def identify_language(
             }
         )
     languages = sorted(models)
-    trees = share(docs.sparkSession, [models[language] for language in languages])
-    (lengths,) = unused_names(docs, "lengths")
-    shortest = F.array_min(lengths)
+    working = unused_names(docs, "digest", "lengths", "own_digest", "has_letter", "size")
+    digest, lengths, own_digest, lettered, size = working
+    # Taken before any join, so that a caller who drops the text does not shuffle it.
+    measured = docs.withColumns({lettered: has_letter, size: F.octet_length(text)})
+    if isinstance(models, StoredTrees):
+        stored = _stored_code_lengths(docs, models, text).toDF(digest, lengths)
+        same_text = F.col(own_digest) == F.col(digest)
+        measured = measured.withColumn(own_digest, _digest(text)).join(stored, same_text, "left")
+    else:
+        trees = share(docs.sparkSession, [models[language] for language in languages])
+        bits = in_batches(lambda b: _code_lengths(trees.value, b), _led_in(text), "array<double>")
+        measured = measured.withColumn(lengths, bits)
+    has_letter, shortest = F.col(lettered), F.array_min(lengths)
     language = F.element_at(F.lit(languages), F.array_position(lengths, shortest).cast("int"))
     odds = F.aggregate(lengths, F.lit(0.0), lambda total, bits: total + F.pow(2.0, shortest - bits))
-    rate = F.when(has_letter, shortest / F.octet_length(text))
-    measured = in_batches(lambda b: _code_lengths(trees.value, b), _led_in(text), "array<double>")
-    return (
-        docs.withColumn(lengths, measured)
-        .withColumns(
-            {
-                "lang_pred": F.when(has_letter, language).otherwise(UNDETERMINED),
-                "score": F.when(has_letter, 1 / odds).otherwise(0.0),
-                "bits_per_byte": rate,
-                "accepted": has_letter & (1 / odds >= min_score) & (rate <= max_bits_per_byte),
-            }
-        )
-        .drop(lengths)
-    )
+    rate = F.when(has_letter, shortest / F.col(size))
+    return measured.withColumns(
+        {
+            "lang_pred": F.when(has_letter, language).otherwise(UNDETERMINED),
+            "score": F.when(has_letter, 1 / odds).otherwise(0.0),
+            "bits_per_byte": rate,
+            "accepted": has_letter & (1 / odds >= min_score) & (rate <= max_bits_per_byte),
+        }
+    ).drop(*working)

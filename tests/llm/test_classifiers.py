@@ -73,15 +73,47 @@ def test_code_lengths_are_those_of_the_textbook_method(spark, models, monkeypatc
         assert row["score"] == pytest.approx(1 / sum(2 ** (least - own) for own in bits.values()))
 
 
-def test_a_pruned_tree_is_small_and_still_a_distribution(spark):
-    pruned = fit_languages(documents(spark, LESSONS), order=2, max_grams=300)
-    for tree in pruned.values():
-        assert 10 < len(tree._grams) - 1 <= 100
+def test_a_tree_too_large_to_broadcast_is_whole_and_a_distribution(spark):
+    stored = fit_languages(documents(spark, LESSONS), order=2, max_grams=300)
+    assert sorted(stored) == sorted(SYLLABLES)
+    for lang, tree in stored.items():
+        expected = Counter(
+            int.from_bytes(b"\x01" + context + bytes([byte]))
+            for lesson in LESSONS
+            if lesson["lang"] == lang
+            for byte, contexts in contexts_of(lesson["text"], 2)
+            for context in contexts
+        )
+        found = tree.statistics()
+        assert dict(zip(found["gram"], found["count"])) == expected
         for context in (b"th", b"ea", b"\xd1\x81", b"zz", b"\xff\xff"):
             grams = int.from_bytes(b"\x01" + context + b"\x00") + np.arange(256)
             assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [0, 1000])
+def test_the_bound_on_broadcasts_never_changes_a_verdict(spark, tmp_path, monkeypatch, max_grams):
+    def verdicts(models) -> list[dict]:
+        rows = rows_of(identify_language(documents(spark, LESSONS + odd_rows()), models))
+        return sorted(rows, key=lambda row: repr((row["doc_id"], row["text"])))
+
+    monkeypatch.setattr(language, "SHARD_GRAMS", 2000)
+    lessons = documents(spark, [*LESSONS, {"doc_id": 90, "text": "one", "lang": "stray"}])
+    fitted, folder = fit_languages(lessons, max_grams=max_grams), str(tmp_path / "languages")
+    language.save_languages(spark, fitted, folder)
+    stored = language.load_languages(spark, folder, max_grams) if max_grams else fitted
+    for row, expected in zip(verdicts(stored), verdicts(fit_languages(lessons)), strict=True):
+        for figure in ("score", "bits_per_byte"):
+            assert row.pop(figure) == pytest.approx(expected.pop(figure), abs=1e-9)
+        assert row == expected
+    assert bool(max_grams) <= stored.head()[1][:, 1:].size <= max_grams
+
+
+def test_stored_trees_score_an_empty_table(spark):
+    stored = fit_languages(documents(spark, LESSONS), order=1, max_grams=100)
+    assert rows_of(identify_language(documents(spark, []), stored)) == []
+
+
 def test_odd_rows_get_a_language_or_none(spark, models):
     foreign = {"doc_id": 1, "text": "漢字かな" * 20}, {"doc_id": 2, "text": "12 + 34 = 46!"}
     rows = rows_of(identify_language(documents(spark, [*odd_rows(), *foreign]), models))
