@@ -18,6 +18,9 @@ from gridcast.workspace import materialise, tidy
 class LineLimits:
     """A line goes if it is in more than `max_documents` and `max_share` of its host's documents.
 
+    The share never counts for more than `ceiling` documents, so the limit stops loosening as a
+    host grows: by default, a line in six documents goes from a host of any size.
+
     A document that loses lines is depleted if fewer than `min_characters` of its normalised
     characters remain, or less than `min_share` of them.
     """
@@ -26,6 +29,7 @@ class LineLimits:
     max_share: float = 0.01
     min_characters: int = 40
     min_share: float = 0.3
+    ceiling: int = 5
 
 
 def normalise(line: Column) -> Column:
@@ -61,9 +65,10 @@ def _frequent_lines(docs: DataFrame, lines: DataFrame, limits: LineLimits) -> Da
         .agg(documents.alias("weight"))
         .where(F.col("weight") > limits.max_documents)
     )
+    allowed = F.least(limits.max_share * F.col("host_documents"), F.lit(limits.ceiling))
     return materialise(
         look_up(repeated, F.col("host"), hosts, "host_documents", F.col("key"))
-        .where(F.col("weight") > limits.max_share * F.col("host_documents"))
+        .where(F.col("weight") > allowed)
         .select("key", "weight", F.lit(True).alias("value"))
     )
 

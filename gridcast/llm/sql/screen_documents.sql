@@ -24,7 +24,7 @@ WITH texts AS (
     WHERE normal != ''
 ), judged_lines AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal)
-              > greatest(3, 0.01 * host_documents) AS frequent
+              > greatest(3, least(0.01 * host_documents, 5)) AS frequent
     FROM lines
 ), line_totals AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,

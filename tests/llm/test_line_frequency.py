@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridcast.llm import jobs
@@ -68,6 +70,20 @@ def test_frequent_lines_go_and_depleted_documents_are_marked(spark, stored_plans
     assert not any(re.search("Python|Pandas|InArrow", plan) for plan in stored_plans)
 
 
+def test_the_limit_does_not_loosen_for_a_host_with_a_third_of_the_rows(spark, tmp_path):
+    def line(seed: int) -> str:
+        return prose(25, seed).replace("\n", " ")
+
+    texts = [line(0)] * 6 + [line(1)] * 5 + [line(seed) for seed in range(11, 3000)]
+    hosts = ["big"] * 1000 + [f"small {at % 20}" for at in range(2000)]
+    docs = pa.table({"doc_id": range(3000), "text": texts, "source": hosts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    screened = jobs.screen_documents(spark, str(tmp_path)).toArrow()
+    losers = {row["doc_id"]: row["kept"] for row in screened.to_pylist() if row["n_removed_lines"]}
+    assert losers == dict.fromkeys(range(6), False)
+    assert_same_rows(screened, defined(str(tmp_path), "screen_documents"))
+
+
 def test_no_documents(spark):
     assert remove_frequent_lines(documents(spark, [])).count() == 0
 
