@@ -5,26 +5,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.ml.arrays import feature_matrix
 from gridcast.ml.base import Model
 from gridcast.ml.histograms import NODE_TYPES, Tree
 from gridcast.ml.kinds import BINS
+from gridcast.operators.quantiles import quantile_edges
 from gridcast.workspace import materialise
 
 
-def bin_edges(values: np.ndarray) -> list[float]:
-    """Cuts between distinct values: all of them, or those that follow the quantiles."""
+def _cuts(values: Sequence[float], quantiles: Sequence[float]) -> list[float]:
     distinct = np.unique(values)
     cuts = (distinct[1:] + distinct[:-1]) / 2
     if len(cuts) >= BINS:
-        places = np.searchsorted(cuts, np.quantile(values, np.arange(1, BINS) / BINS))
+        places = np.searchsorted(cuts, quantiles)
         cuts = cuts[np.unique(np.minimum(places, len(cuts) - 1))]
     return cuts.tolist()
 
 
+def bin_edges(rows: DataFrame) -> list[list[float]]:
+    """For each input, cuts between its distinct values: all, or those that follow the quantiles.
+
+    Every row counts. Only the values that can border on a cut are collected: the two on either
+    side of each quantile, and enough of the least ones to tell whether all fit into the bins.
+    """
+    values = rows.select(F.posexplode("features").alias("input", "value")).dropna()
+    inner = F.slice("edges", 2, BINS - 1).alias("quantiles")
+    quantiles = materialise(quantile_edges(values, ["input"], "value", BINS).select("input", inner))
+    slot = F.size(F.filter("quantiles", lambda quantile: quantile < F.col("value"))).alias("slot")
+    distinct = materialise(
+        values.distinct().join(F.broadcast(quantiles), "input").select("input", "value", slot)
+    )
+
+    def first(count: int, order: Column, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("input", *keys).orderBy(order))
+        return distinct.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    up, down = F.asc("value"), F.desc("value")
+    bordering = first(BINS + 1, up).union(first(2, up, "slot")).union(first(2, down, "slot"))
+    near = dict(bordering.groupBy("input").agg(F.collect_set("value")).collect())
+    cuts = {index: _cuts(near[index], own) for index, own in quantiles.collect()}
+    return [cuts.get(index, []) for index in range(rows.select(F.size("features")).first()[0])]
+
+
 def binned(rows: pa.Table, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """The bins of the rows' `features`, as inputs by rows."""
     return np.array(list(map(np.searchsorted, edges, feature_matrix(rows).T)), np.uint8)

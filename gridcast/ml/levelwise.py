@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.ml.arrays import column, error_sums, feature_matrix
+from gridcast.ml.arrays import column, error_sums
 from gridcast.ml.base import FOLD_ERRORS, Trainer
 from gridcast.ml.blocks import NO_FOLD, Progress, Run
 from gridcast.ml.ensemble import TreeEnsemble, bin_edges, binned
@@ -39,9 +39,6 @@ MAX_NODES = 20_000_000
 # Every growing tree keeps a few numbers per row, so no more than this many grow at once.
 MAX_GROWING_TREES = 512
 
-# The bins' edges are the quantiles of a sample of about this many rows, as in MLlib.
-BIN_SAMPLE_ROWS = 10_000
-
 _FOREST_TREES_PER_RUN = 10
 
 _TREES = (
@@ -115,9 +112,7 @@ class LevelwiseTrainer(Trainer):
         self._count = sum(sizes)
 
         keyed = rows.select("features", "label", "fold", F.xxhash64(*rows.columns).alias("key"))
-        every = math.ceil(self._count / BIN_SAMPLE_ROWS)
-        sample = feature_matrix(keyed.where(F.col("key") % every == 0).select("features").toArrow())
-        self._edges = [bin_edges(values) for values in sample.T]
+        self._edges = bin_edges(rows)
         self._block_count = math.ceil(self._count / block_rows)
         self._blocks = _in_blocks(keyed, self._block_count, self._edges)
         # The finest power of two in whose multiples every sum of targets is exact.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.ml import levelwise, network, passes
 from gridcast.ml.base import Trainer
 from gridcast.ml.blocks import NO_FOLD, Block, Progress, Run
-from gridcast.ml.kinds import Boosting, Forest, Kernel, Linear, Network
+from gridcast.ml.kinds import BINS, Boosting, Forest, Kernel, Linear, Network
 from gridcast.ml.levelwise import LevelwiseTrainer
 from gridcast.ml.mllib import MLlibModel, MLlibTrainer
 from gridcast.ml.search import fit, grid_settings, random_settings, search
@@ -134,6 +134,23 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(one_block, three_blocks, monk
     assert sorted(dealt.trees.collect()) == trees
 
 
+def test_bins_come_from_all_rows_so_that_rare_flags_get_a_cut(spark):
+    def quantile_cuts(column):
+        distinct = np.unique(column)
+        cuts = (distinct[1:] + distinct[:-1]) / 2
+        places = np.searchsorted(cuts, np.quantile(column, np.arange(1, BINS) / BINS))
+        return np.unique(cuts.take(places, mode="clip")).tolist()
+
+    smooth = np.random.default_rng(7).normal(size=30_001)
+    many_valued = [smooth, np.minimum(smooth, 1).round(2)]
+    flags, codes = np.eye(len(smooth), 4), np.minimum(np.arange(len(smooth)), BINS - 1)
+    rows = examples(spark, np.column_stack([flags, codes, *many_valued]), 100 * flags[:, 0])
+    model = LevelwiseTrainer(rows).fit(Boosting(trees=1, learning_rate=1.0, max_depth=1))
+    assert model.edges[:5] == [[0.5]] * 4 + [[code + 0.5 for code in range(BINS - 1)]]
+    assert model.edges[5:] == list(map(quantile_cuts, many_valued))
+    assert predictions(model, rows.where("id < 3")) == pytest.approx([100, 0, 0], abs=1e-5)
+
+
 def test_mllib_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
     inputs, labels = curved(1000, seed=5)
     rows, setting = examples(spark, inputs, labels), Boosting(trees=3, learning_rate=0.1)
