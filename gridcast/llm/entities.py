@@ -93,7 +93,7 @@ _RULES = {
     ],
     r"[A-Z]{2}\d": [[("iban", f"(?:{_IBAN}){_END}")]],
     "[BDbd]": [[(PLAIN, _BORN), ("birth_date", f"(?:{_DATE}){_END}")]],
-    r"[\w\"'-]{3,11}+ {0,3}+[=:]": [
+    r"[\w\"'-]{3,11}+ *+[=:]": [
         [(PLAIN, _SECRET_NAME + r" *(?:= *[\"']?|: *(?:[\"']|(?=\S*\d)))"), ("secret", _SECRET)],
     ],
     "[ABgsx]": [
