@@ -36,13 +36,26 @@ class ByteStrings(NamedTuple):
         bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def packing(cls, values: np.ndarray, bounds: np.ndarray) -> "ByteStrings":
+        """The bytes of the values between each two bounds."""
+        return cls(np.asarray(values).view(np.uint8), bounds * values.itemsize)
+
+    def unpacked(self, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The values and bounds that were given to `packing`."""
+        return self.data.view(dtype), self.bounds // np.dtype(dtype).itemsize
+
+    def joined(self, bounds: np.ndarray) -> "ByteStrings":
+        """The strings between each two bounds as one."""
+        return ByteStrings(self.data, self.bounds[bounds])
+
     def to_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
-    def runs(self) -> Iterator["ByteStrings"]:
-        """Consecutive groups of whole strings, each of about `RUN_BYTES`."""
-        firsts = np.unique(self.bounds[:-1] // RUN_BYTES, return_index=True)[1]
+    def runs(self, size: int | None = None) -> Iterator["ByteStrings"]:
+        """Consecutive groups of whole strings, each of about `size` bytes, or else `RUN_BYTES`."""
+        firsts = np.unique(self.bounds[:-1] // (size or RUN_BYTES), return_index=True)[1]
         for first, last in pairwise([*firsts, len(self.bounds) - 1]):
             bounds = self.bounds[first : last + 1]
             yield ByteStrings(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
