@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import bpe
+from gridcast.llm.alignment import align_tokens, count_links, with_link_support
 from gridcast.llm.columns import with_fields
 from gridcast.llm.embedding_dedup import near_duplicate_vectors
 from gridcast.llm.language import fit_languages, identify_language
@@ -15,11 +16,13 @@ from gridcast.llm.line_frequency import remove_frequent_lines
 from gridcast.llm.packing import pack
 from gridcast.llm.quality import fit_quality, score_quality
 from gridcast.llm.simhash import near_duplicates
+from gridcast.llm.suffix_dedup import remove_repeats
 from gridcast.llm.surrogates import replace_entities
 from gridcast.llm.text_signals import fails_base_rules, text_signals
 from gridcast.llm.token_files import read_token_files, write_token_files
 from gridcast.llm.tokenizing import TextEncoder, load_encoder, vocabulary_path
-from gridcast.workspace import new_scratch_folder
+from gridcast.llm.vocabularies import load_byte_level, load_pieces
+from gridcast.workspace import materialise, new_scratch_folder, tidy
 
 # The Spark setting that holds the key of the surrogates. Spark hides settings named like this.
 SURROGATE_KEY = "spark.gridcast.surrogate.secret"
@@ -119,3 +122,31 @@ def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its SimHash fingerprint in hex and its group of near duplicates."""
     groups = near_duplicates(read_table(spark, source, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+@tidy
+def align_tokenizers(
+    spark: SparkSession, source: str, vocabularies: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    a = load_byte_level(vocabulary_path("byte_bpe_50k.json", vocabularies))
+    b = load_pieces(vocabulary_path("piece_bpe_32k.model", vocabularies))
+    sizes = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read_table(spark, source, "documents"), a, b)
+    stored = materialise(aligned.select(*sizes, "pairs", digest.alias("groups_sha256")))
+    supported = with_link_support(stored, count_links(stored))
+    return supported.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def cut_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How much each document repeats from earlier ones, with a digest of what is left of it."""
+    none = F.lit(0).cast("long")
+    removed = F.aggregate("removed", none, lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, source, "documents")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), none).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

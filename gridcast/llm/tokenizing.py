@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 16_384
 _WORDS_PER_LINE = 128
 
 # A tokenizer that gives other ids for this text when it is cut into words gets whole texts.
-_PROBE = "It's one of the\n\n  Two, don't.\n\t'll 12 345 .\r\n é\u00a0 Σ \u0301x!\n/ \n"
+PROBE = "It's one of the\n\n  Two, don't.\n\t'll 12 345 .\r\n é\u00a0 Σ \u0301x!\n/ \n"
 
 # The last two bytes in UTF-8 of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -43,7 +43,7 @@ def packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _word_bounds(texts: ByteStrings) -> np.ndarray:
+def word_cuts(texts: ByteStrings) -> np.ndarray:
     """Where to cut texts into words.
 
     That is at their ends, before a space or line feed that follows a visible character, and before
@@ -87,7 +87,7 @@ class TextEncoder:
         return pa.chunked_array(runs, pa.large_binary()).combine_chunks().cast(pa.binary())
 
     def encode_run(self, texts: ByteStrings) -> ByteStrings:
-        cuts = _word_bounds(texts) if self._by_word else np.unique(texts.bounds)
+        cuts = word_cuts(texts) if self._by_word else np.unique(texts.bounds)
         words = ByteStrings(texts.data, cuts).to_arrow().dictionary_encode()
         distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, word_bounds = ByteStrings.of(distinct.take(words.indices))
@@ -152,7 +152,7 @@ def load_encoder(tokenizer_file: str, end_id: int | None = None) -> TextEncoder:
 
     id_count = max(tokenizer.get_vocab().values()) + 1
     by_word = all(
-        TextEncoder(way, id_count)(pa.array([_PROBE])).to_pylist() == encode_texts([_PROBE])
+        TextEncoder(way, id_count)(pa.array([PROBE])).to_pylist() == encode_texts([PROBE])
         for way in (encode_texts, encode_words)
     )
     return TextEncoder(encode_words if by_word else encode_texts, id_count, end_id, by_word)
