@@ -13,6 +13,10 @@ _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 _INTEGER = r"[+-]?+\d++"
 _USUAL_LAP = r"\d:\d\d\.\d\d\d"
 
+# One value of a CSV line: enclosed in quotes, with inner quotes doubled, or without any.
+CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_CSV_RECORD_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+
 # The ways in which sources spell "no value": nothing at all, \N, nan and none.
 _MISSING = r"(?i)\s*+(?:\\N|nan|none)?+\s*+"
 
@@ -22,6 +26,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_csv_record(text: Column) -> Column:
+    """Whether quotes enclose only whole values, and every line break lies inside them."""
+    return matches(text, f"(?:{_CSV_RECORD_FIELD})(?:,(?:{_CSV_RECORD_FIELD}))*+")
+
+
 def strip(text: Column) -> Column:
     """Remove surrounding ASCII white space, of which `trim` alone removes only blanks."""
     return F.btrim(text, F.lit(WHITE_SPACE))

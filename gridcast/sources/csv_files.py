@@ -1,16 +1,35 @@
 """CSV files with a header, in which \\N stands for a missing value."""
 
+import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.text import NULL_MARK, null_if_marked
+from gridcast.operators.joins import lookup, union_all
 from gridcast.sources import filesystem
 from gridcast.sources.schemas import SCHEMAS, TableSchema
+from gridcast.sources.text_lines import has_odd_quotes, read_records
+from gridcast.workspace import concurrently, materialise
 
 _DIALECT = {"header": True, "escape": '"', "nullValue": NULL_MARK}
+_PARSING = {"escape": '"', "nullValue": NULL_MARK, "emptyValue": NULL_MARK, "mode": "FAILFAST"}
+
+# No plan reads more kinds of file than this; further ones are stored in between.
+MAX_LAYOUTS_PER_PLAN = 64
+
+
+class _Layout(NamedTuple):
+    """Files that are read alike, by the hashes of their paths; None stands for all files."""
+
+    header: str
+    spans_lines: bool
+    example: str
+    files: list[int] | None
 
 
 def write_csv(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -32,41 +51,117 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
-def spans_lines(spark: SparkSession, location: str) -> bool:
-    """Whether a value may hold a line break, which leaves a line with an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
+def _among(files: Iterable[int] | None, path: str = "_metadata.file_path") -> Column:
+    """A filter that Spark applies while it lists the files, so that no other is opened."""
+    if files is None:
+        return F.lit(True)
+    listed = ", ".join(f"{file}L" for file in files)
+    return F.expr(f"xxhash64({path}) IN ({listed})") if listed else F.lit(False)
+
+
+def _survey(spark: SparkSession, location: str, multiline: bool | None) -> list[_Layout]:
+    """Group the files by their first line and by whether values span lines, in one scan."""
+    lines, line = spark.read.text(location), F.col("value")
+    filled = F.trim(line) != ""
+    if multiline is not None and filesystem.is_file(spark, location):
+        first = lines.where(filled).first()
+        return [_Layout(first.value, multiline, location, None)] if first else []
+
+    opening = F.col("_metadata.file_block_start") == 0
+    files = (
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.when(opening & filled, F.monotonically_increasing_id()).alias("place"),
+            F.when(opening, F.xxhash64(line)).alias("header"),
+            (has_odd_quotes(line) if multiline is None else F.lit(multiline)).alias("spans_lines"),
+        )
+        .groupBy("file")
+        .agg(
+            # The hash stands in for the line, because Spark would sort all lines to choose a text.
+            F.min_by("header", "place").alias("header"),
+            F.bool_or("spans_lines").alias("spans_lines"),
+        )
+    )
+    kinds = (
+        files.dropna()
+        .groupBy("header", "spans_lines")
+        .agg(F.min("file").alias("example"), F.collect_list(F.xxhash64("file")).alias("files"))
+        .collect()
+    )
+
+    def layout(header: int, spans_lines: bool, example: str, files: list[int]) -> _Layout:
+        own = lines.where(F.col("_metadata.file_path") == example)
+        first = own.where(F.xxhash64(line) == header).first().value
+        return _Layout(first, spans_lines, example, files if len(kinds) > 1 else None)
+
+    return concurrently(spark, *(partial(layout, *kind) for kind in kinds))
+
+
+def _bind(header: str, schema: TableSchema) -> TableSchema:
+    """The columns of a file with this header. Of repeated names the first counts."""
+    types = {}
+    for place, written in enumerate(next(csv.reader([header]))):
+        name = written if written in schema.types else snake_case(written)
+        is_declared = name in schema.types and name not in types
+        types |= {name: schema.types[name]} if is_declared else {f"_other_{place}": "string"}
+    return TableSchema(types)
+
+
+def _read_layout(
+    spark: SparkSession, location: str, schema: TableSchema, layout: _Layout, divide: bool
+) -> DataFrame:
+    columns = _bind(layout.header, schema)
+    reader = spark.read.options(**_PARSING, header=True, multiLine=layout.spans_lines)
+    by_spark = reader.csv(location, columns.ddl)
+    whole = schema.conform(by_spark.where(_among(layout.files)), layout.example)
+    # Columns that are written in the names of folders are known to Spark's reader alone.
+    if not (divide and layout.spans_lines) or len(by_spark.columns) > len(columns.types):
+        return whole
+
+    records = read_records(spark, location, _among(layout.files))
+    verdicts = [F.min("line_no").alias("header_line"), F.bool_and("sound").alias("trusted")]
+    files = materialise(records.groupBy("file").agg(*verdicts))
+    parsed = (
+        lookup(records, files, ["file"])
+        .where(F.col("trusted") & (F.col("line_no") > F.col("header_line")))
+        .select(F.inline(F.array(F.from_csv("record", columns.ddl, _PARSING))))
+    )
+    others = [file for (file,) in files.where(~F.col("trusted")).select(F.xxhash64("file")).collect()]
+    return schema.conform(parsed.union(by_spark.where(_among(others))), layout.example)
 
 
 def read_csv(
     spark: SparkSession, location: str, schema: TableSchema, multiline: bool | None = None
 ) -> DataFrame:
-    """Read a file by its header, which may say `raceId` or `race_id`, in any column order.
+    """Read a file, or each file of a folder, by its own header.
+
+    A header may say `raceId` or `race_id`, in any order and among further columns. A file that
+    lacks a required column, or a value that does not fit its declared type, stops the job.
 
-    A value that does not fit its declared type stops the job instead of becoming null. Spark can
-    only divide a file among tasks if no value spans lines. Unless `multiline` says whether one
-    does, a scan finds out.
+    Files are divided among tasks even if their values span lines. Only one that also has
+    quotes inside unquoted values goes to a single task. `multiline` overrides what a scan finds:
+    false promises that no value spans lines, and true gives every file to a single task.
     """
-    names = [snake_case(name) for name in header_of(spark, location)]
-    if not names:
-        return schema.empty(spark)
-    if multiline is None:
-        multiline = spans_lines(spark, location)
-    layout = TableSchema({name: schema.types.get(name, "string") for name in names})
-    reader = spark.read.options(**_DIALECT, emptyValue=NULL_MARK, multiLine=multiline)
-    table = schema.conform(reader.csv(location, layout.ddl, mode="FAILFAST"), location)
+    layouts = _survey(spark, location, multiline)
+    parts = [_read_layout(spark, location, schema, layout, not multiline) for layout in layouts]
+    while len(parts) > MAX_LAYOUTS_PER_PLAN:
+        parts = [*parts[MAX_LAYOUTS_PER_PLAN:], materialise(union_all(parts[:MAX_LAYOUTS_PER_PLAN]))]
+    table = union_all(parts or [schema.empty(spark)])
     text = [name for name, kind in schema.types.items() if kind == "string"]
     return table.withColumns({name: null_if_marked(F.col(name)) for name in text})
 
 
 def read_matrix(spark: SparkSession, location: str) -> tuple[DataFrame, list[str], str]:
-    """Read a numeric matrix whose last column is the target: (rows, feature names, target)."""
+    """Read a numeric matrix whose last column is the target: (rows, feature names, target).
+
+    The order of its columns has meaning, so a file whose header differs stops the job.
+    """
     names = header_of(spark, location) if filesystem.exists(spark, location) else []
     if len(names) < 2:
         raise FileNotFoundError(f"No matrix of features and a target at {location}")
     layout = TableSchema(dict.fromkeys(names, "double"))
-    rows = spark.read.options(**_DIALECT, mode="FAILFAST").schema(layout.ddl).csv(location)
-    return rows, names[:-1], names[-1]
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    return reader.csv(location, layout.ddl), names[:-1], names[-1]
 
 
 def load_catalog(
@@ -75,10 +170,12 @@ def load_catalog(
     schemas: Mapping[str, TableSchema] = SCHEMAS,
     multiline: bool | None = None,
 ) -> dict[str, DataFrame]:
-    """Load each named file. An absent file gives an empty table with the declared columns."""
-    return {
-        name: read_csv(spark, location, schemas[name], multiline)
-        if filesystem.exists(spark, location)
-        else schemas[name].empty(spark)
-        for name, location in catalog.items()
-    }
+    """Load each named file or folder. An absent one gives an empty table of declared columns."""
+
+    def load(name: str, location: str) -> DataFrame:
+        if not filesystem.exists(spark, location):
+            return schemas[name].empty(spark)
+        return read_csv(spark, location, schemas[name], multiline)
+
+    loads = (partial(load, *entry) for entry in catalog.items())
+    return dict(zip(catalog, concurrently(spark, *loads)))

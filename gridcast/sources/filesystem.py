@@ -1,10 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_publishing = threading.Lock()
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -35,6 +38,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.isFile(path)
+
+
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file, and of all files in each folder, directly inside a folder."""
+    system, path = _locate(spark, folder)
+    inside = [status.getPath() for status in system.listStatus(path)] if system.exists(path) else []
+    return {each.getName(): system.getContentSummary(each).getLength() for each in inside}
+
+
 def write_json(spark: SparkSession, location: str, document) -> None:
     """Write a small document, such as a report or a model's settings, as one file."""
     system, path = _locate(spark, location)
@@ -46,12 +61,20 @@ def write_json(spark: SparkSession, location: str, document) -> None:
 
 
 def publish_json(spark: SparkSession, location: str, document) -> None:
-    """Write a new document such that readers see either all of it or nothing."""
+    """Write a new document such that readers see either all of it or nothing.
+
+    Of rival threads only one succeeds. The same holds for rival processes where renaming never
+    replaces a file, as on HDFS.
+    """
     system, path = _locate(spark, location)
     draft = f"{location}.{uuid.uuid4().hex}"
     write_json(spark, draft, document)
-    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
+    with _publishing:
+        if not system.exists(path) and system.rename(_locate(spark, draft)[1], path):
+            return
+    if system.exists(path):
         raise FileExistsError(f"{location} has been written by someone else")
+    raise OSError(f"{draft} could not be renamed to {location}")
 
 
 def read_json(spark: SparkSession, location: str):
