@@ -11,6 +11,7 @@ from gridcast.plans.history import earlier_seasons
 from gridcast.sources.output import Output
 from gridcast.sources.stored_table import StoredTable
 from gridcast.sources.tables import Tables
+from gridcast.workspace import materialise, tidy
 
 
 def reported_entries(tables: Tables) -> DataFrame:
@@ -64,18 +65,25 @@ def driver_form_from_hourly_rain(
     return form.with_form(entries.select(*FORM_INPUTS), by_driver(tables))
 
 
+@tidy
 def refresh_driver_form(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the stored form right when new races, late corrections and withdrawals arrive.
 
-    The first run stores the form. Every run then rewrites only the rows that its feed can move.
+    The first run stores the form by driver, and in `entry_drivers` who has held each entry. Every
+    run then reads only the careers, and rewrites only the rows, that its feed can move.
     """
-    tables = Tables(spark, source)
-    stored = StoredTable(spark, Output(spark, output).path("driver_form"), ["qualify_id"])
+    tables, out = Tables(spark, source), Output(spark, output)
+    stored = StoredTable(spark, out.path("driver_form"), changes.DRIVER_ENTRY)
+    holders = StoredTable(spark, out.path("entry_drivers"), changes.DRIVER_ENTRY[::-1])
     if not stored.exists():
-        stored.create(changes.unchanged(asof_driver_form(spark, source)))
-    stored.merge(
-        changes.form_updates(
-            stored.read(), tables["qualifying_feed"], tables["races"], tables["race_weather"]
-        )
-    )
+        stored.create(materialise(changes.unchanged(asof_driver_form(spark, source))))
+    holders.create(stored.read().select(*holders.key))
+
+    winners = materialise(changes.winning_changes(tables["qualifying_feed"]))
+    named, earlier = winners.select(*holders.key), holders.rows_for(winners.select("qualify_id"))
+    # Holders are only ever added, and before the form, so a stopped run has forgotten none.
+    holders.merge(named.subtract(earlier))
+    careers = materialise(stored.rows_for(materialise(named.union(earlier).select("driver_id"))))
+    updates = changes.form_updates(careers, winners, tables["races"], tables["race_weather"])
+    stored.merge(materialise(updates))
     return changes.live(stored.read()).select(*form.FORM_COLUMNS)

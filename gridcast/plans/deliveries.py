@@ -7,7 +7,7 @@ used, and it would not tell which line of which file was malformed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.text import matches, null_if_marked, to_integer
+from gridcast.functions.text import CSV_FIELD, matches, null_if_marked, to_integer
 from gridcast.sources.schemas import SCHEMAS
 
 # The header names that a file must have, and the columns that they fill.
@@ -24,7 +24,6 @@ REQUIRED_HEADERS = {
 }
 
 _TYPES = SCHEMAS["qualifying"].types
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def _unquote(field: Column) -> Column:
@@ -32,44 +31,55 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Add each file's `header`, `body` lines, `missing_columns`, `status` and `data_lines`."""
-    lines = F.col("_lines")
-    header = F.transform(
-        F.split(lines[0], ","), lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1")
-    )
+def with_header(files: DataFrame, first_line: Column, is_empty: Column) -> DataFrame:
+    """Add each file's `header`, the `missing_columns`, and its `status`."""
+    names = F.split(F.coalesce(first_line, F.lit("")), ",")
+    header = F.transform(names, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
     missing = F.array_join(F.array_except(F.lit(list(REQUIRED_HEADERS)), "header"), ",")
-    status = (
-        F.when(F.col("content").isNull() | (F.col("content") == ""), "empty")
-        .when(F.col("missing_columns") != "", "rejected")
-        .otherwise("ok")
-    )
+    status = F.when(is_empty, "empty").when(F.col("missing_columns") != "", "rejected")
     return (
-        files.withColumn("_lines", F.split(F.coalesce("content", F.lit("")), r"\r?\n"))
-        .withColumns({"header": header, "body": F.slice(lines, 2, F.size(lines))})
+        files.withColumn("header", header)
         .withColumn("missing_columns", missing)
-        .withColumn("status", status)
+        .withColumn("status", status.otherwise("ok"))
+    )
+
+
+def check_headers(files: DataFrame) -> DataFrame:
+    """Add each file's `header`, `body` lines, `missing_columns`, `status` and `data_lines`."""
+    content, lines = F.coalesce("content", F.lit("")), F.col("_lines")
+    return (
+        with_header(files.withColumn("_lines", F.split(content, r"\r?\n")), lines[0], content == "")
+        .withColumn("body", F.slice(lines, 2, F.size(lines)))
         .withColumn("data_lines", F.size(F.array_remove("body", "")).cast("bigint"))
         .drop("_lines")
     )
 
 
+def layouts(checked: DataFrame, *kept: str) -> DataFrame:
+    """For the files whose header is in order: its `width`, and the `places` of the columns."""
+    places = F.array(*(F.array_position("header", name).cast("int") for name in REQUIRED_HEADERS))
+    sound = checked.where(F.col("status") == "ok")
+    return sound.select(*kept, F.size("header").alias("width"), places.alias("places"))
+
+
 def parse_lines(checked: DataFrame) -> DataFrame:
-    """One row per non-empty line of the files whose header is in order.
+    """The `typed_lines` of the files whose header is in order, by `file_id` and `line_no`."""
+    lines = layouts(checked, "file_id", "body").select(
+        "file_id", "width", "places", F.posexplode("body").alias("index", "line")
+    )
+    return typed_lines(lines.withColumn("line_no", F.col("index") + 2), "file_id", "line_no")
+
+
+def typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """One row per non-empty `line`, read by the layout of its file.
 
     A line is `accepted` if its quoting is sound, it has as many fields as the header, its ids are
     integers, and so are its number and position unless missing. Other lines have null values.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") for name in REQUIRED_HEADERS))
     line = F.col("line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = (
-        checked.where(F.col("status") == "ok")
-        .select("file_id", F.size("header").alias("width"), places.alias("places"), "body")
-        .select("file_id", "width", "places", F.posexplode("body").alias("index", "line"))
-        .where(line != "")
-        .withColumn("fields", F.when(matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+"), fields))
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
+    well_quoted = matches(line, f"(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+")
+    split = lines.where(line != "").withColumn("fields", F.when(well_quoted, fields))
     texts = split.withColumns(
         {
             column: _unquote(F.try_element_at("fields", F.col("places")[index]))
@@ -92,8 +102,7 @@ def parse_lines(checked: DataFrame) -> DataFrame:
         texts.withColumns(values)
         .withColumn("accepted", F.coalesce(sound, F.lit(False)))
         .select(
-            "file_id",
-            (F.col("index") + 2).alias("line_no"),
+            *kept,
             accepted,
             *(F.when(accepted, F.col(f"_{column}")).alias(column) for column in _TYPES),
         )

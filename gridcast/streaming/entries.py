@@ -78,7 +78,8 @@ def stream_driver_form(
 
     def update(batch: DataFrame) -> dict[StoredTable, DataFrame]:
         entries = materialise(with_race(batch, tables["races"], ["date"], "inner"))
-        return {stored: running_form.combine(running_form.summarise(entries), stored.read())}
+        arrived = running_form.summarise(entries)
+        return {stored: running_form.combine(arrived, stored.rows_for(entries))}
 
     timed = timed_entries(tables.stream("qualifying", files_per_batch))
     arriving = timed.select("qualify_id", "race_id", "driver_id", "position")

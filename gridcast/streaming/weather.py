@@ -10,6 +10,7 @@ from gridcast.sources.output import Output
 from gridcast.sources.stored_table import StoredTable
 from gridcast.sources.tables import Tables
 from gridcast.streaming.runner import empty_table, run_available
+from gridcast.workspace import materialise
 
 _SESSION = ["race_id", "session"]
 _SESSION_RAIN = (
@@ -57,8 +58,8 @@ def stream_session_rain(
     sessions = weather.located_sessions(tables["races"], tables["circuits"], first_year, last_year)
 
     def update(readings: DataFrame) -> dict[StoredTable, DataFrame]:
-        matched = weather.readings_in_sessions(sessions, readings)
-        return {stored: revised_totals(matched, stored.read())}
+        matched = materialise(weather.readings_in_sessions(sessions, readings))
+        return {stored: revised_totals(matched, stored.rows_for(matched))}
 
     latest = weather.latest_readings(tables.stream("weather_hourly", files_per_batch))
     run_available(latest, out, "session_rain", update, "update")

@@ -2,15 +2,17 @@
 
 import json
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gridcast.definitions import sql_for
 from gridcast.sources.schemas import SCHEMAS
@@ -112,3 +114,60 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _plan_nodes(df: DataFrame) -> Iterator[tuple]:
+    """Run `df`, and give each node of its final physical plan with the names of those above it."""
+
+    def walk(node, above: tuple[str, ...]) -> Iterator[tuple]:
+        name = node.getClass().getSimpleName()
+        yield node, above
+        if name == "AdaptiveSparkPlanExec":
+            below = [node.executedPlan()]
+        elif name.endswith("QueryStageExec"):
+            below = [node.plan()]
+        else:
+            below = [node.children().apply(index) for index in range(node.children().size())]
+        for child in below:
+            yield from walk(child, (name, *above))
+
+    df.collect()
+    return walk(df._jdf.queryExecution().executedPlan(), ())
+
+
+class Scan(NamedTuple):
+    """What one scan of files has read, and the operators that it feeds, nearest first."""
+
+    location: str
+    rows: int
+    feeds: tuple[str, ...]
+
+
+def scans_of(df: DataFrame) -> list[Scan]:
+    return [
+        Scan(
+            node.relation().location().rootPaths().mkString(" "),
+            node.metrics().apply("numOutputRows").value(),
+            above,
+        )
+        for node, above in _plan_nodes(df)
+        if node.getClass().getSimpleName() == "FileSourceScanExec"
+    ]
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """The DataFrames that are written as Parquet inside the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield written
+
+
+def files_read(frames: Iterable[DataFrame], inside: str) -> set[str]:
+    return {file for df in frames for file in df.inputFiles() if inside in file}

@@ -127,7 +127,8 @@ def test_stored_table_keeps_the_latest_version_of_each_key(spark, tmp_path):
     assert values(table.read(), "text") == ["a", "B", "C"]
 
     table.compact()
-    assert all("snapshot-10" in file for file in table.read().inputFiles())
+    assert all("/snapshot-" in file for file in table.read().inputFiles())
+    assert values(table.read(), "text") == ["a", "B", "C"]
     table.merge(frame(spark, id=[1], text=["A"]))
     assert values(table.read(), "text") == ["A", "B", "C"]
 
