@@ -51,9 +51,12 @@ _ENDING = "(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|sk[ia]|ová
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME_END = r"(?!\p{L}|[-'’]\p{Lu})"
 _GIVEN = ("given_name", "|".join(" ".join(GIVEN_NAMES.values()).split()))
-_SURNAME = [("surname", r"\p{Lu}[\p{L}'’-]{0,40}?\p{L}"), (PLAIN, _ENDING + _NAME_END)]
+_SURNAME = [("surname", r"\p{Lu}[\p{L}'’-]*?\p{L}"), (PLAIN, _ENDING + _NAME_END)]
 _SPACE = (PLAIN, " ")
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
+_IPV6 = f"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}|{_HEX}:(?::{_HEX}){{2,6}}"
+_LABEL, _LAST_LABEL = r"[\p{L}\p{N}-]++\.", r"\p{L}{2}"
+_DOMAIN = f"(?:(?:{_LABEL}(?!{_LAST_LABEL}))*+{_LABEL})++"
 _CARD = r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 _IBAN = "|".join(
     rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
@@ -67,10 +70,12 @@ _SECRET = r"(?=[^\s\"',;]*?[\p{L}\p{N}])[^\s\"',;]{6,}"
 # Each rule lists the kinds and patterns of consecutive segments, and starts where a word does.
 # The rules are grouped under a cheap test of what lies ahead, and the first that matches wins.
 _RULES = {
-    r"[^\s@]{1,64}+@": [
+    r"[^\s@]{1,64}+\S": [
         [
-            ("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}"),
-            (PLAIN, r"\p{L}{2,24}"),
+            # A far-off @ is sought only from where its local part begins, and so only once.
+            (PLAIN, r"(?=[^\s@]{1,64}+@)|(?<![._%+-])[._%+-]*+"),
+            ("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@" + _DOMAIN),
+            (PLAIN, r"\p{L}++"),
         ],
     ],
     r"[\d+(]": [
@@ -85,10 +90,10 @@ _RULES = {
             (PLAIN, r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"),
             ("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\d)"),
         ],
-        [("street", r"[1-9]\d{0,4}(?: \p{Lu}\p{Ll}{1,30}){1,3}"), _SPACE, (PLAIN, _STREET)],
+        [("street", r"[1-9]\d{0,4}(?: \p{Lu}\p{Ll}++){1,3}"), _SPACE, (PLAIN, _STREET)],
     ],
     "[0-9A-Fa-f]{1,4}+[:-]": [
-        [("ipv6", f"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}){_END}")],
+        [("ipv6", f"(?:{_IPV6}){_END}")],
         [("mac", f"(?:{_MAC}){_END}")],
     ],
     r"[A-Z]{2}\d": [[("iban", f"(?:{_IBAN}){_END}")]],
@@ -97,6 +102,10 @@ _RULES = {
         [(PLAIN, _SECRET_NAME + r" *(?:= *[\"']?|: *(?:[\"']|(?=\S*\d)))"), ("secret", _SECRET)],
     ],
     "[ABgsx]": [
+        [
+            (PLAIN, r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----\s*+"),
+            ("secret", r"[A-Za-z0-9+/=]++(?:\s++[A-Za-z0-9+/=]++)*+"),
+        ],
         [(PLAIN, "AKIA|ASIA"), ("secret", f"[A-Z0-9]{{16}}{_END}")],
         [
             (PLAIN, "gh[pousr]_|sk[-_](?:live_|test_)?|xox[abprs]-|Bearer "),

@@ -105,7 +105,7 @@ def support_of(texts: list[str | None]) -> dict:
     }
 
 
-AWKWARD = st.sampled_from([*" \n\t\r.,'aet1é漢🏁▁ ", "the", "  ", "<s>", "<0x41>", "'ll"])
+AWKWARD = st.sampled_from([*" \n\t\r.,'aet1é漢🏁▁\u00a0", "the", "  ", "<s>", "<0x41>", "'ll"])
 
 
 @settings(deadline=None, max_examples=300)
