@@ -5,6 +5,7 @@ import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from hashlib import algorithms_guaranteed, new, sha256
 from itertools import chain
@@ -23,7 +24,6 @@ _GZIP = 16 + zlib.MAX_WBITS
 
 # Files are read in steps of these sizes: within a record, and in search of one.
 _RECORD_STEP, _SEARCH_STEP = 1 << 13, 1 << 16
-_LONGEST_HEADER = 1 << 16
 
 _FIELD = re.compile(
     rb"\r\n(content-length|warc-record-id|warc-target-uri|warc-block-digest):[ \t]*([^\r]*)", re.I
@@ -104,27 +104,43 @@ def _fields(header: bytes) -> dict[bytes, bytes]:
     return {name.lower(): value.strip() for name, value in _FIELD.findall(header)}
 
 
-def _inflated(file: BinaryIO, opening: bytes) -> tuple[bytes, bytes] | None:
-    """The stored and the plain bytes of the gzip member that begins with `opening`."""
-    inflater, stored, plain = zlib.decompressobj(_GZIP), [opening], []
-    try:
+def _declared_length(opening: bytes) -> int | None:
+    """The length of the plain record that opens so, if that holds a header which gives one."""
+    header, found, _ = opening.partition(_BLANK_LINE)
+    declared = _fields(header).get(b"content-length", b"")
+    if not (found and declared.isdigit()):
+        return None
+    return len(header) + int(declared[:20]) + 2 * len(_BLANK_LINE)
+
+
+def _inflated(file: BinaryIO, opening: bytes, opens_file: bool) -> tuple[bytes, bytes] | None:
+    """The stored and the plain bytes of a gzip member with one record, which starts at `opening`."""
+    inflater, stored, plain, length = zlib.decompressobj(_GZIP), [opening], bytearray(), None
+    with suppress(zlib.error):
         while stored[-1]:
-            plain.append(inflater.decompress(stored[-1]))
+            plain += inflater.decompress(stored[-1])
+            length = length or _declared_length(bytes(plain))
+            if length and plain.startswith(_VERSION_START, length):
+                if opens_file:
+                    raise ValueError("An archive is gzipped as a whole; gzip each record on its own")
+                break
             if inflater.eof:
-                return b"".join(stored)[: -len(inflater.unused_data) or None], b"".join(plain)
+                return b"".join(stored)[: -len(inflater.unused_data) or None], bytes(plain)
+            if not _VERSION_START.startswith(plain[: len(_VERSION_START)]):
+                break
             stored.append(file.read(_RECORD_STEP))
-    except zlib.error:
-        pass
     return None
 
 
 def _uncompressed(file: BinaryIO, offset: int, size: int) -> tuple[bytes, bytes] | None:
     file.seek(offset)
-    header, found, _ = file.read(_LONGEST_HEADER).partition(_BLANK_LINE)
-    declared = _fields(header).get(b"content-length", b"")
-    if not (found and declared.isdigit()):
+    opening = file.read(_RECORD_STEP)
+    # A header may be of any length, but holds no null byte.
+    while _BLANK_LINE not in opening and b"\0" not in opening and (more := file.read(len(opening))):
+        opening += more
+    if not (length := _declared_length(opening)):
         return None
-    end = offset + len(header) + int(declared[:20]) + 2 * len(_BLANK_LINE)
+    end = offset + length
     file.seek(min(end, size) - len(_BLANK_LINE))
     if end > size or file.read(len(_BLANK_LINE)) != _BLANK_LINE:
         return None
@@ -145,7 +161,7 @@ def _record_at(file: BinaryIO, offset: int, size: int) -> Span | None:
     file.seek(offset)
     opening, found = file.read(_RECORD_STEP), None
     if opening.startswith(_GZIP_START):
-        found = _inflated(file, opening)
+        found = _inflated(file, opening, opens_file=offset == 0)
     elif opening.startswith(_VERSION_START):
         found = _uncompressed(file, offset, size)
     if found is None or not found[1].startswith(_VERSION_START):
@@ -188,7 +204,8 @@ def scan(file: BinaryIO, size: int, start: int, stop: int) -> Iterator[Span]:
     """The records that begin in a range of a file, each with any unreadable bytes that follow it.
 
     Records may be plain or gzipped one by one. However a file is cut into ranges, their spans
-    cover every byte of it.
+    cover every byte of it. A file that is gzipped as a whole has no offsets to locate damage by,
+    and is refused at its second record.
     """
     offset = start and _next_record(file, start, stop, size)
     if offset >= stop:

@@ -54,6 +54,20 @@ def test_any_ranges_of_a_damaged_file_give_the_same_spans(records):
         assert spans_of(data, step) == whole
 
 
+@pytest.mark.parametrize("store", [bytes, gzip.compress], ids=["plain", "gzipped"])
+def test_a_very_long_header_is_read_to_its_end(store):
+    long = PLAIN[1].replace(b"\r\n", b"\r\nX-Note: " + b"n" * 70_000 + b"\r\n", 1)
+    data = b"".join(map(store, [PLAIN[0], long, PLAIN[2]]))
+    assert [span.state for span in spans_of(data, 1000)] == ["intact"] * 3
+
+
+def test_a_file_that_is_gzipped_as_a_whole_is_refused_before_it_is_inflated():
+    file = io.BytesIO(data := gzip.compress(b"".join(PLAIN)))
+    with pytest.raises(ValueError, match="gzipped as a whole"):
+        list(scan(file, len(data), 0, len(data)))
+    assert file.tell() < len(data) / 5
+
+
 def test_every_row_becomes_a_sound_record(spark, tmp_path):
     html = [None, "", "<p>é\r\n\r\nWARC/1.1\r\n</p>", "twice", "twice", prose(60_000, 1)]
     urls = [None, "http://a.example/\r\nContent-Length: 1", "", "u", "u", "http://b.example/"]
