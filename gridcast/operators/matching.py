@@ -1,6 +1,6 @@
 """Resolving typed names against a directory, with equi-joins only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.operators.joins import lookup
@@ -47,6 +47,14 @@ def _occurrences(fragments: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def first_tier(id_column: str) -> list[Column]:
+    """`match_kind` and the id, from the lowest id that each tier has found."""
+    tiers = {"exact": "_exact_id", "case": "_case_id", "partial": "_partial_id"}
+    kinds = (F.when(F.isnotnull(hit), tier) for tier, hit in tiers.items())
+    kind = F.coalesce(*kinds, F.lit("none"))
+    return [kind.alias("match_kind"), F.coalesce(*tiers.values()).alias(id_column)]
+
+
 def resolve_names(
     rows: DataFrame, typed: str, directory: DataFrame, name: str, id_column: str
 ) -> DataFrame:
@@ -59,9 +67,4 @@ def resolve_names(
     names = exact.select(F.lower(typed).alias("name"), F.col("_exact_id").alias("id"))
     folded = lookup(rows, exact, [typed]).withColumn("_folded", F.lower(typed))
     hits = lookup(folded, _occurrences(folded.where(F.isnull("_exact_id")), names), ["_folded"])
-    tiers = {"exact": "_exact_id", "case": "_case_id", "partial": "_partial_id"}
-    kinds = (F.when(F.isnotnull(hit), tier) for tier, hit in tiers.items())
-    kind = F.coalesce(*kinds, F.lit("none"))
-    return hits.select(
-        *rows.columns, kind.alias("match_kind"), F.coalesce(*tiers.values()).alias(id_column)
-    )
+    return hits.select(*rows.columns, *first_tier(id_column))
