@@ -17,8 +17,10 @@ from gridcast.jobs import (
     matrices,
     position_models,
     records,
+    releases,
     requests,
     seasons,
+    serving,
     weather,
 )
 from gridcast.streaming import entries as entry_streams
@@ -38,8 +40,10 @@ _MODULES = (
     analysis,
     evaluation,
     requests,
+    serving,
     forecasts,
     seasons,
+    releases,
     entry_streams,
     weather_streams,
     prediction_streams,

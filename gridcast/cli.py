@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from gridcast.catalogue import JOBS
+from gridcast.jobs.releases import ReleaseRefusedError
 from gridcast.session import build_session
 from gridcast.settings import FeatureRules
 from gridcast.sources.schemas import SCHEMAS, MissingColumnsError
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["rules"] = FeatureRules(**options["rules"])
     try:
         result = job(spark, **options)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError, ReleaseRefusedError) as error:
         parser.exit(1, f"gridcast: {error}\n")
     if save:
         result.write.parquet(save)

@@ -21,7 +21,9 @@ def as_examples(df: DataFrame, features: Sequence[str], label: str, *kept: str)
 
 
 class Model(ABC):
-    """A fitted model."""
+    """A fitted model, whose `name` tells people what kind it is."""
+
+    name: str
 
     @abstractmethod
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:

@@ -63,6 +63,7 @@ class TreeEnsemble(Model):
     per part, and no shuffle.
     """
 
+    name: str
     base: float
     edges: list[list[float]]
     parts: int
@@ -93,8 +94,8 @@ class TreeEnsemble(Model):
         return [gain / (sum(gains) or 1) for gain in gains]
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        self.trees.write.mode("overwrite").parquet(f"{folder}/trees")
-        return {"base": self.base, "edges": self.edges, "parts": self.parts}
+        self.trees.write.parquet(f"{folder}/trees")
+        return {"name": self.name, "base": self.base, "edges": self.edges, "parts": self.parts}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: dict) -> "TreeEnsemble":

@@ -39,6 +39,8 @@ class KernelModel(Model):
     setting: Kernel
     weights: list[float]
 
+    name = "kernel_regression"
+
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         setting, weights = self.setting, np.array(self.weights)
 

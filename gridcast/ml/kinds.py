@@ -55,6 +55,8 @@ class Forest(Trees):
 
     max_features: str = "onethird"
 
+    name = "random_forest"
+
     @property
     def tree_weight(self) -> float:
         return 1 / self.trees
@@ -71,6 +73,8 @@ class Boosting(Trees):
     learning_rate: float = 0.1
     subsample: float = 1.0
 
+    name = "gradient_boosting"
+
     @property
     def tree_weight(self) -> float:
         return self.learning_rate

@@ -48,6 +48,17 @@ _TREES = (
 _PARTIAL_ERRORS = "setting bigint, fold bigint, block bigint, errors binary"
 
 
+def trees_at_once(setting: Trees, rows: int) -> int:
+    """How many such trees may grow together on so many rows; refuses if not even one may."""
+    nodes = 2 * min(2**setting.depth, math.ceil(max(1, rows) / setting.min_leaf))
+    if nodes > MAX_NODES:
+        raise ValueError(
+            f"A tree of {setting} could pass {MAX_NODES:,} nodes on {rows:,} rows; "
+            "lower max_depth or raise min_leaf"
+        )
+    return min(MAX_GROWING_TREES, MAX_NODES // nodes)
+
+
 def _families(settings: Sequence[Trees]) -> list[dict[int, Trees]]:
     """The settings by their indices, grouped by the ensemble that they can be cut from."""
     families = defaultdict(dict)
@@ -125,19 +136,10 @@ class LevelwiseTrainer(Trainer):
         # Rounding hides the order in which Spark added the labels up.
         return float(f"{sum(sums) / sum(sizes):.11g}")
 
-    def _trees_at_once(self, setting: Trees) -> int:
-        nodes = 2 * min(2**setting.depth, math.ceil(self._count / setting.min_leaf))
-        if nodes > MAX_NODES:
-            raise ValueError(
-                f"A tree of {setting} could pass {MAX_NODES:,} nodes on {self._count:,} rows; "
-                "lower max_depth or raise min_leaf"
-            )
-        return min(MAX_GROWING_TREES, MAX_NODES // nodes)
-
     def _runs(self, setting: Trees, without_fold: int, scored: dict[int, Trees]) -> list[Run]:
         numbers, size = range(setting.trees), setting.trees
         if isinstance(setting, Forest):
-            size = min(_FOREST_TREES_PER_RUN, self._trees_at_once(setting))
+            size = min(_FOREST_TREES_PER_RUN, trees_at_once(setting, self._count))
         base = self._mean_label(without_fold)
         return [
             Run(setting, without_fold, numbers[start : start + size], base, self._step, scored)
@@ -146,7 +148,7 @@ class LevelwiseTrainer(Trainer):
 
     def _grow(self, runs: list[Run], rows_of: Callable, schema: str) -> DataFrame:
         """Grow the runs in as few waves as the bounds allow, and store `rows_of` their progress."""
-        wave = min(self._trees_at_once(run.setting) // run.side_by_side for run in runs)
+        wave = min(trees_at_once(run.setting, self._count) // run.side_by_side for run in runs)
         stored = []
         for start in range(0, len(runs), wave):
             own = runs[start : start + wave]
@@ -156,11 +158,13 @@ class LevelwiseTrainer(Trainer):
 
     def _fit_each(self, setting: Trees, folds: Sequence[int]) -> list[TreeEnsemble]:
         runs = [run for fold in folds for run in self._runs(setting, fold, {})]
-        size = self._trees_at_once(setting)
+        size = trees_at_once(setting, self._count)
         trees = self._grow(runs, _tree_rows, _TREES).selectExpr("*", f"number div {size} AS part")
         parts = math.ceil(setting.trees / size)
         return [
-            TreeEnsemble(self._mean_label(fold), self._edges, parts, trees.where(f"fold = {fold}"))
+            TreeEnsemble(
+                setting.name, self._mean_label(fold), self._edges, parts, trees.where(f"fold = {fold}")
+            )
             for fold in folds
         ]
 

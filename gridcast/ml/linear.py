@@ -24,6 +24,8 @@ class LinearModel(Model):
     intercept: float
     coefficients: list[float]
 
+    name = "linear_regression"
+
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         terms = [f"{weight!r}D * features[{at}]" for at, weight in enumerate(self.coefficients)]
         return rows.withColumn(output, F.expr(" + ".join([f"{self.intercept!r}D", *terms])))

@@ -41,6 +41,10 @@ class MLlibModel(Model):
     ensemble: GBTRegressionModel | RandomForestRegressionModel
     anchored: bool
 
+    @property
+    def name(self) -> str:
+        return (Boosting if isinstance(self.ensemble, GBTRegressionModel) else Forest).name
+
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         scored = self.ensemble.transform(rows.select("*", _vector(self.anchored)))
         return scored.withColumnRenamed("_prediction", output).drop("_vector")
@@ -54,7 +58,7 @@ class MLlibModel(Model):
         return list(self.ensemble.evaluateEachIteration(_at_full_weight(examples), "squared"))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        self.ensemble.write().overwrite().save(f"{folder}/ensemble")
+        self.ensemble.write().save(f"{folder}/ensemble")
         return {"class": type(self.ensemble).__name__, "anchored": self.anchored}
 
     @classmethod

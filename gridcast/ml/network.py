@@ -174,6 +174,12 @@ class NetworkModel(Model):
     mean: float
     deviation: float
 
+    name = "neural_network"
+
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's matrix and bias."""
+        return _layers(self.sizes, self.weights.astype(np.float64))
+
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         sizes, weights = self.sizes, self.weights.astype(np.float64)
 

@@ -1,6 +1,8 @@
-"""Saving and loading models of any kind, and averages of them."""
+"""Saving models of any kind as versions in a registry, and averages of them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from gridcast.ml.linear import LinearModel
 from gridcast.ml.mllib import MLlibModel
 from gridcast.ml.network import NetworkModel
 from gridcast.sources import filesystem
-from gridcast.workspace import materialise
+from gridcast.sources.registry import Registry, Version
+from gridcast.workspace import concurrently, materialise
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,8 @@ class AverageModel(Model):
 
     members: list[Model]
 
+    name = "ensemble"
+
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         votes = [f"_vote_{index}" for index in range(len(self.members))]
         for member, vote in zip(self.members, votes):
@@ -31,12 +36,12 @@ class AverageModel(Model):
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         for index, member in enumerate(self.members):
-            save_model(spark, f"{folder}/member-{index}", member)
+            write_model(spark, f"{folder}/member-{index}", member)
         return {"members": len(self.members)}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: dict) -> "AverageModel":
-        return cls([load_model(spark, f"{folder}/member-{n}") for n in range(state["members"])])
+        return cls([read_model(spark, f"{folder}/member-{n}") for n in range(state["members"])])
 
 
 _KINDS = {
@@ -45,18 +50,36 @@ _KINDS = {
 }
 
 
-def is_saved(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, f"{folder}/model.json")
-
-
-def save_model(spark: SparkSession, folder: str, model: Model) -> None:
-    """`model.json` is written last, so a folder that has it holds a whole model."""
+def write_model(spark: SparkSession, folder: str, model: Model) -> None:
+    """Write a model's files into a new folder, such as the draft of a version."""
     document = {"kind": type(model).__name__, "state": model.save(spark, folder)}
     filesystem.write_json(spark, f"{folder}/model.json", document)
 
 
-def load_model(spark: SparkSession, folder: str) -> Model:
-    if not is_saved(spark, folder):
-        raise FileNotFoundError(f"No model is saved at {folder}; train one first")
+def read_model(spark: SparkSession, folder: str) -> Model:
     document = filesystem.read_json(spark, f"{folder}/model.json")
     return _KINDS[document["kind"]].load(spark, folder, document["state"])
+
+
+def model_registry(spark: SparkSession, folder: str) -> Registry:
+    return Registry(spark, folder, "model")
+
+
+def is_saved(spark: SparkSession, folder: str) -> bool:
+    return len(model_registry(spark, folder)) > 0
+
+
+def save_model(
+    spark: SparkSession, folder: str, model: Model, *companions: Callable[[str], None], **details
+) -> Version:
+    """Publish a model as the folder's next version, with all that `companions` write beside it."""
+    registry = model_registry(spark, folder)
+    draft = registry.draft()
+    writes = (partial(write, draft) for write in companions)
+    concurrently(spark, lambda: write_model(spark, draft, model), *writes)
+    return registry.publish(draft, kind=model.name, **details)
+
+
+def load_model(spark: SparkSession, folder: str, version: int | None = None) -> Model:
+    """The current or the named version, which later saves leave as it is."""
+    return read_model(spark, model_registry(spark, folder).get(version).folder)

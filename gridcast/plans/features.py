@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridcast.functions.weather import WEATHER_FLAGS
 from gridcast.operators.grouping import Grouping
 from gridcast.operators.joins import lookup
-from gridcast.operators.scaling import align_columns
 from gridcast.plans import history, rivals
 from gridcast.plans.circuits import CIRCUIT_TRAITS, time_stats, with_circuit_traits
 from gridcast.plans.entries import clean_entries
@@ -183,63 +182,3 @@ def with_estimates(rows: DataFrame, circuit_times: DataFrame, profiles: DataFram
     }
     source = by_source("driver", "circuit", "default")
     return rows.withColumns({"source": source, **estimates}).fillna(neutral)
-
-
-@dataclass(frozen=True)
-class ServingTables:
-    """What forecasts need to know of the past, stored once and then looked up per request."""
-
-    pairs: DataFrame
-    drivers: DataFrame
-    circuit_times: DataFrame
-    circuits: DataFrame
-
-    @classmethod
-    def build(cls, record: Record, circuits: DataFrame) -> "ServingTables":
-        entries = record.entries
-
-        def drivers() -> DataFrame:
-            overall = history.overall_history(entries).select(
-                "driver_id", F.struct(*GENERAL_HISTORY).alias("overall")
-            )
-            return overall.join(rivals.teammate_profile(entries), "driver_id")
-
-        stored = concurrently(
-            entries.sparkSession,
-            lambda: pair_features(record),
-            lambda: materialise(drivers()),
-            lambda: materialise(time_stats(entries)),
-        )
-        return cls(*stored, circuits)
-
-    def features(self, candidates: DataFrame, newcomer_defaults: bool = False) -> DataFrame:
-        """The features of rows that have a driver, a circuit and the weather flags.
-
-        They follow the rows' other columns in training order, and none is null: an unknown history
-        is all zeros or, with `newcomer_defaults`, that of a midfield driver just off the pace.
-        """
-        kept = [name for name in candidates.columns if name not in WEATHER_FLAGS]
-        rows = lookup(candidates, self.pairs, PAIR)
-        rows = with_estimates(rows, self.circuit_times, self.drivers)
-        newcomer = F.isnull("has_circuit_history")
-        general = {
-            name: F.when(newcomer, F.col(f"overall.{name}")).otherwise(F.col(name))
-            for name in GENERAL_HISTORY
-        }
-        rows = (
-            with_circuit_traits(rows, self.circuits)
-            .withColumns(general)
-            .withColumnRenamed("teammate_gap_sec", "teammate_gap")
-            .withColumnRenamed("beat_teammate_rate", "beats_teammate")
-        )
-        if newcomer_defaults:
-            first_stage = F.coalesce("avg_q1_time", "q2_time") + NEWCOMER_HANDICAP
-            assumed = {"q1_time": first_stage, **{time: F.col(time) for time in DEFAULT_TIMES}}
-            rows = with_newcomer_defaults(rows).withColumns(
-                {
-                    f"circuit_avg_{time}": F.coalesce(f"circuit_avg_{time}", seconds)
-                    for time, seconds in assumed.items()
-                }
-            )
-        aligned = align_columns(rows, LAP_TIME_FEATURES, {"circuit_type": UNKNOWN_TYPE})
-        return rows.select(*kept, *aligned)

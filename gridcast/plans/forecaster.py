@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.ml.base import Model, as_examples
-from gridcast.ml.store import load_model, save_model
+from gridcast.ml.kinds import Setting
+from gridcast.ml.search import fit
+from gridcast.ml.store import model_registry, read_model, save_model, write_model
 from gridcast.operators.splits import split_at_random
+from gridcast.plans import errors
 from gridcast.plans.features import LAP_TIME_FEATURES, TARGET
 from gridcast.plans.matrices import (
     Preparation,
@@ -15,6 +18,7 @@ from gridcast.plans.matrices import (
     prepare_lap_times,
     with_target,
 )
+from gridcast.sources.registry import Version
 from gridcast.workspace import materialise
 
 
@@ -26,8 +30,10 @@ class LapTimeExamples:
     preparation: Preparation
 
     @classmethod
-    def from_matrix(cls, matrix: DataFrame) -> "LapTimeExamples":
+    def from_matrix(cls, matrix: DataFrame, hold_out: bool = True) -> "LapTimeExamples":
         split = split_at_random(with_target(matrix), "qualify_id")
+        if not hold_out:
+            split = split.withColumn("is_test", F.lit(False)).fillna({"fold": 0})
         preparation = fit_lap_time_preparation(split.where(~F.col("is_test")))
         prepared = prepare_lap_times(split, preparation)
         rows = as_examples(prepared, LAP_TIME_FEATURES, TARGET, "qualify_id", "is_test", "fold")
@@ -37,6 +43,9 @@ class LapTimeExamples:
     def train(self) -> DataFrame:
         return self.rows.where(~F.col("is_test"))
 
+    def fit(self, setting: Setting) -> "Forecaster":
+        return Forecaster(fit(setting, self.train), self.preparation)
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -52,10 +61,22 @@ class Forecaster:
         vectors = materialise(prepared.withColumn("features", F.array(*order)).drop(*order))
         return self.model.predict(vectors, output).drop("features")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.preparation.save(folder)
-        save_model(spark, folder, self.model)
+    def held_out_errors(self, matrix: DataFrame) -> dict[str, float | None]:
+        """`r2` and `mae` on the entries of a feature matrix that training always holds out."""
+        held_out = split_at_random(with_target(matrix), "qualify_id").where("is_test")
+        scores = self.predict(held_out, "predicted").withColumnRenamed(TARGET, "actual")
+        return errors.metrics(scores, []).select("r2", "mae").first().asDict()
+
+    def write(self, spark: SparkSession, draft: str) -> None:
+        self.preparation.save(draft)
+        write_model(spark, draft, self.model)
+
+    def save(self, spark: SparkSession, folder: str, **details) -> Version:
+        """Publish model and preparation together as the folder's next version."""
+        return save_model(spark, folder, self.model, self.preparation.save, **details)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
-        return cls(load_model(spark, folder), Preparation.load(spark, folder))
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Forecaster":
+        """The current or the named version, which later saves leave as it is."""
+        saved = model_registry(spark, folder).get(version).folder
+        return cls(read_model(spark, saved), Preparation.load(spark, saved))

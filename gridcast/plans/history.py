@@ -111,10 +111,12 @@ def _general_features(min_entries: int) -> list[Column]:
     ]
 
 
-def overall_history(entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES) -> DataFrame:
+def overall_history(
+    entries: DataFrame, min_entries: int = MIN_GENERAL_ENTRIES, recent_entries: int = RECENT_ENTRIES
+) -> DataFrame:
     """Per driver: level, consistency, recent form and rates over all entries."""
     recent = (
-        last_per_group(entries, ["driver_id"], CHRONOLOGY, RECENT_ENTRIES)
+        last_per_group(entries, ["driver_id"], CHRONOLOGY, recent_entries)
         .groupBy("driver_id")
         .agg(_last_positions(F.collect_list(_entry())).alias("recent"))
     )

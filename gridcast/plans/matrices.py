@@ -64,10 +64,16 @@ def fit_type_codes(matrix: DataFrame) -> DataFrame:
 
 
 def lap_time_numbers(matrix: DataFrame, codes: DataFrame) -> DataFrame:
-    """Make the lap-time features numeric. A circuit type without a code becomes a gap to fill."""
+    """Make the lap-time features numeric.
+
+    A circuit type without a code counts as unknown. If that has none either, it is a gap to fill.
+    """
     outcome = F.coalesce(F.col("beats_teammate").cast("double"), F.lit(NO_TEAMMATE))
-    named = matrix.fillna({"circuit_type": UNKNOWN_TYPE}).withColumn("beats_teammate", outcome)
-    return encode(named, codes, {"circuit_type": "circuit_type"})
+    unknown = codes.where(F.col("value") == UNKNOWN_TYPE).select("code").first()
+    coded = encode(matrix, codes, {"circuit_type": "circuit_type"})
+    return fill_nulls(coded, {"circuit_type": unknown and unknown.code}).withColumn(
+        "beats_teammate", outcome
+    )
 
 
 def fit_lap_time_preparation(matrix: DataFrame) -> Preparation:

@@ -27,25 +27,41 @@ def weather_flags(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests, *session_flags(0.0), is_raining)
 
 
-def requested_circuits(requests: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Per request: the `typed` circuit, how it matched, and its id. A blank matches nothing."""
+def typed_circuits(requests: DataFrame) -> DataFrame:
+    """Per request: the `typed` circuit, and the same as `sought` unless it is blank."""
     typed = distinct_requests(requests, strip(F.col("circuit_name")).alias("typed"))
-    sought = typed.withColumn("sought", F.nullif("typed", F.lit("")))
-    return resolve_names(sought, "sought", circuits, "circuit_ref", "circuit_id").drop("sought")
+    return typed.withColumn("sought", F.nullif("typed", F.lit("")))
 
 
-def requested_drivers(requests: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Per request and place in its list (`slot`): the `typed` driver, the match and the id."""
+def typed_drivers(requests: DataFrame) -> DataFrame:
+    """Per request and place in its list (`slot`): the `typed` driver."""
     lists = distinct_requests(requests.where(~is_blank(F.col("driver_names"))), "driver_names")
-    typed = lists.select(
+    return lists.select(
         "request_id", F.posexplode(split_list(F.col("driver_names"))).alias("slot", "typed")
     ).withColumn("slot", F.col("slot") + 1)
+
+
+def requested_circuits(requests: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Per request: the `typed` circuit, how it matched, and its id. A blank matches nothing."""
+    typed = typed_circuits(requests)
+    return resolve_names(typed, "sought", circuits, "circuit_ref", "circuit_id").drop("sought")
+
+
+def requested_drivers(requests: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per request and place in its list (`slot`): the `typed` driver, the match and the id."""
+    typed = typed_drivers(requests)
     return resolve_names(typed, "typed", driver_names(drivers), "full_name", "driver_id")
 
 
-def current_field(qualifying: DataFrame, races: DataFrame) -> Numbered:
-    """The drivers of the latest race that has entries, with `slot` numbering them by id."""
-    entered = races.join(qualifying.select("race_id").distinct(), "race_id", "left_semi")
+def current_field(qualifying: DataFrame, races: DataFrame | None = None) -> Numbered:
+    """The drivers of the latest race that has entries, with `slot` numbering them by id.
+
+    Entries that are enhanced already need no `races`.
+    """
+    if races is None:
+        entered = qualifying.where(F.isnotnull("date"))
+    else:
+        entered = races.join(qualifying.select("race_id").distinct(), "race_id", "left_semi")
     latest = entered.orderBy(F.desc("date"), F.desc("race_id")).select("race_id").first()
     in_latest = F.col("race_id") == latest.race_id if latest else F.lit(False)
     drivers = qualifying.where(in_latest).select("driver_id").distinct()

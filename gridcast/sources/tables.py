@@ -1,6 +1,7 @@
 """The input tables of a job: one folder that holds `<name>.parquet` or `<name>.csv` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.sources import filesystem
 from gridcast.sources.csv_files import read_csv
@@ -10,7 +11,7 @@ from gridcast.sources.schemas import SCHEMAS
 class Tables:
     """Opens tables by name on first use and checks them against their declared columns.
 
-    `multiline` says whether values in CSV files span lines, which spares a scan to find out.
+    `multiline` is passed on to `read_csv`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None):
@@ -27,6 +28,20 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return self._open(name) is not None
 
+    def require(self, *names: str) -> None:
+        """Stop now, before any work, if one of the tables is absent or lacks columns."""
+        for name in names:
+            self[name]
+
+    def fingerprint(self, *names: str) -> int | None:
+        """A number that changes with the tables' files, none of which is read; None without any."""
+        stems = (f"{self.folder}/{name}.{kind}" for name in names for kind in ("parquet", "csv"))
+        present = [location for location in stems if filesystem.exists(self.spark, location)]
+        if not present:
+            return None
+        files = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def or_empty(self, name: str) -> DataFrame:
         """The table, or one without rows for an input that a job can do without."""
         table = self._open(name)
