@@ -19,9 +19,6 @@ import numpy as np
 from gridcast.llm.segments import segments, stable_order
 from gridcast.llm.spill import Columns, Spill, SpillQueue
 
-# Where a suffix comes from. Those with the same first symbol are popped in this order.
-_QUEUED, _SAME_PAGE, _SEED = range(3)
-
 _SCANNED_RANGES = 256
 
 
@@ -56,11 +53,11 @@ class _Text:
 
     def page_of(self, symbols: np.ndarray) -> np.ndarray:
         if symbols.itemsize == 1:
-            return self._byte_pages[symbols]
+            return self._byte_pages.take(symbols)
         return np.searchsorted(self.edges[1:], symbols, "right")
 
     def common(self, one: np.ndarray, other: np.ndarray, known: np.ndarray, depth: int):
-        """The symbols that pairs of suffixes share, up to `depth`, given that they share `known`."""
+        """How many symbols pairs of suffixes share, from `known` up to `depth`."""
         limit = np.minimum(depth, len(self.symbols) - np.maximum(one, other))
         common = np.minimum(known, limit)
         going = np.flatnonzero(common < limit)
@@ -142,7 +139,7 @@ class _Sweep:
 
     def _induced(self, suffixes: Suffixes, is_seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which suffixes have a predecessor that lies ahead of this sweep, and its symbol."""
-        before = self._text.symbols[suffixes.position - 1]
+        before = self._text.symbols.take(suffixes.position - 1, mode="clip")
         ahead = before > suffixes.symbol if self._rising else before < suffixes.symbol
         ahead |= (before == suffixes.symbol) & ~is_seed
         sources = np.flatnonzero(ahead & (suffixes.position > 0))
@@ -186,86 +183,83 @@ class _Sweep:
                 last = None
             yield batch, np.ones(len(batch.common), bool)
 
-    def _whole_page(self, page: int, known: Suffixes, origin: np.ndarray) -> tuple:
-        """All suffixes of a page, unordered, with their origins.
+    def _whole_page(self, page: int, known: Suffixes, is_seed: np.ndarray) -> tuple:
+        """The known suffixes of a page, followed by all that these induce within it.
 
-        Also gives the index of the member that each induces, or -1, and how often each induced
-        one repeats its first symbol.
+        Also gives, for those that follow, the index of the member that induces each, and how often
+        each repeats its first symbol; the known ones have zeros.
         """
         low, high = self._text.edges[page : page + 2].tolist()
-        waves, repeats, inducing = [known], [np.ones(len(origin), np.int32)], []
-        is_seed, offset = origin == _SEED, 0
+        nothing, offset = np.zeros(len(is_seed), np.int64), 0
+        waves, inducers, repeats = [known], [nothing], [nothing]
         while len(is_seed):
             wave = waves[-1]
             sources, symbols = self._induced(wave, is_seed)
             inside = np.flatnonzero((symbols >= low) & (symbols < high))
             sources, symbols = sources[inside], symbols[inside]
             waves.append(Suffixes(wave.position[sources] - 1, symbols, wave.common[sources] * 0))
-            repeats.append(1 + repeats[-1][sources] * (symbols == wave.symbol[sources]))
-            inducing.append(offset + sources)
+            inducers.append(offset + sources)
+            goes_on = symbols == wave.symbol[sources]
+            repeats.append(1 + np.maximum(repeats[-1][sources], 1) * goes_on)
             is_seed, offset = np.zeros(len(sources), bool), offset + len(is_seed)
-        induces = np.full(offset, -1)
-        induces[np.concatenate(inducing)] = np.arange(len(origin), offset)
-        origin = np.pad(origin, (0, offset - len(origin)), constant_values=_SAME_PAGE)
-        return Suffixes.joined(waves), origin, induces, np.concatenate(repeats)
+        return Suffixes.joined(waves), np.concatenate(inducers), np.concatenate(repeats)
 
     def _many_symbols(self, page: int, queued: list, seeds: list) -> Iterator[tuple]:
-        """A page that fits into a batch, and is put in order in memory."""
+        """A page that fits into a batch, and is put in order in memory.
+
+        The *bucket* of a symbol has the queued suffixes first, then those that the page induces
+        itself, by their repeats, and last the seeds.
+        """
         if not queued and not seeds:
             return
         sizes = [sum(len(batch[0]) for batch in each) for each in (queued, seeds)]
-        origin = np.repeat(np.int8([_QUEUED, _SEED]), sizes)
         known = Suffixes.joined(queued + seeds)
-        members, origin, induces, repeats = self._whole_page(page, known, origin)
-
+        members, inducers, repeats = self._whole_page(page, known, np.repeat([False, True], sizes))
+        ranks, seed_rank = repeats.copy(), repeats.max() + 1
+        ranks[sizes[0] : sum(sizes)] = seed_rank
         edge = self._text.edges[page if self._rising else page + 1]
-        keys = 3 * np.abs(members.symbol - edge) + origin
+        keys = np.abs(members.symbol - edge) * (seed_rank + 1) + ranks
         order = stable_order(keys)
-        keys, origin, symbol = keys[order], origin[order], members.symbol[order]
+        ranks, symbol, common = ranks[order], members.symbol[order], members.common[order]
         buckets, bucket_sizes = segments(symbol)
 
-        common, is_seed = members.common[order], origin == _SEED
-        later = 1 + np.flatnonzero((keys[1:] == keys[:-1]) & (origin[1:] == _QUEUED))
+        is_seed, follows = ranks == seed_rank, symbol[1:] == symbol[:-1]
+        later = 1 + np.flatnonzero(follows & (ranks[1:] == 0))
         common[later] = _least(members.common, order[later - 1] + 1, order[later])
         common = np.where(is_seed, common, self._one_more(common))
+        slots = np.flatnonzero((ranks > 0) & ~is_seed)
+        common[slots] = np.minimum(np.maximum(ranks[slots] - 1, 1), self._depth)
         # An induced suffix and a seed share no more than the repeats of their first symbol.
-        seams = 1 + np.flatnonzero(is_seed[1:] & ~is_seed[:-1] & (symbol[1:] == symbol[:-1]))
-        at, bucket = members.position[order[seams]], np.searchsorted(buckets, seams) - 1
-        longest = np.minimum(np.maximum.reduceat(repeats[order], buckets)[bucket], self._depth)
+        seams = 1 + np.flatnonzero(follows & is_seed[1:] & ~is_seed[:-1])
+        at = members.position[order[seams]]
+        longest = np.minimum(np.maximum(ranks[seams - 1], 1), self._depth)
         common[seams] = np.minimum(longest, 1 + self._text.common(at, at + 1, 0, self._depth))
         common[buckets] = 0
 
-        self._induce_in_page(order, common, keys, induces, np.repeat(buckets, bucket_sizes))
+        self._settle(slots, order, common, keys, inducers, buckets.repeat(bucket_sizes))
         yield Suffixes(members.position[order], symbol, common), is_seed
 
-    def _induce_in_page(self, order, common, keys, induces, bucket_start) -> None:
-        """Fill in the slots of the members that the page induces itself.
+    def _settle(self, slots, order, common, keys, inducers, bucket_start) -> None:
+        """Put the members in the open `slots` in the order of their inducers, key by key.
 
-        All slots before the first open one are final, so they induce together.
+        The members of a key are ready once no slot is open up to any inducer in its bucket.
         """
-        is_open = np.append(keys % 3 == _SAME_PAGE, True)
-        slots = np.flatnonzero(is_open[:-1])
-        starts, sizes = segments(keys[slots])
-        next_free, home = slots[starts], np.empty_like(order)
-        home[order[slots]] = np.repeat(np.arange(len(starts)), sizes)
-        source_of, done, waiting = np.full(len(order), -1), 0, len(slots)
-        while waiting:
-            start, done = done, done + is_open[done:].argmax()
-            members = induces[order[start:done]]
-            sources = np.flatnonzero(members >= 0)
-            sources = sources[np.argsort(home[members[sources]], kind="stable")]
-            members, sources = members[sources], start + sources
-            homes = home[members]
-            slots = next_free[homes] + np.arange(len(homes)) - np.searchsorted(homes, homes)
-            np.add.at(next_free, homes, 1)
-            order[slots], source_of[slots], is_open[slots] = members, sources, False
-            waiting -= len(slots)
-
-            previous = source_of[slots - 1]
-            alike = (slots > bucket_start[slots]) & (previous >= bucket_start[sources])
-            if alike.any():
-                shared = _least(common, previous[alike] + 1, sources[alike])
-                common[slots[alike]] = self._one_more(shared)
+        slot_of = np.empty_like(order)
+        slot_of[order] = np.arange(len(order))
+        while len(slots):
+            members = order[slots]
+            sources = slot_of[inducers[members]]
+            is_final = slots[slots.searchsorted(bucket_start[sources])] > sources
+            starts, sizes = segments(keys[members])
+            ready = np.logical_and.reduceat(is_final, starts).repeat(sizes)
+            placed, slots, group = slots[ready], slots[~ready], starts.repeat(sizes)[ready]
+            chosen = ready.nonzero()[0][np.argsort(group * len(order) + sources[ready])]
+            members, sources = members[chosen], sources[chosen]
+            order[placed], slot_of[members] = members, placed
+
+            alike = (group[1:] == group[:-1]) & (sources[:-1] >= bucket_start[sources[1:]])
+            shared = _least(common, sources[:-1][alike] + 1, sources[1:][alike])
+            common[placed[1:][alike]] = self._one_more(shared)
 
 
 def _induce(text: _Text, valleys: SpillQueue, spill: Spill, depth: int) -> Iterator[tuple]:
@@ -281,8 +275,8 @@ def _reduce(text: _Text, spill: Spill) -> tuple[_Text, np.ndarray]:
     """The text of names for the pieces between valleys, and where each of its valleys lies."""
     unordered, named, batch = SpillQueue(spill), SpillQueue(spill), spill.batch_tuples
     for position in text.valleys(batch):
-        symbol = text.symbols[position]
-        unordered.push_each(text.page_of(symbol), (position, symbol, np.ones(len(symbol), np.uint8)))
+        symbol, equal = text.symbols[position], np.ones(len(position), np.uint8)
+        unordered.push_each(text.page_of(symbol), (position, symbol, equal))
 
     name, marks, count = len(text.symbols), [], 0
     for (position, symbol, equal), is_greater in _induce(text, unordered, spill, depth=0):
@@ -299,6 +293,7 @@ def _reduce(text: _Text, spill: Spill) -> tuple[_Text, np.ndarray]:
             yield np.column_stack([position[order], names[order]])
 
     valleys, names = spill.array(in_text_order(), text.index_type).reshape(-1, 2).T
+    names = spill.array((names[at : at + batch] for at in range(0, count, batch)), names.dtype)
     return _Text(names, marks, len(text.symbols)), valleys
 
 
@@ -311,8 +306,9 @@ def _sorted(text: _Text, spill: Spill, depth: int) -> Iterator[Suffixes]:
         position = valleys[number]
         known = valleys[number + common_names] - position
         common = text.common(np.append(previous, position[:-1]), position, known, depth)
-        symbol, previous = text.symbols[position], position[-1]
-        ordered.push_each(text.page_of(symbol), (position, symbol, common.astype(common_names.dtype)))
+        seeds = Suffixes(position, text.symbols[position], common.astype(common_names.dtype))
+        ordered.push_each(text.page_of(seeds.symbol), seeds)
+        previous = position[-1]
     for suffixes, _ in _induce(text, ordered, spill, depth):
         yield suffixes
 

@@ -43,8 +43,12 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `argsort` of keys from 0 to 2**40, by way of a plain sort, which is far quicker."""
+    """A stable `argsort` of keys from 0 on, by way of a plain sort, which is far quicker."""
     bits = len(keys).bit_length()
-    if bits > 22:
+    width = int(keys.max(initial=0)).bit_length() + bits
+    if width > 63:
         return np.argsort(keys, kind="stable")
-    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (1 << bits) - 1
+    packed = keys.astype(np.int32 if width < 32 else np.int64) << bits
+    packed |= np.arange(len(keys), dtype=packed.dtype)
+    packed.sort()
+    return packed & np.int64((1 << bits) - 1)
