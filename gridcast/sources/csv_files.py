@@ -51,12 +51,12 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
-def _among(files: Iterable[int] | None, path: str = "_metadata.file_path") -> Column:
+def _among(files: Iterable[int] | None) -> Column:
     """A filter that Spark applies while it lists the files, so that no other is opened."""
     if files is None:
         return F.lit(True)
     listed = ", ".join(f"{file}L" for file in files)
-    return F.expr(f"xxhash64({path}) IN ({listed})") if listed else F.lit(False)
+    return F.expr(f"xxhash64(_metadata.file_path) IN ({listed})") if listed else F.lit(False)
 
 
 def _survey(spark: SparkSession, location: str, multiline: bool | None) -> list[_Layout]:
@@ -119,14 +119,8 @@ def _read_layout(
         return whole
 
     records = read_records(spark, location, _among(layout.files))
-    verdicts = [F.min("line_no").alias("header_line"), F.bool_and("sound").alias("trusted")]
-    files = materialise(records.groupBy("file").agg(*verdicts))
-    parsed = (
-        lookup(records, files, ["file"])
-        .where(F.col("trusted") & (F.col("line_no") > F.col("header_line")))
-        .select(F.inline(F.array(F.from_csv("record", columns.ddl, _PARSING))))
-    )
-    others = [file for (file,) in files.where(~F.col("trusted")).select(F.xxhash64("file")).collect()]
+    parsed = records.rows.select(F.inline(F.array(F.from_csv("record", columns.ddl, _PARSING))))
+    others = [file for (file,) in records.undivided.select(F.xxhash64("file")).collect()]
     return schema.conform(parsed.union(by_spark.where(_among(others))), layout.example)
 
 
@@ -145,7 +139,8 @@ def read_csv(
     layouts = _survey(spark, location, multiline)
     parts = [_read_layout(spark, location, schema, layout, not multiline) for layout in layouts]
     while len(parts) > MAX_LAYOUTS_PER_PLAN:
-        parts = [*parts[MAX_LAYOUTS_PER_PLAN:], materialise(union_all(parts[:MAX_LAYOUTS_PER_PLAN]))]
+        stored = materialise(union_all(parts[:MAX_LAYOUTS_PER_PLAN]))
+        parts = [*parts[MAX_LAYOUTS_PER_PLAN:], stored]
     table = union_all(parts or [schema.empty(spark)])
     text = [name for name, kind in schema.types.items() if kind == "string"]
     return table.withColumns({name: null_if_marked(F.col(name)) for name in text})

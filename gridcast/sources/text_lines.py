@@ -5,12 +5,14 @@ range or whether it starts inside quotes. So each range is first summed up on it
 sum over the few rows that this leaves per file tells every range where it stands.
 """
 
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.text import is_csv_record
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup, union_all
 from gridcast.workspace import materialise
 
 _RANGE = ["file", "range_start"]
@@ -74,33 +76,51 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.when(marked, _BYTE_ORDER_MARK).otherwise(""),
         F.when(unended, text).otherwise(_without_carriage_return(text)),
     )
-    return _located_lines(spark, location, F.lit(True)).select("file", "line_no", line.alias("line"))
+    lines = _located_lines(spark, location, chosen=F.lit(True))
+    return lines.select("file", "line_no", line.alias("line"))
+
+
+class Records(NamedTuple):
+    """Each `record` after the header of the files that could be divided, and each other `file`."""
 
+    rows: DataFrame
+    undivided: DataFrame
 
-def read_records(spark: SparkSession, location: str, chosen: Column) -> DataFrame:
-    """Every non-blank CSV `record` of the `chosen` files, with its `file` and first `line_no`.
+
+def read_records(spark: SparkSession, location: str, chosen: Column) -> Records:
+    """The non-blank CSV records of the `chosen` files, each of which may span several lines.
 
     Lines with an odd number of quotes open and close a record by turns. That holds only where
-    quotes enclose whole values, so a file can be trusted only if all its records are `sound`.
+    quotes enclose whole values, which is checked line by line before any lines are joined. So a
+    stray quote never gathers the rest of its file into one record.
     """
-    text, record, odd = F.col("text"), F.col("record"), has_odd_quotes(F.col("text"))
+    text, odd, odd_lines = F.col("text"), F.col("odd"), F.col("odd_lines")
     so_far = Window.partitionBy(*_RANGE).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    odd_lines = F.col("odd_before") + F.count_if(odd).over(so_far)
-    spanning = F.when(odd | (odd_lines % 2 == 1), F.shiftright(odd_lines + 1, 1)).alias("spanning")
-    lines = _located_lines(spark, location, chosen).select("file", "line_no", text, spanning)
-    lines = materialise(lines)
+    ends_inside = odd_lines % 2 == 1
+    starts_inside, line = ends_inside != odd, _without_carriage_return(text)
+    closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
+    is_whole = ~odd & ~ends_inside
+    lines = materialise(
+        _located_lines(spark, location, chosen)
+        .withColumn("odd", has_odd_quotes(text))
+        .withColumn("odd_lines", F.col("odd_before") + F.count_if(odd).over(so_far))
+        .where(~is_whole | (F.trim(line) != ""))
+        .select(
+            *("file", "line_no", text, odd),
+            F.when(~is_whole, F.shiftright(odd_lines + 1, 1)).alias("part_of"),
+            (is_whole & ~line.contains("\r") | is_csv_record(closed)).alias("sound"),
+        )
+    )
+    trusted = (F.bool_and("sound") & (F.count_if(odd) % 2 == 0)).alias("trusted")
+    files = materialise(lines.groupBy("file").agg(trusted, F.min("line_no").alias("header_line")))
 
+    lines = lookup(lines, files.where("trusted"), ["file"], "inner")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))
     joined = (
-        lines.where(F.isnotnull("spanning"))
-        .groupBy("file", "spanning")
+        lines.where(F.isnotnull("part_of"))
+        .groupBy("file", "header_line", "part_of")
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
     )
-    plain = F.isnull("spanning") & ~record.contains("\r")
-    return (
-        lines.where(F.isnull("spanning"))
-        .unionByName(materialise(joined))
-        .withColumn("record", _without_carriage_return(text))
-        .where(F.trim(record) != "")
-        .select("file", "line_no", record, (plain | is_csv_record(record)).alias("sound"))
-    )
+    records = union_all([lines.where(F.isnull("part_of")), joined])
+    body = records.where(F.col("line_no") > F.col("header_line")).select(line.alias("record"))
+    return Records(body, files.where(~F.col("trusted")).select("file"))
