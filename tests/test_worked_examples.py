@@ -110,3 +110,76 @@ def test_each_threshold_of_the_feature_matrix_takes_effect(row):
         "is_raining": (1, 0),
     }
     assert {name: (usual[name], moved[name]) for name in expected} == expected
+
+
+def test_circuit_history(row):
+    # At circuit 1, driver 1 came 1, 2, 6, 1, 4, 4, in 80 seconds plus the position.
+    assert_has(
+        row("driver_circuit_history", "driver_id = 1 AND circuit_id = 1"),
+        circuit_races_count=6,
+        circuit_avg_position=3,
+        circuit_best_position=1,
+        circuit_avg_q1_time=83,
+        circuit_avg_q2_time=None,
+        circuit_avg_q3_time=79,
+        circuit_recent_form=17 / 5,
+        circuit_improvement_trend=8 / 17.5,
+    )
+
+
+def test_gaps_within_a_team(row):
+    # The mean positions are 22/8 and 14/8, and driver 1 has three poles to beat the second with.
+    gaps = row("team_driver_gaps", "driver_id = 1")
+    assert_has(gaps, entries=8, other_entries=8, teammate_gap_sec=1, beat_teammate_rate=3 / 8)
+    assert_has(row("driver_teammate_profile", "driver_id = 2"), teams=1, beat_teammate_rate=7 / 8)
+
+
+def test_advanced_form(row):
+    # Before the last race driver 1 came 3, 1, 2, 6, 1, 1, 4; the second and fourth were wet.
+    assert_has(
+        row("advanced_form_features", "qualify_id = 71"),
+        driver_performance_trend=0,
+        driver_constructor_interaction=18 / 7 * 36 / 16,
+        weighted_recent_performance=0.6 * 14 / 5 + 0.4 * 9 / 3,
+        wet_dry_performance_ratio=3.5 / (11 / 5 + 1),
+        qualifying_time_variance=0,
+    )
+
+
+def test_coverage(row):
+    covered = row("qualifying_coverage", "scope = 'train'")
+    assert_has(covered, entries=20, first_year=2010, last_year=2017, time_position_corr=1)
+    assert_has(covered, n_races=8, n_circuits=2, n_drivers=3)
+
+
+def test_an_unseen_id_takes_the_code_of_the_first_entry(spark, tmp_path):
+    entries = [
+        {"qualify_id": number, "race_id": 1, "driver_id": driver, "constructor_id": 5}
+        for number, driver in enumerate([30, 10, 10, 20, 99])
+    ]
+    race = {"race_id": 1, "circuit_id": 7, "year": 2020, "date": date(2020, 3, 1)}
+    source = write_tables(tmp_path, qualifying=entries, races=[race], race_weather=[{"race_id": 1}])
+    coded = sorted(JOBS["encode_ids_unseen_fallback"](spark, source).collect())
+    assert [each.driver_code for each in coded] == [2, 0, 0, 1, 2]
+    assert coded[-1] == (4, True, 2, 0, 0, 1)
+
+
+def test_errors_of_models_that_are_off_by_a_constant(spark, tmp_path):
+    scores = [
+        {"session_id": 1, "driver_id": n, "model": model, "actual": n, "predicted": n + off}
+        for model, off in {"worst": 4.0, "best": 0.25, "third": 1.0, "second": -0.5}.items()
+        for n in range(80, 86)
+    ]
+    source = write_tables(tmp_path, prediction_log=scores + scores[:3])
+    (first,) = JOBS["best_three_ensemble"](spark, source).where("driver_id = 80").collect()
+    assert (first.predicted, first.members) == (80.25, "best,second,third")
+    bins = sorted(JOBS["mae_by_target_quintile"](spark, source).where("model = 'second'").collect())
+    assert [each[1:] for each in bins] == [(n, 80 + n, 81 + n, 1 + n // 4, 0.5) for n in range(5)]
+
+
+def test_the_catalog_counts_what_a_folder_of_unlike_files_holds(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("driverId,forename,surname,nationality\n1,Jo,Doe,\\N\n")
+    (tmp_path / "b.csv").write_text('surname,driverId,forename\n"Roe,\nJr",2,Al\n')
+    catalog = {"drivers": str(tmp_path), "results": str(tmp_path / "absent.csv")}
+    report = JOBS["load_csv_catalog"](spark, str(tmp_path), catalog=catalog)
+    assert sorted(report.collect()) == [("drivers", True, 2, 2, 14), ("results", False, 0, 0, 0)]
