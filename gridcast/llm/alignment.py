@@ -4,9 +4,9 @@ Both encode the whole text first. Wherever both end a token and go on with one t
 space, there is an *anchor*, which nothing crosses. Anchors cut the ids into short windows, most of
 which recur, so a window is aligned once and then remembered by its ids.
 
-A *link* is an A token and a B token whose bytes overlap. A *group* is the tokens between two offsets
-at which both tokenizers cut. Links, in text order, are stored as one *step* each: `NEXT_A` if the
-link has the next A token, `NEXT_B` if it has the next B token, and both where it opens a group.
+A *link* is an A token and a B token whose bytes overlap. A *group* is the tokens between two
+offsets at which both tokenizers cut. Links, in text order, are stored as one *step* each: `NEXT_A`
+if the link has the next A token, `NEXT_B` if it has the next B token, and both if it opens a group.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import ByteStrings, in_batches, map_batches, share
@@ -234,7 +234,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
         F.shiftright("pair", 32).alias("id_a"), F.col("pair").bitwiseAND(2**32 - 1).alias("id_b")
     ).agg(F.sum("links").alias("count"))
     # No B id has more rows here than A has ids.
-    return materialise(counts.selectExpr("*", "count = max(count) OVER (PARTITION BY id_b) is_best"))
+    highest = F.max("count").over(Window.partitionBy("id_b"))
+    return materialise(counts.withColumn("is_best", F.col("count") == highest))
 
 
 def _support_from_common(common: pa.Table, spark: SparkSession) -> Column:

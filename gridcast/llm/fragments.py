@@ -29,7 +29,7 @@ FRAGMENT = "doc_id bigint, digest bigint, start bigint, end bigint, owner bigint
 # A fragment also ends at one in so many anchors, so that near copies yield mostly equal ones.
 _ANCHORS_PER_FRAGMENT = 32
 
-# And after about so many windows, which bounds the runs of one symbol that the sorter steps through.
+# And after about so many windows, which bounds the runs of one symbol for the sorter.
 _WINDOWS_PER_FRAGMENT = 1024
 
 _HASHED_BYTES = 1 << 17
@@ -49,7 +49,8 @@ class _Anchored(NamedTuple):
 def _anchored_windows(texts: ByteStrings, length: int) -> _Anchored:
     size, width = len(texts.data), (length + 1) // 2
     padded = np.pad(texts.data, (0, length + 8))
-    words = np.ndarray(size + length, "<u8", padded, strides=(1,)) << np.uint64(8 * max(0, 8 - width))
+    words = np.ndarray(size + length, "<u8", padded, strides=(1,))
+    words = words << np.uint64(8 * max(0, 8 - width))
     least = words * _MULTIPLIER & ~_LOW_HALF | np.arange(len(words), dtype=np.uint64)
     choices = 1
     while step := min(choices, length - width + 1 - choices):

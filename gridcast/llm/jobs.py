@@ -128,7 +128,7 @@ def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def align_tokenizers(
     spark: SparkSession, source: str, vocabularies: str | None = None
 ) -> DataFrame:
-    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    """How two tokenizers align on each document, and how common its links are in the corpus."""
     a = load_byte_level(vocabulary_path("byte_bpe_50k.json", vocabularies))
     b = load_pieces(vocabulary_path("piece_bpe_32k.model", vocabularies))
     sizes = ("doc_id", "n_a", "n_b", "n_groups", "n_links")

@@ -94,7 +94,8 @@ def _repeats_in_shard(
             firsts, sizes = segments(found - np.arange(len(found)))
             at = np.searchsorted(bounds, found[firsts], "right") - 1
             begin = start[at] + found[firsts] - bounds[at]
-            yield pa.record_batch([doc_id[at], digest[at], begin, begin + sizes + length - 1], _SPAN)
+            spans = [doc_id[at], digest[at], begin, begin + sizes + length - 1]
+            yield pa.record_batch(spans, _SPAN)
 
 
 def _without_hot_owners(fragments: DataFrame, length: int, hot_bytes: int) -> tuple[DataFrame, int]:
@@ -137,15 +138,16 @@ def _merged(spans: DataFrame) -> DataFrame:
 def repeated_spans(
     docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout()
 ) -> DataFrame:
-    """The stored `spans` that `remove_repeats` cuts, by `doc_id` and the text's xxhash64 `digest`."""
+    """The stored `spans` that `remove_repeats` cuts, by `doc_id` and xxhash64 `digest`."""
     if min_bytes < 2:
         raise ValueError("A repeat has at least two bytes")
     spark, content = docs.sparkSession, F.col("text").cast("binary")
     texts = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes)).select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), content.alias("content")
     )
-    ids = texts.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(F.length("content")).alias("b"))
-    most_rows, size = ids.agg(F.max("n"), F.sum("b")).fillna(0).first()
+    per_id = F.count("*").alias("rows"), F.sum(F.length("content")).alias("size")
+    totals = texts.groupBy("doc_id").agg(*per_id).agg(F.max("rows"), F.sum("size"))
+    most_rows, size = totals.fillna(0).first()
     if most_rows > 1:
         texts = materialise(texts.distinct())
 
@@ -170,7 +172,7 @@ def repeated_spans(
 def _outside(content: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
     ends = F.array_append(spans["start"], F.length(content).cast("bigint"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
+    pieces = F.zip_with(starts, ends, lambda at, end: F.substring(content, at + 1, end - at))
     # These casts only relabel the bytes; Spark joins arrays of nothing but text.
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 

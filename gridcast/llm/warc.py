@@ -114,7 +114,7 @@ def _declared_length(opening: bytes) -> int | None:
 
 
 def _inflated(file: BinaryIO, opening: bytes, opens_file: bool) -> tuple[bytes, bytes] | None:
-    """The stored and the plain bytes of a gzip member with one record, which starts at `opening`."""
+    """The stored and the plain bytes of the gzip member at `opening`, if it is one record."""
     inflater, stored, plain, length = zlib.decompressobj(_GZIP), [opening], bytearray(), None
     with suppress(zlib.error):
         while stored[-1]:
@@ -122,7 +122,7 @@ def _inflated(file: BinaryIO, opening: bytes, opens_file: bool) -> tuple[bytes,
             length = length or _declared_length(bytes(plain))
             if length and plain.startswith(_VERSION_START, length):
                 if opens_file:
-                    raise ValueError("An archive is gzipped as a whole; gzip each record on its own")
+                    raise ValueError("An archive is gzipped as a whole; gzip it record by record")
                 break
             if inflater.eof:
                 return b"".join(stored)[: -len(inflater.unused_data) or None], bytes(plain)

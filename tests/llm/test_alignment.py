@@ -111,8 +111,8 @@ AWKWARD = st.sampled_from([*" \n\t\r.,'aet1é漢🏁▁\u00a0", "the", "  ", "<s
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(AWKWARD, max_size=30).map("".join), min_size=1, max_size=6))
 def test_remembered_windows_give_the_alignment_of_the_whole_text(texts):
-    aligner = forgetful_aligner()
-    for text, row in zip(texts, aligner(pa.array([text and " " + text for text in texts])).tolist()):
+    aligner, spaced = forgetful_aligner(), pa.array([text and " " + text for text in texts])
+    for text, row in zip(texts, aligner(spaced).tolist()):
         assert_aligned(text, row)
     assert len(aligner.memo) <= 20
 
@@ -168,7 +168,7 @@ def test_the_job_over_a_whole_table(spark, small_tables):
         sizes = (len(own[name]) for name in ("a", "b", "groups", "links"))
         return doc_id, *sizes, *support[text], digest
 
-    assert sorted(map(tuple, result.collect())) == [expected(*each) for each in sorted(texts.items())]
+    assert sorted(result.collect()) == [expected(*each) for each in sorted(texts.items())]
 
 
 @pytest.mark.parametrize("side", [0, 1])

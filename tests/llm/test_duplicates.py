@@ -203,5 +203,16 @@ def test_an_id_with_two_vectors_unites_the_groups_of_both(spark):
     assert {(row.n_links, row.component_id) for row in groups.collect()} == {(1, 1)}
 
 
+def test_embedding_job_against_all_pairs(spark, small_tables, tmp_path):
+    given = unit(np.array([row["embedding"] for row in stored_rows(small_tables, "embeddings")]))
+    vectors = np.vstack([given, given[:20] + 0.1 * given[20:40]])
+    table = embeddings(spark, range(len(vectors)), list(vectors))
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    close = unit(vectors) @ unit(vectors).T >= 0.95
+    roots = least_reachable(range(len(vectors)), zip(*np.nonzero(close)))
+    expected = [(at, own.sum() - 1, roots[at], roots[at] == at) for at, own in enumerate(close)]
+    assert sorted(jobs.link_similar_embeddings(spark, str(tmp_path)).collect()) == expected
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(embeddings(spark, [], [])).count() == 0

@@ -84,6 +84,32 @@ def test_the_limit_does_not_loosen_for_a_host_with_a_third_of_the_rows(spark, tm
     assert_same_rows(screened, defined(str(tmp_path), "screen_documents"))
 
 
+def test_verdicts_equal_counting_every_line_of_every_host(spark):
+    def plain(line: str) -> str:
+        return " ".join(re.sub("[0-9]+", "0", line.lower()).split())
+
+    dice = random.Random(2)
+    stock = ["", *(prose(dice.choice([1, 3, 9]), seed).replace("\n", " ") for seed in range(90))]
+
+    def line() -> str:
+        own = dice.choice(stock)
+        return dice.choice([own, own.upper(), f" {own}\t", f"{own}{dice.randrange(99)}"])
+
+    texts = ["\n".join(line() for _ in range(dice.randint(1, 6))) for _ in range(200)]
+    rows = [{"doc_id": n, "source": dice.choice("aab"), "text": t} for n, t in enumerate(texts)]
+    held = Counter(
+        (row["source"], each) for row in rows for each in set(map(plain, row["text"].split("\n")))
+    )
+    found = rows_of(remove_frequent_lines(documents(spark, rows)))
+    for row in found:
+        lines = row["text"].split("\n")
+        kept = [each for each in lines if not plain(each) or held[row["source"], plain(each)] <= 3]
+        before, after = (len("".join(map(plain, each))) for each in (lines, kept))
+        assert row["clean_text"] == "\n".join(kept)
+        assert row["depleted"] == (kept != lines and after < max(40, 0.3 * before))
+    assert {row["depleted"] for row in found if row["n_removed_lines"]} == {True, False}
+
+
 def test_no_documents(spark):
     assert remove_frequent_lines(documents(spark, [])).count() == 0
 

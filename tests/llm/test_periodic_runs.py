@@ -99,7 +99,8 @@ def test_odd_rows(spark):
 
 
 def test_results_replace_columns_of_their_names(spark):
-    docs = documents(spark, [{"text": "a  b"}]).withColumns({"runs": F.lit(1), "collapsed": F.lit(2)})
+    docs = documents(spark, [{"text": "a  b"}])
+    docs = docs.withColumns({"runs": F.lit(1), "collapsed": F.lit(2)})
     (row,) = rows_of(collapse_runs(docs))
     assert (list(row), row["runs"], row["collapsed"]) == (docs.columns, [], "a b")
 

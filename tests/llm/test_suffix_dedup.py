@@ -89,7 +89,8 @@ def cutter(rows: list[dict], length: int = 50):
 
 
 def assert_right(spark, rows: list[dict], length: int = 50, layout: Layout = Layout()) -> list:
-    result, cut = rows_of(remove_repeats(documents(spark, rows), length, layout)), cutter(rows, length)
+    result = rows_of(remove_repeats(documents(spark, rows), length, layout))
+    cut = cutter(rows, length)
     assert len(result) == len(rows)
     for row in result:
         assert ([list(span.values()) for span in row["removed"]], row["kept"]) == cut(row)
