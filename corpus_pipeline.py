@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept, and its result is stored as Parquet in
 the cluster's shared folder before the next one reads it. All stages but the last return the columns
-that they were given, whatever these are called, and pass an empty table on as an empty one.
+that they were given, whatever these are called, and pass an empty table on as an empty one. Every
+stage takes a text whole, however long it is.
 
     spark-submit --py-files gridcast.zip corpus_pipeline.py SOURCE OUTPUT
 """
@@ -30,7 +31,8 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on all the `labels` in `sf_dir`, finds more likely poor.
 
-    A null text is judged as an empty one. Without any label, every document stays.
+    A null text is judged as an empty one and a very long one whole. Repeated rows share a verdict.
+    Without any label, every document stays.
     """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(_boxed(docs), model).where(F.col("score") >= MIN_QUALITY).select("row.*")
@@ -39,18 +41,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that `lang` names.
 
-    The models are learned from these documents. One with a null `lang` is judged like any other.
+    The models are learned from these documents. One with a null `lang` is judged like any other,
+    and a very long one whole. Repeated rows teach each time and share a verdict.
     """
     return identify_language(_boxed(docs), fit_languages(docs)).where("accepted").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of near duplicates, and rows without an id."""
+    """Keep one row, with the least id, of each group of near duplicates, and rows without an id.
+
+    Repeated rows leave one. Null and empty texts form one group, and a very long one counts whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates into the texts, and keep `n_chars` right. Every row stays, null texts too."""
+    """Put surrogates into the texts, and keep `n_chars` right. Every row stays, null texts too.
+
+    Repeated rows are rewritten alike, and a very long text to its end.
+    """
     rewritten = replace_entities(_boxed(docs), spark.conf.get(SURROGATE_KEY, None))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -62,7 +71,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2048 tokens, with their ids and checksums.
 
-    A null text takes just the end id. `packing.assemble` joins the pieces into padded rows.
+    A null text takes just the end id, a very long one as many sequences as it needs, and repeated
+    rows are packed each time. `packing.assemble` joins the pieces into padded rows.
     """
     return pack(docs, packing_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
