@@ -161,12 +161,12 @@ class LevelwiseTrainer(Trainer):
         size = trees_at_once(setting, self._count)
         trees = self._grow(runs, _tree_rows, _TREES).selectExpr("*", f"number div {size} AS part")
         parts = math.ceil(setting.trees / size)
-        return [
-            TreeEnsemble(
-                setting.name, self._mean_label(fold), self._edges, parts, trees.where(f"fold = {fold}")
-            )
-            for fold in folds
-        ]
+
+        def ensemble(fold: int) -> TreeEnsemble:
+            own = trees.where(f"fold = {fold}")
+            return TreeEnsemble(setting.name, self._mean_label(fold), self._edges, parts, own)
+
+        return list(map(ensemble, folds))
 
     def fit(self, setting: Trees, without_fold: int | None = None) -> TreeEnsemble:
         return self._fit_each(setting, [NO_FOLD if without_fold is None else without_fold])[0]

@@ -11,7 +11,7 @@ from gridcast.sources.schemas import SCHEMAS
 
 
 def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give each listed `file` its `header` and `status`, and as `file_id` the number in its name."""
+    """Give each `file` its `header` and `status`, and as `file_id` the number in its name."""
     first_lines = lines.where(F.col("line_no") == 1).select("file", "line")
     stem = F.substring_index(F.substring_index("file", "/", -1), ".", 1)
     named = files.join(first_lines, "file", "left").withColumn("file_id", to_integer(stem))
@@ -49,8 +49,9 @@ def updates(held: DataFrame, archived: DataFrame, races: DataFrame) -> DataFrame
     added = with_race(archived.join(held, "qualify_id", "left_anti"), races)
     added = changes.as_first_stored(added.select(*ENHANCED_COLUMNS, "file_id", "archive_lines"))
     counted = F.col("archive_lines") if "archive_lines" in held.columns else F.lit(None)
+    counts = archived.select("qualify_id", F.col("archive_lines").alias("lines"))
     recounted = (
-        held.join(archived.select("qualify_id", F.col("archive_lines").alias("lines")), "qualify_id")
+        held.join(counts, "qualify_id")
         .where(~F.col("lines").eqNullSafe(counted))
         .withColumns({"archive_lines": F.col("lines"), "is_new": F.lit(False)})
         .drop("lines")

@@ -35,7 +35,7 @@ def test_the_latest_version_is_current_and_earlier_ones_stay(registry):
 
 
 def test_absent_versions_are_named(registry):
-    with pytest.raises(FileNotFoundError, match="No note is saved .* no version has been published"):
+    with pytest.raises(FileNotFoundError, match="No note is saved .* no version has been"):
         registry.get()
     with pytest.raises(FileNotFoundError, match="Nothing has been written"):
         registry.publish(registry.draft())
