@@ -1,6 +1,7 @@
 """A made-up championship that is small enough to work out by hand."""
 
 from datetime import date
+from statistics import correlation
 
 import pytest
 
@@ -148,8 +149,10 @@ def test_advanced_form(row):
 
 def test_coverage(row):
     covered = row("qualifying_coverage", "scope = 'train'")
-    assert_has(covered, entries=20, first_year=2010, last_year=2017, time_position_corr=1)
-    assert_has(covered, n_races=8, n_circuits=2, n_drivers=3)
+    positions = [position for own in POSITIONS.values() for position in own]
+    best_times = [79 if position <= 2 else 80 + position for position in positions]
+    assert_has(covered, entries=20, first_year=2010, last_year=2017, n_races=8, n_circuits=2)
+    assert_has(covered, n_drivers=3, time_position_corr=correlation(best_times, positions))
 
 
 def test_an_unseen_id_takes_the_code_of_the_first_entry(spark, tmp_path):
@@ -158,7 +161,8 @@ def test_an_unseen_id_takes_the_code_of_the_first_entry(spark, tmp_path):
         for number, driver in enumerate([30, 10, 10, 20, 99])
     ]
     race = {"race_id": 1, "circuit_id": 7, "year": 2020, "date": date(2020, 3, 1)}
-    source = write_tables(tmp_path, qualifying=entries, races=[race], race_weather=[{"race_id": 1}])
+    report = {"report_id": 1, "race_id": 1}
+    source = write_tables(tmp_path, qualifying=entries, races=[race], race_weather=[report])
     coded = sorted(JOBS["encode_ids_unseen_fallback"](spark, source).collect())
     assert [each.driver_code for each in coded] == [2, 0, 0, 1, 2]
     assert coded[-1] == (4, True, 2, 0, 0, 1)
