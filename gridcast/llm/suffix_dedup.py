@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from gridcast.llm.batches import ByteStrings, map_batches
 from gridcast.llm.columns import let, unused_names
 from gridcast.llm.fragments import MAX_TASKS, later_copies, shared_fragments
 from gridcast.llm.induced_sort import Suffixes, sorted_suffixes
-from gridcast.llm.segments import bounds_of, segments
+from gridcast.llm.segments import bounds_of, ranges, segments
 from gridcast.llm.spill import BATCH_TUPLES, Spill, SpillQueue
 from gridcast.operators.joins import lookup
 from gridcast.sources.filesystem import qualified
@@ -28,6 +29,9 @@ from gridcast.workspace import materialise, new_scratch_folder, tidy
 
 MIN_BYTES = 50
 
+# Follows each fragment in a shard, so that runs of one byte do not grow across fragments.
+_BORDER = b"\xff"
+
 _TEXT = ["doc_id", "digest"]
 _SPAN = [*_TEXT, "start", "end"]
 
@@ -58,7 +62,7 @@ def _repeated_starts(
     for position, _, common in suffixes:
         fragment = np.searchsorted(bounds, position, "right") - 1
         group = np.cumsum(common < length)
-        inside = position + length <= bounds[fragment + 1]
+        inside = position + length <= bounds[fragment + 1] - len(_BORDER)
         members = np.hstack([carried, np.array([group, position, doc_ids[fragment]])[:, inside]])
         starts, sizes = segments(members[0])
         is_later = members[2] > np.repeat(np.minimum.reduceat(members[2], starts), sizes)
@@ -71,14 +75,16 @@ def _repeats_in_shard(
     batches: Iterator[pa.RecordBatch], length: int, folder: str, batch_tuples: int
 ) -> Iterator[pa.RecordBatch]:
     """The repeated spans of fragments that arrive in order of content; equal ones sort once."""
-    copies, originals = [], []
+    copies, originals, ties = [], [], []
 
     def contents() -> Iterator[np.ndarray]:
         for batch in batches:
             is_copy = later_copies(batch["content"], batch["doc_id"].to_numpy())
             copies.append(batch.select(_SPAN).filter(is_copy))
             originals.append(batch.select(_SPAN).filter(~is_copy))
-            yield ByteStrings.of(batch["content"].filter(~is_copy)).data
+            coded = batch["content"].filter(~is_copy).dictionary_encode()
+            ties.append(np.bincount(coded.indices.to_numpy()))
+            yield ByteStrings.of(pc.binary_join_element_wise(coded.dictionary, b"", _BORDER)).data
 
     with Spill(folder, batch_tuples) as spill:
         data = spill.array(contents(), np.uint8)
@@ -86,16 +92,20 @@ def _repeats_in_shard(
             return
         yield from copies
         doc_id, digest, start, end = map(np.asarray, pa.concat_batches(originals).columns)
-        bounds, repeated = bounds_of(end - start), SpillQueue(spill)
-        for found in _repeated_starts(sorted_suffixes(data, spill, length), bounds, doc_id, length):
+        holders = np.concatenate(ties)
+        first = bounds_of(holders)[:-1]
+        bounds, repeated = bounds_of((end - start)[first] + len(_BORDER)), SpillQueue(spill)
+        suffixes = sorted_suffixes(data, spill, length)
+        for found in _repeated_starts(suffixes, bounds, doc_id[first], length):
             repeated.push_each(found // batch_tuples, (found,))
         for (found,) in repeated.drain():
             found.sort()
-            firsts, sizes = segments(found - np.arange(len(found)))
-            at = np.searchsorted(bounds, found[firsts], "right") - 1
-            begin = start[at] + found[firsts] - bounds[at]
-            spans = [doc_id[at], digest[at], begin, begin + sizes + length - 1]
-            yield pa.record_batch(spans, _SPAN)
+            opening, windows = segments(found - np.arange(len(found)))
+            at = np.searchsorted(bounds, found[opening], "right") - 1
+            rows = ranges(first[at], holders[at])
+            begin = start[rows] + (found[opening] - bounds[at]).repeat(holders[at])
+            size = windows.repeat(holders[at]) + length - 1
+            yield pa.record_batch([doc_id[rows], digest[rows], begin, begin + size], _SPAN)
 
 
 def _without_hot_owners(fragments: DataFrame, length: int, hot_bytes: int) -> tuple[DataFrame, int]:

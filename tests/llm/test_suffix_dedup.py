@@ -143,6 +143,13 @@ def test_odd_rows(spark):
     assert assert_right(spark, []) == []
 
 
+def test_very_long_texts_of_one_short_period(spark):
+    texts = ["x" * 1_000_000, "ab" * 500_000, "<" + "x" * 999_999, "ba" * 400_000 + ">"]
+    docs = documents(spark, [{"doc_id": at, "text": text} for at, text in enumerate(texts)])
+    kept = remove_repeats(docs).select("doc_id", F.size("removed"), F.length("kept"))
+    assert sorted(kept.collect()) == [(0, 0, 1_000_000), (1, 0, 1_000_000), (2, 1, 1), (3, 1, 1)]
+
+
 def test_results_replace_columns_of_their_names(spark):
     docs = documents(spark, [{"doc_id": 1, "text": prose(20, 1)}])
     docs = docs.withColumns({"removed": F.lit(1), "kept": F.lit(2)})
