@@ -102,8 +102,9 @@ def _in_blocks(keyed: DataFrame, count: int, edges: Sequence) -> DataFrame:
         arrays = binned(rows, edges), column(rows, "label"), column(rows, "fold"), keys
         return pa.table({"number": rows["block"][:1], "arrays": [pickle.dumps(arrays)]})
 
-    dealt = keyed.withColumn("block", F.pmod("key", F.lit(count))).groupBy("block")
-    return materialise(dealt.applyInArrow(as_block, "number bigint, arrays binary"))
+    numbered = keyed.withColumn("block", F.pmod("key", F.lit(count)).cast("int"))
+    dealt = numbered.repartitionById(count, "block").groupBy("block")
+    return materialise(dealt.applyInArrow(as_block, "number int, arrays binary"))
 
 
 class LevelwiseTrainer(Trainer):

@@ -10,10 +10,11 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from itertools import count
 
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridcast.ml.blocks import Block, Progress, Run
 from gridcast.ml.histograms import Histogram, Splits, best_splits
@@ -29,17 +30,17 @@ State = dict[int, Progress]
 
 
 def _dealt(blocks: DataFrame, block_count: int, runs: Sequence[Run]) -> RDD[State]:
-    """The starting state, with a task for each block and group of runs."""
-    filling = math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / block_count)
+    """The starting state. Every group of runs reads the stored blocks, which are never shuffled."""
+    context, numbered = blocks.sparkSession.sparkContext, list(enumerate(runs))
+    filling = math.ceil(context.defaultParallelism / block_count)
     groups = min(len(runs), filling * math.ceil(len(runs) / filling / _MAX_RUNS_PER_TASK))
 
-    def start(task: tuple[int, bytes]) -> State:
-        number, group = divmod(task[0], groups)
-        block = Block(number, *pickle.loads(task[1]))
-        return {index: Progress(runs[index], block) for index in range(group, len(runs), groups)}
+    def start(group: list[tuple[int, Run]], stored: Row) -> State:
+        block = Block(stored.number, *pickle.loads(stored.arrays))
+        return {index: Progress(run, block) for index, run in group}
 
-    copies = blocks.rdd.flatMap(lambda row: [(row[0] * groups + n, row[1]) for n in range(groups)])
-    return copies.partitionBy(block_count * groups, int).map(start)
+    starts = (partial(start, numbered[first::groups]) for first in range(groups))
+    return context.union(list(map(blocks.rdd.map, starts)))
 
 
 def _chosen_splits(state: RDD[State], runs: Sequence[Run], inputs: int) -> dict:

@@ -134,6 +134,14 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(one_block, three_blocks, monk
     assert sorted(dealt.trees.collect()) == trees
 
 
+def test_runs_share_the_stored_blocks_without_a_shuffle(three_blocks):
+    runs = [run for fold in range(5) for run in three_blocks._runs(Forest(trees=40), fold, {})]
+    state = passes._dealt(three_blocks._blocks, 3, runs)
+    held = state.flatMap(lambda own: [(index, each.block.number) for index, each in own.items()])
+    assert sorted(held.collect()) == [(index, block) for index in range(20) for block in range(3)]
+    assert b"Shuffled" not in state.toDebugString()
+
+
 def test_bins_come_from_all_rows_so_that_rare_flags_get_a_cut(spark):
     def quantile_cuts(column):
         distinct = np.unique(column)
