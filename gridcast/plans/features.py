@@ -14,7 +14,6 @@ from gridcast.plans.entries import clean_entries
 from gridcast.plans.history import CIRCUIT_HISTORY, GENERAL_HISTORY, PAIR
 from gridcast.plans.weather import rain_flags
 from gridcast.settings import FeatureRules
-from gridcast.sources.schemas import UNKNOWN_TYPE
 from gridcast.workspace import concurrently, materialise
 
 TARGET = "q1_time"
