@@ -5,6 +5,7 @@ and an ensemble does not depend on how the rows were dealt.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from math import e, factorial
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from gridcast.ml.arrays import pick
-from gridcast.ml.histograms import Histogram, Splits, Tree, node_values
+from gridcast.ml.histograms import Histogram, PackedSplits, Splits, Tree, node_values
 from gridcast.ml.kinds import BINS, Boosting, Trees
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
@@ -62,44 +63,48 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> 31
 
 
+@lru_cache(maxsize=64)
+def _selections(seed: int, inputs: int, offered: int) -> np.ndarray:
+    every_input = np.tile(np.arange(inputs), (_SELECTIONS, 1))
+    return np.sort(np.random.default_rng(seed).permuted(every_input, axis=1)[:, :offered])
+
+
 class _Sapling:
-    """The block's rows in the lowest nodes of one growing tree, and the `leaves` of the others.
+    """One growing tree: the `leaves` that the block's rows have reached, and their `copies` in it.
 
-    Rows that the tree does not learn from, but must predict, descend with a tally of zero.
+    Rows that the tree does not learn from, but must predict, descend with no copies.
     """
 
-    def __init__(self, run: Run, number: int, block: Block, residuals: np.ndarray):
+    def __init__(self, run: Run, number: int, block: Block):
         self.paths = _mix(np.array([(run.setting.seed + 1 << 32) + number], np.uint64))
         copies = block.folds != run.without_fold
-        self.rows = np.arange(len(copies))
         if not isinstance(run.setting, Boosting):
-            bootstrap = np.searchsorted(_BOOTSTRAP, self._draws(block))
-            self.rows, copies = np.flatnonzero((bootstrap > 0) | ~copies), bootstrap * copies
+            copies = copies * np.searchsorted(_BOOTSTRAP, self._draws(block))
         elif run.setting.subsample < 1:
             copies &= self._draws(block) < run.setting.subsample
-        tallies = copies * 1j
-        tallies.real = np.rint(residuals / run.step) * run.step * copies
-        self.tallies = pick(tallies, self.rows)
-        self.nodes, self.leaves = np.zeros_like(self.rows), np.zeros(len(copies), np.intp)
-        self.levels: list[Splits] = []
+        self.copies, self.leaves = copies.astype(np.uint8), np.zeros(len(copies), np.uint8)
+        self.levels: list[PackedSplits] = []
         self._nodes_above = 0
 
     def _draws(self, block: Block) -> np.ndarray:
         return _mix(block.keys + self.paths).view(np.int64) / 2.0**64 + 0.5
 
-    def histogram(self, binned: np.ndarray, selections: np.ndarray) -> Histogram:
-        rows, nodes, tallies = self.rows, self.nodes, self.tallies
-        if is_sparse := len(self.paths) * BINS > len(rows):
-            learning = np.flatnonzero(tallies.imag > 0)
-            rows, nodes, tallies = (pick(each, learning) for each in (rows, nodes, tallies))
+    def histogram(
+        self, binned: np.ndarray, targets: np.ndarray, selections: np.ndarray
+    ) -> Histogram:
+        rows = ((self.leaves >= self._nodes_above) & (self.copies > 0)).nonzero()[0]
+        nodes = pick(self.leaves, rows) - np.intp(self._nodes_above)
+        tallies = np.empty(len(rows), complex)
+        tallies.imag = pick(self.copies, rows)
+        tallies.real = pick(targets, rows) * tallies.imag
         inputs, block_rows = binned.shape
         offered = selections[self.paths % _SELECTIONS]
-        if offered.shape[1] == inputs and len(rows) == block_rows:
-            bins = binned
+        if offered.shape[1] == inputs:
+            bins = pick(binned, rows, axis=1)
         else:
-            bins = [pick(binned, pick(own * block_rows, nodes) + rows) for own in offered.T]
+            bins = pick(binned, pick(offered.T * block_rows, nodes, axis=1) + rows)
         first_cells = (np.arange(len(offered))[:, None] * inputs + offered) * BINS
-        if is_sparse:
+        if len(offered) * BINS > len(rows):
             cells = pick(first_cells.T, nodes, axis=1) + bins
             return Histogram.of(cells.ravel(), np.tile(tallies, len(bins)))
         # Where most cells will be filled, counting into all of them is quicker than sorting.
@@ -107,85 +112,83 @@ class _Sapling:
         for own, own_bins in zip(counted, bins):
             np.add.at(own, node_starts + own_bins, tallies)
         counted = counted.reshape(len(bins), -1, BINS).swapaxes(0, 1).ravel()
-        filled = np.flatnonzero(counted.imag > 0)
+        filled = (counted.imag > 0).nonzero()[0]
         cells = first_cells.reshape(-1, 1) + np.arange(BINS)
         return Histogram(pick(cells, filled), pick(counted, filled))
 
-    def descend(self, binned: np.ndarray, splits: Splits) -> None:
-        split = self.nodes
-        if len(splits.nodes) < len(self.paths):
-            self.settle()
-            split_of_node = np.full(len(self.paths), -1)
-            split_of_node[splits.nodes] = np.arange(len(splits.nodes))
-            split = pick(split_of_node, self.nodes)
-            on = np.flatnonzero(split >= 0)
-            split = pick(split, on)
-            self.rows, self.tallies = pick(self.rows, on), pick(self.tallies, on)
-        bins = pick(binned, pick(splits.inputs * binned.shape[1], split) + self.rows)
-        self.nodes = 2 * split + (bins > pick(splits.bins.astype(np.uint8), split))
-        self._nodes_above += len(self.paths)
+    def descend(self, binned: np.ndarray, level: PackedSplits) -> None:
+        splits, nodes = Splits.unpacked(level), self._nodes_above + len(self.paths)
+        step = Tree.stump(nodes, self._nodes_above, splits)
+        narrowest = np.min_scalar_type(nodes + len(splits.sides))
+        self.leaves = step.below(self.leaves.astype(np.intp), binned).astype(narrowest)
+        self._nodes_above = nodes
         self.paths = _mix(self.paths[splits.nodes, None] + np.array([1, 2], np.uint64)).ravel()
-        self.levels.append(splits)
-
-    def settle(self) -> None:
-        self.leaves[self.rows] = self._nodes_above + self.nodes
+        self.levels.append(level)
 
 
 class Progress:
-    """One block's part in a run.
+    """One block's part in a run, in about a dozen bytes per row and growing tree.
 
     `held_out` gathers each scored setting's predictions for the rows of the fold left out. Where
-    none is scored, the first block gathers the `trees` instead, each with its gains by input.
+    none is scored, the first block gathers the `trees` instead: their gains by input and their
+    arrays, as bytes.
     """
 
     def __init__(self, run: Run, block: Block):
         self.run, self.block = run, block
-        self.trees: dict[int, tuple[Tree, np.ndarray]] = {}
-        self.left_out = np.flatnonzero(block.folds == run.without_fold)
+        self.trees: dict[int, tuple[bytes, ...]] = {}
         self.held_out = {index: np.zeros(len(self.left_out)) for index in run.scored}
         self._residuals, self._waiting = block.labels - run.base, run.numbers
-        inputs = np.tile(np.arange(len(block.binned)), (_SELECTIONS, 1))
-        shuffled = np.random.default_rng(run.setting.seed).permuted(inputs, axis=1)
-        self._selections = np.sort(shuffled[:, : run.setting.inputs_per_node(len(block.binned))])
         self._saplings: dict[int, _Sapling] = {}
         self._plant()
 
     @property
-    def done(self) -> bool:
-        return not self._saplings
+    def left_out(self) -> np.ndarray:
+        return np.flatnonzero(self.block.folds == self.run.without_fold)
 
     def histograms(self) -> Iterator[tuple[int, Histogram]]:
         """For each growing tree, its number and this block's share of its lowest level."""
+        if not self._saplings:
+            return
+        binned, setting, step = self.block.binned, self.run.setting, self.run.step
+        selections = _selections(setting.seed, len(binned), setting.inputs_per_node(len(binned)))
+        targets = np.rint(self._residuals / step) * step
         for number, sapling in self._saplings.items():
-            yield number, sapling.histogram(self.block.binned, self._selections)
+            yield number, sapling.histogram(binned, targets, selections)
 
-    def advance(self, chosen: dict[int, Splits]) -> None:
+    def advance(self, chosen: dict[int, PackedSplits]) -> None:
         """Take every growing tree one level down, by the splits chosen from all blocks."""
-        for number, splits in chosen.items():
+        for number, level in chosen.items():
             sapling = self._saplings[number]
-            sapling.descend(self.block.binned, splits)
-            if not len(splits.nodes) or len(sapling.levels) == self.run.setting.depth:
-                sapling.settle()
+            sapling.descend(self.block.binned, level)
+            if not len(sapling.paths) or len(sapling.levels) == self.run.setting.depth:
                 self._harvest(number, self._saplings.pop(number))
-        if self.done:
+        if not self._saplings:
             self._plant()
 
     def _plant(self) -> None:
         count = self.run.side_by_side
         for number in self._waiting[:count]:
-            self._saplings[number] = _Sapling(self.run, number, self.block, self._residuals)
+            self._saplings[number] = _Sapling(self.run, number, self.block)
         self._waiting = self._waiting[count:]
+        if not self._saplings:
+            self._residuals = None
 
     def _harvest(self, number: int, sapling: _Sapling) -> None:
-        levels, grown = sapling.levels, self.run.setting
+        levels, grown = list(map(Splits.unpacked, sapling.levels)), self.run.setting
         if self.block.number == 0 and not self.run.scored:
             gains = np.zeros(len(self.block.binned))
             for level in levels:
                 np.add.at(gains, level.inputs, level.gains)
-            self.trees[number] = Tree.of(levels, grown), gains
+            self.trees[number] = tuple(each.tobytes() for each in (gains, *Tree.of(levels, grown)))
+        scored = {index: own for index, own in self.run.scored.items() if number < own.trees}
+        left_out = self.left_out
         if isinstance(grown, Boosting):
-            self._residuals = self._residuals - pick(node_values(levels, grown), sapling.leaves)
-        leaves = pick(sapling.leaves, self.left_out)
-        for index, setting in self.run.scored.items():
-            if number < setting.trees:
+            predicted = pick(node_values(levels, grown), sapling.leaves)
+            self._residuals = self._residuals - predicted
+            for index in scored:
+                self.held_out[index] += pick(predicted, left_out)
+        else:
+            leaves = pick(sapling.leaves, left_out)
+            for index, setting in scored.items():
                 self.held_out[index] += pick(node_values(levels, setting), leaves)

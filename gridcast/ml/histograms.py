@@ -19,6 +19,10 @@ _NO_SPLIT = 255
 # The types of the four arrays of a tree.
 NODE_TYPES = (np.int16, np.uint8, np.int32, np.float64)
 
+_PACKED_SPLIT = np.dtype(
+    [("nodes", "i4"), ("inputs", "i2"), ("bins", "u1"), ("gains", "f8"), ("sides", "c16", 2)]
+)
+
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:
     opens = np.ones(len(keys), bool)
@@ -38,12 +42,22 @@ class Histogram(NamedTuple):
         place_bits = len(cells).bit_length()
         ordered = np.sort(cells << place_bits | np.arange(len(cells)))
         cells, places = ordered >> place_bits, ordered & (1 << place_bits) - 1
-        starts = _run_starts(cells)
-        running = pick(tallies, places).cumsum()[np.roll(starts - 1, -1)]
-        return cls(pick(cells, starts), np.diff(running, prepend=0))
+        return cls._of_ascending(cells, pick(tallies, places))
+
+    @classmethod
+    def _of_ascending(cls, cells: np.ndarray, tallies: np.ndarray) -> "Histogram":
+        closes = np.ones(len(cells), bool)
+        np.not_equal(cells[1:], cells[:-1], out=closes[:-1])
+        ends = closes.nonzero()[0]
+        sums = pick(tallies.cumsum(), ends)
+        sums[1:] = sums[1:] - sums[:-1]
+        return cls(pick(cells, ends), sums)
 
     def plus(self, other: "Histogram") -> "Histogram":
-        return Histogram.of(*map(np.concatenate, zip(self, other)))
+        cells, tallies = map(np.concatenate, zip(self, other))
+        # A stable sort merges two ascending runs in one sweep.
+        places = cells.argsort(kind="stable")
+        return Histogram._of_ascending(pick(cells, places), pick(tallies, places))
 
 
 class Splits(NamedTuple):
@@ -59,6 +73,25 @@ class Splits(NamedTuple):
     sides: np.ndarray
     first: complex
 
+    def packed(self) -> "PackedSplits":
+        """The form in which a level travels, which is many times quicker to pickle."""
+        records = np.empty(len(self.nodes), _PACKED_SPLIT)
+        for name, values in zip(_PACKED_SPLIT.names, self):
+            records[name] = values.reshape(records[name].shape)
+        return records.tobytes(), complex(self.first)
+
+    @classmethod
+    def unpacked(cls, packed: "PackedSplits") -> "Splits":
+        records = np.frombuffer(packed[0], _PACKED_SPLIT)
+        return cls(*(records[name].flatten() for name in _PACKED_SPLIT.names), packed[1])
+
+
+PackedSplits = tuple[bytes, complex]
+
+
+def split_count(packed: PackedSplits) -> int:
+    return len(packed[0]) // _PACKED_SPLIT.itemsize
+
 
 def _means(tallies: np.ndarray, setting: Trees) -> np.ndarray:
     """The penalised mean target; 0 where there are no rows."""
@@ -116,25 +149,41 @@ class Tree(NamedTuple):
     children: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def _of_leaves(cls, values: np.ndarray) -> "Tree":
+        count = len(values)
+        arrays = np.zeros(count), np.full(count, _NO_SPLIT), np.arange(count), values
+        return cls(*map(np.asarray, arrays, NODE_TYPES))
+
+    def _divide(self, start: int, end: int, level: Splits) -> None:
+        """Apply the splits of the level that reaches from node `start` to just before `end`."""
+        nodes = start + level.nodes
+        self.inputs[nodes], self.bins[nodes] = level.inputs, level.bins
+        self.children[nodes] = np.arange(end, end + len(level.sides), 2)
+
     @classmethod
     def of(cls, levels: Sequence[Splits], setting: Trees) -> "Tree":
-        values = node_values(levels, setting)
-        inputs, bins = np.zeros(len(values)), np.full(len(values), _NO_SPLIT)
-        children = np.arange(len(values))
-        start, end = 0, 1
+        tree, start, end = cls._of_leaves(node_values(levels, setting)), 0, 1
         for level in levels:
-            nodes = start + level.nodes
+            tree._divide(start, end, level)
             start, end = end, end + len(level.sides)
-            inputs[nodes], bins[nodes] = level.inputs, level.bins
-            children[nodes] = np.arange(start, end, 2)
-        return cls(*map(np.asarray, (inputs, bins, children, values), NODE_TYPES))
+        return tree
+
+    @classmethod
+    def stump(cls, nodes: int, start: int, level: Splits) -> "Tree":
+        """So many nodes, of which only those of the last level, from `start` on, lead anywhere."""
+        tree = cls._of_leaves(np.zeros(nodes))
+        tree._divide(start, nodes, level)
+        return tree
+
+    def below(self, nodes: np.ndarray, binned: np.ndarray) -> np.ndarray:
+        """Where rows, given as inputs by rows, go from the nodes that they are in."""
+        places = pick(self.inputs, nodes) * np.intp(len(nodes)) + np.arange(len(nodes))
+        return pick(self.children, nodes) + (pick(binned, places) > pick(self.bins, nodes))
 
     def predict(self, binned: np.ndarray) -> np.ndarray:
-        """The values of the leaves that rows, given as inputs by rows, arrive at."""
-        rows = np.arange(binned.shape[1])
-        input_starts, children = self.inputs * np.intp(len(rows)), self.children.astype(np.intp)
-        nodes, previous = np.zeros_like(rows), None
+        """The values of the leaves that the rows arrive at."""
+        nodes, previous = np.zeros(binned.shape[1], np.intp), None
         while not np.array_equal(nodes, previous):
-            goes_right = pick(binned, pick(input_starts, nodes) + rows) > pick(self.bins, nodes)
-            nodes, previous = pick(children, nodes) + goes_right, nodes
+            nodes, previous = self.below(nodes, binned).astype(np.intp), nodes
         return pick(self.values, nodes)

@@ -31,6 +31,7 @@ from gridcast.settings import FOLDS
 from gridcast.workspace import materialise
 
 BLOCK_ROWS = 100_000
+MIN_BLOCKS = 2
 
 # Trees grow, and are sent out for scoring, in groups of at most this many nodes. A setting that
 # allows a single larger tree is refused.
@@ -78,8 +79,8 @@ def _widest(*family: Trees) -> Trees:
 
 
 def _tree_rows(progress: Progress) -> Iterator[tuple]:
-    for number, (tree, gains) in progress.trees.items():
-        yield progress.run.without_fold, number, gains.tolist(), *(each.tobytes() for each in tree)
+    for number, (gains, *arrays) in progress.trees.items():
+        yield progress.run.without_fold, number, np.frombuffer(gains).tolist(), *arrays
 
 
 def _partial_errors(progress: Progress) -> Iterator[tuple]:
@@ -99,10 +100,13 @@ def _error_sums(partial: pa.Table) -> pa.Table:
 def _in_blocks(keyed: DataFrame, count: int, edges: Sequence) -> DataFrame:
     def as_block(rows: pa.Table) -> pa.Table:
         keys = column(rows, "key").view(np.uint64)
-        arrays = binned(rows, edges), column(rows, "label"), column(rows, "fold"), keys
+        folds = column(rows, "fold").astype(np.int8)
+        arrays = binned(rows, edges), column(rows, "label"), folds, keys
         return pa.table({"number": rows["block"][:1], "arrays": [pickle.dumps(arrays)]})
 
-    numbered = keyed.withColumn("block", F.pmod("key", F.lit(count)).cast("int"))
+    # Blocks are counted from that of some row, because the first gathers the trees and must exist.
+    place = F.pmod("key", F.lit(count)) - keyed.select("key").first().key % count
+    numbered = keyed.withColumn("block", F.pmod(place, F.lit(count)).cast("int"))
     dealt = numbered.repartitionById(count, "block").groupBy("block")
     return materialise(dealt.applyInArrow(as_block, "number int, arrays binary"))
 
@@ -125,7 +129,7 @@ class LevelwiseTrainer(Trainer):
 
         keyed = rows.select("features", "label", "fold", F.xxhash64(*rows.columns).alias("key"))
         self._edges = bin_edges(rows)
-        self._block_count = math.ceil(self._count / block_rows)
+        self._block_count = max(MIN_BLOCKS, math.ceil(self._count / block_rows))
         self._blocks = _in_blocks(keyed, self._block_count, self._edges)
         # The finest power of two in whose multiples every sum of targets is exact.
         largest_sum = 4 * self._count * len(self._edges) * (max(highs) - min(lows) or 1)
@@ -150,10 +154,9 @@ class LevelwiseTrainer(Trainer):
     def _grow(self, runs: list[Run], rows_of: Callable, schema: str) -> DataFrame:
         """Grow the runs in as few waves as the bounds allow, and store `rows_of` their progress."""
         wave = min(trees_at_once(run.setting, self._count) // run.side_by_side for run in runs)
-        stored = []
+        stored, shape = [], (self._block_count, self._count, len(self._edges))
         for start in range(0, len(runs), wave):
-            own = runs[start : start + wave]
-            with grown(self._blocks, self._block_count, len(self._edges), own) as finished:
+            with grown(self._blocks, *shape, runs[start : start + wave]) as finished:
                 stored.append(materialise(finished.flatMap(rows_of).toDF(schema), self.spark))
         return union_all(stored)
 

@@ -1,110 +1,153 @@
 """The passes in which blocks of rows grow trees together: one Spark aggregation per tree level.
 
-A task holds one block's `Progress` in a few runs. That is numpy state carried from pass to pass,
-hence the RDD. It is cached, and stored in the shared folder now and then, so that a lost executor
-costs only the levels since.
+A task holds one block's `Progress` in a group of runs. That is numpy state carried from pass to
+pass, hence the RDD. It is cached, and stored in the shared folder now and then, so that a lost
+executor costs only the levels since.
+
+Boosting takes thousands of passes in a row, so a pass that has little to do is kept short. Its
+tasks replay the last few levels on the cached state, which is not written anew. And its sums come
+back in the same stage, without a shuffle. Neither changes a tree.
 """
 
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
-from itertools import count
 
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridcast.ml.blocks import Block, Progress, Run
-from gridcast.ml.histograms import Histogram, Splits, best_splits
+from gridcast.ml.histograms import Histogram, PackedSplits, best_splits, split_count
+from gridcast.ml.kinds import BINS, Trees
 from gridcast.sources.filesystem import ScratchFolder
 from gridcast.workspace import new_location
 
-LEVELS_PER_CHECKPOINT = 40
+# The state is written to the shared folder after it has been cached this many times.
+CACHES_PER_CHECKPOINT = 25
+
+# The state is cached anew once a task would have to move this many rows a level down to catch up.
+MAX_REPLAYED_ROWS = 250_000
+
+# Levels whose histograms could fill more cells than this, over all blocks, are summed in a shuffle.
+MAX_UNSHUFFLED_CELLS = 1_000_000
 
-_MAX_RUNS_PER_TASK = 8
+_MAX_REPLAYED_LEVELS = 32
+_MAX_TREES_PER_TASK = 128
 
 # A task's share of the state, by the index of the run.
 State = dict[int, Progress]
 
+# The splits that one pass chose, by the index of the run and the number of the tree.
+Level = dict[int, dict[int, PackedSplits]]
 
-def _dealt(blocks: DataFrame, block_count: int, runs: Sequence[Run]) -> RDD[State]:
+
+def _dealt(blocks: DataFrame, runs: Sequence[Run], groups: int) -> RDD[State]:
     """The starting state. Every group of runs reads the stored blocks, which are never shuffled."""
-    context, numbered = blocks.sparkSession.sparkContext, list(enumerate(runs))
-    filling = math.ceil(context.defaultParallelism / block_count)
-    groups = min(len(runs), filling * math.ceil(len(runs) / filling / _MAX_RUNS_PER_TASK))
+    numbered = list(enumerate(runs))
 
     def start(group: list[tuple[int, Run]], stored: Row) -> State:
         block = Block(stored.number, *pickle.loads(stored.arrays))
         return {index: Progress(run, block) for index, run in group}
 
     starts = (partial(start, numbered[first::groups]) for first in range(groups))
-    return context.union(list(map(blocks.rdd.map, starts)))
-
-
-def _chosen_splits(state: RDD[State], runs: Sequence[Run], inputs: int) -> dict:
-    """One pass: every growing tree's splits, by run and number, from the sums of all blocks."""
+    return blocks.sparkSession.sparkContext.union(list(map(blocks.rdd.map, starts)))
 
-    def histograms(own: State) -> Iterator[tuple]:
-        for index, progress in own.items():
-            for number, histogram in progress.histograms():
-                yield (index, number), tuple(histogram)
 
-    def choose(item: tuple) -> tuple:
-        (index, number), total = item
-        return (index, number), tuple(best_splits(Histogram(*total), inputs, runs[index].setting))
-
-    totals = state.flatMap(histograms).reduceByKey(lambda a, b: tuple(Histogram(*a).plus(b)))
-    chosen = defaultdict(dict)
-    for (index, number), splits in sorted(totals.map(choose).collect()):
-        chosen[index][number] = splits
-    return dict(chosen)
-
-
-def _advanced(own: State, chosen: dict) -> State:
-    for index, progress in own.items():
-        progress.advance({n: Splits(*splits) for n, splits in chosen.get(index, {}).items()})
+def _advanced(own: State, levels: Iterable[Level]) -> State:
+    for level in levels:
+        for index in own.keys() & level.keys():
+            own[index].advance(level[index])
     return own
 
 
-def finish_alone(progress: Progress) -> Progress:
-    """The same steps for the only block, whose histograms are the totals without any exchange."""
-    inputs, setting = len(progress.block.binned), progress.run.setting
-    while not progress.done:
-        progress.advance({n: best_splits(own, inputs, setting) for n, own in progress.histograms()})
-    return progress
-
-
-def _stored(spark: SparkSession, state: RDD[State], lineage: ExitStack) -> RDD[State]:
-    """Write the state, and release all that could have rebuilt it."""
-    folder = ScratchFolder(spark, new_location(spark, "trees"))
-    state.saveAsPickleFile(f"{folder.location}/state", 1)
-    lineage.close()
-    lineage.callback(folder.release)
-    return state.context.pickleFile(f"{folder.location}/state", 1)
+def _histograms(levels: Sequence[Level], own: State) -> Iterator[tuple]:
+    for index, progress in _advanced(own, levels).items():
+        for number, histogram in progress.histograms():
+            yield (index, number), histogram
+
+
+def _chosen(settings: Sequence[Trees], inputs: int, total: tuple) -> tuple:
+    (index, number), histogram = total
+    return index, number, best_splits(histogram, inputs, settings[index]).packed()
+
+
+class _Growth:
+    """The cached state of some runs, and the levels that have been chosen since."""
+
+    def __init__(self, spark: SparkSession, state: RDD[State], lineage: ExitStack):
+        self._spark, self._lineage = spark, lineage
+        self._superseded: RDD[State] | None = None
+        self._caches = 0
+        self._cache(state)
+
+    def _cache(self, state: RDD[State]) -> None:
+        self._state = state.persist(StorageLevel.MEMORY_AND_DISK)
+        self._lineage.callback(state.unpersist)
+        self._caches += 1
+        self.levels: list[Level] = []
+
+    def current(self) -> RDD[State]:
+        shared = self._spark.sparkContext.broadcast(self.levels)
+        self._lineage.callback(shared.destroy)
+        return self._state.map(lambda own: _advanced(own, shared.value))
+
+    def catch_up(self) -> None:
+        """Cache the current state. Now and then write it, and release all that could rebuild it."""
+        state, self._superseded = self.current(), self._state
+        if self._caches % CACHES_PER_CHECKPOINT == 0:
+            folder = ScratchFolder(self._spark, new_location(self._spark, "trees"))
+            state.saveAsPickleFile(f"{folder.location}/state", 1)
+            self._lineage.close()
+            self._lineage.callback(folder.release)
+            state = state.context.pickleFile(f"{folder.location}/state", 1)
+        self._cache(state)
+
+    def next_level(self, choose: partial, shuffled: bool) -> Level:
+        """One pass: every growing tree's splits, from the sums of all blocks."""
+        histograms = self._state.flatMap(partial(_histograms, tuple(self.levels)))
+        if shuffled:
+            tasks = min(histograms.getNumPartitions(), histograms.context.defaultParallelism)
+            splits = histograms.reduceByKey(Histogram.plus, tasks).map(choose)
+            chosen = splits.collect()
+            splits.cleanShuffleDependencies()
+        else:
+            chosen = map(choose, histograms.reduceByKeyLocally(Histogram.plus).items())
+        level = defaultdict(dict)
+        for index, number, packed in sorted(chosen):
+            level[index][number] = packed
+        if self._superseded:
+            self._superseded.unpersist()
+        self._superseded = None
+        self.levels.append(dict(level))
+        return level
+
+
+def _most_open_nodes(level: Level, runs: Sequence[Run]) -> int:
+    """A bound on the nodes of the next pass: the children of this one's, and new roots."""
+    children = sum(2 * split_count(own) for trees in level.values() for own in trees.values())
+    return children + sum(runs[index].side_by_side for index in level)
 
 
 @contextmanager
 def grown(
-    blocks: DataFrame, block_count: int, inputs: int, runs: Sequence[Run]
+    blocks: DataFrame, block_count: int, rows: int, inputs: int, runs: Sequence[Run]
 ) -> Iterator[RDD[Progress]]:
     """Grow the runs to their end, and lend out the final `Progress` of each on each block."""
-    spark, state = blocks.sparkSession, _dealt(blocks, block_count, runs)
-    if block_count == 1:
-        yield state.flatMap(dict.values).map(finish_alone)
-        return
+    spark, nodes = blocks.sparkSession, sum(run.side_by_side for run in runs)
+    filling = spark.sparkContext.defaultParallelism // block_count
+    worthwhile = math.ceil(nodes * rows / block_count / MAX_REPLAYED_ROWS)
+    groups = min(len(runs), max(min(filling, worthwhile), math.ceil(nodes / _MAX_TREES_PER_TASK)))
+    choose = partial(_chosen, [run.setting for run in runs], inputs)
+    cells_per_node = BINS * max(run.setting.inputs_per_node(inputs) for run in runs) * block_count
     with ExitStack() as lineage:
-        previous = None
-        for level in count(1):
-            lineage.callback(state.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
-            if not (chosen := _chosen_splits(state, runs, inputs)):
-                break
-            if previous:
-                previous.unpersist()
-            previous, shared = state, spark.sparkContext.broadcast(chosen)
-            lineage.callback(shared.destroy)
-            state = state.map(lambda own, shared=shared: _advanced(own, shared.value))
-            if level % LEVELS_PER_CHECKPOINT == 0:
-                state = _stored(spark, state, lineage)
-        yield state.flatMap(dict.values)
+        growth = _Growth(spark, _dealt(blocks, runs, groups), lineage)
+        while level := growth.next_level(choose, nodes * cells_per_node > MAX_UNSHUFFLED_CELLS):
+            nodes = _most_open_nodes(level, runs)
+            steps = sum(len(trees) for pending in growth.levels for trees in pending.values())
+            replayed_rows = steps * rows / block_count / groups
+            if replayed_rows >= MAX_REPLAYED_ROWS or len(growth.levels) >= _MAX_REPLAYED_LEVELS:
+                growth.catch_up()
+        yield growth.current().flatMap(dict.values)

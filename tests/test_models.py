@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.ml import levelwise, network, passes
 from gridcast.ml.base import Trainer
 from gridcast.ml.blocks import NO_FOLD, Block, Progress, Run
+from gridcast.ml.histograms import NODE_TYPES, Tree, best_splits
 from gridcast.ml.kinds import BINS, Boosting, Forest, Kernel, Linear, Network
 from gridcast.ml.levelwise import LevelwiseTrainer
 from gridcast.ml.mllib import MLlibModel, MLlibTrainer
@@ -78,7 +79,7 @@ def greedy_boosting(inputs, labels, weights, setting, depth):
 
 
 @pytest.fixture(scope="module")
-def one_block(train):
+def two_blocks(train):
     return LevelwiseTrainer(train)
 
 
@@ -90,10 +91,10 @@ def three_blocks(train):
 @pytest.mark.parametrize(
     "limits", [{}, {"min_split": 900}, {"min_leaf": 300}, {"leaf_penalty": 25.0}], ids=str
 )
-def test_boosted_trees_equal_brute_force(train, one_block, limits):
+def test_boosted_trees_equal_brute_force(train, two_blocks, limits):
     setting = Boosting(trees=4, learning_rate=0.3, max_depth=4, **limits)
     expected = greedy_boosting(*curved(3000, seed=1), np.ones(3000), setting, depth=4)
-    assert predictions(one_block.fit(setting), train) == pytest.approx(expected)
+    assert predictions(two_blocks.fit(setting), train) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -105,8 +106,11 @@ def test_forest_trees_equal_brute_force_on_their_bootstrap_sample(max_depth, min
     setting = Forest(1, max_depth, min_split, min_leaf, max_features="all")
     run = Run(setting, NO_FOLD, range(1), base=90.0, step=2.0**-30, scored={})
     progress = Progress(run, Block(0, binned, labels, np.zeros(400), keys))
-    drawn, copies = progress._saplings[0].rows, progress._saplings[0].tallies.imag
-    tree, _ = passes.finish_alone(progress).trees[0]
+    drawn = np.flatnonzero(progress._saplings[0].copies)
+    copies = progress._saplings[0].copies[drawn].astype(float)
+    while sums := dict(progress.histograms()):
+        progress.advance({0: best_splits(sums[0], len(binned), setting).packed()})
+    tree = Tree(*map(np.frombuffer, progress.trees[0][1:], NODE_TYPES))
     expected = greedy_tree(inputs[drawn], labels[drawn], copies, setting.depth, min_split, min_leaf)
     assert copies.sum() == pytest.approx(400, abs=60) and copies.max() > 2
     assert 90 + tree.predict(binned)[drawn] == pytest.approx(expected)
@@ -126,17 +130,49 @@ def test_depth_and_learning_rate_mean_what_they_say(train, three_blocks, samplin
     [Forest(trees=12, max_depth=5), Boosting(trees=2, subsample=0.8, max_features="sqrt")],
     ids=["forest", "boosting"],
 )
-def test_trees_do_not_depend_on_how_rows_are_dealt(one_block, three_blocks, monkeypatch, setting):
-    monkeypatch.setattr(passes, "LEVELS_PER_CHECKPOINT", 2)
-    whole, dealt = one_block.fit(setting), three_blocks.fit(setting)
+def test_trees_depend_neither_on_blocks_nor_on_how_passes_run(
+    two_blocks, three_blocks, monkeypatch, setting
+):
+    whole = two_blocks.fit(setting)
+    monkeypatch.setattr(passes, "CACHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "MAX_REPLAYED_ROWS", 1)
+    monkeypatch.setattr(passes, "MAX_UNSHUFFLED_CELLS", 0)
+    dealt = three_blocks.fit(setting)
     trees = sorted(whole.trees.collect())
     assert (whole.base, whole.edges, len(trees)) == (dealt.base, dealt.edges, setting.trees)
     assert sorted(dealt.trees.collect()) == trees
 
 
+def test_no_task_holds_all_rows_even_of_a_small_table(two_blocks):
+    runs = two_blocks._runs(Boosting(trees=1), NO_FOLD, {})
+    state = passes._dealt(two_blocks._blocks, runs, groups=1)
+    sizes = state.mapPartitions(lambda own: [sum(len(each[0].block.labels) for each in own)])
+    assert sizes.sum() == 3000 and sizes.max() < 1700
+
+
+def test_growing_goes_on_when_the_cached_state_is_lost(two_blocks, monkeypatch):
+    setting, next_level = Boosting(trees=3), passes._Growth.next_level
+    undisturbed = sorted(two_blocks.fit(setting).trees.collect())
+
+    def after_a_loss(growth, *arguments):
+        growth._state.unpersist(blocking=True)
+        return next_level(growth, *arguments)
+
+    monkeypatch.setattr(passes, "MAX_REPLAYED_ROWS", 3000)
+    monkeypatch.setattr(passes, "CACHES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(passes._Growth, "next_level", after_a_loss)
+    assert sorted(two_blocks.fit(setting).trees.collect()) == undisturbed
+
+
+@pytest.mark.parametrize("label", [1.0, 2.0, 3.0])
+def test_a_single_row_gives_a_model_whichever_block_its_hash_names(spark, label):
+    row = examples(spark, np.ones((1, 2)), np.array([label]))
+    assert predictions(LevelwiseTrainer(row).fit(Boosting(trees=1)), row) == pytest.approx([label])
+
+
 def test_runs_share_the_stored_blocks_without_a_shuffle(three_blocks):
     runs = [run for fold in range(5) for run in three_blocks._runs(Forest(trees=40), fold, {})]
-    state = passes._dealt(three_blocks._blocks, 3, runs)
+    state = passes._dealt(three_blocks._blocks, runs, groups=3)
     held = state.flatMap(lambda own: [(index, each.block.number) for index, each in own.items()])
     assert sorted(held.collect()) == [(index, block) for index in range(20) for block in range(3)]
     assert b"Shuffled" not in state.toDebugString()
@@ -209,7 +245,7 @@ def test_an_average_is_saved_with_its_members(spark, train, held_out, tmp_path):
     assert predictions(load_model(spark, str(tmp_path)), held_out) == pytest.approx(expected)
 
 
-def test_errors_read_off_shared_passes_equal_those_of_separate_fits(one_block, three_blocks):
+def test_errors_read_off_shared_passes_equal_those_of_separate_fits(two_blocks, three_blocks):
     def totals(errors):
         summed = errors.groupBy("setting", "fold").agg(F.sum("absolute"), F.sum("squared"))
         return np.array(sorted(summed.collect()))
@@ -218,7 +254,7 @@ def test_errors_read_off_shared_passes_equal_those_of_separate_fits(one_block, t
     boosting = Boosting(trees=3, max_depth=2, subsample=0.7)
     settings = [replace(forest, trees=12, max_depth=4, min_split=400), replace(boosting, trees=2)]
     together = totals(three_blocks.fold_errors([*settings, forest, boosting]).where("setting < 2"))
-    assert together == pytest.approx(totals(Trainer.fold_errors(one_block, settings)))
+    assert together == pytest.approx(totals(Trainer.fold_errors(two_blocks, settings)))
 
 
 def test_identical_rows_and_empty_folds_fit_their_mean(spark):
@@ -234,14 +270,14 @@ def test_mllib_gets_only_the_settings_that_it_can_honour(train):
         assert not MLlibTrainer.supports(Boosting(**change))
 
 
-def test_the_bound_on_nodes_never_changes_a_model(one_block, held_out, monkeypatch):
+def test_the_bound_on_nodes_never_changes_a_model(two_blocks, held_out, monkeypatch):
     setting = Forest(trees=5, max_depth=7)
-    at_once = predictions(one_block.fit(setting), held_out)
+    at_once = predictions(two_blocks.fit(setting), held_out)
     monkeypatch.setattr(levelwise, "MAX_NODES", 1000)
-    in_parts = one_block.fit(setting)
+    in_parts = two_blocks.fit(setting)
     assert in_parts.parts == 2 and predictions(in_parts, held_out) == pytest.approx(at_once)
     with pytest.raises(ValueError, match="lower max_depth"):
-        one_block.fit(Forest(trees=10))
+        two_blocks.fit(Forest(trees=10))
 
 
 def test_a_network_does_not_depend_on_the_parallelism(spark, train, held_out):
