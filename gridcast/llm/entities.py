@@ -8,21 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridcast.llm.columns import let
+from gridcast.llm.name_forms import (
+    ARABIC_TITLE,
+    ARABIC_WORD,
+    CAPITALISED,
+    GIVEN_NAMES,
+    HAN_GIVEN,
+    HAN_LABEL,
+    HAN_SURNAMES,
+    HAN_TITLE,
+    SURNAME_ENDING,
+    TITLE,
+)
 
 PLAIN = ""
 
-# Common given names, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Camille Carmen Chloé Elena Elizabeth Emily Emma Giulia Hannah "
-    "Ingrid Isabel Jane Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Sarah Sophie "
-    "Susan",
-    ("Latin", "male"): "Antoine Carlos Daniel David Diego François George Hans James Javier John "
-    "José Juan Jürgen Klaus Luca Marco Michael Paul Peter Pierre Richard Robert Thomas William",
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
-}
+KNOWN_NAMES = "array<struct<name: string, role: string>>"
 
 # The countries of common international bank account numbers (ISO 13616), by their length.
 _IBAN_COUNTRIES = {
@@ -42,17 +43,18 @@ _IBAN_COUNTRIES = {
 _BORN = "(?i:born(?: on)?|birthday|date of birth|dob):? "
 _STREET = r"(?:Avenue|Boulevard|Drive|Lane|Road|Street)(?!\p{L})|(?:Ave|Blvd|Rd|St)\."
 
-# Forms of address that come before a name.
-_TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Señora?|[Гг]-(?:н|жа))\.? "
+# The words that announce a phone number.
+_CALL = r"(?i:tel|telephone|phone|mobile|fax)[.:]{0,2} "
 
-# Endings of surnames that tell gender. They are kept, and only the stem is an entity.
-_ENDING = "(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|sk[ia]|ová)?"
+# Matches nothing, and marks where the given names that are known for a text go into the pattern.
+_KNOWN_GIVEN = "(?!)"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME_END = r"(?!\p{L}|[-'’]\p{Lu})"
-_GIVEN = ("given_name", "|".join(" ".join(GIVEN_NAMES.values()).split()))
-_SURNAME = [("surname", r"\p{Lu}[\p{L}'’-]*?\p{L}"), (PLAIN, _ENDING + _NAME_END)]
-_SPACE = (PLAIN, " ")
+_GIVEN = ("given_name", "|".join([*" ".join(GIVEN_NAMES.values()).split(), _KNOWN_GIVEN]))
+_SURNAME = [("surname", r"\p{Lu}[\p{L}'’-]*?\p{L}"), (PLAIN, SURNAME_ENDING + _NAME_END)]
+_HAN_SURNAME = ("surname", f"[{HAN_SURNAMES}]")
+_SPACE, _INITIAL = (PLAIN, " "), (PLAIN, r" (?:\p{Lu}\. )?")
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
 _IPV6 = f"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}|{_HEX}:(?::{_HEX}){{2,6}}"
 _LABEL, _LAST_LABEL = r"[\p{L}\p{N}-]++\.", r"\p{L}{2}"
@@ -97,6 +99,7 @@ _RULES = {
         [("mac", f"(?:{_MAC}){_END}")],
     ],
     r"[A-Z]{2}\d": [[("iban", f"(?:{_IBAN}){_END}")]],
+    "[FMPTfmpt][AEHOaeho]": [[(PLAIN, _CALL), ("phone", rf"\d{{7,12}}{_END}")]],
     "[BDbd]": [[(PLAIN, _BORN), ("birth_date", f"(?:{_DATE}){_END}")]],
     r"[\w\"'-]{3,11}+ *+[=:]": [
         [(PLAIN, _SECRET_NAME + r" *(?:= *[\"']?|: *(?:[\"']|(?=\S*\d)))"), ("secret", _SECRET)],
@@ -112,19 +115,40 @@ _RULES = {
             ("secret", r"[A-Za-z0-9][\w.-]{18,}\w"),
         ],
     ],
-    r"[\p{Lu}г][^ ]{1,12}+ \p{Lu}": [
-        [(PLAIN, f"(?:{_TITLE})?"), _GIVEN, _SPACE, _GIVEN, _SPACE, *_SURNAME],
-        [(PLAIN, f"(?:{_TITLE})?"), _GIVEN, (PLAIN, r" (?:\p{Lu}\. )?"), *_SURNAME],
-        [(PLAIN, _TITLE), *_SURNAME, _SPACE, *_SURNAME],
-        [(PLAIN, _TITLE), *_SURNAME],
+    r"[\p{Lu}г]\p{L}*+(?:[-'’]\p{L}++){0,3}+\.? \p{Lu}": [
+        [(PLAIN, f"(?:{TITLE})?"), _GIVEN, _SPACE, _GIVEN, _SPACE, *_SURNAME],
+        [(PLAIN, f"(?:{TITLE})?"), _GIVEN, _INITIAL, *_SURNAME],
+        [(PLAIN, TITLE), ("given_name", f"(?!{TITLE}){CAPITALISED}"), _INITIAL, *_SURNAME],
+        [(PLAIN, f"{TITLE}(?!{TITLE})"), *_SURNAME, _SPACE, *_SURNAME],
+        [(PLAIN, f"{TITLE}(?!{TITLE})"), *_SURNAME],
+    ],
+    "ال": [
+        [(PLAIN, ARABIC_TITLE), ("given_name", ARABIC_WORD), _SPACE, ("surname", ARABIC_WORD)],
+        [(PLAIN, ARABIC_TITLE), ("given_name", ARABIC_WORD)],
     ],
 }
 
-_PATTERN = "|".join(
-    f"(?={ahead})(?:" + "|".join("".join(f"({part})" for _, part in rule) for rule in rules) + ")"
-    for ahead, rules in _RULES.items()
-)
-_KINDS = [kind for rules in _RULES.values() for rule in rules for kind, _ in rule]
+# Chinese has no spaces, so these rules may start anywhere.
+_UNSPACED_RULES = {
+    r"[\u4E00-\u9FFF]": [
+        [_HAN_SURNAME, ("given_name", f"(?:{HAN_GIVEN})?"), (PLAIN, HAN_TITLE)],
+        [(PLAIN, HAN_LABEL), _HAN_SURNAME, ("given_name", HAN_GIVEN)],
+        [_HAN_SURNAME, ("given_name", _KNOWN_GIVEN)],
+    ],
+}
+
+
+def _any_of(groups: dict[str, list]) -> str:
+    def in_a_row(rule: list) -> str:
+        return "".join(f"({part})" for _, part in rule)
+
+    return "|".join(
+        f"(?={ahead})(?:{'|'.join(map(in_a_row, rules))})" for ahead, rules in groups.items()
+    )
+
+
+_PATTERN = f"{_START}(?:{_any_of(_RULES)})|{_any_of(_UNSPACED_RULES)}"
+_KINDS = [kind for own in (_RULES | _UNSPACED_RULES).values() for rule in own for kind, _ in rule]
 
 # Separates segments while a text is cut. Unicode reserves these code points for such inner use.
 _MARK = "\ufdd0\ufdef\ufdd7\ufde3\ufdd1\ufde9"
@@ -145,27 +169,58 @@ def _cut(text: Column, pattern: Column, kinds: list[str]) -> Column:
     return F.filter(F.transform(parts, segment), lambda found: found["value"] != "")
 
 
-def segments(text: Column) -> Column:
-    """The segments of a whole text; null for a null one.
+def _either(words: Column) -> Column:
+    """A pattern for any of some words, in which a word comes before those that it starts with."""
+    return F.concat_ws("|", F.lit("(?!)"), F.sort_array(F.array_distinct(words), asc=False))
 
-    A name is recognised after a form of address, or as a known given name before a capitalised
-    word. Its parts are then recognised wherever else they stand in the same text.
-    """
 
-    def with_bare_names(found: Column) -> Column:
-        def known(kind: str) -> Column:
-            names = F.filter(found, lambda segment: segment["kind"] == kind)["value"]
-            return F.concat_ws("|", F.lit("(?!)"), F.array_distinct(names))
+def segments(text: Column, known: Column | None = None) -> Column:
+    """The segments of a whole text; null for a null one.
 
-        pattern = F.concat(
-            F.lit(f"{_START}(?:{_PATTERN}|("),
-            known("given_name"),
+    A name is recognised by a form of address, or as a common or `known` given name before a
+    capitalised word. Its parts are then recognised wherever else they stand in the same text, and
+    so are `known` surnames and the bare digits of a phone number. `known` holds structs of `name`
+    and `role`, or is null.
+    """
+    if known is None:
+        known = F.lit(None).cast(KNOWN_NAMES)
+
+    def listed(role: str) -> Column:
+        return F.coalesce(F.filter(known, lambda entry: entry["role"] == role)["name"], F.array())
+
+    def with_bare_mentions(found: Column) -> Column:
+        def seen(kind: str) -> Column:
+            return F.filter(found, lambda segment: segment["kind"] == kind)["value"]
+
+        def without(words: Column, pattern: str) -> Column:
+            return F.transform(words, lambda word: F.regexp_replace(word, pattern, ""))
+
+        # No capital letter marks the word after an Arabic given name, so that is taken alone.
+        arabic = F.filter(listed("given_name"), lambda name: name.rlike(r"^\p{IsArabic}"))
+        given = F.concat(seen("given_name"), arabic)
+        stems = without(listed("surname"), f"(?<=..){SURNAME_ENDING}$")
+        surnames = F.concat(seen("surname"), stems)
+        numbers = F.regexp_extract_all(text, F.lit(r"\d{7,}+"), 0)
+        dialled = F.array_intersect(without(seen("phone"), r"\D"), numbers)
+        phones = F.when(F.array_contains(found["kind"], "phone"), dialled).otherwise(F.array())
+        wider = F.concat(
+            pattern,
+            F.lit(rf"|{_START}(?!\p{{Ll}})(?:("),
+            _either(given),
             F.lit(f"){_NAME_END}|("),
-            known("surname"),
-            F.lit(f")(?={_ENDING}{_NAME_END}))"),
+            _either(surnames),
+            F.lit(f")(?={SURNAME_ENDING}{_NAME_END})|("),
+            _either(phones),
+            F.lit(f"){_END})"),
         )
-        has_names = F.array_contains(found["kind"], "surname")
-        again = _cut(text, pattern, [*_KINDS, "given_name", "surname"])
-        return F.when(has_names, again).otherwise(found)
+        again = _cut(text, wider, [*_KINDS, "given_name", "surname", "phone"])
+        return F.when(F.size(F.concat(given, surnames, phones)) > 0, again).otherwise(found)
+
+    def after_its_surname(name: Column) -> Column:
+        return F.regexp_replace(name, r"^\p{IsHan}(?=.)", "(?<=$0)")
 
-    return let(_cut(text, F.lit(f"{_START}(?:{_PATTERN})"), _KINDS), with_bare_names)
+    known_given = _either(F.transform(listed("given_name"), after_its_surname))
+    pattern = F.replace(F.lit(_PATTERN), F.lit(_KNOWN_GIVEN), known_given)
+    # Texts without known names share one compiled pattern.
+    first = F.when(known.isNull(), _cut(text, F.lit(_PATTERN), _KINDS))
+    return let(first.otherwise(_cut(text, pattern, _KINDS)), with_bare_mentions)

@@ -4,8 +4,9 @@ A surrogate is a keyed function of the entity, so all mentions of one entity in
 without being brought together. Only the distinct entities are shuffled, to check that no two of
 them get the same surrogate and that none gets a real value. The few that collide draw again.
 
-A large corpus holds nearly every given name and date of birth, which leaves none free to draw.
+A large corpus holds every common given name and date of birth, which leaves none free to draw.
 So they are permuted: names move along a keyed circle, and dates back by a keyed number of days.
+Other given names draw a spare name of their script and gender, or else a coined one.
 """
 
 from functools import reduce
@@ -15,8 +16,10 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm import name_forms as forms
 from gridcast.llm.columns import let, unused_names, with_fields
-from gridcast.llm.entities import GIVEN_NAMES, PLAIN, segments
+from gridcast.llm.entities import PLAIN, segments
+from gridcast.llm.names import learn_names, names_by_text, overruled
 from gridcast.llm.skew import look_up
 from gridcast.operators.joins import union_all
 from gridcast.workspace import materialise, tidy
@@ -26,9 +29,14 @@ MAX_DRAWS = 64
 # After this many draws the format of a crowded kind is loosened, and again after as many more.
 _DRAWS_PER_FORMAT = 6
 
+# A name gets this many draws among real names before one is coined for it.
+_DRAWS_AMONG_REAL_NAMES = 2
+
+_COMMON_NAMES = " ".join(forms.GIVEN_NAMES.values()).split()
+
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _NUMBERS = ("phone", "card", "national_id")
-_OF_ANY_LENGTH = ("email", "secret", "street", "surname")
+_OF_ANY_LENGTH = ("email", "secret", "street", "given_name", "surname")
 
 _DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
 _DATE_SHIFTS = range(30, 730)
@@ -149,7 +157,29 @@ def _other_address(value: Column, seed: Column, loosened: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), number), ".")
 
 
-def _drawn_surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
+def _fitting(table: dict[tuple[str, str], str], name: Column, gender: Column) -> Column:
+    """A table's entry for the name's script and gender; without a gender, its ending decides."""
+    by_ending = F.when(name.rlike(forms.FEMALE_ENDING), forms.FEMALE).otherwise(forms.MALE)
+    return let(
+        F.coalesce(gender, by_ending),
+        lambda own: F.coalesce(
+            *(
+                F.when(name.rlike(rf"^\p{{Is{script}}}") & (own == wanted), entry)
+                for (script, wanted), entry in table.items()
+            )
+        ),
+    )
+
+
+def _real_name(kind: Column, name: Column, gender: Column, seed: Column) -> Column:
+    """A spare given name or a Chinese surname to stand in for one; null for anything else."""
+    choices = F.when(kind == "given_name", F.split(_fitting(forms.SPARE_NAMES, name, gender), " "))
+    is_chinese = (kind == "surname") & name.rlike(r"^\p{IsHan}$")
+    choices = choices.when(is_chinese, F.split(F.lit(forms.HAN_SURNAMES), ""))
+    return let(choices, lambda own: F.get(own, _draw(seed, F.lit(0), F.array_size(own))))
+
+
+def _drawn_surrogate(kind: Column, value: Column, draw: Column, gender: Column, key: str) -> Column:
     """The surrogate that an entity gets at a draw, in the spelling of this mention."""
     looseness = F.floor(draw / _DRAWS_PER_FORMAT).cast("int")
     last_character = rf"{_ALPHANUMERIC}(?=[^\p{{L}}\p{{N}}]*$)"
@@ -157,8 +187,11 @@ def _drawn_surrogate(kind: Column, value: Column, draw: Column, key: str) -> Col
     template = F.when(kind.isin(*_OF_ANY_LENGTH), longer).otherwise(value)
 
     def seeded(seed: Column) -> Column:
-        return F.when(kind == "ipv4", _other_address(value, seed, looseness > 0)).otherwise(
-            let(template, lambda own: _scrambled(kind, own, seed))
+        ending = F.when(kind == "given_name", _fitting(forms.GIVEN_ENDINGS, value, gender))
+        return F.coalesce(
+            F.when(kind == "ipv4", _other_address(value, seed, looseness > 0)),
+            F.when(draw < _DRAWS_AMONG_REAL_NAMES, _real_name(kind, value, gender, seed)),
+            F.concat_ws("", let(template, lambda own: _scrambled(kind, own, seed)), ending),
         )
 
     parts = F.lit(key), kind, draw.cast("string"), _identity(kind, value)
@@ -170,11 +203,11 @@ def _keyed(key: str, value: object) -> bytes:
 
 
 def _other_given_names(key: str) -> Column:
-    """A map from each given name to the next of its script and gender, in a keyed circle."""
+    """A map from each common given name to the next of its script and gender, in a keyed circle."""
     pairs = []
-    for names in GIVEN_NAMES.values():
+    for names in forms.GIVEN_NAMES.values():
         circle = sorted(names.split(), key=lambda name: _keyed(key, name))
-        pairs += map(":".join, zip(circle, circle[1:] + circle[:1]))
+        pairs += map(":".join, zip(map(str.lower, circle), circle[1:] + circle[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
 
 
@@ -189,15 +222,19 @@ def _is_date(kind: Column, value: Column) -> Column:
 
 
 def _final_draws(entities: DataFrame, key: str) -> DataFrame:
-    """A table for `look_up` of the number of the draw that stands for each entity.
+    """A table for `look_up` of the `draw` that stands for each entity, and its `gender`.
 
     A surrogate that is a real entity, or already given out, goes to nobody. Of several entities
     that draw the same free one, the first in order gets it.
     """
     kind, identity = F.col("kind"), F.col("identity")
-    taken = [entities.select("kind", identity.alias("surrogate"))]
+    common = entities.sparkSession.range(1, numPartitions=1).select(
+        F.lit("given_name").alias("kind"),
+        F.explode(F.split(F.lower(F.lit(" ".join(_COMMON_NAMES))), " ")).alias("surrogate"),
+    )
+    taken = [entities.select("kind", identity.alias("surrogate")), common]
     waiting, settled = entities, []
-    surrogate = _drawn_surrogate(kind, identity, F.col("draw"), key)
+    surrogate = _drawn_surrogate(kind, identity, F.col("draw"), F.col("gender"), key)
     for draw in range(MAX_DRAWS):
         claims = materialise(
             waiting.withColumn("draw", F.lit(draw)).withColumn(
@@ -216,28 +253,44 @@ def _final_draws(entities: DataFrame, key: str) -> DataFrame:
             return materialise(
                 union_all(settled)
                 .groupBy(_entity(kind, identity).alias("key"), "weight")
-                .agg(F.max("draw").alias("value"))
+                .agg(F.max(F.struct("draw", "gender")).alias("value"))
             )
     raise RuntimeError(f"There are too many {waiting.first().kind} values to keep them distinct")
 
 
-def _rewritten(text: Column, draws: Column, key: str) -> Column:
-    """The segments of a text with surrogates for values. `draws` maps entities to later draws."""
+def _with_genders(entities: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the `gender` that a name table has for each given name."""
+    identity = F.lower(F.regexp_replace("name", r"^\p{IsHan}(?=.)", "")).alias("identity")
+    genders = (
+        names.where(F.col("gender").isin(forms.FEMALE, forms.MALE))
+        .groupBy(identity)
+        .agg(F.min("gender").alias("gender"))
+        .withColumn("kind", F.lit("given_name"))
+    )
+    return entities.join(genders, ["kind", "identity"], "left")
+
+
+def _rewritten(found: Column, draws: Column, key: str) -> Column:
+    """Segments with surrogates for values. `draws` has the entities with a gender or later draw."""
     given_names = _other_given_names(key)
     shift = min(_DATE_SHIFTS, key=lambda days: _keyed(key, days))
 
     def replaced(segment: Column) -> Column:
         kind, value = segment["kind"], segment["value"]
-        draw = F.coalesce(F.try_element_at(draws, _entity(kind, _identity(kind, value))), F.lit(0))
-        surrogate = (
-            F.when(kind == PLAIN, value)
-            .when(kind == "given_name", F.element_at(given_names, value))
-            .when(_is_date(kind, value), _earlier_date(value, shift))
-            .otherwise(let(draw, lambda own: _drawn_surrogate(kind, value, own, key)))
+
+        def drawn(own: Column) -> Column:
+            draw = F.coalesce(own["draw"], F.lit(0))
+            return _drawn_surrogate(kind, value, draw, own["gender"], key)
+
+        surrogate = F.coalesce(
+            F.when(kind == PLAIN, value),
+            F.when(kind == "given_name", F.try_element_at(given_names, F.lower(value))),
+            F.when(kind == "birth_date", _earlier_date(value, shift)),
+            let(F.try_element_at(draws, _entity(kind, _identity(kind, value))), drawn),
         )
         return F.struct(kind.alias("kind"), surrogate.alias("value"))
 
-    return F.transform(segments(text), replaced)
+    return F.transform(found, replaced)
 
 
 def _only_entities(found: Column) -> Column:
@@ -246,7 +299,11 @@ def _only_entities(found: Column) -> Column:
 
 @tidy
 def replace_entities(
-    docs: DataFrame, key: str | None = None, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    key: str | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Rewrite each whole text, and add `surrogates`: the `kind` and `value` of each one put in.
 
@@ -256,41 +313,58 @@ def replace_entities(
     equal surrogates in all documents, however they are spelled, and different entities different
     ones.
 
+    Names are learned from these documents by `names.learn_names`. A name table in `names` adds to
+    them, and counts first where the two disagree.
+
     Keep `key` secret, also from readers of query plans. Without one, it is derived from all the
-    entities, so that a run can be repeated only by someone who has them.
+    entities, so that a run can be repeated only by someone who has them. Batches agree on their
+    surrogates, but for collisions, only if they are given the same key.
 
     A null or empty text, or one without entities, stays as it is and has no surrogates. Ids may be
-    null or repeated, and repeated rows are rewritten alike.
+    null or repeated, and repeated rows are rewritten alike. A column `surrogates` is replaced.
     """
     kind, identity = F.col("kind"), F.col("identity")
-    mentions = materialise(
-        docs.select(doc_id, F.xxhash64(text), F.inline_outer(_only_entities(segments(F.col(text)))))
-        .toDF("doc_id", "content", "kind", "value")
-        .where(F.isnotnull(kind))
-        .select("doc_id", "content", "kind", _identity(kind, F.col("value")).alias("identity"))
+    working = unused_names(docs, "doc_id", "content", "known", "draws")
+    owner, content, known, draws = map(F.col, working)
+    same_row = F.col(doc_id).eqNullSafe(owner) & (F.xxhash64(text) == content)
+
+    learned = learn_names(docs, text=text)
+    names = learned if names is None else materialise(overruled(learned, names))
+    named = names_by_text(docs, names, doc_id, text)
+    found = materialise(
+        docs.join(named.toDF(*working[:3]), same_row, "left")
+        .select(doc_id, F.xxhash64(text), known, _only_entities(segments(F.col(text), known)))
+        .toDF("doc_id", "content", "known", "entities")
     )
-    entities = materialise(mentions.groupBy("kind", "identity").agg(F.count("*").alias("weight")))
-    drawn = entities.where((kind != "given_name") & ~_is_date(kind, identity))
+    mentions = found.select("doc_id", "content", "known", F.posexplode("entities")).select(
+        "doc_id",
+        "content",
+        F.when(F.col("pos") == 0, F.col("known")).alias("known"),
+        "col.kind",
+        _identity(F.col("col.kind"), F.col("col.value")).alias("identity"),
+    )
+    counted = mentions.groupBy("kind", "identity").agg(F.count("*").alias("weight"))
+    entities = materialise(_with_genders(counted, names))
+    is_common = (kind == "given_name") & identity.isin(list(map(str.lower, _COMMON_NAMES)))
+    drawn = entities.where(~is_common & ~_is_date(kind, identity))
     if key is None:
         digests = (F.bit_xor(F.xxhash64(F.lit(half), kind, identity)) for half in range(2))
         key = str(tuple(entities.agg(*digests).first()))
     entity = _entity(kind, identity)
-    later = F.when(F.col("draw") > 0, F.struct(entity, "draw"))
+    is_notable = (F.col("final.draw") > 0) | F.isnotnull("final.gender")
+    notable = F.map_from_entries(F.collect_set(F.when(is_notable, F.struct(entity, "final"))))
     row = F.struct("doc_id", "content")
     affected = materialise(
-        look_up(mentions, entity, _final_draws(drawn, key), "draw", row)
+        look_up(mentions, entity, _final_draws(drawn, key), "final", row)
         .groupBy("doc_id", "content")
-        .agg(F.map_from_entries(F.collect_set(later)).alias("draws"))
+        .agg(F.first("known", ignorenulls=True).alias("known"), notable.alias("draws"))
     )
-    working = unused_names(docs, "doc_id", "content", "draws")
-    owner, content, draws = map(F.col, working)
 
     def result(found: Column) -> Column:
         new_text = F.coalesce(F.array_join(found["value"], ""), F.col(text))
         surrogates = F.coalesce(_only_entities(found), F.array())
         return F.struct(new_text.alias(text), surrogates.alias("surrogates"))
 
-    same_row = F.col(doc_id).eqNullSafe(owner) & (F.xxhash64(text) == content)
-    rewritten = F.when(draws.isNotNull(), _rewritten(F.col(text), draws, key))
+    rewritten = F.when(draws.isNotNull(), _rewritten(segments(F.col(text), known), draws, key))
     joined = docs.join(affected.toDF(*working), same_row, "left")
     return with_fields(joined, let(rewritten, result)).drop(*working)
