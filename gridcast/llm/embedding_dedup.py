@@ -1,24 +1,41 @@
 """Near-duplicate embeddings: compare within the leaves of a projection forest, verify, and unite.
 
-No list of pairs is ever made. Every vector carries the numbers of all its leaves, and a pair counts
-only in the least leaf that both have. So a task reduces its comparisons to one count and one
-pointer per vector, and the counts of all tasks add up exactly.
+A vector is shuffled by the upper levels of a tree to its *branch*, whose task finishes the lower
+levels. Trees run in waves, so that only a few copies of the vectors exist at once.
+
+No list of pairs is ever made. A pair counts only in the first leaf that both vectors have, which a
+task tells by routing its close vectors through the earlier trees. So it reduces its comparisons to
+one count and one pointer per vector, and the counts of all tasks add up exactly.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import in_batches, share
-from gridcast.llm.components import connected_components, local_roots, repeated_id_edges
-from gridcast.llm.projection_forest import Forest, ForestSettings
+from gridcast.llm.components import connected_components, contract, repeated_id_edges
+from gridcast.llm.projection_forest import Forest, ForestSettings, levels_down_to
 from gridcast.llm.skew import look_up
+from gridcast.operators.joins import union_all
 from gridcast.workspace import materialise, tidy
 
 THRESHOLD = 0.95
-BLOCK_SIZE = 512
+BLOCK_SIZE = 8192
+
+# A wave takes as many trees as shuffle a vector this many times on average, and at least one.
+COPIES_PER_WAVE = 3
+
+# A leaf is compared in squares with sides of at most this many vectors.
+TILE_SIZE = 512
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _FINDINGS = "slot long, links long, node long, parent long"
 
@@ -37,37 +54,41 @@ def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _with_leaves(distinct: DataFrame, threshold: float, settings: ForestSettings) -> DataFrame:
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    every = max(1, -(-count // settings.sample_size))
-    sample = distinct.where(F.col("key.first") % every == 0).select("vector").toArrow()["vector"]
-    points = _unit_vectors(sample, width) if len(sample) else np.eye(1, width or 1)
-    forest = share(distinct.sparkSession, Forest(points, count, threshold, settings))
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _in_branches(distinct: DataFrame, forest: Broadcast, trees: range, levels: int) -> DataFrame:
+    """Each vector once for every `branch` of these trees that it reaches."""
 
     def route(vectors: pa.Array) -> pa.Array:
-        leaves, starts = forest.value.leaves(_unit_vectors(vectors, width))
-        return pa.ListArray.from_arrays(starts.astype(np.int32), leaves)
+        units = _unit_vectors(vectors, forest.value.directions.shape[1])
+        branches, starts = forest.value.leaves(units, trees, levels)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), branches)
 
-    leaves = in_batches(route, F.col("vector"), "array<long>")
-    return distinct.drop("key").withColumn("leaves", leaves)
+    routed = distinct.withColumn("branch", in_batches(route, F.col("vector"), "array<long>"))
+    return routed.withColumn("branch", F.explode("branch"))
 
 
-def _meetings(routed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once per leaf and pair of blocks, `low` and `high`, in which it is compared.
+def _meetings(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each vector once per branch and pair of blocks, `low` and `high`, in which it is compared.
 
-    An ordinary leaf is one block. A tight cluster cannot be cut by any tree, so its leaf is dealt
-    into blocks, and every two of these meet in a task of their own.
+    An ordinary branch is one block. A tight cluster cannot be cut by any tree, so its branch is
+    dealt into blocks, and every two of these meet in a task of their own.
     """
-    members = routed.withColumn("leaf", F.explode("leaves"))
-    crowded = materialise(
-        members.groupBy(F.col("leaf").alias("key"))
-        .agg(F.count("*").alias("weight"))
-        .where(F.col("weight") > 2 * block_size)
-        .withColumn("value", F.ceil(F.col("weight") / block_size))
-    )
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        look_up(members, F.col("leaf"), crowded, "blocks", F.col("slot"))
+        look_up(members, F.col("branch"), crowded, "blocks", F.col("slot"))
         .withColumn("block", F.pmod(F.xxhash64("slot"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -75,37 +96,106 @@ def _meetings(routed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _met_before(rows: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For pairs of rows, whether they also share a leaf with a lower number than this one."""
-    involved, ends = np.unique([first, second], return_inverse=True)
-    lists = rows["leaves"].take(involved).combine_chunks()
+def _tiles(rows: np.ndarray, leaves: np.ndarray, is_low: np.ndarray | None) -> Iterator[tuple]:
+    """Each leaf with two lists of its rows to compare: all of them, or one block with the other."""
+
+    def pieces(members: np.ndarray) -> list[np.ndarray]:
+        return [members[at : at + TILE_SIZE] for at in range(0, len(members), TILE_SIZE)]
+
+    order = np.argsort(leaves)
+    names, starts = np.unique(leaves[order], return_index=True)
+    for leaf, members in zip(names, np.split(rows[order], starts[1:])):
+        if is_low is None:
+            squares = combinations_with_replacement(pieces(members), 2)
+        else:
+            squares = product(pieces(members[is_low[members]]), pieces(members[~is_low[members]]))
+        yield from ((leaf, first, second) for first, second in squares)
+
+
+def _met_before(routes: pa.Array, sides: tuple, leaf: int, trees: int) -> np.ndarray:
+    """For two lists of places in `routes`, which pairs share a leaf that comes before this one."""
+    lists = routes.take(np.concatenate(sides))
     leaves, owners = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    earlier = leaves < rows["leaf"][0].as_py()
+    earlier = (leaves % trees < leaf % trees) | (leaves < leaf)
     names, columns = np.unique(leaves[earlier], return_inverse=True)
-    membership = np.zeros((len(involved), len(names)), np.float32)
+    membership = np.zeros((len(lists), len(names)), np.float32)
     membership[owners[earlier], columns] = 1
-    return (membership @ membership.T)[ends[0], ends[1]] > 0
-
-
-def _compare(rows: pa.Table, threshold: float) -> pa.Table:
+    return membership[: len(sides[0])] @ membership[len(sides[0]) :].T > 0
+
+
+def _new_links(rows: pa.Table, forest: Forest, threshold: float) -> Iterator[tuple]:
+    """Tile by tile, the close pairs of rows that share a leaf for the first time in a meeting."""
+    vectors, trees = _unit_vectors(rows["vector"], forest.directions.shape[1]), len(forest.trees)
+    branch, low, high = (rows[name][0].as_py() for name in ("branch", "low", "high"))
+    path, tree = divmod(branch, trees)
+    is_low = None if low == high else rows["block"].to_numpy() == low
+
+    # Close pairs wait as one bit each, so that their vectors are routed once and all together.
+    waiting, is_close = [], np.zeros(len(vectors), bool)
+    for leaf, first, second in _tiles(*forest.route(forest.trees[tree], vectors, path), is_low):
+        close = vectors[first] @ vectors[second].T >= threshold
+        close = np.triu(close, 1) if first is second else close
+        if close.any():
+            across, down = close.any(axis=1), close.any(axis=0)
+            first, second = first[across], second[down]
+            is_close[first] = is_close[second] = True
+            waiting.append((leaf, first, second, np.packbits(close[across][:, down], axis=1)))
+    if not waiting:
+        return
+    leaves, starts = forest.leaves(vectors[is_close], range(tree + 1))
+    routes, place = pa.LargeListArray.from_arrays(starts, leaves), is_close.cumsum() - 1
+    for leaf, first, second, bits in waiting:
+        met = _met_before(routes, (place[first], place[second]), leaf * trees + tree, trees)
+        ones, others = np.nonzero(np.unpackbits(bits, axis=1, count=len(second)) > met)
+        yield first[ones], second[others]
+
+
+def _compare(rows: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     """The `_FINDINGS` of one meeting, for the vectors that gain links in it."""
-    vectors = _unit_vectors(rows["vector"], len(rows["vector"][0]))
-    close = np.triu(vectors @ vectors.T >= threshold, 1)
-    if rows["low"][0] != rows["high"][0]:
-        block = rows["block"].to_numpy()
-        close &= block[:, None] != block
-    first, second = np.nonzero(close)
-    if len(first):
-        new = ~_met_before(rows, first, second)
-        first, second = first[new], second[new]
     slot, node, weight = (rows[name].to_numpy() for name in ("slot", "node", "weight"))
-    links = np.zeros(rows.num_rows, np.int64)
-    np.add.at(links, np.append(first, second), weight[np.append(second, first)])
-    linked, roots = local_roots(first, second)
-    return pa.table(
-        {"slot": slot[linked], "links": links[linked], "node": node[linked], "parent": node[roots]}
+    links, parent = np.zeros(rows.num_rows, np.int64), node.copy()
+
+    def counted(pairs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        np.add.at(links, np.concatenate(pairs), weight[np.concatenate(pairs[::-1])])
+        return pairs
+
+    for pointers in contract(map(counted, _new_links(rows, forest, threshold))):
+        parent[pointers["node"].to_numpy()] = node[pointers["parent"].to_numpy()]
+    findings = pa.table({"slot": slot, "links": links, "node": node, "parent": parent})
+    return findings.filter(links > 0)
+
+
+def _findings(
+    distinct: DataFrame, threshold: float, settings: ForestSettings, block_size: int
+) -> DataFrame:
+    """Fit a forest to stored distinct vectors, and store the `_FINDINGS` of all its meetings."""
+    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    every = max(1, -(-count // settings.sample_size))
+    sample = distinct.where(F.col("key.first") % every == 0).select("vector").toArrow()["vector"]
+    points = _unit_vectors(sample, width) if len(sample) else np.eye(1, width or 1)
+    fitted, levels = Forest(points, count, threshold, settings), levels_down_to(block_size, count)
+    forest, trees = share(distinct.sparkSession, fitted), range(len(fitted.trees))
+    copies_per_tree = len(fitted.leaves(points, trees, levels)[0]) / len(points) / len(trees)
+    per_wave = max(1, int(COPIES_PER_WAVE / copies_per_tree))
+    crowded = materialise(
+        _in_branches(distinct, forest, trees, levels)
+        .groupBy(F.col("branch").alias("key"))
+        .agg(F.count("*").alias("weight"))
+        .where(F.col("weight") > 2 * block_size)
+        .withColumn("value", F.ceil(F.col("weight") / block_size))
     )
 
+    def wave(first: int) -> DataFrame:
+        own = trees[first : first + per_wave]
+        return materialise(
+            _meetings(_in_branches(distinct.drop("key"), forest, own, levels), crowded)
+            .groupBy("branch", "low", "high", F.size("vector"))
+            .applyInArrow(lambda meeting: _compare(meeting, forest.value, threshold), _FINDINGS)
+        )
+
+    with _freeing_shuffles(distinct.sparkSession):
+        return union_all([wave(first) for first in trees[::per_wave]])
+
 
 @tidy
 def near_duplicate_vectors(
@@ -120,7 +210,8 @@ def near_duplicate_vectors(
 
     Rows link where their cosine, in double precision, is at least `threshold`. No link is false;
     `settings.recall` bounds how many are missed. `component_id` is the least id that links lead
-    to, and the row with that id is kept.
+    to, and the row with that id is kept. A task compares up to about twice `block_size` vectors at
+    a time, which changes no result.
 
     Equal vectors are compared once and always link, repeated rows too. Rows that share an id share
     a component. Vectors of different lengths never link. A vector that is null, empty or zero, or
@@ -142,11 +233,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
         .withColumn("slot", F.monotonically_increasing_id())
     )
-    findings = materialise(
-        _meetings(materialise(_with_leaves(distinct, threshold, settings)), block_size)
-        .groupBy("leaf", "low", "high", F.size("vector"))
-        .applyInArrow(lambda meeting: _compare(meeting, threshold), _FINDINGS)
-    )
+    findings = _findings(distinct, threshold, settings, block_size)
     edges = findings.select("node", "parent").union(
         repeated_id_edges(rows.select("vec_id", "key"), distinct.select("key", "node"))
     )

@@ -3,10 +3,13 @@
 A node projects unit vectors on a random direction and cuts them in two. Those within a margin of
 the cut spill into both halves, so close vectors are seldom parted. The cuts are fitted on a sample;
 any vector can then be routed on its own, wherever it lies.
+
+A node is named by its *path*: the turns that lead to it, as bits under a leading 1.
 """
 
 from dataclasses import dataclass
-from math import sqrt
+from itertools import count
+from math import ceil, log, sqrt
 
 import numpy as np
 
@@ -24,6 +27,9 @@ _TRIES_PER_NODE = 3
 
 _PROBES = 2048
 
+# Because of the spill, a cut makes a node not twice but about this many times smaller.
+_SHRINKAGE = 1.85
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -41,6 +47,11 @@ class ForestSettings:
     seed: int = 42
 
 
+def levels_down_to(size: int, population: int) -> int:
+    """How many cuts bring a population down to nodes of about this size; at least two."""
+    return max(2, ceil(log(max(1, population / size), _SHRINKAGE)))
+
+
 def _best_cut(projections: np.ndarray, margin: float) -> tuple[float, float]:
     """The cut that leaves the fewest pairs on one side, and their share of all pairs."""
     ordered = np.sort(projections)
@@ -79,7 +90,7 @@ class Forest:
         while len(self.trees) < settings.min_trees or len(probes) > (1 - settings.recall) * _PROBES:
             tree = self._grow(sample, population / settings.leaf_size, random)
             self.trees.append(tree)
-            met = set(zip(*self._route(tree, probes))) & set(zip(*self._route(tree, partners)))
+            met = set(zip(*self.route(tree, probes))) & set(zip(*self.route(tree, partners)))
             missed = ~np.isin(np.arange(len(probes)), [row for row, _ in met])
             probes, partners = probes[missed], partners[missed]
 
@@ -108,12 +119,20 @@ class Forest:
         table = np.array(nodes).reshape(-1, 4)
         return Tree(root, table[:, 0].astype(np.int32), table[:, 1], table[:, 2:].astype(np.int32))
 
-    def _route(self, tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and a leaf that it reaches, which is named by the turns on the way."""
-        rows, paths = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
-        nodes, arrived = np.full(len(vectors), tree.root), []
-        while True:
-            inner = nodes != _LEAF
+    def route(
+        self, tree: Tree, vectors: np.ndarray, start: int = 1, levels: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and the path of a leaf that it reaches from the node at path `start`.
+
+        With `levels`, rows stop after so many cuts even where they have reached no leaf.
+        """
+        node = tree.root
+        for turn in f"{start:b}"[1:]:
+            node = tree.children[node, int(turn)]
+        rows, paths = np.arange(len(vectors)), np.full(len(vectors), start, np.int64)
+        nodes, arrived = np.full(len(vectors), node), []
+        for level in count():
+            inner = (nodes != _LEAF) & (level != levels)
             arrived.append((rows[~inner], paths[~inner]))
             if not inner.any():
                 return tuple(map(np.concatenate, zip(*arrived)))
@@ -124,10 +143,16 @@ class Forest:
             rows, paths = rows[moving], 2 * paths[moving] + side
             nodes = tree.children[nodes[moving], side]
 
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves of unit vectors in all trees, end to end, and where each vector's begin."""
-        routes = [self._route(tree, vectors) for tree in self.trees]
+    def leaves(
+        self, vectors: np.ndarray, trees: range | None = None, levels: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves of unit vectors in all or some trees, end to end, and where each one's begin.
+
+        A leaf is numbered `path * len(self.trees) + tree`. With `levels`, the trees end there.
+        """
+        trees, size = trees or range(len(self.trees)), len(self.trees)
+        routes = [self.route(self.trees[tree], vectors, levels=levels) for tree in trees]
         rows = np.concatenate([rows for rows, _ in routes])
-        leaves = np.concatenate([paths * len(routes) + n for n, (_, paths) in enumerate(routes)])
+        leaves = np.concatenate([paths * size + tree for tree, (_, paths) in zip(trees, routes)])
         order = np.argsort(rows)
         return leaves[order], np.searchsorted(rows[order], np.arange(len(vectors) + 1))

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gridcast.llm import jobs, simhash
+from gridcast.llm import embedding_dedup, jobs, simhash
 from gridcast.llm.components import connected_components
 from gridcast.llm.embedding_dedup import near_duplicate_vectors
 from gridcast.llm.projection_forest import Forest, ForestSettings
@@ -186,6 +186,28 @@ def test_the_forest_keeps_its_recall_and_small_leaves_at_any_size(population):
     assert strangers_met / len(forest.trees) < 40 * ForestSettings().leaf_size
 
 
+@pytest.mark.parametrize("levels, tile_size", [(0, 512), (2, 7), (9, 50)])
+def test_branches_count_every_close_pair_with_a_common_leaf_once(monkeypatch, levels, tile_size):
+    monkeypatch.setattr(embedding_dedup, "TILE_SIZE", tile_size)
+    dice = np.random.default_rng(8)
+    vectors = unit(unit(dice.normal(size=(30, 16))).repeat(12, 0) + dice.normal(0, 0.06, (360, 16)))
+    forest = Forest(vectors, 360, 0.95, ForestSettings(leaf_size=16, min_trees=3, recall=0.5))
+    branches, starts = forest.leaves(vectors, levels=levels)
+    owners, links = np.arange(360).repeat(np.diff(starts)), np.zeros(360, np.int64)
+    for branch in np.unique(branches):
+        own = owners[branches == branch]
+        alike = {"weight": 1, "branch": branch, "block": 0, "low": 0, "high": 0}
+        columns = {name: np.full(len(own), value) for name, value in alike.items()}
+        meeting = pa.table(columns | {"slot": own, "node": own, "vector": list(vectors[own])})
+        found = embedding_dedup._compare(meeting, forest, 0.95)
+        links[found["slot"].to_numpy()] += found["links"].to_numpy()
+    leaves, starts = forest.leaves(vectors)
+    reached = list(map(set, np.split(leaves, starts[1:-1])))
+    meet = np.array([[bool(one & other) for other in reached] for one in reached])
+    assert links.sum() > 500
+    assert (links == (meet & (vectors @ vectors.T >= 0.95)).sum(axis=1) - 1).all()
+
+
 def test_odd_vectors(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [infinity, 1.0]] * 2
