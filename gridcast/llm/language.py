@@ -25,6 +25,7 @@ from gridcast.llm.batches import (
     share,
 )
 from gridcast.llm.columns import unused_names
+from gridcast.llm.skew import look_up
 from gridcast.workspace import materialise, scratch_scope, tidy
 
 UNDETERMINED = "und"
@@ -298,17 +299,24 @@ def _code_lengths(trees: list[ContextTree], batch: pa.Array) -> pa.Array:
 
 
 def _head_lengths(head: np.ndarray, head_bits: np.ndarray, order: int, batch: pa.Array) -> pa.Array:
-    """For each text, the `bits` of its grams that are in the head, and the `rest` of its grams."""
+    """For each text, the `bits` of its grams that are in the head, and the `rest` of its grams.
+
+    The rest holds each `gram` once for every window of the text, with the `times` that it occurs.
+    """
     lengths, sizes = np.zeros((len(batch), len(head_bits))), np.zeros(len(batch), np.int64)
-    rest = [np.zeros(0, np.int64)]
+    rest = [np.zeros((2, 0), np.int64)]
     for texts, beginnings, grams, places in _coded_windows(batch, order):
-        found = _find(head, grams)
+        ascending, found = np.argsort(grams), np.empty(len(grams), np.intp)
+        found[ascending] = _find(head, grams[ascending])
         for index, bits in enumerate(head_bits):
             lengths[texts, index] += np.add.reduceat(bits[found][places], beginnings)
         missing = np.flatnonzero(((found == 0) & _is_text(grams))[places])
-        rest.append(grams[places[missing]])
-        sizes[texts] += np.diff(np.searchsorted(missing, beginnings), append=len(missing))
-    rest = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), np.concatenate(rest))
+        owners = np.searchsorted(beginnings, missing, side="right") - 1
+        pairs, times = np.unique(owners * len(grams) + places[missing], return_counts=True)
+        rest.append([grams[pairs % len(grams)], times])
+        sizes[texts] += np.bincount(pairs // len(grams), minlength=len(beginnings))
+    counted = pa.StructArray.from_arrays(list(np.concatenate(rest, axis=1)), ["gram", "times"])
+    rest = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), counted)
     return pa.StructArray.from_arrays([_as_lists(lengths), rest], ["bits", "rest"])
 
 
@@ -317,7 +325,7 @@ def _digest(text: str) -> Column:
 
 
 def _stored_code_lengths(docs: DataFrame, trees: StoredTrees, text: str) -> DataFrame:
-    """The `digest` of each distinct text, and its length in `bits` under each tree.
+    """A table for `look_up` of each distinct text's length in bits under each tree, by its digest.
 
     The bits of the commonest grams are broadcast, and those of all others are joined.
     """
@@ -325,22 +333,26 @@ def _stored_code_lengths(docs: DataFrame, trees: StoredTrees, text: str) -> Data
     measured = in_batches(
         lambda batch: _head_lengths(*head.value, order, batch),
         _led_in(text),
-        "struct<bits: array<double>, rest: array<long>>",
+        "struct<bits: array<double>, rest: array<struct<gram: long, times: long>>>",
     )
     texts = materialise(
-        docs.select(_digest(text).alias("digest"), measured.alias("measured"))
-        .select("digest", "measured.*")
-        .dropDuplicates(["digest"])
+        docs.select(_digest(text).alias("key"), measured.alias("measured"))
+        .groupBy("key")
+        .agg(F.count("*").alias("weight"), F.first("measured").alias("measured"))
+        .select("key", "weight", "measured.*", F.monotonically_increasing_id().alias("slot"))
     )
-    rest = texts.select("digest", F.explode("rest").alias("gram"))
-    sums = F.array(*(F.sum(F.col("bits")[index]) for index in range(len(trees))))
-    return materialise(
-        rest.join(materialise(trees.bits(rest.select("gram").distinct())), "gram")
-        .select("digest", "bits")
-        .union(texts.select("digest", "bits"))
-        .groupBy("digest")
-        .agg(sums.alias("bits"))
+    rest = texts.select("slot", F.inline("rest"))
+    wanted = materialise(rest.groupBy("gram").agg(F.count("*").alias("weight")))
+    coded = materialise(wanted.join(trees.bits(wanted), "gram").toDF("key", "weight", "value"))
+    sums = F.array(*(F.sum(F.col("times") * F.col("each")[at]) for at in range(len(trees))))
+    more = (
+        look_up(rest, F.col("gram"), coded, "each", F.col("slot"))
+        .groupBy("slot")
+        .agg(sums.alias("more"))
     )
+    total = F.coalesce(F.zip_with("bits", "more", lambda one, other: one + other), "bits")
+    whole = texts.join(more, "slot", "left")
+    return materialise(whole.select("key", "weight", total.alias("value")))
 
 
 @tidy
@@ -350,6 +362,7 @@ def identify_language(
     min_score: float = 0.5,
     max_bits_per_byte: float = 8.0,
     text: str = "text",
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Add `lang_pred`, `score`, `bits_per_byte` and `accepted`, from each whole text alone.
 
@@ -357,7 +370,8 @@ def identify_language(
     accepted with at least `min_score` if its language codes it in at most `max_bits_per_byte`,
     which text in an unknown script exceeds. A null text or one without a letter is `und`, with
     score 0, and not accepted. Without any model every text is `und`, and those with a letter are
-    accepted, as nothing speaks against them. Repeated rows are scored alike.
+    accepted, as nothing speaks against them. Repeated rows are scored alike. Columns that have the
+    names of the four are replaced. Ids, if there are any, only spread a text's copies over tasks.
     """
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not models:
@@ -370,14 +384,15 @@ def identify_language(
             }
         )
     languages = sorted(models)
-    working = unused_names(docs, "digest", "lengths", "own_digest", "has_letter", "size")
-    digest, lengths, own_digest, lettered, size = working
+    working = unused_names(docs, "digest", "lengths", "has_letter", "size")
+    digest, lengths, lettered, size = working
     # Taken before any join, so that a caller who drops the text does not shuffle it.
     measured = docs.withColumns({lettered: has_letter, size: F.octet_length(text)})
     if isinstance(models, StoredTrees):
-        stored = _stored_code_lengths(docs, models, text).toDF(digest, lengths)
-        same_text = F.col(own_digest) == F.col(digest)
-        measured = measured.withColumn(own_digest, _digest(text)).join(stored, same_text, "left")
+        stored = _stored_code_lengths(docs, models, text)
+        spread = F.col(doc_id if doc_id in docs.columns else digest)
+        digested = measured.withColumn(digest, _digest(text))
+        measured = look_up(digested, F.col(digest), stored, lengths, spread)
     else:
         trees = share(docs.sparkSession, [models[language] for language in languages])
         bits = in_batches(lambda b: _code_lengths(trees.value, b), _led_in(text), "array<double>")
@@ -394,3 +409,21 @@ def identify_language(
             "accepted": has_letter & (1 / odds >= min_score) & (rate <= max_bits_per_byte),
         }
     ).drop(*working)
+
+
+@tidy
+def drop_unknown_languages(
+    docs: DataFrame, models: LanguageModels, text: str = "text", doc_id: str = "doc_id", **limits
+) -> DataFrame:
+    """The rows that `identify_language` accepts under these limits, with their columns unchanged.
+
+    With trees that stay in Spark, only the ids and digests of the rejected rows are joined to the
+    texts, which are shuffled only once those are too many to broadcast.
+    """
+    boxed = docs.select(doc_id, text, F.struct("*")).toDF("doc_id", "text", "row")
+    if not isinstance(models, StoredTrees):
+        return identify_language(boxed, models, **limits).where("accepted").select("row.*")
+    judged = identify_language(boxed.withColumn("row", _digest("text")), models, **limits)
+    rejected = judged.where("NOT accepted").select("doc_id", "row").toDF("owner", "digest")
+    same_row = F.col("doc_id").eqNullSafe(F.col("owner")) & (_digest("text") == F.col("digest"))
+    return boxed.join(materialise(rejected.distinct()), same_row, "left_anti").select("row.*")

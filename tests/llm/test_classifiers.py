@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.llm import jobs, language, quality
 from gridcast.llm.language import fit_languages, identify_language
 from gridcast.llm.quality import fit_quality, score_quality, statistics
+from gridcast.workspace import materialise
 from tests.llm.corpus import (
     SYLLABLES,
     assert_clashing_columns_survive,
@@ -109,6 +111,30 @@ def test_the_bound_on_broadcasts_never_changes_a_verdict(spark, tmp_path, monkey
     assert bool(max_grams) <= stored.head()[1][:, 1:].size <= max_grams
 
 
+def test_stored_trees_drop_the_same_rows_without_shuffling_texts(spark):
+    foreign = [{"doc_id": at, "text": "漢字かな" * 20} for at in (1050, None, *range(30))]
+    lessons, docs = documents(spark, LESSONS), documents(spark, LESSONS + odd_rows() + foreign)
+    docs = materialise(docs.withColumns({"score": F.lit("mine"), "accepted": F.lit("mine")}))
+    joined, broadcast = (
+        language.drop_unknown_languages(docs, fit_languages(lessons, max_grams=bound))
+        for bound in (1000, language.MAX_GRAMS)
+    )
+    rows = sorted(rows_of(joined), key=repr)
+    assert rows == sorted(rows_of(broadcast), key=repr) and joined.columns == docs.columns
+    assert_clashing_columns_survive(rows)
+    assert {row["score"] for row in rows} == {"mine"}
+    assert [row["doc_id"] for row in rows].count(1050) == 3
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grams_outside_the_head_are_counted_per_text_before_they_are_joined():
+    texts = pa.array([language._LEAD_IN + text for text in (b"ab" * 500, b"", b"b")])
+    measured = language._head_lengths(np.zeros(1, np.int64), np.zeros((1, 1)), 0, texts)
+    rests = measured.field("rest").to_pylist()
+    counts = [{each["gram"] % 256: each["times"] for each in rest} for rest in rests]
+    assert counts == [{ord("a"): 500, ord("b"): 500}, {}, {ord("b"): 1}]
+
+
 def test_stored_trees_score_an_empty_table(spark):
     stored = fit_languages(documents(spark, LESSONS), order=1, max_grams=100)
     assert rows_of(identify_language(documents(spark, []), stored)) == []
