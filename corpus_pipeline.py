@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.jobs import MIN_QUALITY, SURROGATE_KEY, packing_encoder, read_table
-from gridcast.llm.language import fit_languages, identify_language
+from gridcast.llm.language import drop_unknown_languages, fit_languages
 from gridcast.llm.packing import pack
 from gridcast.llm.quality import fit_quality, score_quality
 from gridcast.llm.simhash import drop_near_duplicates
@@ -44,7 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The models are learned from these documents. One with a null `lang` is judged like any other,
     and a very long one whole. Repeated rows teach each time and share a verdict.
     """
-    return identify_language(_boxed(docs), fit_languages(docs)).where("accepted").select("row.*")
+    return drop_unknown_languages(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
