@@ -7,6 +7,7 @@ Token ids travel as *packed ids*: a binary value of little-endian unsigned 32-bi
 import os
 from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from itertools import accumulate, islice, pairwise
 from struct import pack
 
@@ -80,6 +81,13 @@ class TextEncoder:
         self._end_id = end_id
         self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
+        self._cached_words: int | None = None
+
+    def remembering(self, words: int) -> "TextEncoder":
+        """An encoder with the same results whose workers keep this many words, to save memory."""
+        other = copy(self)
+        other._known, other._cached_words = {}, words
+        return other
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text; a null text is an empty one."""
@@ -98,9 +106,10 @@ class TextEncoder:
         return ByteStrings(ended.view(np.uint8), bounds + ID_TYPE.itemsize * np.arange(len(bounds)))
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > CACHED_WORDS:
+        room = self._cached_words or CACHED_WORDS
+        if len(self._known) > room:
             # Common words tend to be met first, so the later half makes room.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
+            self._known = dict(islice(self._known.items(), room // 2))
         ids = list(map(self._known.get, words))
         missing = [index for index, found in enumerate(ids) if found is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridcast.llm.jobs import packing_encoder
 from gridcast.workspace import materialise
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -73,3 +74,12 @@ def test_whole_run_keeps_good_documents_and_drops_poor_ones(spark, small_tables)
     marks = stored_rows(small_tables, "labels")
     poor, good = ({row["doc_id"] for row in marks if row["quality"] == mark} for mark in (0, 1))
     assert not poor & packed and len(good & packed) >= 0.85 * len(good)
+
+
+def test_a_smaller_word_cache_changes_no_id():
+    encoder = packing_encoder()
+    forgetful = encoder.remembering(10)
+    for row in odd_rows():
+        texts = pa.array([row["text"]], pa.string())
+        assert forgetful(texts) == encoder(texts)
+    assert len(forgetful._known) < len(encoder._known) / 10
