@@ -22,6 +22,9 @@ from gridcast.llm.surrogates import replace_entities
 from gridcast.session import build_session
 from gridcast.workspace import materialise, tidy
 
+# Packing runs on executors whose heaps the earlier stages have filled, so it remembers few words.
+_CACHED_WORDS = 60_000
+
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole `row`, whose columns an operator's own then cannot replace."""
@@ -74,7 +77,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text takes just the end id, a very long one as many sequences as it needs, and repeated
     rows are packed each time. `packing.assemble` joins the pieces into padded rows.
     """
-    return pack(docs, packing_encoder()).withColumn("ids_crc32", F.crc32("ids"))
+    encoder = packing_encoder().remembering(_CACHED_WORDS)
+    return pack(docs, encoder).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
