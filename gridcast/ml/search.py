@@ -30,11 +30,14 @@ def trainer_for(setting: Setting, train: DataFrame) -> Trainer:
     return _TRAINERS.get(type(setting), LevelwiseTrainer)(train)
 
 
-def fit(setting: Setting, train: DataFrame) -> Model:
-    """Fit one model. Trees go to MLlib if it knows all of the setting, whatever the data's size."""
+def fit(setting: Setting, train: DataFrame, laid_out: Trainer | None = None) -> Model:
+    """Fit one model. Trees go to MLlib if it knows all of the setting, whatever the data's size.
+
+    `laid_out` is what `trainer_for` gave for these rows, if the caller has that already.
+    """
     if isinstance(setting, Trees) and MLlibTrainer.supports(setting):
         return MLlibTrainer(train).fit(setting)
-    return trainer_for(setting, train).fit(setting)
+    return (laid_out or trainer_for(setting, train)).fit(setting)
 
 
 def grid_settings(base: Setting, grid: Grid) -> list[Setting]:
@@ -78,7 +81,8 @@ class Search:
 def search(settings: Sequence[Setting], train: DataFrame, metric: str = "r2") -> Search:
     """Cross-validate settings of one kind on the same folds, and refit the best on all rows.
 
-    The best has the highest mean `r2` or the least mean `mae`; ties go to the earlier setting.
+    The best has the highest mean `r2` or the least mean `mae`; ties go to the earlier setting. Its
+    model is the one that `fit` gives, so what is tested here is what any job gets for that setting.
     """
     if not settings:
         raise ValueError("A search needs at least one setting")
@@ -107,5 +111,5 @@ def search(settings: Sequence[Setting], train: DataFrame, metric: str = "r2") ->
         .orderBy(best_first("mean"), "setting")
         .first()
     )
-    model = trainer.fit(settings[number - 1])
+    model = fit(settings[number - 1], train, trainer)
     return Search(list(settings), fold_scores, number, mean, deviation, model)

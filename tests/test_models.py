@@ -313,6 +313,18 @@ def test_search_picks_the_setting_that_fits(train, base, grid, metric):
     assert (found.cv_mean, found.cv_std) == pytest.approx((best.mean(), best.std(ddof=0)))
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [Boosting(trees=3), Forest(trees=3, max_depth=3), Boosting(trees=3, min_leaf=5)],
+    ids=["boosting", "forest", "beyond MLlib"],
+)
+def test_a_search_ends_in_the_model_that_a_single_fit_gives(spark, setting):
+    inputs = np.random.default_rng(3).normal(size=(600, 3))
+    rows = examples(spark, inputs, inputs[:, 0] + inputs[:, 1] ** 2)
+    searched = search([setting], rows).model
+    assert predictions(searched, rows) == pytest.approx(predictions(fit(setting, rows), rows))
+
+
 def test_random_settings_are_distinct_and_repeatable():
     grid = {"trees": (1, 2, 3), "max_depth": (3, 4), "subsample": (0.5, 1.0)}
     drawn = random_settings(Boosting(), grid, 7)
