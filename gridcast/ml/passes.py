@@ -9,14 +9,15 @@ tasks replay the last few levels on the cached state, which is not written anew.
 back in the same stage, without a shuffle. Neither changes a tree.
 """
 
+import gc
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridcast.ml.blocks import Block, Progress, Run
@@ -36,6 +37,7 @@ MAX_UNSHUFFLED_CELLS = 1_000_000
 
 _MAX_REPLAYED_LEVELS = 32
 _MAX_TREES_PER_TASK = 128
+_MAX_TRACKED_OBJECTS = 40_000
 
 # A task's share of the state, by the index of the run.
 State = dict[int, Progress]
@@ -56,7 +58,18 @@ def _dealt(blocks: DataFrame, runs: Sequence[Run], groups: int) -> RDD[State]:
     return blocks.sparkSession.sparkContext.union(list(map(blocks.rdd.map, starts)))
 
 
+def _freeze_imports() -> None:
+    """Hide a worker's imported modules from the garbage collection that follows each of its tasks.
+
+    Walking them takes longer than most passes do. Frozen objects are no longer counted here.
+    """
+    if len(gc.get_objects()) > _MAX_TRACKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _advanced(own: State, levels: Iterable[Level]) -> State:
+    _freeze_imports()
     for level in levels:
         for index in own.keys() & level.keys():
             own[index].advance(level[index])
@@ -64,14 +77,37 @@ def _advanced(own: State, levels: Iterable[Level]) -> State:
 
 
 def _histograms(levels: Sequence[Level], own: State) -> Iterator[tuple]:
+    """Histograms travel as plain tuples, or the code of their class would go with every batch."""
     for index, progress in _advanced(own, levels).items():
         for number, histogram in progress.histograms():
-            yield (index, number), histogram
+            yield (index, number), tuple(histogram)
+
+
+def _added(first: tuple, second: tuple) -> tuple:
+    return tuple(Histogram(*first).plus(Histogram(*second)))
 
 
 def _chosen(settings: Sequence[Trees], inputs: int, total: tuple) -> tuple:
     (index, number), histogram = total
-    return index, number, best_splits(histogram, inputs, settings[index]).packed()
+    return index, number, best_splits(Histogram(*histogram), inputs, settings[index]).packed()
+
+
+def _chosen_in_task(choose: Callable, totals: Iterable[tuple]) -> Iterator[tuple]:
+    _freeze_imports()
+    return map(choose, totals)
+
+
+class _PickledOnce:
+    """A function that every pass sends to its tasks, which receive the function itself."""
+
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
 
 
 class _Growth:
@@ -81,6 +117,7 @@ class _Growth:
         self._spark, self._lineage = spark, lineage
         self._superseded: RDD[State] | None = None
         self._caches = 0
+        self._advance, self._count, self._add = map(_PickledOnce, (_advanced, _histograms, _added))
         self._cache(state)
 
     def _cache(self, state: RDD[State]) -> None:
@@ -90,9 +127,9 @@ class _Growth:
         self.levels: list[Level] = []
 
     def current(self) -> RDD[State]:
-        shared = self._spark.sparkContext.broadcast(self.levels)
+        shared, advance = self._spark.sparkContext.broadcast(self.levels), self._advance
         self._lineage.callback(shared.destroy)
-        return self._state.map(lambda own: _advanced(own, shared.value))
+        return self._state.map(lambda own: advance(own, shared.value))
 
     def catch_up(self) -> None:
         """Cache the current state. Now and then write it, and release all that could rebuild it."""
@@ -105,16 +142,17 @@ class _Growth:
             state = state.context.pickleFile(f"{folder.location}/state", 1)
         self._cache(state)
 
-    def next_level(self, choose: partial, shuffled: bool) -> Level:
+    def next_level(self, choose: Callable, shuffled: bool) -> Level:
         """One pass: every growing tree's splits, from the sums of all blocks."""
-        histograms = self._state.flatMap(partial(_histograms, tuple(self.levels)))
+        histograms = self._state.flatMap(partial(self._count, tuple(self.levels)))
         if shuffled:
             tasks = min(histograms.getNumPartitions(), histograms.context.defaultParallelism)
-            splits = histograms.reduceByKey(Histogram.plus, tasks).map(choose)
+            totals = histograms.reduceByKey(self._add, tasks)
+            splits = totals.mapPartitions(partial(_chosen_in_task, choose))
             chosen = splits.collect()
             splits.cleanShuffleDependencies()
         else:
-            chosen = map(choose, histograms.reduceByKeyLocally(Histogram.plus).items())
+            chosen = map(choose, histograms.reduceByKeyLocally(self._add).items())
         level = defaultdict(dict)
         for index, number, packed in sorted(chosen):
             level[index][number] = packed
@@ -125,10 +163,14 @@ class _Growth:
         return level
 
 
-def _most_open_nodes(level: Level, runs: Sequence[Run]) -> int:
-    """A bound on the nodes of the next pass: the children of this one's, and new roots."""
-    children = sum(2 * split_count(own) for trees in level.values() for own in trees.values())
-    return children + sum(runs[index].side_by_side for index in level)
+def _most_cells(level: Level, runs: Sequence[Run], inputs: int) -> int:
+    """A bound on a block's cells in the next pass: those of this one's children, and new roots."""
+
+    def of_run(run: Run, trees: dict[int, PackedSplits]) -> int:
+        nodes = run.side_by_side + 2 * sum(map(split_count, trees.values()))
+        return nodes * run.setting.inputs_per_node(inputs) * BINS
+
+    return sum(of_run(runs[index], trees) for index, trees in level.items())
 
 
 @contextmanager
@@ -140,12 +182,12 @@ def grown(
     filling = spark.sparkContext.defaultParallelism // block_count
     worthwhile = math.ceil(nodes * rows / block_count / MAX_REPLAYED_ROWS)
     groups = min(len(runs), max(min(filling, worthwhile), math.ceil(nodes / _MAX_TREES_PER_TASK)))
-    choose = partial(_chosen, [run.setting for run in runs], inputs)
-    cells_per_node = BINS * max(run.setting.inputs_per_node(inputs) for run in runs) * block_count
+    choose = _PickledOnce(partial(_chosen, [run.setting for run in runs], inputs))
+    cells = _most_cells({index: {} for index in range(len(runs))}, runs, inputs)
     with ExitStack() as lineage:
         growth = _Growth(spark, _dealt(blocks, runs, groups), lineage)
-        while level := growth.next_level(choose, nodes * cells_per_node > MAX_UNSHUFFLED_CELLS):
-            nodes = _most_open_nodes(level, runs)
+        while level := growth.next_level(choose, cells * block_count > MAX_UNSHUFFLED_CELLS):
+            cells = _most_cells(level, runs, inputs)
             steps = sum(len(trees) for pending in growth.levels for trees in pending.values())
             replayed_rows = steps * rows / block_count / groups
             if replayed_rows >= MAX_REPLAYED_ROWS or len(growth.levels) >= _MAX_REPLAYED_LEVELS:
