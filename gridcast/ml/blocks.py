@@ -5,7 +5,6 @@ and an ensemble does not depend on how the rows were dealt.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 from math import e, factorial
 from typing import NamedTuple
@@ -63,10 +62,18 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> 31
 
 
-@lru_cache(maxsize=64)
+# A plain dictionary travels to the tasks with the code, which a function under `lru_cache` cannot.
+_drawn_selections: dict[tuple[int, int, int], np.ndarray] = {}
+
+
 def _selections(seed: int, inputs: int, offered: int) -> np.ndarray:
-    every_input = np.tile(np.arange(inputs), (_SELECTIONS, 1))
-    return np.sort(np.random.default_rng(seed).permuted(every_input, axis=1)[:, :offered])
+    every_input = np.broadcast_to(np.arange(inputs), (_SELECTIONS, inputs))
+    if offered == inputs:
+        return every_input
+    if (key := (seed, inputs, offered)) not in _drawn_selections:
+        shuffled = np.random.default_rng(seed).permuted(every_input.copy(), axis=1)
+        _drawn_selections[key] = np.sort(shuffled[:, :offered])
+    return _drawn_selections[key]
 
 
 class _Sapling:

@@ -1,9 +1,12 @@
 """The learners against brute force, against each other, and on held-out rows."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gridcast.ml import levelwise, network, passes
@@ -143,6 +146,12 @@ def test_trees_depend_neither_on_blocks_nor_on_how_passes_run(
     assert sorted(dealt.trees.collect()) == trees
 
 
+def test_the_code_of_a_pass_loads_in_a_process_without_the_library(tmp_path):
+    code = cloudpickle.dumps((Progress, passes._histograms, passes._added, passes._chosen))
+    load = "import pickle, sys; sys.modules['gridcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=code, cwd=tmp_path, check=True)
+
+
 def test_no_task_holds_all_rows_even_of_a_small_table(two_blocks):
     runs = two_blocks._runs(Boosting(trees=1), NO_FOLD, {})
     state = passes._dealt(two_blocks._blocks, runs, groups=1)
