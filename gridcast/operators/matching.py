@@ -65,6 +65,9 @@ def resolve_names(
     """
     exact = directory.groupBy(F.col(name).alias(typed)).agg(F.min(id_column).alias("_exact_id"))
     names = exact.select(F.lower(typed).alias("name"), F.col("_exact_id").alias("id"))
-    folded = lookup(rows, exact, [typed]).withColumn("_folded", F.lower(typed))
-    hits = lookup(folded, _occurrences(folded.where(F.isnull("_exact_id")), names), ["_folded"])
+    # Spark sizes both tables by the directory's compressed files and would broadcast them, though
+    # the names take many times that room in memory, and their pieces many times more.
+    folded = lookup(rows, exact.hint("merge"), [typed]).withColumn("_folded", F.lower(typed))
+    occurrences = _occurrences(folded.where(F.isnull("_exact_id")), names)
+    hits = lookup(folded, occurrences.hint("merge"), ["_folded"])
     return hits.select(*rows.columns, *first_tier(id_column))
