@@ -18,3 +18,7 @@ def assert_names_are_joined_before_any_broadcast(*frames) -> None:
 
 def test_resolving_drivers_broadcasts_neither_names_nor_their_pieces(spark, awkward):
     assert_names_are_joined_before_any_broadcast(requests.resolve_driver_names(spark, awkward))
+
+
+def test_candidates_broadcast_neither_names_nor_their_pieces(spark, awkward):
+    assert_names_are_joined_before_any_broadcast(requests.request_candidates(spark, awkward))
