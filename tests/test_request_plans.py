@@ -3,7 +3,7 @@
 from itertools import takewhile
 
 from gridcast.jobs import requests
-from tests.support import scans_of
+from tests.support import recorded_writes, scans_of
 
 
 def assert_names_are_joined_before_any_broadcast(*frames) -> None:
@@ -22,3 +22,9 @@ def test_resolving_drivers_broadcasts_neither_names_nor_their_pieces(spark, awkw
 
 def test_candidates_broadcast_neither_names_nor_their_pieces(spark, awkward):
     assert_names_are_joined_before_any_broadcast(requests.request_candidates(spark, awkward))
+
+
+def test_track_appearances_broadcast_neither_names_nor_their_pieces(spark, awkward):
+    with recorded_writes() as written:
+        requests.requested_track_appearances(spark, awkward)
+    assert_names_are_joined_before_any_broadcast(*written)
