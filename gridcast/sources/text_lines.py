@@ -1,10 +1,11 @@
 """The lines and quoted records of text files, in their order, however the files are split.
 
 Spark reads a large file as ranges of bytes, and a task cannot know how many lines came before its
-range or whether it starts inside quotes. So each range is first summed up on its own, and a prefix
-sum over the few rows that this leaves per file tells every range where it stands.
+range or whether it starts inside quotes. So each stretch of a range's lines is first summed up on
+its own, and a prefix sum over the few rows that this leaves per file tells each where it stands.
 """
 
+import math
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +16,14 @@ from gridcast.functions.text import is_csv_record
 from gridcast.operators.joins import lookup, union_all
 from gridcast.workspace import materialise
 
-_RANGE = ["file", "range_start"]
+# A task puts about this many bytes of lines in order, in stretches of at most this many lines.
+TASK_BYTES = 64 << 20
+STRETCH_LINES = 16_384
+
+_STRETCH = ["file", "range_start", "stretch"]
+
+# What a line takes in a sort besides its text and the name of its file.
+_LINE_OVERHEAD = 128
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -31,8 +39,10 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"file": pa.array(listed, pa.string())}))
 
 
-def _located_lines(spark: SparkSession, location: str, chosen: Column) -> DataFrame:
-    """The pieces between line feeds, each with its number and what its range and file add up to."""
+def _located_lines(
+    spark: SparkSession, location: str, chosen: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces between line feeds with their numbers and sums, and the stretches they lie in."""
     text = F.col("text")
     # The ranges depend on the size of the cluster, so they are fixed by storing them.
     lines = materialise(
@@ -45,18 +55,27 @@ def _located_lines(spark: SparkSession, location: str, chosen: Column) -> DataFr
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("text"),
         )
-    )
+    ).withColumn("stretch", F.expr(f"place div {STRETCH_LINES}"))
     in_file = Window.partitionBy("file")
-    earlier = in_file.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_file.orderBy("range_start", "stretch").rowsBetween(Window.unboundedPreceding, -1)
     count, size = F.count("*"), F.sum(F.octet_length(text) + 1)
-    ranges = lines.groupBy(*_RANGE).agg(
+    stretches = lines.groupBy(*_STRETCH).agg(
         (F.zeroifnull(F.sum(count).over(earlier)) + 1 - F.min("place")).alias("shift"),
         F.zeroifnull(F.sum(F.count_if(has_odd_quotes(text))).over(earlier)).alias("odd_before"),
         F.sum(count).over(in_file).alias("file_lines"),
         (F.max("file_size") - F.sum(size).over(in_file)).alias("unread_bytes"),
+        (size + count * (F.octet_length("file") + _LINE_OVERHEAD)).alias("sorted_bytes"),
     )
-    located = lookup(lines, materialise(ranges), _RANGE)
-    return located.withColumn("line_no", F.col("place") + F.col("shift"))
+    stretches = materialise(stretches)
+    located = lookup(lines, stretches.drop("sorted_bytes"), _STRETCH)
+    return located.withColumn("line_no", F.col("place") + F.col("shift")), stretches
+
+
+def _dealt_by_stretch(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """More lines make more tasks rather than larger ones, whatever the session's partitions."""
+    count, size = stretches.agg(F.count("*"), F.zeroifnull(F.sum("sorted_bytes"))).first()
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    return lines.repartition(max(1, min(count, tasks)), *_STRETCH)
 
 
 def _without_carriage_return(text: Column) -> Column:
@@ -76,7 +95,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.when(marked, _BYTE_ORDER_MARK).otherwise(""),
         F.when(unended, text).otherwise(_without_carriage_return(text)),
     )
-    lines = _located_lines(spark, location, chosen=F.lit(True))
+    lines, _ = _located_lines(spark, location, chosen=F.lit(True))
     return lines.select("file", "line_no", line.alias("line"))
 
 
@@ -95,13 +114,14 @@ def read_records(spark: SparkSession, location: str, chosen: Column) -> Records:
     stray quote never gathers the rest of its file into one record.
     """
     text, odd, odd_lines = F.col("text"), F.col("odd"), F.col("odd_lines")
-    so_far = Window.partitionBy(*_RANGE).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("place")
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, 0)
     ends_inside = odd_lines % 2 == 1
     starts_inside, line = ends_inside != odd, _without_carriage_return(text)
     closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
     is_whole = ~odd & ~ends_inside
     lines = materialise(
-        _located_lines(spark, location, chosen)
+        _dealt_by_stretch(*_located_lines(spark, location, chosen))
         .withColumn("odd", has_odd_quotes(text))
         .withColumn("odd_lines", F.col("odd_before") + F.count_if(odd).over(so_far))
         .where(~is_whole | (F.trim(line) != ""))
