@@ -16,7 +16,7 @@ from gridcast.ml.histograms import NODE_TYPES, Tree, best_splits
 from gridcast.ml.kinds import BINS, Boosting, Forest, Kernel, Linear, Network
 from gridcast.ml.levelwise import LevelwiseTrainer
 from gridcast.ml.mllib import MLlibModel, MLlibTrainer
-from gridcast.ml.search import fit, grid_settings, random_settings, search
+from gridcast.ml.search import fit, grid_settings, random_settings, search, trainer_of_one
 from gridcast.ml.stacking import stacked_predictions
 from gridcast.ml.store import AverageModel, load_model, save_model
 from gridcast.workspace import materialise
@@ -146,6 +146,40 @@ def test_trees_depend_neither_on_blocks_nor_on_how_passes_run(
     assert sorted(dealt.trees.collect()) == trees
 
 
+def test_a_level_follows_from_its_smaller_sides_and_their_parents():
+    inputs, labels = curved(5000, seed=8)
+    binned, keys = (8 * inputs.T + 15).astype(np.uint8), np.arange(5000, dtype=np.uint64)
+    setting = Boosting(trees=1, max_depth=6, min_split=500, subsample=0.8)
+    run = Run(setting, NO_FOLD, range(1), base=90.0, step=2.0**-30, scored={})
+    progress = Progress(run, Block(0, binned, labels, np.zeros(5000), keys))
+    above, levels = None, 0
+    while sums := dict(progress.histograms()):
+        if above:
+            half = dict(progress.histograms(halved=True))[0]
+            assert half.tallies.imag.sum() <= sums[0].tallies.imag.sum() / 2
+            assert all(map(np.array_equal, half.with_siblings(*above, len(binned)), sums[0]))
+        above, levels = (sums[0], best_splits(sums[0], len(binned), setting)), levels + 1
+        progress.advance({0: above[1].packed()})
+    assert levels > 3
+
+
+def test_long_boosting_on_many_rows_is_grown_on_blocks(train, monkeypatch):
+    setting = Boosting(trees=3, learning_rate=0.3)
+    monkeypatch.setattr("gridcast.ml.search.LONG_BOOSTING_LEVELS", 9)
+    assert isinstance(trainer_of_one(setting, train), MLlibTrainer)
+    monkeypatch.setattr("gridcast.ml.search.LONG_BOOSTING_ROWS", 3000)
+    assert isinstance(trainer_of_one(replace(setting, trees=2), train), MLlibTrainer)
+    model = fit(setting, train)
+    inputs, labels = curved(3000, seed=1)
+    stages = [
+        greedy_boosting(inputs, labels, np.ones(3000), replace(setting, trees=trees), depth=3)
+        for trees in range(4)
+    ]
+    assert not isinstance(model, MLlibModel)
+    assert predictions(model, train) == pytest.approx(stages[-1])
+    assert model.staged_errors(train) == pytest.approx(((stages - labels) ** 2).mean(axis=1))
+
+
 def test_the_code_of_a_pass_loads_in_a_process_without_the_library(tmp_path):
     code = cloudpickle.dumps((Progress, passes._histograms, passes._added, passes._chosen))
     load = "import pickle, sys; sys.modules['gridcast'] = None; pickle.load(sys.stdin.buffer)"
