@@ -2,7 +2,7 @@
 
 from itertools import takewhile
 
-from gridcast.jobs import requests
+from gridcast.jobs import forecasts, requests
 from tests.support import recorded_writes, scans_of
 
 
@@ -28,3 +28,10 @@ def test_track_appearances_broadcast_neither_names_nor_their_pieces(spark, awkwa
     with recorded_writes() as written:
         requests.requested_track_appearances(spark, awkward)
     assert_names_are_joined_before_any_broadcast(*written)
+
+
+def test_prediction_features_broadcast_neither_names_nor_their_pieces(spark, awkward):
+    # Unwrapped, the job keeps the intermediate tables that its recorded steps read.
+    with recorded_writes() as written:
+        forecasts.prediction_features.__wrapped__(spark, awkward)
+    assert_names_are_joined_before_any_broadcast(*written)
