@@ -61,7 +61,8 @@ def current_field(qualifying: DataFrame, races: DataFrame | None = None) -> Numb
     if races is None:
         entered = qualifying.where(F.isnotnull("date"))
     else:
-        entered = races.join(qualifying.select("race_id").distinct(), "race_id", "left_semi")
+        held = qualifying.select("race_id").distinct()
+        entered = races.join(held.hint("merge"), "race_id", "left_semi")
     latest = entered.orderBy(F.desc("date"), F.desc("race_id")).select("race_id").first()
     in_latest = F.col("race_id") == latest.race_id if latest else F.lit(False)
     drivers = qualifying.where(in_latest).select("driver_id").distinct()
@@ -89,7 +90,8 @@ def candidates(
         .unionByName(for_whole_field(unnamed, field).withColumn("is_default", F.lit(True)))
     )
     venues = circuits.where(F.isnotnull("circuit_id")).select("request_id", "circuit_id")
-    return lookup(line_ups, venues, ["request_id"], "inner").select(
+    # Spark does not see that requests multiply into line-ups, and might broadcast either side.
+    return lookup(line_ups, venues.hint("merge"), ["request_id"], "inner").select(
         "request_id", "slot", "circuit_id", "driver_id", "is_default"
     )
 

@@ -35,3 +35,16 @@ def test_prediction_features_broadcast_neither_names_nor_their_pieces(spark, awk
     with recorded_writes() as written:
         forecasts.prediction_features.__wrapped__(spark, awkward)
     assert_names_are_joined_before_any_broadcast(*written)
+
+
+def joins_fed_by(table: str, *frames) -> list[list[str]]:
+    """For each scan of the table that is joined at all, the joins above it, nearest first."""
+    reading = [df for df in frames if any(table in file for file in df.inputFiles())]
+    scans = [scan for df in reading for scan in scans_of(df) if table in scan.location]
+    joins = [[name for name in scan.feeds if name.endswith("JoinExec")] for scan in scans]
+    return list(filter(None, joins))
+
+
+def test_candidates_broadcast_neither_line_ups_nor_their_circuits(spark, awkward):
+    joins = joins_fed_by("prediction_requests", requests.request_candidates(spark, awkward))
+    assert {above[-1] for above in joins} == {"SortMergeJoinExec"}
