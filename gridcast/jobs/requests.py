@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators.grouping import Grouping
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup, shuffled_if_long
 from gridcast.plans import requests
 from gridcast.plans.entries import best_time_entries, with_race
 from gridcast.plans.history import PAIR
@@ -58,9 +58,10 @@ def requested_track_appearances(spark: SparkSession, source: str) -> DataFrame:
         lambda: materialise(request_candidates(spark, source).select(*PAIR).distinct()),
         lambda: Grouping.of(tables["qualifying"], "driver_id"),
     )
-    entries = with_race(best_time_entries(tables["qualifying"]), tables["races"], how="inner")
+    races = shuffled_if_long(tables["races"])
+    entries = with_race(best_time_entries(tables["qualifying"]), races, how="inner")
     order = ["year", "race_id", "qualify_id"]
-    appearances = lookup(entries, wanted, PAIR, "left_semi").select(
+    appearances = lookup(entries, shuffled_if_long(wanted), PAIR, "left_semi").select(
         *PAIR, *order, "best_time", "position"
     )
     numbered = by_driver.apply(

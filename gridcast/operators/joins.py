@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A broadcast takes about a hundred bytes of the driver's memory per row, however narrow the row.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def lookup(
     rows: DataFrame,
@@ -37,6 +40,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
+def shuffled_if_long(table: DataFrame) -> DataFrame:
+    """A stored table, marked so that a join with it broadcasts nothing if it has many rows.
+
+    Spark sizes a table by its compressed files, in which millions of rows can pass for few.
+    """
+    return table.hint("merge") if table.count() > MAX_BROADCAST_ROWS else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -48,3 +48,11 @@ def joins_fed_by(table: str, *frames) -> list[list[str]]:
 def test_candidates_broadcast_neither_line_ups_nor_their_circuits(spark, awkward):
     joins = joins_fed_by("prediction_requests", requests.request_candidates(spark, awkward))
     assert {above[-1] for above in joins} == {"SortMergeJoinExec"}
+
+
+def test_track_appearances_broadcast_neither_many_races_nor_many_pairs(spark, awkward, monkeypatch):
+    monkeypatch.setattr("gridcast.operators.joins.MAX_BROADCAST_ROWS", 0, raising=False)
+    with recorded_writes() as written:
+        result = requests.requested_track_appearances(spark, awkward)
+    joins = joins_fed_by("races.parquet", result, *written)
+    assert {name for above in joins for name in above[:2]} == {"SortMergeJoinExec"}
