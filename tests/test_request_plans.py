@@ -56,3 +56,15 @@ def test_track_appearances_broadcast_neither_many_races_nor_many_pairs(spark, aw
         result = requests.requested_track_appearances(spark, awkward)
     joins = joins_fed_by("races.parquet", result, *written)
     assert {name for above in joins for name in above[:2]} == {"SortMergeJoinExec"}
+
+
+def test_prediction_features_broadcast_no_long_table(spark, awkward, monkeypatch):
+    monkeypatch.setattr("gridcast.operators.joins.MAX_BROADCAST_ROWS", 0, raising=False)
+    with recorded_writes() as written:
+        result = forecasts.prediction_features.__wrapped__(spark, awkward)
+    assert {above[0] for above in joins_fed_by("races.parquet", *written)} == {"SortMergeJoinExec"}
+    asked = joins_fed_by("prediction_requests", *written)
+    assert {above[-1] for above in asked} == {"SortMergeJoinExec"}
+    # Pairs and drivers are merged in; only the circuits are few enough to broadcast.
+    from_candidates = max(joins_fed_by("scratch", result), key=len)
+    assert from_candidates[-3:-1] == ["SortMergeJoinExec"] * 2
