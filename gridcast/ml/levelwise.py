@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from gridcast.ml.arrays import column, error_sums
 from gridcast.ml.base import FOLD_ERRORS, Trainer
 from gridcast.ml.blocks import NO_FOLD, Progress, Run
-from gridcast.ml.ensemble import TreeEnsemble, bin_edges, binned
+from gridcast.ml.edges import bin_edges
+from gridcast.ml.ensemble import TreeEnsemble, binned
 from gridcast.ml.kinds import Forest, Trees
 from gridcast.ml.passes import grown
 from gridcast.operators.joins import union_all
@@ -128,7 +129,7 @@ class LevelwiseTrainer(Trainer):
         self._count = sum(sizes)
 
         keyed = rows.select("features", "label", "fold", F.xxhash64(*rows.columns).alias("key"))
-        self._edges = bin_edges(rows)
+        self._edges = bin_edges(rows, self._count)
         self._block_count = max(MIN_BLOCKS, math.ceil(self._count / block_rows))
         self._blocks = _in_blocks(keyed, self._block_count, self._edges)
         # The finest power of two in whose multiples every sum of targets is exact.
