@@ -26,3 +26,15 @@ def test_rows_are_dealt_as_bins_and_not_as_doubles(train):
         if node.getClass().getSimpleName() == "ShuffleExchangeExec"
     ]
     assert shuffled and not any("features" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("rows, nodes", [(70_000, 1), (70_000, 4), (3000, 2), (90_000, 1100)])
+def test_inputs_that_share_a_sweep_keep_their_own_sums(rows, nodes):
+    dice, widths = np.random.default_rng(2), [BINS, 2, 1, BINS, 2, 3, 20, BINS, 2]
+    bins = np.array([dice.integers(0, width, rows) for width in widths], np.uint8)
+    reached, tallies = dice.integers(0, nodes, rows), dice.integers(-99, 99, rows) / 8 + 1j
+    expected = np.zeros((len(widths), nodes, BINS), complex)
+    for own, own_bins in zip(expected, bins):
+        np.add.at(own, (reached, own_bins), tallies)
+    assert np.array_equal(blocks._counted(bins, reached, nodes, tallies), expected)
+    assert len(blocks._sweeps(widths, BINS * BINS)) == 3
