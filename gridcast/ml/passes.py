@@ -36,6 +36,9 @@ MAX_REPLAYED_ROWS = 1_200_000
 # Levels whose histograms could fill more cells than this, over all tasks, are summed in a shuffle.
 MAX_UNSHUFFLED_CELLS = 1_000_000
 
+# Blocks share a task, up to this many, once there are more of them than the cores can take in turn.
+MAX_BLOCKS_PER_TASK = 64
+
 _MAX_REPLAYED_LEVELS = 32
 _ROWS_WORTH_A_TASK = 250_000
 _MAX_TREES_PER_TASK = 128
@@ -214,7 +217,9 @@ def grown(
     choose = _PickledOnce(partial(_chosen, [run.setting for run in runs], inputs))
     cells = _most_cells({index: {} for index in range(len(runs))}, runs, inputs)
     halvable = {at for at, run in enumerate(runs) if run.setting.inputs_per_node(inputs) == inputs}
-    # A task adds up the histograms of its blocks before it sends them.
+    # A task adds up the histograms of its blocks before it sends them, so few tasks send little.
+    cores = spark.sparkContext.defaultParallelism
+    blocks = blocks.coalesce(cores * max(2, math.ceil(block_count / MAX_BLOCKS_PER_TASK / cores)))
     senders = min(block_count, blocks.rdd.getNumPartitions())
     with ExitStack() as lineage:
         growth = _Growth(spark, _dealt(blocks, runs, groups), lineage, inputs, halvable)

@@ -38,3 +38,19 @@ def test_inputs_that_share_a_sweep_keep_their_own_sums(rows, nodes):
         np.add.at(own, (reached, own_bins), tallies)
     assert np.array_equal(blocks._counted(bins, reached, nodes, tallies), expected)
     assert len(blocks._sweeps(widths, BINS * BINS)) == 3
+
+
+def test_a_pass_takes_no_more_tasks_for_more_blocks(spark, train, monkeypatch):
+    setting, next_level, tasks = Boosting(trees=1), passes._Growth.next_level, []
+    expected = LevelwiseTrainer(train).fit(setting).trees.collect()
+    cores = spark.sparkContext.defaultParallelism
+
+    def counting(growth, *arguments):
+        tasks.append(growth._state.getNumPartitions())
+        return next_level(growth, *arguments)
+
+    monkeypatch.setattr(passes._Growth, "next_level", counting)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        trainer = LevelwiseTrainer(train, block_rows=3000 // (5 * cores))
+        assert trainer.fit(setting).trees.collect() == expected
+    assert max(tasks) <= 2 * cores
