@@ -54,3 +54,9 @@ def test_a_pass_takes_no_more_tasks_for_more_blocks(spark, train, monkeypatch):
         trainer = LevelwiseTrainer(train, block_rows=3000 // (5 * cores))
         assert trainer.fit(setting).trees.collect() == expected
     assert max(tasks) <= 2 * cores
+
+
+def test_short_boosting_goes_to_blocks_on_as_many_times_more_rows(train, monkeypatch):
+    monkeypatch.setattr("gridcast.ml.search.LONG_BOOSTING_ROWS", 1000)
+    assert isinstance(trainer_of_one(Boosting(trees=22), train), MLlibTrainer)
+    assert isinstance(trainer_of_one(Boosting(trees=23), train), LevelwiseTrainer)
