@@ -24,14 +24,29 @@ from gridcast.ml.kinds import Kernel
 # A row this close to the edge of the tube is weighted as if it were no closer.
 _LEAST_DISTANCE = 1e-3
 
+# The terms of this many rows stay in the processor's cache while they are worked on.
+_ROWS_AT_ONCE = 1000
 
-def _terms(setting: Kernel, inputs: np.ndarray) -> np.ndarray:
-    """A one for the intercept, then features whose inner products approximate the kernel."""
+
+def _terms(setting: Kernel, inputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A one for the intercept, then features whose inner products approximate the kernel.
+
+    Gives a few rows at a time, and which those are. A phase's cosine and sine both follow from the
+    tangent of its half, which takes half as long as they do.
+    """
     random, waves = np.random.default_rng(setting.seed), setting.features // 2
-    gamma = setting.gamma or 1 / inputs.shape[1]
-    phases = inputs @ random.normal(0, math.sqrt(2 * gamma), (inputs.shape[1], waves))
-    waveforms = np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(waves)
-    return np.column_stack([np.ones(len(inputs)), waveforms])
+    gamma, height = setting.gamma or 1 / inputs.shape[1], 1 / math.sqrt(waves)
+    half_rates = random.normal(0, math.sqrt(2 * gamma), (inputs.shape[1], waves)).T / 2
+    for start in range(0, len(inputs), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        tangents = np.tan(half_rates @ inputs[rows].T)
+        terms = np.ones((1 + 2 * waves, tangents.shape[1]))
+        cosines, sines = terms[1 : 1 + waves], terms[1 + waves :]
+        cosines += np.square(tangents, out=sines)
+        np.divide(2 * height, cosines, out=cosines)
+        np.multiply(tangents, cosines, out=sines)
+        cosines -= height
+        yield rows, terms.T
 
 
 @dataclass(frozen=True)
@@ -46,8 +61,8 @@ class KernelModel(Model):
 
         @F.arrow_udf("double")
         def kernel_output(features: pa.Array) -> pa.Array:
-            terms = _terms(setting, feature_matrix(pa.table({"features": features})))
-            return pa.array(terms @ weights)
+            parts = _terms(setting, feature_matrix(pa.table({"features": features})))
+            return pa.array(np.concatenate([terms @ weights for _, terms in parts]))
 
         # Rounding keeps a row's place in its batch from showing in the last digits.
         return rows.withColumn(output, F.round(kernel_output("features"), 9))
@@ -70,11 +85,12 @@ def _normal_equations(
     """
     sums = np.zeros((len(weights), len(weights) + 1))
     for batch in batches:
-        terms = _terms(setting, feature_matrix(batch))
         edges = column(batch, "label") + np.array([[-setting.epsilon], [setting.epsilon]])
-        pulls = 0.5 / np.maximum(np.abs(edges - terms @ weights), _LEAST_DISTANCE)
-        scaled = terms * np.sqrt(pulls.sum(axis=0))[:, None]
-        sums += np.column_stack([scaled.T @ scaled, terms.T @ (pulls * edges).sum(axis=0)])
+        for rows, terms in _terms(setting, feature_matrix(batch)):
+            pulls = 0.5 / np.maximum(np.abs(edges[:, rows] - terms @ weights), _LEAST_DISTANCE)
+            sums[:, -1] += terms.T @ (pulls * edges[:, rows]).sum(axis=0)
+            terms *= np.sqrt(pulls.sum(axis=0))[:, None]
+            sums[:, :-1] += terms.T @ terms
     yield pa.record_batch({"row": np.arange(len(sums)), "features": list(sums)})
 
 
