@@ -63,6 +63,26 @@ def array_slope(values: Column) -> Column:
     return F.coalesce(slope, F.lit(0.0))
 
 
+def row_mean(values: Sequence[Column]) -> Column:
+    """As `array_mean`, for a fixed number of values. Spark compiles this, but no array lambdas."""
+    count = total([flag(value.isNotNull()) for value in values])
+    return F.try_divide(total([F.zeroifnull(value.cast("double")) for value in values]), count)
+
+
+def row_slope(values: Sequence[Column]) -> Column:
+    """As `array_slope`, for a fixed number of values."""
+    present = [flag(value.isNotNull()).cast("double") for value in values]
+    heights = [F.zeroifnull(value.cast("double")) for value in values]
+
+    def moment(terms: list[Column], power: int) -> Column:
+        return total([term * index**power for index, term in enumerate(terms)])
+
+    count, sum_x, sum_xx = (moment(present, power) for power in range(3))
+    sum_y, sum_xy = moment(heights, 0), moment(heights, 1)
+    slope = F.try_divide(count * sum_xy - sum_x * sum_y, count * sum_xx - sum_x * sum_x)
+    return F.coalesce(slope, F.lit(0.0))
+
+
 def bin_by_edges(value: Column, edges: Column, bins: int) -> Column:
     """The bin from 0 among `bins + 1` ascending edges; a value on an inner edge goes up."""
     return total([F.lit(0), *(flag(edges[inner] <= value) for inner in range(1, bins))])

@@ -7,7 +7,7 @@ beforehand.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.numbers import array_mean, array_slope
+from gridcast.functions.numbers import array_mean, array_slope, row_mean, row_slope
 from gridcast.operators.grouping import Grouping, Groups
 from gridcast.operators.ordering import last_per_group
 from gridcast.plans.entries import STAGE_TIMES
@@ -15,6 +15,9 @@ from gridcast.settings import CHRONOLOGY, MIN_GENERAL_ENTRIES, RECENT_ENTRIES, F
 
 PAIR = ["driver_id", "circuit_id"]
 
+# Recent form of up to this many entries is written out term by term, which Spark can compile.
+_MOST_UNROLLED = 12
+
 CIRCUIT_HISTORY = (
     "circuit_races_count",
     "circuit_avg_position",
@@ -87,9 +90,19 @@ def _tallies() -> dict[str, Column]:
     }
 
 
-def _general_features(min_entries: int) -> list[Column]:
+def _recent_form(count: int) -> tuple[Column, Column]:
+    """The mean and the slope of the `recent` positions, of which there are at most `count`."""
+    recent = F.col("recent")
+    if not 0 < count <= _MOST_UNROLLED:
+        return array_mean(recent), array_slope(recent)
+    positions = [F.get(recent, index) for index in range(count)]
+    return row_mean(positions), row_slope(positions)
+
+
+def _general_features(min_entries: int, recent_entries: int) -> list[Column]:
     """The general history from the tallies, the `best` position and the `recent` positions."""
-    entries, placed, recent = F.col("entries"), F.col("placed"), F.col("recent")
+    entries, placed = F.col("entries"), F.col("placed")
+    recent_mean, recent_slope = _recent_form(recent_entries)
     position_sum = F.col("position_sum").cast("decimal(19,0)")
     scatter = (placed * F.col("position_squares") - position_sum * position_sum).cast("double")
     deviation = F.sqrt(F.try_divide(scatter, placed * (placed - 1.0)))
@@ -97,8 +110,8 @@ def _general_features(min_entries: int) -> list[Column]:
         "total_races": entries,
         "general_avg_position": F.try_divide("position_sum", placed),
         "general_best_position": F.col("best"),
-        "recent_form_position": array_mean(recent),
-        "recent_form_trend": array_slope(recent),
+        "recent_form_position": recent_mean,
+        "recent_form_trend": recent_slope,
         "consistency_score": 1 / (1 + deviation),
         "q3_reach_rate": F.try_divide("finals", entries),
         "top_five_rate": F.try_divide("top_fives", entries),
@@ -127,7 +140,7 @@ def overall_history(
             F.min("position").alias("best"),
         )
         .join(recent, "driver_id")
-        .select("driver_id", *_general_features(min_entries))
+        .select("driver_id", *_general_features(min_entries, recent_entries))
     )
 
 
@@ -208,7 +221,7 @@ def pair_histories(
         F.when(located, F.col(name)).alias(name)
         for name in (*CIRCUIT_HISTORY, "outperformance_rate")
     ]
-    general = _general_features(rules.min_general_entries)
+    general = _general_features(rules.min_general_entries, rules.recent_entries)
     return by_driver.apply(entries, plan).select(*PAIR, *here, *general)
 
 
