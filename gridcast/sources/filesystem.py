@@ -50,6 +50,13 @@ def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {each.getName(): system.getContentSummary(each).getLength() for each in inside}
 
 
+def total_size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at a location, which may be a file, a folder or a pattern."""
+    system, path = _locate(spark, location)
+    found = system.globStatus(path) or ()
+    return sum(system.getContentSummary(each.getPath()).getLength() for each in found)
+
+
 def write_json(spark: SparkSession, location: str, document) -> None:
     """Write a small document, such as a report or a model's settings, as one file."""
     system, path = _locate(spark, location)

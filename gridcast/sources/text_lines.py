@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.text import is_csv_record
 from gridcast.operators.joins import lookup, union_all
+from gridcast.sources.filesystem import total_size
 from gridcast.workspace import materialise
 
 # A task puts about this many bytes of lines in order, in stretches of at most this many lines.
 TASK_BYTES = 64 << 20
 STRETCH_LINES = 16_384
 
+# Spark weighs every file as megabytes, so small ones are merged into tasks of this many real bytes.
+_BYTES_WORTH_A_TASK = 8 << 20
+
 _STRETCH = ["file", "range_start", "stretch"]
 
 # What a line takes in a sort besides its text and the name of its file.
@@ -44,18 +48,21 @@ def _located_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The pieces between line feeds with their numbers and sums, and the stretches they lie in."""
     text = F.col("text")
-    # The ranges depend on the size of the cluster, so they are fixed by storing them.
-    lines = materialise(
+    read = (
         spark.read.text(location, lineSep="\n")
         .where(chosen)
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("range_start"),
             "_metadata.file_size",
-            F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("text"),
         )
-    ).withColumn("stretch", F.expr(f"place div {STRETCH_LINES}"))
+    )
+    worthwhile = math.ceil(total_size(spark, location) / _BYTES_WORTH_A_TASK)
+    merged = read.coalesce(max(2 * spark.sparkContext.defaultParallelism, worthwhile))
+    # The ranges depend on the size of the cluster, so they are fixed by storing them.
+    lines = materialise(merged.withColumn("place", F.monotonically_increasing_id()))
+    lines = lines.withColumn("stretch", F.expr(f"place div {STRETCH_LINES}"))
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("range_start", "stretch").rowsBetween(Window.unboundedPreceding, -1)
     count, size = F.count("*"), F.sum(F.octet_length(text) + 1)
