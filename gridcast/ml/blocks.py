@@ -15,7 +15,7 @@ import numpy as np
 
 from gridcast.ml.arrays import pick
 from gridcast.ml.histograms import Histogram, PackedSplits, Splits, Tree, node_values
-from gridcast.ml.kinds import BINS, Boosting, Trees
+from gridcast.ml.kinds import BINS, Boosting, Forest, Trees
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
 _BOOTSTRAP = list(accumulate(1 / (e * factorial(copies)) for copies in range(12)))
@@ -127,9 +127,10 @@ def _counted(bins: np.ndarray, nodes: np.ndarray, count: int, tallies: np.ndarra
     """The tallies of rows in `count` nodes, by input, node and bin.
 
     A sweep over the rows counts the combinations of several inputs' bins, as far as those are few
-    beside the rows. Each input's own sums are then the margins of that table.
+    beside the rows. Each input's own sums are then the margins of that table. Real `tallies` give
+    plain sums, in half the time.
     """
-    counted = np.zeros((len(bins), count, BINS), complex)
+    counted = np.zeros((len(bins), count, BINS), tallies.dtype)
     most_cells = min(len(nodes) // _ROWS_PER_COMBINATION, _MOST_COMBINATIONS) // count
     widths = (bins.max(axis=1) + 1).tolist()
     nodes = nodes.astype(np.min_scalar_type(max(count * BINS, _MOST_COMBINATIONS)))
@@ -138,8 +139,12 @@ def _counted(bins: np.ndarray, nodes: np.ndarray, count: int, tallies: np.ndarra
         for index in group:
             cells *= widths[index]
             cells += bins[index]
-        table = np.zeros(count * prod(widths[index] for index in group), complex)
-        np.add.at(table, cells.astype(np.intp), tallies)
+        size = count * prod(widths[index] for index in group)
+        if np.iscomplexobj(tallies):
+            table = np.zeros(size, complex)
+            np.add.at(table, cells.astype(np.intp), tallies)
+        else:
+            table = np.bincount(cells, tallies, size)
         for index in group:
             table = table.reshape(count, widths[index], -1)
             counted[index, :, : widths[index]] = table.sum(axis=2)
@@ -147,6 +152,19 @@ def _counted(bins: np.ndarray, nodes: np.ndarray, count: int, tallies: np.ndarra
     return counted
 
 
+def _root_sums(binned: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One value per row, added up by the cells of a root."""
+    return _counted(binned, np.zeros(len(values), np.uint8), 1, values).ravel()
+
+
+def _rounded(residuals: np.ndarray, step: float) -> np.ndarray:
+    """`step` is a power of two, so multiplying by its inverse is as exact as dividing."""
+    targets = residuals * (1 / step)
+    np.rint(targets, out=targets)
+    targets *= step
+    return targets
+
+
 class _Sapling:
     """One growing tree: the `leaves` that the block's rows have reached, and their `copies` in it.
 
@@ -167,27 +185,54 @@ class _Sapling:
     def _draws(self, block: Block) -> np.ndarray:
         return _mix(block.keys + self.paths).view(np.int64) / 2.0**64 + 0.5
 
-    def histogram(
-        self, binned: np.ndarray, targets: np.ndarray, selections: np.ndarray, halved: bool
+    def root_histogram(
+        self, binned: np.ndarray, residuals: np.ndarray, step: float, sizes: np.ndarray
     ) -> Histogram:
-        if halved and self.levels:
+        """The root's histogram of all inputs, if the `sizes` of its cells are known."""
+        targets = _rounded(residuals, step)
+        if not self.copies.all():
+            targets *= self.copies
+        filled = sizes.nonzero()[0]
+        return Histogram(filled, pick(_root_sums(binned, targets), filled) + 1j * sizes[filled])
+
+    def _reached(self, nodes: np.ndarray) -> np.ndarray:
+        """Which rows are in these nodes of the lowest level."""
+        if len(nodes) > _FEW_NODES:
             wanted = np.zeros(self._nodes_above + len(self.paths), bool)
-            wanted[self._nodes_above + Splits.unpacked(self.levels[-1]).smaller_sides] = True
-            reached = pick(wanted, self.leaves)
+            wanted[self._nodes_above + nodes] = True
+            return pick(wanted, self.leaves)
+        reached = np.zeros(len(self.leaves), bool)
+        for node in nodes.tolist():
+            reached |= self.leaves == self._nodes_above + node
+        return reached
+
+    def histogram(
+        self,
+        binned: np.ndarray,
+        residuals: np.ndarray,
+        step: float,
+        selections: np.ndarray,
+        halved: bool,
+    ) -> Histogram:
+        if halved := halved and bool(self.levels):
+            wanted = Splits.unpacked(self.levels[-1]).smaller_sides
+            reached = self._reached(wanted)
         else:
+            wanted = np.arange(len(self.paths))
             reached = self.leaves >= self._nodes_above
         rows = (reached & (self.copies > 0)).nonzero()[0]
-        nodes = pick(self.leaves, rows) - np.intp(self._nodes_above)
+        # Rows are counted by their place among the wanted nodes; each pair of siblings has one.
+        nodes = pick(self.leaves, rows) - np.intp(self._nodes_above) >> halved
         tallies = np.empty(len(rows), complex)
         tallies.imag = pick(self.copies, rows)
-        tallies.real = pick(targets, rows) * tallies.imag
+        tallies.real = _rounded(pick(residuals, rows), step) * tallies.imag
         inputs, block_rows = binned.shape
-        offered = selections[self.paths % _SELECTIONS]
+        offered = selections[self.paths[wanted] % _SELECTIONS]
         if offered.shape[1] == inputs:
             bins = binned if len(rows) == block_rows else pick(binned, rows, axis=1)
         else:
             bins = pick(binned, pick(offered.T * block_rows, nodes, axis=1) + rows)
-        first_cells = (np.arange(len(offered))[:, None] * inputs + offered) * BINS
+        first_cells = (wanted[:, None] * inputs + offered) * BINS
         if len(offered) * BINS > len(rows):
             cells = pick(first_cells.T, nodes, axis=1) + bins
             return Histogram.of(cells.ravel(), np.tile(tallies, len(bins)))
@@ -224,6 +269,12 @@ class Progress:
         self._residuals, self._waiting = block.labels - run.base, run.numbers
         self._saplings: dict[int, _Sapling] = {}
         self._plant()
+        # Unless rows or inputs are drawn, every boosted tree has as many rows in its root's cells.
+        self._root_sizes, setting, inputs = None, run.setting, len(block.binned)
+        all_rows = isinstance(setting, Boosting) and setting.subsample >= 1
+        if all_rows and setting.inputs_per_node(inputs) == inputs:
+            learned_from = (block.folds != run.without_fold).astype(float)
+            self._root_sizes = _root_sums(block.binned, learned_from).astype(np.int32)
 
     @property
     def left_out(self) -> np.ndarray:
@@ -238,9 +289,13 @@ class Progress:
             return
         binned, setting, step = self.block.binned, self.run.setting, self.run.step
         selections = _selections(setting.seed, len(binned), setting.inputs_per_node(len(binned)))
-        targets = np.rint(self._residuals / step) * step
         for number, sapling in self._saplings.items():
-            yield number, sapling.histogram(binned, targets, selections, halved)
+            if sapling.levels or self._root_sizes is None:
+                yield number, sapling.histogram(binned, self._residuals, step, selections, halved)
+            else:
+                yield number, sapling.root_histogram(
+                    binned, self._residuals, step, self._root_sizes
+                )
 
     def advance(self, chosen: dict[int, PackedSplits]) -> None:
         """Take every growing tree one level down, by the splits chosen from all blocks."""
@@ -278,3 +333,9 @@ class Progress:
             leaves = pick(sapling.leaves, left_out)
             for index, setting in scored.items():
                 self.held_out[index] += pick(node_values(levels, setting), leaves)
+
+
+# The classes that a `Progress` is made of, by name.
+PROGRESS_CLASSES = {
+    kind.__name__: kind for kind in (Progress, _Sapling, Block, MappedBlock, Run, Boosting, Forest)
+}

@@ -12,6 +12,7 @@ split, since the other is the difference to those sums. None of this changes a t
 """
 
 import gc
+import io
 import math
 import pickle
 from collections import defaultdict
@@ -22,7 +23,7 @@ from functools import partial
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from gridcast.ml.blocks import Block, MappedBlock, Progress, Run
+from gridcast.ml.blocks import PROGRESS_CLASSES, Block, MappedBlock, Progress, Run
 from gridcast.ml.histograms import Histogram, PackedSplits, Splits, best_splits, split_count
 from gridcast.ml.kinds import BINS, Trees
 from gridcast.sources.filesystem import ScratchFolder
@@ -32,7 +33,7 @@ from gridcast.workspace import new_location
 CACHES_PER_CHECKPOINT = 25
 
 # The state is cached anew once a task would have to move this many rows a level down to catch up.
-MAX_REPLAYED_ROWS = 1_200_000
+MAX_REPLAYED_ROWS = 600_000
 
 # Levels whose histograms could fill more cells than this, over all tasks, are summed in a shuffle.
 MAX_UNSHUFFLED_CELLS = 1_000_000
@@ -67,6 +68,26 @@ def _dealt(blocks: DataFrame, runs: Sequence[Run], groups: int) -> RDD[State]:
     return blocks.sparkSession.sparkContext.union(list(map(blocks.rdd.map, starts)))
 
 
+class _StatePickler(pickle.Pickler):
+    """Names the classes of a state. Spark would store their code with every block, and loading
+    that takes longer than counting the block's rows."""
+
+    def persistent_id(self, value) -> str | None:
+        is_named = isinstance(value, type) and value.__name__ in PROGRESS_CLASSES
+        return value.__name__ if is_named else None
+
+
+class _StateUnpickler(pickle.Unpickler):
+    def persistent_load(self, name: str) -> type:
+        return PROGRESS_CLASSES[name]
+
+
+def _packed(own: State) -> bytes:
+    packed = io.BytesIO()
+    _StatePickler(packed, pickle.HIGHEST_PROTOCOL).dump(own)
+    return packed.getvalue()
+
+
 def _freeze_imports() -> None:
     """Hide a worker's imported modules from the garbage collection that follows each of its tasks.
 
@@ -77,17 +98,18 @@ def _freeze_imports() -> None:
         gc.freeze()
 
 
-def _advanced(own: State, levels: Iterable[Level]) -> State:
+def _advanced(packed: bytes, levels: Iterable[Level]) -> State:
     _freeze_imports()
+    own = _StateUnpickler(io.BytesIO(packed)).load()
     for level in levels:
         for index in own.keys() & level.keys():
             own[index].advance(level[index])
     return own
 
 
-def _histograms(levels: Sequence[Level], halved: set[int], own: State) -> Iterator[tuple]:
+def _histograms(levels: Sequence[Level], halved: set[int], packed: bytes) -> Iterator[tuple]:
     """Histograms travel as plain tuples, or the code of their class would go with every batch."""
-    for index, progress in _advanced(own, levels).items():
+    for index, progress in _advanced(packed, levels).items():
         for number, histogram in progress.histograms(index in halved):
             yield (index, number), tuple(histogram)
 
@@ -136,12 +158,13 @@ class _Growth:
         self._spark, self._lineage = spark, lineage
         self._inputs, self._halvable = inputs, halvable
         self._parents: dict[tuple[int, int], tuple[Histogram, PackedSplits]] = {}
-        self._superseded: RDD[State] | None = None
+        self._superseded: RDD[bytes] | None = None
         self._caches = 0
         self._advance, self._count, self._add = map(_PickledOnce, (_advanced, _histograms, _added))
-        self._cache(state)
+        self._pack = _PickledOnce(_packed)
+        self._cache(state.map(self._pack))
 
-    def _cache(self, state: RDD[State]) -> None:
+    def _cache(self, state: RDD[bytes]) -> None:
         self._state = state.persist(StorageLevel.MEMORY_AND_DISK)
         self._lineage.callback(state.unpersist)
         self._caches += 1
@@ -150,11 +173,11 @@ class _Growth:
     def current(self) -> RDD[State]:
         shared, advance = self._spark.sparkContext.broadcast(self.levels), self._advance
         self._lineage.callback(shared.destroy)
-        return self._state.map(lambda own: advance(own, shared.value))
+        return self._state.map(lambda packed: advance(packed, shared.value))
 
     def catch_up(self) -> None:
         """Cache the current state. Now and then write it, and release all that could rebuild it."""
-        state, self._superseded = self.current(), self._state
+        state, self._superseded = self.current().map(self._pack), self._state
         if self._caches % CACHES_PER_CHECKPOINT == 0:
             folder = ScratchFolder(self._spark, new_location(self._spark, "trees"))
             state.saveAsPickleFile(f"{folder.location}/state", 1)
