@@ -116,7 +116,7 @@ def _sweeps(widths: list[int], most_cells: int) -> list[list[int]]:
     groups, cells = [], most_cells
     for index in sorted(range(len(widths)), key=widths.__getitem__):
         cells *= max(2, widths[index])
-        if cells > most_cells:
+        if cells > most_cells or not groups:
             groups.append([])
             cells = max(2, widths[index])
         groups[-1].append(index)
